@@ -1,0 +1,40 @@
+"""Size checks that choose between plans. They use file sizes and run no Spark job."""
+
+from pyspark.sql import DataFrame
+
+# Compressed input that one task can take even if the rows are then exploded or all share a key.
+TASK_INPUT_BYTES = 16 * 2**20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that a DataFrame is computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and more as the input grows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _known_bytes(rows) // TASK_INPUT_BYTES)
+
+
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly per-row work, spread an input that has too few files to keep all cores busy.
+
+    A large input is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if _known_bytes(rows) < cores * TASK_INPUT_BYTES else rows
+
+
+def _known_bytes(rows: DataFrame) -> int:
+    """Spark gives a source of unknown size the largest long; assume it fills the shuffle partitions."""
+    size = input_bytes(rows)
+    if size < 2**62:
+        return size
+    return rows.sparkSession._jconf.numShufflePartitions() * TASK_INPUT_BYTES

@@ -1,0 +1,28 @@
+"""Spark session set-up. The jobs also run on any session that the caller already has."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with the library's settings. Without `master`, spark-submit decides."""
+    builder = SparkSession.builder.appName("tillstone").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on this machine, with as many shuffle partitions as cores."""
+    local = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -1,0 +1,29 @@
+"""Small tables and values that come from a job's parameters rather than from files."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstone.functions.sqltext import literal
+
+
+def values_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of constants. Unlike `createDataFrame` it needs no Python worker, and has a known size."""
+    columns = [(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(schema)]
+
+    def constant(value, kind: str) -> str:
+        return f"CAST({literal(None if value is None else str(value))} AS {kind})"
+
+    tuples = [f"({', '.join(constant(value, kind) for value, (_, kind) in zip(row, columns, strict=True))})" for row in rows]
+    if not tuples:
+        return spark.read.schema(schema).parquet()
+    return spark.sql(f"VALUES {', '.join(tuples)}").toDF(*(name for name, _ in columns))
+
+
+def evaluate(spark: SparkSession, expression: Column | str):
+    """The value of a constant expression. Spark works it out while planning, so no job runs."""
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    [(value,)] = spark.sql("VALUES (1)").select(column.alias("value")).collect()
+    return value

@@ -1,0 +1,56 @@
+"""Small-file access on whatever file system Spark is configured for (HDFS, object store, local)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, with names given relative to it. It offers no way to delete or overwrite."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._as_path(str(path))
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(root).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def is_folder(self, name: str) -> bool:
+        return self._files.isDirectory(self._as_path(self / name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern, sorted."""
+        return [self._name(status) for status in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern."""
+        matches = self._matches(pattern)
+        return self._name(matches[len(matches) - 1]) if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._as_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole under its name. Returns False if the name is taken."""
+        target = self._as_path(self / name)
+        if self._files.exists(target):
+            return False
+        draft = self._as_path(self / f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return self._files.rename(draft, target)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._as_path(self / pattern)) or []
+
+    def _name(self, status) -> str:
+        return status.getPath().toString()[len(self.path) + 1 :]

@@ -1,0 +1,27 @@
+"""Run independent Spark actions side by side, so that one job's tail does not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+class ActionPool(ThreadPoolExecutor):
+    """A thread pool whose Spark jobs keep the submitter's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(MAX_CONCURRENT_ACTIONS, "tillstone")
+        self._spark = spark
+
+    def submit(self, action: Callable, /, *args, **kwargs) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Call every action at once and return their results in the given order."""
+    with ActionPool(spark) as pool:
+        running = [pool.submit(action) for action in actions]
+        return [action.result() for action in running]
