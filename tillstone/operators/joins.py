@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillstone.operators import sizing
 from tillstone.sources.constants import values_table
 
+# Input of at most this size is joined as it is, since one task could take all of it.
+UNSPLIT_INPUT_BYTES = sizing.TASK_INPUT_BYTES
 # A key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 200_000
 # Keys are counted on a sample in which one that fills a task appears about this often.
@@ -55,7 +57,7 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    return sizing.input_bytes(rows) <= sizing.TASK_INPUT_BYTES
+    return sizing.input_bytes(rows) <= UNSPLIT_INPUT_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:

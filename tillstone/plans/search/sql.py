@@ -11,7 +11,9 @@ def _plain(html: str) -> str:
 
 
 def _words(text: str) -> str:
-    return rf"regexp_extract_all(lower({text}), '[\pL\pN_]+')"
+    """DuckDB's `lower` maps letter by letter, so Unicode's two special cases are spelt out."""
+    special = rf"regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')"
+    return rf"regexp_extract_all(lower({special}), '[\pL\pN_]+')"
 
 
 PLAIN_TEXTS = f"SELECT id, {_plain('title')} AS title_text, {_plain('description')} AS description_text FROM products"

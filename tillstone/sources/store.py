@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future
+from dataclasses import replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,9 @@ class Release(Store):
         self.append(name, rows, layout)
 
     def append(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> None:
-        """Add rows to a table, creating it if it is absent. Its existing files are not touched."""
+        """Add rows to a table, creating it if it is absent. A table that has files keeps their partitioning."""
+        if self._folders.get(name):
+            layout = replace(layout, partition_by=tuple(_partition_values(self._folders[name][0])))
         rows = layout.arrange(rows)
         if name not in self:
             self._start(name, rows.schema)
