@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.support.tables import assert_files_sorted, data_files, read_rows, stored_rows
 from tillstone.errors import IntegrityError
 from tillstone.functions.hashing import shard_of
@@ -36,6 +36,12 @@ def test_load_stores_every_row_unchanged_and_sorted(spark, data_dir, output):
     assert [line.split("\t")[0] for line in report.read_text().splitlines()] == ["shard", "0", "1", "2"]
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, data_dir, as_if_large):
+    activity = clickstream.colocated_user_activity(spark, data_dir)
+    assert "Exchange" not in plan_of(activity)
+    assert_matches_sql(activity, sql.USER_ACTIVITY, data_dir)
+
+
 def test_empty_shards_are_reported(spark, empty_dir):
     assert sorted(rows_of(clickstream.load_sharded_clickstream(spark, empty_dir))) == [(n, 0, 0, None, None) for n in range(3)]
 

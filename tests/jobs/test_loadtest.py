@@ -86,5 +86,6 @@ def test_searches_on_a_hundred_thousand_products(spark, tmp_path):
     folder = str(tmp_path)
     synthetic.catalog(spark, 100_000, seed=42).write.parquet(f"{folder}/products.parquet")
     statistics = sorted(rows_of(search.search_category_stats(spark, folder)))
-    assert statistics == [("keyboards", 8333, pytest.approx(75083, abs=1)), ("laptops", 8333, pytest.approx(75083, abs=1))]
+    assert [row[:2] for row in statistics] == [("keyboards", 8333), ("laptops", 8333)]
+    assert [row[2] for row in statistics] == pytest.approx([75082.83, 75077.87], abs=0.05)
     assert {row.weight // 1000 for row in search.search_ranked(spark, folder).collect()} == {4}

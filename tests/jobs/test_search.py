@@ -1,9 +1,10 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.support import plain_search
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.support.plain_catalog import parse_json, replay
 from tests.support.plain_search import FIELDS, PlainIndex, stem
 from tests.support.plain_text import strip_html, words_of
@@ -78,6 +79,12 @@ def test_ranked_search(spark, data_dir, plain, index, text):
     assert_rows(search.search_ranked(spark, data_dir, text=text, k=50, index=index), page(plain, plain.ranked(text), "title", k=50))
 
 
+def test_a_search_of_the_stored_index_reads_only_its_terms(spark, data_dir, plain):
+    found = search.search_stored_index(spark, data_dir, text="игровой")
+    assert re.search(r"PartitionFilters: .*bucket.*\nPushedFilters: .*term,игров", plan_of(found))
+    assert_rows(found, page(plain, plain.ranked("игровой"), "title"))
+
+
 @pytest.mark.parametrize("text", ["noise cancelling", "phone phone phone"])
 def test_phrase_search(spark, data_dir, plain, index, text):
     expected = page(plain, plain.ranked(text, phrase=True), "title", k=50)

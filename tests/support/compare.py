@@ -28,6 +28,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order. Doubles may differ in their last digits."""
     actual = sorted(rows_of(result) if isinstance(result, DataFrame) else map(tuple, result), key=_order)

@@ -1,5 +1,7 @@
 """Safe pieces of Spark SQL text, for expressions that read better as SQL than as method chains."""
 
+from collections.abc import Iterable
+
 
 def identifier(name: str) -> str:
     """Quote a column name."""
@@ -13,6 +15,11 @@ def literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def array_of(texts: Iterable[str]) -> str:
+    """An array of string constants."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and call it `name` inside `body`, however often `body` uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"

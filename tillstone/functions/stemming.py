@@ -1,7 +1,7 @@
 """English and Russian stemming as a Spark SQL expression.
 
 English follows M. F. Porter, "An algorithm for suffix stripping" (1980); Russian follows the
-published Snowball algorithm. Each becomes a chain of `regexp_replace` calls. Where one rewrite
+published Snowball algorithm. Each becomes a chain of replacements. Where one rewrite
 must tell the next something, it leaves a punctuation mark in the word, which no word can contain.
 """
 
@@ -43,7 +43,7 @@ _RUSSIAN_WORD = r"\A[а-яё]+\z"
 def stem(word: str) -> str:
     """SQL for the search term of a lower-case word. Words of neither language are their own term.
 
-    One call costs a few dozen pattern matches, so bulk jobs stem distinct words, not occurrences.
+    One call costs over a dozen pattern matches, so bulk jobs stem distinct words, not occurrences.
     """
     return let(
         "form",
@@ -60,19 +60,18 @@ def has_stem(word: str) -> str:
 
 
 def form_prefix(term: str) -> str:
-    """A pattern that the start of every word with this term matches, to skip hopeless words cheaply.
+    """The text with which every word that has this term begins, if ё is read as е.
 
-    Stemming only shortens a word, except that it may rewrite the last letter it keeps (hoping ->
-    hope, happy -> happi, possibility -> possibl) and turns ё into е. Which form a lower-case sigma
-    takes depends on its neighbours, so both are allowed.
+    Stemming only shortens a word, except that it may rewrite the last letter that it keeps:
+    hoping becomes hope, happy becomes happi, and possibility becomes possibl.
     """
-    kept = term[:-1] if re.fullmatch("[a-z]*[eil]", term) else term
-    return re.sub("[σς]", "[σς]", kept.replace("е", "[её]"))
+    return term[:-1] if re.fullmatch("[a-z]+[eil]", term) else term
 
 
 def _chain(word: str, rewrites: Iterable[Rewrite]) -> str:
     for pattern, replacement in rewrites:
-        word = f"regexp_replace({word}, {literal(pattern)}, {literal(replacement)})"
+        function = "replace" if re.fullmatch(r"[\w/]+", pattern) else "regexp_replace"
+        word = f"{function}({word}, {literal(pattern)}, {literal(replacement)})"
     return word
 
 
@@ -85,7 +84,6 @@ def _english_rewrites() -> list[Rewrite]:
     vowel, consonant = "[aeiouy]", "[^aeiouy/]"
     syllable = f".*?{vowel}{consonant}"
     short_stem = f"{consonant}+{vowel}[^aeiouywxY]"
-    final_suffixes = dict.fromkeys([*_FINAL_SUFFIXES.split(), "(?<=[st]/?)ion"], "")
     return [
         (f"(^|{vowel})y", "$1Y"),
         ("(ss|i)es$|([^s])s$", "$1$2"),
@@ -94,22 +92,24 @@ def _english_rewrites() -> list[Rewrite]:
         (rf"(at|bl|iz|^{short_stem})\+", "$1e"),
         (r"([^aeiouylsz])\1\+|\+", "$1"),
         (f"^({consonant}*{vowel}.*)[yY]$", "$1i"),
-        *_longest_suffix(_DOUBLE_SUFFIXES, syllable),
-        *_longest_suffix(_DERIVING_SUFFIXES, syllable),
-        *_longest_suffix(final_suffixes, syllable * 2),
+        *_replace_longest(_DOUBLE_SUFFIXES, syllable),
+        *_replace_longest(_DERIVING_SUFFIXES, syllable),
+        *_mark_longest([*_FINAL_SUFFIXES.split(), "(?<=[st])ion"], syllable * 2),
+        ("/.*", ""),
         (f"^(?!{short_stem}e$)((?>{syllable}).*)e$", "$1"),
         (f"^((?>{syllable * 2}).*)(?<=l)l$", "$1"),
         ("Y", "y"),
     ]
 
 
-def _longest_suffix(replacements: Mapping[str, str], stem_start: str) -> list[Rewrite]:
-    """Put / before the longest listed suffix, and replace it if the stem begins with `stem_start`."""
-    rewrites = [(f"{_any_of(replacements)}$", "/$0"), (f"^(?!(?>{stem_start}).*/)(.*)/", "$1")]
-    for replacement in dict.fromkeys(replacements.values()):
-        suffixes = [suffix for suffix in replacements if replacements[suffix] == replacement]
-        rewrites.append((f"/{_any_of(suffixes)}$", replacement))
-    return rewrites
+def _mark_longest(suffixes: Iterable[str], stem_start: str) -> list[Rewrite]:
+    """Put the longest listed suffix between slashes, if what precedes it begins with `stem_start`."""
+    return [(f"{_any_of(suffixes)}$", "/$0/"), (f"^(?!(?>{stem_start}).*/.)(.*)/(.*)/", "$1$2")]
+
+
+def _replace_longest(replacements: Mapping[str, str], stem_start: str) -> list[Rewrite]:
+    marked = [(f"/{suffix}/", replacement) for suffix, replacement in replacements.items()]
+    return _mark_longest(replacements, stem_start) + marked
 
 
 def _russian_rewrites() -> list[Rewrite]:

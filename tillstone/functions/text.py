@@ -5,7 +5,8 @@ The helpers take and return Spark SQL text, so that they can be used inside SQL
 
 from tillstone.functions.sqltext import literal
 
-WORD_CHARACTERS = r"\p{L}\p{N}_"
+# Letters, numbers and the underscore. Naming ASCII first spares most characters a Unicode lookup.
+WORD_CHARACTERS = r"a-z0-9_\p{L}\p{N}"
 MIN_WORD_LENGTH = 2
 
 # In order of precedence: a comment, a script or style element with its content, any other tag.

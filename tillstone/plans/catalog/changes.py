@@ -8,6 +8,7 @@ after those, and the last update of each attribute. Aggregates find these in any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.functions.sqltext import let
 from tillstone.functions.times import from_epoch_seconds
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
@@ -22,22 +23,22 @@ UPDATABLE = ("price", "rating", "reviews_count", "in_stock")
 
 
 def _whole_number(greatest: int) -> str:
-    number = "try_cast(to_json({value}) AS decimal(38,27))"
-    return f"if({number} BETWEEN 0 AND {greatest} AND {number} = floor({number}), bigint({number}), NULL)"
+    in_range = f"if(number BETWEEN 0 AND {greatest} AND number = floor(number), bigint(number), NULL)"
+    return let("number", "try_cast(to_json(value) AS decimal(38,27))", in_range)
 
 
-# For each column of a document, SQL that reads it from a JSON value; null if the value is unfit.
-_STRING = "if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+# For each column of a document, SQL that reads it from the JSON `value`; null if the value is unfit.
+_STRING = "if(schema_of_variant(value) = 'STRING', string(value), NULL)"
 _READERS = {
     "title": _STRING,
     "description": _STRING,
     "category": _STRING,
     "brand": _STRING,
-    "price": f"try_cast(to_json({{value}}) AS {MONEY})",
-    "rating": "try_cast(to_json({value}) AS decimal(3,2))",
+    "price": f"try_cast(to_json(value) AS {MONEY})",
+    "rating": "try_cast(to_json(value) AS decimal(3,2))",
     "reviews_count": f"int({_whole_number(2**31 - 1)})",
-    "in_stock": f"CASE to_json({{value}}) WHEN 'true' THEN true WHEN 'false' THEN false ELSE {_whole_number(1)} = 1 END",
-    "tags": "if(left(to_json({value}), 1) IN ('{{', '['), to_json({value}), NULL)",
+    "in_stock": f"if(schema_of_variant(value) = 'BOOLEAN', boolean(value), {_whole_number(1)} = 1)",
+    "tags": let("text", "to_json(value)", "if(left(text, 1) IN ('{', '['), text, NULL)"),
     "created_at": _whole_number(2**32 - 1),
 }
 DOCUMENT_COLUMNS = tuple(_READERS)
@@ -72,7 +73,7 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid changes with typed document columns, and the others with `doc` and `reason`; each once."""
     parsed = with_json_members(changes.select("change_id", "op", "product_id", "doc").distinct(), "doc", "members")
     values = {name: f"members['{name}']" for name in _READERS}
-    typed = parsed.selectExpr("*", *(f"{_READERS[name].format(value=value)} AS {name}" for name, value in values.items()))
+    typed = parsed.selectExpr("*", *(f"{let('value', value, _READERS[name])} AS {name}" for name, value in values.items()))
     unfit = (f"({name} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value}))" for name, value in values.items())
     reason = first_failure({
         "bad_op": "(op IN ('insert', 'replace', 'update', 'delete')) IS NOT TRUE",

@@ -1,7 +1,5 @@
 """The catalogue in the file formats of other systems, and its JSON attributes."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ BULK_DOCUMENT = """
     reviews_count int, in_stock boolean, tags variant, created_at bigint"""
 
 # The attributes of a product whose tags give none.
-DEFAULT_ATTRIBUTES = {"warranty_months": 12}
+DEFAULT_ATTRIBUTES = '{"warranty_months": 12}'
 
 
 def bulk_load_catalog(spark: SparkSession, data_dir: str, output: str | None = None, *, batch_size: int = 2000) -> DataFrame:
@@ -64,27 +62,27 @@ def add_product_attributes(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns each product's attributes, their keys, and whether they are the default.
     """
-    products = read_as_stored(spark, data_dir, "products")
     with Release(spark, output) as release:
-        release.replace("products", with_attributes(products).drop("attribute_keys", "defaulted"))
-    return with_attributes(products).select("id", "attributes", "attribute_keys", "defaulted")
+        release.replace("products", with_attributes(read_as_stored(spark, data_dir, "products")))
+    default = literal(DEFAULT_ATTRIBUTES)
+    return release.read("products").selectExpr(
+        "id",
+        "attributes",
+        "sort_array(json_object_keys(attributes)) AS attribute_keys",
+        f"attributes = {default} AND tags IS DISTINCT FROM {default} AS defaulted",
+    )
 
 
 def with_attributes(products: DataFrame) -> DataFrame:
-    """Set `attributes` from the tags, or from itself if present, and add `attribute_keys` and `defaulted`.
+    """Add `attributes`, unless present: the tags if they are an object with a key, else the default.
 
     An object is kept as it was written, unless it repeats a key.
     """
-    given = "attributes" if "attributes" in products.columns else "tags"
-    parsed = with_json_members(products, given, "_members")
-    defaulted = "coalesce(size(_members), 0) < 1"
-    own = f"if(size(json_object_keys({given})) = size(_members), {given}, to_json(_members))"
-    default_keys = f"array({', '.join(map(literal, sorted(DEFAULT_ATTRIBUTES)))})"
-    return parsed.withColumns({
-        "attributes": F.expr(f"if({defaulted}, {literal(json.dumps(DEFAULT_ATTRIBUTES))}, {own})"),
-        "attribute_keys": F.expr(f"if({defaulted}, {default_keys}, sort_array(map_keys(_members)))"),
-        "defaulted": F.expr(defaulted),
-    }).drop("_members")
+    if "attributes" in products.columns:
+        return products
+    own = "if(size(json_object_keys(tags)) = size(_members), tags, to_json(_members))"
+    attributes = F.expr(f"if(size(_members) > 0, {own}, {literal(DEFAULT_ATTRIBUTES)})")
+    return with_json_members(products, "tags", "_members").withColumn("attributes", attributes).drop("_members")
 
 
 def _with_epoch_time(products: DataFrame) -> DataFrame:

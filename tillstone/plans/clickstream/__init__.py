@@ -3,6 +3,7 @@
 from tillstone.plans.clickstream.reports import segment_activity, top_pages, top_users, vip_event_count
 from tillstone.plans.clickstream.resharding import reshard_clickstream, reshard_plan, users_split_by_new_shard
 from tillstone.plans.clickstream.shards import (
+    colocated_user_activity,
     load_sharded_clickstream,
     load_user_dictionary,
     top_user_placement,
@@ -10,6 +11,7 @@ from tillstone.plans.clickstream.shards import (
 )
 
 __all__ = [
+    "colocated_user_activity",
     "load_sharded_clickstream",
     "load_user_dictionary",
     "reshard_clickstream",

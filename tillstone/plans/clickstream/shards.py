@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
 from tillstone.operators.sharding import key_placement, shard_by_key, with_every_shard
+from tillstone.operators.sizing import task_count
 from tillstone.plans.clickstream.reports import event_counts, user_dictionary
 from tillstone.plans.defaults import SHARDS
+from tillstone.sources.bucketed import write_bucketed
 from tillstone.sources.delimited import publish_summary
 from tillstone.sources.layout import Layout
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
+from tillstone.threads import side_by_side
 
 SHARD_KEY = ("user_id",)
 USER_SCHEMA = "user_id bigint, name string, segment string"
@@ -75,6 +78,26 @@ def vip_events_per_shard(spark: SparkSession, data_dir: str, output: str | None
     return with_every_shard(totals, shards)
 
 
+def colocated_user_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store daily activity and the dictionary in the same buckets, and sum up each user without a shuffle.
+
+    Spark does not know that equal keys share a shard folder; it does for buckets. A bucket cannot be
+    split, so it gets one row per user and day instead of the events of a very busy user.
+    """
+    events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
+    buckets = task_count(customers)
+    with Release(spark, output) as release:
+        days, users = side_by_side(
+            spark,
+            lambda: write_bucketed(release, "user_days", event_counts(events, "user_id", "event_date"), "user_id", buckets),
+            lambda: write_bucketed(release, "bucketed_users", user_dictionary(customers), "user_id", buckets),
+        )
+    activity = days.groupBy("user_id").agg(
+        F.expr("sum(event_count) AS event_count"), F.expr("count(*) AS active_days"), F.expr("max(event_date) AS last_day")
+    )
+    return users.join(activity, "user_id")
+
+
 def create_sharded(release: Release, table: str, shards: int) -> None:
     """Start `events` or `users` anew, empty and with a number of shards."""
     release.create(table, f"{_SCHEMAS[table]}, shard int", LAYOUTS[table])

@@ -44,6 +44,11 @@ GROUP BY segment, event_type QUALIFY rank_no <= 20"""
 VIP_EVENTS = """
 SELECT count(*) AS vip_events FROM clickstream WHERE user_id IN (SELECT customer_id FROM shop_customers WHERE segment = 'vip')"""
 
+USER_ACTIVITY = """
+SELECT user_id, customer_name AS name, segment, count(*) AS event_count, count(DISTINCT event_date) AS active_days,
+       max(event_date) AS last_day
+FROM clickstream JOIN shop_customers ON user_id = customer_id AND segment IS NOT NULL GROUP BY ALL"""
+
 SHARD_TOTALS = f"""
 SELECT s::INT AS shard, count(user_id) AS row_count, count(DISTINCT user_id) AS user_count,
        min(event_time) AS first_event, max(event_time) AS last_event

@@ -22,6 +22,7 @@ from tillstone.plans.search.searches import (
     search_phrase,
     search_proximity,
     search_ranked,
+    search_stored_index,
 )
 from tillstone.plans.search.subscriptions import percolate_products, rank_saved_searches
 
@@ -44,6 +45,7 @@ __all__ = [
     "search_phrase",
     "search_proximity",
     "search_ranked",
+    "search_stored_index",
     "stem_vocabulary",
     "strip_product_html",
     "tokenize_products",

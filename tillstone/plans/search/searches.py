@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
-from tillstone.plans.search.indexing import store_lexemes
+from tillstone.plans.search.indexing import index_catalog, store_lexemes
 from tillstone.search import lexemes, retrieval
 from tillstone.search.attributes import containing
 from tillstone.search.corpus import Corpus, DocumentScan
@@ -29,6 +29,13 @@ def search_ranked(
     return _ranked(_corpus(spark, data_dir, index), Query.of(spark, text), k)
 
 
+def search_stored_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "wireless bluetooth headphones", k: int = 10
+) -> DataFrame:
+    """Build the catalogue's index, and answer a ranked search from the postings of its terms alone."""
+    return _ranked(index_catalog(spark, data_dir, output), Query.of(spark, text), k)
+
+
 def search_phrase(
     spark: SparkSession, data_dir: str, *, text: str = "noise cancelling", k: int = 10, index: str | None = None
 ) -> DataFrame:

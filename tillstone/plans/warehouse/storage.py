@@ -1,5 +1,6 @@
 """Reports on how the warehouse's tables lie in their files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def table_size_report(
     return table_sizes(release, TABLE_NAMES)
 
 
-def table_sizes(store: Store, tables: tuple[str, ...]) -> DataFrame:
+def table_sizes(store: Store, tables: Sequence[str]) -> DataFrame:
     """Per stored table, also an empty one: rows, files and bytes."""
     sizes = column_chunks(store, tables).groupBy("table_name").agg(
         F.expr("sum(row_count) FILTER (WHERE column_no = 0) AS row_count"),

@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.functions.sqltext import array_of
 from tillstone.functions.stemming import has_stem, stem
 from tillstone.functions.text import html_words, is_searchable
-from tillstone.operators.sizing import task_count
+from tillstone.operators.sizing import input_bytes, task_count
 
 FIELDS = ("title", "description")
 
 # Stems of this many frequent words of at most this length go to every executor: under 13 MB.
 SHARED_STEMS = 100_000
 _SHARED_WORD_LENGTH = 32
+# Frequent words are looked for in this much stored text, or in this share of it if that is more.
+_SAMPLE_BYTES = 2**18
+_MIN_SAMPLE_SHARE = 0.01
 
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """One row per searchable word: `id`, `field`, `word_no` from 1 within the field, and `word`."""
-    fields = ", ".join(f"'{field}', {field}" for field in FIELDS)
-    return (
-        documents.selectExpr("id", f"stack({len(FIELDS)}, {fields}) AS (field, html)")
-        .selectExpr("id", "field", f"posexplode({html_words('html')}) AS (position, word)")
-        .where(is_searchable("word"))
-        .selectExpr("id", "field", "position + 1 AS word_no", "word")
-    )
+    return _tokens(documents).selectExpr("id", f"{array_of(FIELDS)}[field_no] AS field", "word_no", "word")
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
@@ -41,15 +39,16 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     return counts.where(is_searchable("word")).selectExpr("word", f"{stem('word')} AS term", "docs", "hits")
 
 
-def with_terms(tokens: DataFrame) -> DataFrame:
-    """Add the `term` of each `word`, without shuffling the tokens.
+def with_terms(tokens: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the `term` of each `word` that was taken from the documents, without shuffling the tokens.
 
-    The most frequent words, which make up nearly all tokens, are stemmed once and broadcast. Every
-    other word is stemmed where it occurs, so the result is the same whatever the vocabulary's size.
+    The words that are frequent in a sample, and so make up nearly all tokens, are stemmed once and
+    broadcast. Every other word is stemmed where it occurs, so the sample affects only the speed.
     """
-    counts = tokens.groupBy("word").count()
-    repeated = counts.where(f"if(count > 1, length(word) <= {_SHARED_WORD_LENGTH} AND {has_stem('word')}, false)")
-    shared = repeated.orderBy(F.desc("count")).limit(SHARED_STEMS).selectExpr("word", f"{stem('word')} AS term")
+    share = min(max(_SAMPLE_BYTES / max(input_bytes(documents), 1), _MIN_SAMPLE_SHARE), 1.0)
+    counts = _tokens(documents.sample(share, seed=1)).groupBy("word").count()
+    eligible = counts.where(f"length(word) <= {_SHARED_WORD_LENGTH} AND {has_stem('word')}")
+    shared = eligible.orderBy(F.desc("count")).limit(SHARED_STEMS).selectExpr("word", f"{stem('word')} AS term")
     known = tokens.join(F.broadcast(shared), "word", "left")
     return known.withColumn("term", F.expr(f"coalesce(term, {stem('word')})"))
 
@@ -61,8 +60,16 @@ def by_document(documents: DataFrame) -> DataFrame:
 
 def postings(documents: DataFrame) -> DataFrame:
     """One row per `term` and `id`, with the term's ascending word numbers in one column per field."""
-    positions = (F.expr(f"sort_array(collect_list(if(field = '{name}', word_no, NULL))) AS {name}") for name in FIELDS)
-    return with_terms(tokenize(by_document(documents))).groupBy("term", "id").agg(*positions)
+    tokens = with_terms(_tokens(by_document(documents)), documents)
+    # One list of numbers that say both position and field is much cheaper to collect than several lists.
+    places = tokens.groupBy("id", "term").agg(
+        F.expr(f"sort_array(collect_list(word_no * {len(FIELDS)} + field_no)) AS places")
+    )
+    positions = (
+        f"transform(filter(places, p -> p % {len(FIELDS)} = {field_no}), p -> int(p DIV {len(FIELDS)})) AS {field}"
+        for field_no, field in enumerate(FIELDS)
+    )
+    return places.selectExpr("term", "id", *positions)
 
 
 def postings_by_field(rows: DataFrame) -> DataFrame:
@@ -70,3 +77,12 @@ def postings_by_field(rows: DataFrame) -> DataFrame:
     fields = ", ".join(f"'{field}', {field}" for field in FIELDS)
     spread = rows.selectExpr("*", f"stack({len(FIELDS)}, {fields}) AS (field, positions)").drop(*FIELDS)
     return spread.withColumn("tf", F.size("positions")).where("tf > 0")
+
+
+def _tokens(documents: DataFrame) -> DataFrame:
+    return (
+        documents.selectExpr("id", f"posexplode(array({', '.join(FIELDS)})) AS (field_no, html)")
+        .selectExpr("id", "field_no", f"posexplode({html_words('html')}) AS (position, word)")
+        .where(is_searchable("word"))
+        .selectExpr("id", "field_no", "position + 1 AS word_no", "word")
+    )

@@ -1,7 +1,7 @@
 """The layout that all indexes share: folders by key hash, and files sorted by key.
 
 A lookup opens only the folders of its keys, and skips inside them by Parquet's min and max. A
-frequent key does not burden one task, because Spark cuts a large folder into files of even size.
+frequent key does not burden one task, because its entries are salted by id over many files.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from tillstone.operators.sizing import task_count
 from tillstone.sources.layout import Layout
 
 _MAX_BUCKETS = 1024
+_SALTS = 32
 
 
 def bucket_count(rows: DataFrame) -> int:
@@ -21,7 +22,8 @@ def bucket_count(rows: DataFrame) -> int:
 
 
 def bucket_layout(key: str, buckets: int) -> Layout:
-    return Layout(("bucket",), (key, "id"), {"bucket": _bucket(key, buckets)}, exchange="balanced")
+    salt = f"pmod(hash(id), {_SALTS})"
+    return Layout(("bucket",), (key, "id"), {"bucket": _bucket(key, buckets)}, exchange="balanced", salt=(salt,))
 
 
 def entries_of(index: DataFrame, key: str, values: Sequence[str], buckets: int) -> DataFrame:

@@ -6,14 +6,17 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.sqltext import let, literal
+from tillstone.functions.sqltext import array_of, let, literal
 from tillstone.functions.stemming import form_prefix, stem
-from tillstone.functions.text import html_words, is_searchable
+from tillstone.functions.text import WORD_CHARACTERS, html_words, is_searchable, without_markup
 from tillstone.operators.relational import with_column_once
 from tillstone.operators.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS
 from tillstone.search.scoring import occurrences
 
+# Stemming turns ё into е, and which form a sigma takes can depend on the markup next to it.
+_LETTER_VARIANTS = {"ё": "е", "ς": "σ"}
+
 
 class TermCounts(NamedTuple):
     """The number of `documents`, and per term the `docs` that hold it and its `hits` in them."""
@@ -46,39 +49,57 @@ class DocumentScan:
         self.documents = documents
 
     def term_counts(self, terms: Sequence[str]) -> TermCounts:
-        terms = list(dict.fromkeys(terms))
         if not terms:
             return TermCounts(self.documents.count(), {}, {})
-        counts = f"if({' OR '.join(map(_may_hold, terms))}, transform({_hits(terms)}, hit -> {occurrences('hit')}), NULL)"
-        counted = use_all_cores(self.documents, "id").selectExpr(f"explode(array({counts})) AS counts")
-        numbers = range(len(terms))
-        [(total, docs, hits)] = counted.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'count_if(counts[{number}] > 0)' for number in numbers)}) AS docs",
-            f"array({', '.join(f'coalesce(sum(counts[{number}]), 0)' for number in numbers)}) AS hits",
+        # Documents with the same word forms are counted together, so their forms are stemmed once.
+        forms = F.expr(f"sort_array(concat({', '.join(_likely_forms(field, terms) for field in FIELDS)})) AS forms")
+        alike = use_all_cores(self.documents, "id").groupBy(forms).agg(F.expr("count(*) AS documents"))
+        stemmed = alike.selectExpr("documents", f"transform(forms, word -> {stem('word')}) AS found")
+        counts = [f"(size(found) - size(array_remove(found, {literal(term)})))" for term in terms]
+        [(total, docs, hits)] = stemmed.selectExpr(
+            "coalesce(sum(documents), 0) AS total",
+            f"array({', '.join(f'coalesce(sum(documents * least({count}, 1)), 0)' for count in counts)}) AS docs",
+            f"array({', '.join(f'coalesce(sum(documents * {count}), 0)' for count in counts)}) AS hits",
         ).collect()
         return TermCounts(total, dict(zip(terms, docs)), dict(zip(terms, hits)))
 
     def with_hits(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
-        candidates = use_all_cores(documents.where(" AND ".join(map(_may_hold, terms))), "id")
+        in_any_field = (" OR ".join(_may_hold(field, term) for field in FIELDS) for term in terms)
+        candidates = use_all_cores(documents.where(f"({') AND ('.join(in_any_field)})"), "id")
         found = with_column_once(candidates, "hits", F.expr(_hits(terms)))
         return found.where(f"forall(hits, hit -> {occurrences('hit')} > 0)")
 
 
-def _may_hold(term: str) -> str:
+def _compare(function: str, text: str, term: str) -> str:
+    """SQL for `contains` or `startswith` of a lower-case text and the beginning of a term's words."""
+    prefix = form_prefix(term)
+    for variant, letter in _LETTER_VARIANTS.items():
+        prefix = prefix.replace(variant, letter)
+        if letter in prefix:
+            text = f"replace({text}, '{variant}', '{letter}')"
+    return f"{function}({text}, {literal(prefix)})"
+
+
+def _may_hold(field: str, term: str) -> str:
     """Removing markup never joins letters, so a word of the text is also in the raw HTML."""
-    return "(" + " OR ".join(f"lower({field}) RLIKE {literal(form_prefix(term))}" for field in FIELDS) + ")"
+    return _compare("contains", f"lower({field})", term)
+
+
+def _likely_forms(field: str, terms: Sequence[str]) -> str:
+    """The field's words that begin like one of the terms, found without splitting off the others."""
+    letter = f"[{WORD_CHARACTERS}]"
+    prefixes = [form_prefix(term).replace("е", "[её]") for term in terms]
+    pattern = f"(?:{'|'.join(f'{prefix}(?<!{letter}{prefix})' for prefix in prefixes)}){letter}*"
+    found = f"regexp_extract_all(lower({without_markup(field)}), {literal(pattern)}, 0)"
+    is_worth_it = " OR ".join(_may_hold(field, term) for term in terms)
+    return f"if({is_worth_it}, filter({found}, word -> {is_searchable('word')}), array())"
 
 
 def _hits(terms: Sequence[str]) -> str:
-    begins_alike = f"entry.word RLIKE {literal('^(?:' + '|'.join(map(form_prefix, terms)) + ')')}"
-    per_field = ", ".join(
-        f"transform({html_words(field)}, (word, i) -> struct('{field}' AS field, i + 1 AS word_no, word))"
-        for field in FIELDS
-    )
-    likely = f"filter(concat({per_field}), entry -> {begins_alike} AND {is_searchable('entry.word')})"
-    stemmed = f"transform({likely}, entry -> struct(entry.field AS field, entry.word_no AS word_no, {stem('entry.word')} AS term))"
-    positions = ", ".join(
-        f"filter(found, entry -> entry.term = term AND entry.field = '{field}').word_no AS {field}" for field in FIELDS
-    )
-    return let("found", stemmed, f"transform(array({', '.join(map(literal, terms))}), term -> struct({positions}))")
+    word = "words[n - 1]"
+    begins_alike = " OR ".join(_compare("startswith", word, term) for term in terms)
+    likely = f"filter(sequence(0, size(words)), n -> n > 0 AND ({begins_alike}) AND {is_searchable(word)})"
+    per_field = f"""transform(array({", ".join(map(html_words, FIELDS))}),
+                              words -> transform({likely}, n -> struct(n, {stem(word)} AS term)))"""
+    positions = (f"filter(found[{at}], entry -> entry.term = term).n AS {field}" for at, field in enumerate(FIELDS))
+    return let("found", per_field, f"transform({array_of(terms)}, term -> struct({', '.join(positions)}))")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.functions.sqltext import let, literal
+from tillstone.functions.sqltext import array_of, let, literal
 from tillstone.functions.text import html_words, is_searchable
 from tillstone.search.analysis import FIELDS, by_document, with_terms
 from tillstone.search.corpus import Corpus
@@ -39,7 +39,7 @@ def with_lexemes(documents: DataFrame) -> DataFrame:
     every_word = f"concat({', '.join(html_words(field) for field in FIELDS)})"
     tokens = by_document(documents).selectExpr("id", f"posexplode({every_word}) AS (position, word)")
     kept = tokens.where(f"{is_searchable('word')} AND word NOT IN ({', '.join(map(literal, STOP_WORDS))})")
-    terms = with_terms(kept).groupBy("id", "term").agg(F.expr("sort_array(collect_list(position + 1)) AS positions"))
+    terms = with_terms(kept, documents).groupBy("id", "term").agg(F.expr("sort_array(collect_list(position + 1)) AS positions"))
     vectors = terms.groupBy("id").agg(F.expr("sort_array(collect_list(struct(term, positions))) AS lexemes"))
     return documents.join(vectors, "id", "left").withColumn("lexemes", F.expr("coalesce(lexemes, array())"))
 
@@ -52,7 +52,7 @@ def lexeme_query(spark: SparkSession, text: str) -> Query:
 
 def vector_matches(vectors: DataFrame, query: Query) -> DataFrame:
     """The rows whose `lexemes` hold all terms of the query, each with its distance `score`."""
-    terms = f"CAST(array({', '.join(map(literal, query.terms))}) AS array<string>)"
+    terms = array_of(query.terms)
     found = vectors.where(f"size({terms}) > 0 AND size(array_except({terms}, lexemes.term)) = 0")
     positions = f"transform({terms}, term -> lexemes[array_position(lexemes.term, term) - 1].positions)"
     return found.withColumn("score", F.expr(_distance_score(positions, query.terms)))

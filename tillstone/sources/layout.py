@@ -16,7 +16,8 @@ class Layout:
     holds SQL expressions too. `exchange` says how rows reach the writing tasks:
 
     - "none": each task sorts and writes what it has. There is no shuffle, so no key can be hot.
-    - "balanced": rows are gathered by partition, and Spark cuts large partitions into even files.
+    - "balanced": rows are gathered by partition and by the SQL in `salt`, and Spark cuts what is
+      still large into even files.
     - "ranges": each file gets its own range of the sort order, so a lookup reads a single file.
     """
 
@@ -24,6 +25,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     exchange: Literal["none", "balanced", "ranges"] = "none"
+    salt: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they are to be written."""
@@ -31,7 +33,8 @@ class Layout:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
         order = [F.expr(sql) for sql in (*self.partition_by, *self.sort_by)]
         if self.exchange == "balanced":
-            rows = rows.hint("rebalance", *self.partition_by)
+            salts = {f"_salt_{number}": F.expr(sql) for number, sql in enumerate(self.salt)}
+            rows = rows.withColumns(salts).hint("rebalance", *self.partition_by, *salts).select(rows.columns)
         elif self.exchange == "ranges":
             rows = rows.repartitionByRange(*order)
         return rows.sortWithinPartitions(*order) if order else rows

@@ -52,6 +52,10 @@ class Store:
         """The names of all tables and file exports."""
         return sorted(self._folders)
 
+    def tables(self) -> list[str]:
+        """The names of the tables alone."""
+        return sorted(self._schemas)
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._schemas[name])
 

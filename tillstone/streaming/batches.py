@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.operators.sizing import input_bytes
 from tillstone.sources.files import Folder
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release
@@ -14,8 +13,6 @@ from tillstone.sources.tables import read_table, table_path
 
 BatchStep = Callable[[Release, DataFrame], None]
 
-_PIECE_BYTES = 4 * 2**20
-
 
 def start_stream(stream: DataFrame, path: str, name: str, step: BatchStep, every: str | None = None) -> StreamingQuery:
     """Apply `step` to each batch of a stream. It ends when caught up, or runs on at the interval `every`.
@@ -43,11 +40,14 @@ def table_stream(release: Release, data_dir: str, name: str, batches: int) -> Da
     file cannot grow; it is cut into several files in the output folder, once.
     """
     spark = release.spark
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    path = table_path(data_dir, name)
     if not Folder(spark, data_dir).is_folder(f"{name}.parquet"):
         pieces = f"{name}_pieces"
         if pieces not in release:
-            release.replace(pieces, table.repartition(batches * math.ceil(input_bytes(table) / batches / _PIECE_BYTES)))
-        table, [path] = release.read(pieces), release.folders(pieces)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+            table = read_table(spark, data_dir, name)
+            rows_per_file = max(math.ceil(table.count() / batches), 1)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(release.export_folder(pieces))
+        [path] = release.folders(pieces)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    files_per_batch = max(math.ceil(len(files) / batches), 1)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
