@@ -6,7 +6,7 @@ import pytest
 from tests.support.awkward_rows import AWKWARD_ROWS
 from tests.support.tables import read_rows, write_tables
 from tillstone.operators import joins
-from tillstone.session import local_session
+from tillstone.session import LOCAL_JVM_OPTIONS, local_session
 from tillstone.sources.schemas import SCHEMAS
 
 
@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
     }
     session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")

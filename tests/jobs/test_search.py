@@ -164,8 +164,8 @@ def test_lexeme_vectors_and_their_ranking(spark, data_dir, plain):
     text = "wireless bluetooth headphones"
     scores = sorted(((doc, plain.distance_score(doc, text)) for doc, _ in plain.ranked(text)), key=lambda hit: (-hit[1], hit[0]))
     assert_rows(search.lexeme_rank(spark, data_dir, k=50), page(plain, scores, "title", k=50))
-    assert_rows(lexemes.vector_matches(vectors, lexemes.lexeme_query(spark, text)).select("id", "score"), scores)
-    lone = lexemes.vector_matches(vectors, lexemes.lexeme_query(spark, "games")).where("id IN (-5, -6)")
+    assert_rows(lexemes.vector_matches(vectors, lexemes.lexeme_query(text)).select("id", "score"), scores)
+    lone = lexemes.vector_matches(vectors, lexemes.lexeme_query("games")).where("id IN (-5, -6)")
     assert_rows(lone.select("id", "score"), [(-5, 0.060793), (-6, 0.075991)])
 
 

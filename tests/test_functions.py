@@ -11,7 +11,8 @@ from tests.support.compare import assert_rows, rows_of
 from tillstone.functions import hashing, text, times
 from tillstone.functions.numbers import readable_size, safe_ratio
 from tillstone.functions.sqltext import array_of, literal
-from tillstone.functions.stemming import form_prefix, stem
+from tillstone.functions.stemming import form_prefix, stem, stem_word
+from tillstone.search.query import analyse, query_words
 from tillstone.sources.constants import evaluate
 
 # Words and stems from the examples that the two published algorithms give.
@@ -48,6 +49,7 @@ def test_stems_of_made_up_words_agree_with_the_step_by_step_algorithms(spark):
     }
     found = stems_of(spark, words)
     assert found == {word: plain_text.stem(word) for word in words}
+    assert found == {word: stem_word(word) for word in words}
     assert all(word.replace("ё", "е").startswith(form_prefix(term)) for word, term in found.items())
 
 
@@ -67,6 +69,14 @@ def test_any_text_survives_as_a_sql_constant(spark, texts):
     assert evaluate(spark, array_of(texts)) == texts
 
 
+def test_single_and_saved_searches_are_analysed_alike(spark):
+    pieces = ["@title", "@description", "@", "@x", "Games", "a", "ЁЛКИ", "İx", "ΟΣ", "x²_Ⅷ", "é", "-", " ", " ", " ", "\n", "\xa0"]
+    chance = random.Random(4)
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 8))) for _ in range(2000)]
+    found = evaluate(spark, f"transform(split({literal('|'.join(texts))}, '[|]'), text -> {query_words('text')})")
+    assert [[tuple(word) for word in words] for words in found] == [list(analyse(text)) for text in texts]
+
+
 def test_trigrams_count_characters_not_bytes(spark):
     assert evaluate(spark, text.trigrams(literal("😀a\n😀a\nя"))) == ["😀a\n", "a\n😀", "\n😀a", "a\nя"]
 

@@ -7,6 +7,7 @@ must tell the next something, it leaves a punctuation mark in the word, which no
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from tillstone.functions.sqltext import let, literal
 
@@ -36,27 +37,27 @@ _REFLEXIVE = "ся сь"
 _ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
 _NOUN = "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю ия ья я"
 
-_ENGLISH_WORD = r"\A[a-z]{3,}\z"
-_RUSSIAN_WORD = r"\A[а-яё]+\z"
-
 
 def stem(word: str) -> str:
     """SQL for the search term of a lower-case word. Words of neither language are their own term.
 
     One call costs over a dozen pattern matches, so bulk jobs stem distinct words, not occurrences.
     """
-    return let(
-        "form",
-        word,
-        f"""CASE WHEN form RLIKE {literal(_ENGLISH_WORD)} THEN {_chain("form", _english_rewrites())}
-                 WHEN form RLIKE {literal(_RUSSIAN_WORD)} THEN {_chain("form", _russian_rewrites())}
-                 ELSE form END""",
-    )
+    cases = (f"WHEN {_is_spelt('form', letters)} THEN {_chain('form', steps)}" for letters, steps in _languages().items())
+    return let("form", word, f"CASE {' '.join(cases)} ELSE form END")
+
+
+def stem_word(word: str) -> str:
+    """The term of a single query word, by the same rewrites, without planning a Spark query for it."""
+    steps = next((steps for letters, steps in _languages().items() if re.fullmatch(letters, word)), [])
+    for pattern, replacement in steps:
+        word = re.sub(pattern, re.sub(r"\$(\d)", r"\\g<\1>", replacement), word)
+    return word
 
 
 def has_stem(word: str) -> str:
     """SQL for whether a word belongs to one of the two languages, and so may differ from its term."""
-    return f"{word} RLIKE {literal(f'{_ENGLISH_WORD}|{_RUSSIAN_WORD}')}"
+    return _is_spelt(word, _any_of(_languages()))
 
 
 def form_prefix(term: str) -> str:
@@ -68,6 +69,16 @@ def form_prefix(term: str) -> str:
     return term[:-1] if re.fullmatch("[a-z]+[eil]", term) else term
 
 
+@cache
+def _languages() -> dict[str, list[Rewrite]]:
+    """The rewrites of each language, by the pattern of its words."""
+    return {"[a-z]{3,}": _english_rewrites(), "[а-яё]+": _russian_rewrites()}
+
+
+def _is_spelt(word: str, letters: str) -> str:
+    return f"{word} RLIKE {literal(f'^{letters}$')}"
+
+
 def _chain(word: str, rewrites: Iterable[Rewrite]) -> str:
     for pattern, replacement in rewrites:
         function = "replace" if re.fullmatch(r"[\w/]+", pattern) else "regexp_replace"

@@ -2,7 +2,7 @@
 
 Spark's `percentile` keeps all distinct values of a group in one buffer. Here one pass counts the
 values per narrow range, which shows the range that holds each wanted rank. Later passes look only
-inside those ranges. Every pass shuffles counts, never rows.
+inside those ranges, until each is small enough to be sorted by one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import literal
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize_small
 
-# A range with more values than this is cut again before one task ranks its distinct values.
-VALUES_PER_TASK = 500_000
+# A range with more values than this, not all equal, is cut again.
+VALUES_PER_TASK = 250_000
 
 # 128 ranges between one power of two and the next. 1075 lifts the smallest double's exponent above 0.
 _OCTAVE_RANGE = "coalesce(bigint(signum(value)) * floor((log2(abs(value)) + 1075) * 128), 0)"
-_FINER_RANGE = "floor(try_divide(double(value) - double(low), double(high) - double(low)) * 4096)"
+_FINER_RANGE = "floor(double(value - low) / double(high - low) * 4096)"
+# The columns that say which value is wanted: its name, and its rank within the range.
+_TARGET = ("octave_range", "target", "rank", "n", "mean")
 
 
-def exact_quantiles(
-    rows: DataFrame, column: str, levels: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, column: str, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Per group: `value_count`, `mean`, and for each level p the value at index min(floor(p*n), n-1)."""
     ranks = {name: f"least(floor({_exact(level)} * n), n - 1)" for name, level in levels.items()}
     return values_at_ranks(rows, column, ranks, by)
@@ -47,14 +47,15 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Mapping[str, str], by:
     """
     values = rows.select(*by, F.col(column).alias("value")).where("value IS NOT NULL")
     values = values.withColumn("octave_range", F.expr(_OCTAVE_RANGE))
-    targets = materialize(_first_targets(values, ranks, by))
-    while not targets.where(f"size > {VALUES_PER_TASK} AND double(low) < double(high)").isEmpty():
-        targets = materialize(_narrow(values, targets, F.expr(_FINER_RANGE), by))
-    return _narrow(values, targets, F.col("value"), by).groupBy(*by).agg(
-        F.expr("coalesce(max(n), 0) AS value_count"),
-        F.expr("max(mean) AS mean"),
-        *(F.expr(f"max(low) FILTER (WHERE target = {literal(name)})").alias(name) for name in ranks),
-    )
+    targets = materialize_small(_first_targets(values, ranks, by))
+    is_crowded = F.expr(f"size > {VALUES_PER_TASK} AND low < high")
+    while not targets.where(is_crowded).isEmpty():
+        narrowed = _narrow(values, targets.where(is_crowded), by)
+        targets = materialize_small(targets.where(~is_crowded).unionByName(narrowed))
+    # A range of equal values needs no look at them; the target's own row stands in for them.
+    candidates = _inside(values, targets.where("low < high"), by).unionByName(targets, allowMissingColumns=True)
+    summary = [F.expr("coalesce(max(n), 0) AS value_count"), F.expr("max(mean) AS mean")]
+    return candidates.groupBy(*by).agg(*summary, *map(_pick, ranks))
 
 
 def _exact(level: float) -> str:
@@ -80,14 +81,23 @@ def _first_targets(values: DataFrame, ranks: Mapping[str, str], by: Sequence[str
     return _holding_rank(counted.selectExpr("*", f"explode(map({wanted})) AS (target, rank)").drop("total"))
 
 
-def _narrow(values: DataFrame, targets: DataFrame, finer: Column, by: Sequence[str]) -> DataFrame:
-    """Cut each target's range by `finer`, and keep the piece that holds its rank."""
-    inside = lookup(values, targets, [*by, "octave_range"]).where("value BETWEEN low AND high")
-    pieces = inside.groupBy(*by, "octave_range", "target", "rank", "n", "mean", finer.alias("piece"))
-    reached = F.sum("size").over(Window.partitionBy(*by, "target").orderBy("low"))
+def _inside(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    return lookup(values, targets, [*by, "octave_range"]).where("value BETWEEN low AND high")
+
+
+def _narrow(values: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each target's range into even pieces, and keep the piece that holds its rank."""
+    pieces = _inside(values, targets, by).groupBy(*by, *_TARGET, F.expr(f"{_FINER_RANGE} AS piece"))
+    reached = F.sum("size").over(Window.partitionBy(*by, "target").orderBy("piece"))
     return _holding_rank(pieces.agg(*_range_summary()).withColumn("reached", reached).drop("piece"))
 
 
 def _holding_rank(ranges: DataFrame) -> DataFrame:
     holding = ranges.where("rank >= reached - size AND rank < reached")
     return holding.withColumn("rank", F.expr("rank - (reached - size)")).drop("reached")
+
+
+def _pick(name: str) -> Column:
+    own = f"FILTER (WHERE target = {literal(name)})"
+    ranked = f"get(sort_array(collect_list(value) {own}), try_cast(max(rank) {own} AS int))"
+    return F.expr(f"coalesce({ranked}, max(low) {own})").alias(name)

@@ -26,33 +26,33 @@ def search_ranked(
     spark: SparkSession, data_dir: str, *, text: str = "wireless bluetooth headphones", k: int = 10, index: str | None = None
 ) -> DataFrame:
     """Find the products with all the words, ranked by phrase closeness and BM25."""
-    return _ranked(_corpus(spark, data_dir, index), Query.of(spark, text), k)
+    return _ranked(_corpus(spark, data_dir, index), Query.of(text), k)
 
 
 def search_stored_index(
     spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "wireless bluetooth headphones", k: int = 10
 ) -> DataFrame:
     """Build the catalogue's index, and answer a ranked search from the postings of its terms alone."""
-    return _ranked(index_catalog(spark, data_dir, output), Query.of(spark, text), k)
+    return _ranked(index_catalog(spark, data_dir, output), Query.of(text), k)
 
 
 def search_phrase(
     spark: SparkSession, data_dir: str, *, text: str = "noise cancelling", k: int = 10, index: str | None = None
 ) -> DataFrame:
     """Find and rank the products that hold an exact phrase in one field."""
-    return _ranked(_corpus(spark, data_dir, index), Query.of(spark, text, phrase=True), k)
+    return _ranked(_corpus(spark, data_dir, index), Query.of(text, phrase=True), k)
 
 
 def search_proximity(
     spark: SparkSession, data_dir: str, *, text: str = "portable speaker", within: int = 3, k: int = 10, index: str | None = None
 ) -> DataFrame:
     """Find and rank the products in which the words stand near each other, in any order."""
-    return _ranked(_corpus(spark, data_dir, index), Query.of(spark, text, within=within), k)
+    return _ranked(_corpus(spark, data_dir, index), Query.of(text, within=within), k)
 
 
 def search_in_title(spark: SparkSession, data_dir: str, *, text: str = "gaming laptop", index: str | None = None) -> DataFrame:
     """List all products whose title holds every word, with the number of hits in it."""
-    found = retrieval.matches(_corpus(spark, data_dir, index), Query.of(spark, f"@title {text}"))
+    found = retrieval.matches(_corpus(spark, data_dir, index), Query.of(f"@title {text}"))
     return found.selectExpr("id", "title", "bigint(size(flatten(hits.title))) AS hits")
 
 
@@ -68,9 +68,8 @@ def search_filtered(
     index: str | None = None,
 ) -> DataFrame:
     """Find the best rated products that match a text within a price range."""
-    corpus = _corpus(spark, data_dir, index)
-    eligible = corpus.documents.where(F.col("price").between(min_price, max_price) & (F.col("rating") >= min_rating))
-    found = retrieval.matches(corpus, Query.of(spark, text), eligible)
+    is_eligible = F.col("price").between(min_price, max_price) & (F.col("rating") >= min_rating)
+    found = retrieval.matches(_corpus(spark, data_dir, index), Query.of(text), is_eligible)
     return top_k(found.select("id", "title", "price", "rating"), k, F.desc("rating"), "id")
 
 
@@ -86,13 +85,13 @@ def search_json_filter(
 ) -> DataFrame:
     """Find and rank the products that match a text and whose JSON tags have a given string."""
     corpus = _corpus(spark, data_dir, index)
-    found = containing(retrieval.weighted_matches(corpus, Query.of(spark, text)), "tags", {tag: value})
+    found = containing(retrieval.weighted_matches(corpus, Query.of(text)), "tags", {tag: value})
     return top_k(found.select("id", "title", "tags", "weight"), k, *retrieval.by_relevance())
 
 
 def search_category_stats(spark: SparkSession, data_dir: str, *, text: str = "gaming", index: str | None = None) -> DataFrame:
     """Count the matches of a search per category, with their mean price."""
-    return _per_category(retrieval.matches(_corpus(spark, data_dir, index), Query.of(spark, text)))
+    return _per_category(retrieval.matches(_corpus(spark, data_dir, index), Query.of(text)))
 
 
 def search_facets(
@@ -106,7 +105,7 @@ def search_facets(
     index: str | None = None,
 ) -> DataFrame:
     """Store a search's best hits as `page`, and count all its matches per category and brand."""
-    found = retrieval.weighted_matches(_corpus(spark, data_dir, index), Query.of(spark, text))
+    found = retrieval.weighted_matches(_corpus(spark, data_dir, index), Query.of(text))
     shown = ["id", "title", "price", "weight"]
     found = materialize(found.select(*dict.fromkeys([*shown, *facets])))
     with Release(spark, output) as release:
@@ -118,7 +117,7 @@ def search_highlight(
     spark: SparkSession, data_dir: str, *, text: str = "wireless headphones", k: int = 5, index: str | None = None
 ) -> DataFrame:
     """Show snippets of a search's best hits, with the matched word forms marked."""
-    best = retrieval.best_matches(_corpus(spark, data_dir, index), Query.of(spark, text), k)
+    best = retrieval.best_matches(_corpus(spark, data_dir, index), Query.of(text), k)
     return retrieval.snippets(best).select("rank_no", "id", "field", "snippet")
 
 
@@ -131,13 +130,13 @@ def lexeme_rank(
     spark: SparkSession, data_dir: str, *, text: str = "wireless bluetooth headphones", k: int = 10, index: str | None = None
 ) -> DataFrame:
     """Rank the products with all the words by the distances between them alone."""
-    found = lexemes.corpus_matches(_corpus(spark, data_dir, index), lexemes.lexeme_query(spark, text))
+    found = lexemes.corpus_matches(_corpus(spark, data_dir, index), lexemes.lexeme_query(text))
     return top_k(found.select("id", "title", "score"), k, F.desc("score"), "id")
 
 
 def lexeme_category_stats(spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "gaming") -> DataFrame:
     """Store the lexeme vectors, and count from them a search's matches and mean price per category."""
-    return _per_category(lexemes.vector_matches(store_lexemes(spark, data_dir, output), lexemes.lexeme_query(spark, text)))
+    return _per_category(lexemes.vector_matches(store_lexemes(spark, data_dir, output), lexemes.lexeme_query(text)))
 
 
 def _corpus(spark: SparkSession, data_dir: str, index: str | None) -> Corpus:

@@ -34,8 +34,14 @@ class Corpus(Protocol):
     def term_counts(self, terms: Sequence[str]) -> TermCounts:
         """Statistics over the whole collection; zeros for an unknown term."""
 
-    def with_hits(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
-        """Those of `documents` that hold all terms, with `hits`: per term, its positions per field."""
+    def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
+        """The `id` of documents that hold all terms, and their `hits`: per term, its positions per field.
+
+        Only those in `among` are needed; a corpus may leave the others for `describe` to drop.
+        """
+
+    def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
+        """The rows of `found` that are in `among`, with its columns."""
 
 
 class DocumentScan:
@@ -63,12 +69,15 @@ class DocumentScan:
         ).collect()
         return TermCounts(total, dict(zip(terms, docs)), dict(zip(terms, hits)))
 
-    def with_hits(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
         in_any_field = (" OR ".join(_may_hold(field, term) for field in FIELDS) for term in terms)
-        candidates = use_all_cores(documents.where(f"({') AND ('.join(in_any_field)})"), "id")
+        candidates = use_all_cores(among.where(f"({') AND ('.join(in_any_field)})"), "id")
         found = with_column_once(candidates, "hits", F.expr(_hits(terms)))
         return found.where(f"forall(hits, hit -> {occurrences('hit')} > 0)")
 
+    def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
+        return found
+
 
 def _compare(function: str, text: str, term: str) -> str:
     """SQL for `contains` or `startswith` of a lower-case text and the beginning of a term's words."""

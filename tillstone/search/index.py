@@ -53,12 +53,15 @@ class SearchIndex:
             counts.hits[term] += hits
         return counts
 
-    def with_hits(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
         entries = entries_of(self.postings, "term", terms, self._buckets)
         held = F.expr(f"map_from_entries(collect_list(struct(term, struct({', '.join(FIELDS)})))) AS held")
         complete = entries.groupBy("id").agg(held).where(f"size(held) = {len(set(terms))}")
         hits = ", ".join(f"held[{literal(term)}]" for term in terms)
-        return documents.join(complete.selectExpr("id", f"array({hits}) AS hits"), "id")
+        return complete.selectExpr("id", f"array({hits}) AS hits")
+
+    def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
+        return among.join(found, "id")
 
 
 def build_index(release: Release, documents: DataFrame) -> None:

@@ -6,7 +6,7 @@ fields count as one text, and stop words are left out but keep their position.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import array_of, let, literal
@@ -44,9 +44,9 @@ def with_lexemes(documents: DataFrame) -> DataFrame:
     return documents.join(vectors, "id", "left").withColumn("lexemes", F.expr("coalesce(lexemes, array())"))
 
 
-def lexeme_query(spark: SparkSession, text: str) -> Query:
+def lexeme_query(text: str) -> Query:
     """A search text's words without stop words and field limits, which vectors cannot answer."""
-    words = Query.of(spark, text).words
+    words = Query.of(text).words
     return Query(tuple(word._replace(field=None) for word in words if word.word not in STOP_WORDS))
 
 

@@ -1,19 +1,22 @@
 """Search texts: words, each perhaps limited to a field by an earlier `@title` or `@description`.
 
-One expression analyses a single search and a table of saved ones, with the rules used for
-documents, so the two sides cannot drift apart.
+A text that names any other field is void. `analyse` takes a single text, and `query_words` does the
+same as a Spark expression for a table of saved ones.
 """
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-
 from tillstone.functions.sqltext import let, literal
-from tillstone.functions.stemming import stem
-from tillstone.functions.text import is_searchable, words
+from tillstone.functions.stemming import stem, stem_word
+from tillstone.functions.text import MIN_WORD_LENGTH, is_searchable, words
 from tillstone.search.analysis import FIELDS
-from tillstone.sources.constants import evaluate
+
+_FIELD_NAME = rf"({'|'.join(FIELDS)})(?!\S)"
+_BEFORE_MARK = literal(r"(?U)(?<!\S)(?=@)")
+_KNOWN_MARK = literal(rf"(?U)^@{_FIELD_NAME}")
+_UNKNOWN_MARK = literal(rf"(?U)(?<!\S)@(?!{_FIELD_NAME})")
 
 
 class QueryWord(NamedTuple):
@@ -38,43 +41,46 @@ class Query:
     within: int | None = None
 
     @classmethod
-    def of(cls, spark: SparkSession, text: str, *, phrase: bool = False, within: int | None = None) -> "Query":
+    def of(cls, text: str, *, phrase: bool = False, within: int | None = None) -> "Query":
         """Analyse a search text. Outside a phrase, a repeated term counts only where it first stands."""
         if phrase and within is not None:
             raise ValueError("a search asks for a phrase or for nearness, not both")
         if within is not None and within < 1:
             raise ValueError("two different words are at least 1 apart")
-        analysed = query_words(literal(text))
-        return cls(_evaluate(spark, analysed if phrase else first_of_each_term(analysed)), phrase, within)
+        found = analyse(text)
+        first_of_term = {word.term: word for word in reversed(found)}
+        return cls(tuple(word for word in found if phrase or first_of_term[word.term] is word), phrase, within)
 
     @property
     def terms(self) -> list[str]:
         return [word.term for word in self.words]
 
 
-def analyse(spark: SparkSession, text: str) -> tuple[QueryWord, ...]:
+def analyse(text: str) -> list[QueryWord]:
     """Every searchable word of a text, repeats included."""
-    return _evaluate(spark, query_words(literal(text)))
+    field, found = None, []
+    for piece in text.split():
+        if not piece.startswith("@"):
+            found += [(word, field) for word in re.findall(r"\w+", piece.lower())]
+        elif (field := piece[1:]) not in FIELDS:
+            return []
+    numbered = (QueryWord(number, word, stem_word(word), field) for number, (word, field) in enumerate(found, 1))
+    return [entry for entry in numbered if len(entry.word) >= MIN_WORD_LENGTH]
 
 
 def query_words(text: str, stemmed: bool = True) -> str:
-    """SQL for a text's words as an array of `QueryWord` structs; empty if it names an unknown field."""
-    known_fields = "|".join(FIELDS)
-    field_mark = literal(rf"(?U)^@({known_fields})(?!\S)")
-    sections = f"split({text}, {literal(r'(?U)(?<!\S)(?=@)')})"
-    section_words = words(f"regexp_replace(section, {field_mark}, '')")
-    section_field = f"nullif(regexp_extract(section, {field_mark}), '')"
-    in_order = f"flatten(transform({sections}, section -> transform({section_words}, word -> struct(word, {section_field} AS field))))"
+    """SQL for a text's searchable words, as an array of structs like `QueryWord`."""
+    section_words = words(f"regexp_replace(section, {_KNOWN_MARK}, '')")
+    section_field = f"nullif(regexp_extract(section, {_KNOWN_MARK}), '')"
+    in_order = f"""flatten(transform(
+        split({text}, {_BEFORE_MARK}),
+        section -> transform({section_words}, word -> struct(word, {section_field} AS field))))"""
     term = stem("entry.word") if stemmed else "entry.word"
-    numbered = f"transform({in_order}, (entry, i) -> struct(i + 1 AS word_no, entry.word AS word, {term} AS term, entry.field AS field))"
-    is_void = f"{text} RLIKE {literal(rf'(?U)(?<!\S)@(?!(?:{known_fields})(?!\S))')}"
-    return f"if({is_void}, array(), filter({numbered}, entry -> {is_searchable('entry.word')}))"
+    numbered = f"""transform(
+        {in_order}, (entry, i) -> struct(i + 1 AS word_no, entry.word AS word, {term} AS term, entry.field AS field))"""
+    return f"if({text} RLIKE {_UNKNOWN_MARK}, array(), filter({numbered}, entry -> {is_searchable('entry.word')}))"
 
 
 def first_of_each_term(analysed: str) -> str:
     """SQL for the entries of `query_words` whose term does not occur earlier."""
     return let("entries", analysed, "filter(entries, (entry, i) -> array_position(entries.term, entry.term) = i + 1)")
-
-
-def _evaluate(spark: SparkSession, analysed: str) -> tuple[QueryWord, ...]:
-    return tuple(QueryWord(*entry) for entry in evaluate(spark, analysed))

@@ -18,23 +18,24 @@ from tillstone.sources.constants import values_table
 _WORD_AND_GAP = rf"([{WORD_CHARACTERS}&&[^İ]]++İ?|İ)([^{WORD_CHARACTERS}]*+)"
 
 
-def matches(corpus: Corpus, query: Query, among: DataFrame | None = None) -> DataFrame:
-    """All matching documents, with their `hits`. `among` narrows the search to some of the documents."""
-    return _matching(corpus, query, among, None).drop("wanted")
+def matches(corpus: Corpus, query: Query, where: Column | None = None) -> DataFrame:
+    """All matching documents that meet the condition, with their `hits`."""
+    among = corpus.documents if where is None else corpus.documents.where(where)
+    return corpus.describe(_matching(corpus, query, among).drop("wanted"), among)
 
 
-def weighted_matches(corpus: Corpus, query: Query, among: DataFrame | None = None) -> DataFrame:
-    """Like `matches`, with each one's relevance in `weight`. Rarity is judged over the whole corpus."""
-    found = _matching(corpus, query, among, corpus.term_counts(query.terms))
-    return found.withColumn("weight", F.expr(scoring.weight(query))).drop("wanted")
+def weighted_matches(corpus: Corpus, query: Query) -> DataFrame:
+    """All matching documents, with their `hits` and their relevance in `weight`."""
+    return corpus.describe(_weighted(corpus, query), corpus.documents)
 
 
-def best_matches(corpus: Corpus, query: Query, k: int, among: DataFrame | None = None) -> DataFrame:
-    """The `k` matches of highest weight, numbered in `rank_no`. Ties go to the lower id."""
-    return top_k(weighted_matches(corpus, query, among), k, *by_relevance())
+def best_matches(corpus: Corpus, query: Query, k: int) -> DataFrame:
+    """The `k` matches of highest weight, numbered in `rank_no`. An index fetches only their documents."""
+    return corpus.describe(top_k(_weighted(corpus, query), k, *by_relevance()), corpus.documents)
 
 
 def by_relevance() -> list[Column]:
+    """The order of results: falling weight, and ties to the lower id."""
     return [F.desc("weight"), F.asc("id")]
 
 
@@ -69,21 +70,25 @@ def snippets(found: DataFrame, around: int = 5, marks: tuple[str, str] = ("<b>",
 def keyword_statistics(corpus: Corpus, text: str) -> DataFrame:
     """Per word of a text: `word_no`, `word`, `term`, and the term's `docs` and `hits` in the corpus."""
     spark = corpus.documents.sparkSession
-    words = analyse(spark, text)
+    words = analyse(text)
     counts = corpus.term_counts([word.term for word in words])
     rows = [(word_no, word, term, counts.docs[term], counts.hits[term]) for word_no, word, term, _ in words]
     return values_table(spark, rows, "word_no int, word string, term string, docs bigint, hits bigint")
 
 
-def _matching(corpus: Corpus, query: Query, among: DataFrame | None, counts: TermCounts | None) -> DataFrame:
-    documents = corpus.documents if among is None else among
+def _weighted(corpus: Corpus, query: Query) -> DataFrame:
+    found = _matching(corpus, query, corpus.documents, corpus.term_counts(query.terms))
+    return found.withColumn("weight", F.expr(scoring.weight(query))).drop("wanted")
+
+
+def _matching(corpus: Corpus, query: Query, among: DataFrame, counts: TermCounts | None = None) -> DataFrame:
     if not query.words:
-        # A search without words matches nothing; any stand-in word gives the result its columns.
-        return _matching(corpus, Query((QueryWord(1, "", "", None),)), documents.where("false"), None)
+        # A search without words matches nothing; any other search gives the result its columns.
+        return _matching(corpus, Query.of("anything"), among).limit(0)
 
     def described(word: QueryWord) -> str:
         idf = scoring.idf(f"{counts.documents}L", f"{counts.docs[word.term]}L") if counts else "0D"
         return f"struct({word.word_no} AS word_no, {literal(word.field)} AS field, {idf} AS idf)"
 
     wanted = F.expr(f"array({', '.join(map(described, query.words))})")
-    return corpus.with_hits(documents, query.terms).withColumn("wanted", wanted).where(scoring.is_match(query))
+    return corpus.find(query.terms, among).withColumn("wanted", wanted).where(scoring.is_match(query))

@@ -11,10 +11,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many different plans, and a stream runs them again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine: the collector with the best throughput, and large memory pages where they exist.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings. Without `master`, spark-submit decides."""
@@ -24,5 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on this machine, with as many shuffle partitions as cores."""
-    local = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -4,22 +4,27 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillstone.functions.sqltext import literal
+from tillstone.functions.sqltext import identifier, literal
 
 
-def values_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def values_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small table of constants. Unlike `createDataFrame` it needs no Python worker, and has a known size."""
-    columns = [(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(schema)]
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def constant(value, kind: str) -> str:
-        return f"CAST({literal(None if value is None else str(value))} AS {kind})"
+    def constant(value, column: StructField) -> str:
+        return f"CAST({literal(None if value is None else str(value))} AS {column.dataType.simpleString()})"
 
-    tuples = [f"({', '.join(constant(value, kind) for value, (_, kind) in zip(row, columns, strict=True))})" for row in rows]
+    tuples = ", ".join(f"({', '.join(map(constant, row, schema))})" for row in rows)
     if not tuples:
-        return spark.read.schema(schema).parquet()
-    return spark.sql(f"VALUES {', '.join(tuples)}").toDF(*(name for name, _ in columns))
+        return empty_table(spark, schema)
+    return spark.sql(f"VALUES {tuples} AS constants({', '.join(map(identifier, schema.names))})")
+
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, read from no files."""
+    return spark.read.schema(schema).parquet()
 
 
 def evaluate(spark: SparkSession, expression: Column | str):

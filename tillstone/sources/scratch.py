@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.sources.constants import values_table
+
+_HANDFUL = 200
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under the shared `spark.checkpoint.dir`.
@@ -34,6 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_small(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for plain values that are usually a handful of rows and then need no files."""
+    first_rows = rows.limit(_HANDFUL + 1).collect()
+    return materialize(rows) if len(first_rows) > _HANDFUL else values_table(rows.sparkSession, first_rows, rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstone.errors import ConcurrentReleaseError
+from tillstone.sources.constants import empty_table
 from tillstone.sources.files import Folder
 from tillstone.sources.layout import UNORDERED, Layout
 from tillstone.sources.scratch import scratch_folder
@@ -66,10 +67,10 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table's rows. If one of its folders is missing this fails, rather than answer in part."""
         folders, schema = self.folders(name), self.schema(name)
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet()
-        return reader.option("basePath", self._folder / _folder_name(name)).parquet(*folders).select(schema.names)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder / _folder_name(name))
+        return reader.parquet(*folders).select(schema.names)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished runs. They may go once no reader or writer is running."""
@@ -113,7 +114,7 @@ class Release(Store):
 
     def create(self, name: str, schema: str | StructType, layout: Layout = UNORDERED) -> None:
         """Start a table anew, empty and with a declared schema that appended rows must have."""
-        self._start(name, layout.arrange(self.spark.read.schema(schema).parquet()).schema)
+        self._start(name, layout.arrange(empty_table(self.spark, schema)).schema)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> None:
         """Make these rows the whole table."""
