@@ -6,19 +6,16 @@ import pytest
 from tests.support.awkward_rows import AWKWARD_ROWS
 from tests.support.tables import read_rows, write_tables
 from tillstone.operators import joins
-from tillstone.session import LOCAL_JVM_OPTIONS, local_session
+from tillstone.runtime.session import local_session
 from tillstone.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
-    }
-    session = local_session(4, "4g", settings)
+    settings = {"spark.sql.warehouse.dir": str(folder / "warehouse")}
+    # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
+    session = local_session(4, "4g", settings, jvm_options="-XX:TieredStopAtLevel=1")
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))

@@ -26,7 +26,8 @@ def test_bulk_lines_load_back_intact(spark, data_dir, output):
     loaded = catalog.bulk_load_catalog(spark, data_dir, output, batch_size=25)
     products = read_rows(data_dir, "products")
     assert by_id(loaded) == {
-        row["id"]: {**row, "tags": parse_json(row["tags"]), "created_at": row["created_at"].replace(microsecond=0)} for row in products
+        row["id"]: {**row, "tags": parse_json(row["tags"]), "created_at": row["created_at"].replace(microsecond=0)}
+        for row in products
     }
     batches = [file.read_bytes().splitlines() for file in data_files(Store(spark, output), "bulk_lines", "json")]
     assert max(map(len, batches)) == 25
@@ -47,7 +48,9 @@ def test_bulk_lines_load_back_intact(spark, data_dir, output):
     ids=["cut_off", "wrong_type", "other_action", "repeated_id"],
 )
 def test_a_bad_bulk_line_fails_the_load(spark, tmp_path, output, line, complaint):
-    (tmp_path / "lines.json").write_text('{"insert": {"index": "products", "id": 1, "doc": {"title": "fine"}}}\n' + line)
+    (tmp_path / "lines.json").write_text(
+        '{"insert": {"index": "products", "id": 1, "doc": {"title": "fine"}}}\n' + line
+    )
     with pytest.raises(Exception, match=complaint), Release(spark, output) as release:
         load_bulk_lines(release, str(tmp_path / "lines.json"))
     assert Store(spark, output).names() == []
@@ -60,9 +63,14 @@ def test_attributes_are_the_tags_or_the_default_and_are_added_once(spark, data_d
         tags = parse_json(row["tags"])
         defaulted = not (isinstance(tags, dict) and tags)
         expected, found = {"warranty_months": 12} if defaulted else tags, report[row["id"]]
-        assert (parse_json(found.attributes), found.attribute_keys, found.defaulted) == (expected, sorted(expected), defaulted)
+        assert (parse_json(found.attributes), found.attribute_keys, found.defaulted) == (
+            expected,
+            sorted(expected),
+            defaulted,
+        )
     assert_rows(
-        [row.values() for row in stored_rows(stored, "products")], [(*row.values(), report[row["id"]].attributes) for row in products]
+        [row.values() for row in stored_rows(stored, "products")],
+        [(*row.values(), report[row["id"]].attributes) for row in products],
     )
     retagged = stored.read("products").selectExpr("* EXCEPT (tags)", """'{"new": 1}' AS tags""")
     assert_rows(with_attributes(retagged).select("id", "attributes"), [row[:2] for row in report.values()])
@@ -72,22 +80,31 @@ def test_each_malformed_change_gets_its_first_reason(spark, data_dir, output):
     rejects = rows_of(catalog.product_change_rejects(spark, data_dir, output))
     reasons = {row[0]: row[3] for row in rejects}
     assert [reasons.get(change["change_id"]) for change, _ in CHANGE_CASES] == [reason for _, reason in CHANGE_CASES]
-    judged = [(row["change_id"], row["op"], row["product_id"], check(row)[0]) for row in in_order(read_rows(data_dir, "product_changes"))]
+    judged = [
+        (row["change_id"], row["op"], row["product_id"], check(row)[0])
+        for row in in_order(read_rows(data_dir, "product_changes"))
+    ]
     assert_rows(rejects, [row for row in judged if row[3]])
     store = Store(spark, output)
-    assert sorted(row["change_id"] for row in stored_rows(store, "valid_changes")) == [row[0] for row in judged if not row[3]]
+    assert sorted(row["change_id"] for row in stored_rows(store, "valid_changes")) == [
+        row[0] for row in judged if not row[3]
+    ]
     assert {row["change_id"]: row["doc"] for row in stored_rows(store, "rejected_changes")}[5] == "[]"
 
 
 def test_changes_take_effect_as_if_applied_one_by_one(spark, data_dir, tmp_path, as_if_large):
     more_products, more_changes = random_feed(seed=1)
-    products, changes = read_rows(data_dir, "products") + more_products, read_rows(data_dir, "product_changes") + more_changes
+    products, changes = read_rows(data_dir, "products") + more_products, read_rows(
+        data_dir, "product_changes"
+    ) + more_changes
     merged = catalog.apply_product_changes(spark, write_tables(tmp_path, products=products, product_changes=changes))
     assert by_id(merged) == {row["id"]: row for row in replay(products, changes)}
 
 
 def test_categories_are_predicted_well_and_repeatably(spark, samples):
-    first, second = (sorted(catalog.learn_product_categories(spark, str(samples / "sf0.01")).collect()) for _ in range(2))
+    first, second = (
+        sorted(catalog.learn_product_categories(spark, str(samples / "sf0.01")).collect()) for _ in range(2)
+    )
     assert first == second and len(first) == len(read_rows(samples / "sf0.01", "products"))
     assert sum(row.agrees for row in first) / len(first) > 0.93
     assert all(0 <= row.confidence <= 1 and row.agrees == (row.category == row.predicted_category) for row in first)
@@ -99,7 +116,9 @@ def test_a_products_own_label_does_not_help_to_predict_it(spark, tmp_path):
     known += [product(11, "", category="mice")]
     predictions = []
     for number, label in enumerate(("cables", "only its own")):
-        folder = write_tables(tmp_path / str(number), products=[*known, product(99, "Mouse with many unique words", category=label)])
+        folder = write_tables(
+            tmp_path / str(number), products=[*known, product(99, "Mouse with many unique words", category=label)]
+        )
         predictions.append({row.id: row for row in catalog.learn_product_categories(spark, folder).collect()})
     assert predictions[0][99].predicted_category == predictions[1][99].predicted_category == "mice"
     assert predictions[0][99].confidence == pytest.approx(predictions[1][99].confidence)

@@ -30,7 +30,10 @@ def test_job_agrees_with_sql(spark, data_dir, job, statement):
 def test_load_stores_every_row_unchanged_and_sorted(spark, data_dir, output):
     assert_matches_sql(clickstream.load_sharded_clickstream(spark, data_dir, output), sql.SHARD_TOTALS, data_dir)
     store = Store(spark, output)
-    assert_rows([row.values() for row in stored_rows(store, "events")], [row.values() for row in read_rows(data_dir, "clickstream")])
+    assert_rows(
+        [row.values() for row in stored_rows(store, "events")],
+        [row.values() for row in read_rows(data_dir, "clickstream")],
+    )
     assert_files_sorted(store, "events", lambda row: (row["user_id"], row["event_time"]))
     [report] = data_files(store, "shard_report", "csv")
     assert [line.split("\t")[0] for line in report.read_text().splitlines()] == ["shard", "0", "1", "2"]
@@ -43,7 +46,9 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, data_dir, as_if_lar
 
 
 def test_empty_shards_are_reported(spark, empty_dir):
-    assert sorted(rows_of(clickstream.load_sharded_clickstream(spark, empty_dir))) == [(n, 0, 0, None, None) for n in range(3)]
+    assert sorted(rows_of(clickstream.load_sharded_clickstream(spark, empty_dir))) == [
+        (n, 0, 0, None, None) for n in range(3)
+    ]
 
 
 def test_loading_the_dictionary_twice_gives_the_same_rows(spark, data_dir, output):

@@ -18,7 +18,9 @@ def test_batches_have_running_totals_and_checksums_that_add_up(spark, data_dir,
     report = sorted(rows_of(eventlog.load_event_batches(spark, data_dir, output)))
     times = defaultdict(list)
     for event in events_of(data_dir, "r1"):
-        times[event["payload"][6:].split(";")[0] if event["payload"].startswith("batch=") else "unknown"].append(event["event_time"])
+        times[event["payload"][6:].split(";")[0] if event["payload"].startswith("batch=") else "unknown"].append(
+            event["event_time"]
+        )
     names = sorted(times)
     totals = list(accumulate(len(times[name]) for name in names))
     assert [row[:5] for row in report] == [
@@ -39,7 +41,9 @@ def test_comparison_notices_a_changed_cell_a_repeat_and_an_empty_copy(spark, dat
         "edited": [{**source[0], "event_type": source[0]["event_type"] + " "}, *source[1:]],
         "doubled": [*source, source[0], source[0]],
     }
-    folder = write_tables(tmp_path, replica_events=[{**row, "replica_name": name} for name, rows in copies.items() for row in rows])
+    folder = write_tables(
+        tmp_path, replica_events=[{**row, "replica_name": name} for name, rows in copies.items() for row in rows]
+    )
     report = {row[0]: row[1:] for row in rows_of(eventlog.compare_replicas(spark, folder))}
     times = [row["event_time"] for row in source]
     assert report["r1"] == report["r2"] == (len(source), min(times), max(times), report["r1"][3], True)
@@ -81,4 +85,8 @@ def test_sync_survives_a_stop_and_a_second_run_changes_nothing(spark, data_dir,
 
 def test_even_identical_events_are_spread(spark, data_dir, tmp_path):
     folder = write_tables(tmp_path, replica_events=events_of(data_dir, "r1")[:1] * 900 + events_of(data_dir, "r2"))
-    assert sorted(rows_of(eventlog.spread_events_evenly(spark, folder))) == [(1, 300, 900), (2, 300, 900), (3, 300, 900)]
+    assert sorted(rows_of(eventlog.spread_events_evenly(spark, folder))) == [
+        (1, 300, 900),
+        (2, 300, 900),
+        (3, 300, 900),
+    ]

@@ -14,7 +14,11 @@ def test_unpacking_keeps_valid_orders_and_a_rerun_replaces_both_outputs(spark, d
     assert_matches_sql(lines, sql.ACCEPTED_LINES, data_dir)
     assert_rows(
         lines.where("order_id = 1").select("line_no", "product_name", "product_price", "quantity", "line_amount"),
-        [(1, "Cable", Decimal("1.01"), 2, Decimal("2.02")), (2, "Cable", Decimal("0.99"), 1, Decimal("0.99")), (3, "Hub", 7, 3, 21)],
+        [
+            (1, "Cable", Decimal("1.01"), 2, Decimal("2.02")),
+            (2, "Cable", Decimal("0.99"), 1, Decimal("0.99")),
+            (3, "Hub", 7, 3, 21),
+        ],
     )
     assert len(stored_rows(Store(spark, output), "rejected_orders")) == len(sql_rows(data_dir, sql.REJECTED_ORDERS))
 
@@ -58,8 +62,16 @@ def test_identity_groups_follow_chains_but_not_placeholders(spark, tmp_path):
     chain = [contact(f" Link{n:02d}@test.example", f"+999 ({n + step})") for n in range(40) for step in (0, 1)]
     at_limit = [contact(f"family{n:02d}@test.example", "555") for n in range(20)]
     over_limit = [contact(f"guest{n:02d}@test.example", "0-0-0") for n in range(21)]
-    unlinked = [contact("a@test.example", "n/a"), contact("b@test.example", "-"), contact("c@test.example", None), contact(" ", "555")]
+    unlinked = [
+        contact("a@test.example", "n/a"),
+        contact("b@test.example", "-"),
+        contact("c@test.example", None),
+        contact(" ", "555"),
+    ]
     folder = write_tables(tmp_path, orders_raw=chain + at_limit * 2 + over_limit + unlinked)
     groups = export.customer_identity_groups(spark, folder)
     assert_matches_sql(groups, sql.IDENTITY_GROUPS, folder)
-    assert {row[1:] for row in rows_of(groups) if row[2] > 1} == {("link00@test.example", 40), ("family00@test.example", 20)}
+    assert {row[1:] for row in rows_of(groups) if row[2] > 1} == {
+        ("link00@test.example", 40),
+        ("family00@test.example", 20),
+    }

@@ -53,7 +53,14 @@ def test_packed_orders_normalise_without_rejects(spark, tmp_path, output):
     store = Store(spark, output)
     assert stored_rows(store, "rejected_orders") == []
     counts = {row["table_name"]: row["row_count"] for row in stored_rows(store, "row_counts")}
-    assert counts == {"customers": 250, "addresses": 1200, "categories": 1, "products": 12, "orders": 1200, "order_items": 2400}
+    assert counts == {
+        "customers": 250,
+        "addresses": 1200,
+        "categories": 1,
+        "products": 12,
+        "orders": 1200,
+        "order_items": 2400,
+    }
 
 
 def test_sales_reports_on_a_million_lines(spark, tmp_path):
@@ -67,7 +74,10 @@ def test_sales_reports_on_a_million_lines(spark, tmp_path):
     regions = sorted(rows_of(warehouse.regional_sales(spark, folder)))
     assert (len(regions), regions[0]) == (100, (date(2026, 1, 1), "Accessories", "Region 2", 33336, 51670800))
     assert_rows(warehouse.order_value_quantiles(spark, folder), [(333334, 170200, 170200, 130599.7117005766)])
-    assert_rows(warehouse.customer_email_summary(spark, folder), [(120, "customer120@shop.test", "Customer 120", 4000, Decimal(139916000))])
+    assert_rows(
+        warehouse.customer_email_summary(spark, folder),
+        [(120, "customer120@shop.test", "Customer 120", 4000, Decimal(139916000))],
+    )
     assert lines.where(lines.order_date > last_expired_date(date(2026, 6, 8), 90)).count() == 539_977
 
 

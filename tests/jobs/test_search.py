@@ -37,7 +37,10 @@ def index(request) -> str | None:
 
 
 def page(plain: PlainIndex, hits: list[tuple], *columns: str, k: int = 10) -> list[tuple]:
-    return [(rank, doc, *(plain.documents[doc][name] for name in columns), score) for rank, (doc, score) in enumerate(hits[:k], 1)]
+    return [
+        (rank, doc, *(plain.documents[doc][name] for name in columns), score)
+        for rank, (doc, score) in enumerate(hits[:k], 1)
+    ]
 
 
 def per_category(plain: PlainIndex, text: str) -> list[tuple]:
@@ -61,7 +64,9 @@ def test_tokens_keep_the_positions_of_short_words(spark, data_dir):
 
 
 def test_vocabulary(spark, data_dir, plain):
-    texts = [[word for field in FIELDS for word in words_of(doc[field]) if len(word) > 1] for doc in plain.documents.values()]
+    texts = [
+        [word for field in FIELDS for word in words_of(doc[field]) if len(word) > 1] for doc in plain.documents.values()
+    ]
     hits, docs = Counter(word for text in texts for word in text), Counter(word for text in texts for word in set(text))
     assert_rows(search.stem_vocabulary(spark, data_dir), [(word, stem(word), docs[word], hits[word]) for word in hits])
 
@@ -74,9 +79,14 @@ def test_index_holds_every_posting_in_term_order(spark, built, plain):
     assert_files_sorted(store, "postings", lambda row: (row["term"], row["id"]))
 
 
-@pytest.mark.parametrize("text", ["wireless bluetooth headphones", "@description phones @title a phone", "@brand phone"])
+@pytest.mark.parametrize(
+    "text", ["wireless bluetooth headphones", "@description phones @title a phone", "@brand phone"]
+)
 def test_ranked_search(spark, data_dir, plain, index, text):
-    assert_rows(search.search_ranked(spark, data_dir, text=text, k=50, index=index), page(plain, plain.ranked(text), "title", k=50))
+    assert_rows(
+        search.search_ranked(spark, data_dir, text=text, k=50, index=index),
+        page(plain, plain.ranked(text), "title", k=50),
+    )
 
 
 def test_a_search_of_the_stored_index_reads_only_its_terms(spark, data_dir, plain):
@@ -101,7 +111,11 @@ def test_proximity_search(spark, data_dir, plain, index, text, within):
 
 def test_search_in_title(spark, data_dir, plain, index):
     expected = [
-        (doc, plain.documents[doc]["title"], sum(len(plain.positions[term][doc]["title"]) for term in ("game", "laptop")))
+        (
+            doc,
+            plain.documents[doc]["title"],
+            sum(len(plain.positions[term][doc]["title"]) for term in ("game", "laptop")),
+        )
         for doc, _ in plain.ranked("@title gaming laptop")
     ]
     assert {(-5, "Laptop for Games", 2), (-6, "GAMING<br>laptops, gaming", 3)} <= set(expected)
@@ -110,14 +124,20 @@ def test_search_in_title(spark, data_dir, plain, index):
 
 def test_filters_apply_before_the_limit(spark, data_dir, plain, index):
     found = [plain.documents[doc] for doc, _ in plain.ranked("laptop")]
-    eligible = [(doc["id"], doc["rating"]) for doc in found if 30000 <= doc["price"] <= 80000 and (doc["rating"] or 0) >= 4]
+    eligible = [
+        (doc["id"], doc["rating"]) for doc in found if 30000 <= doc["price"] <= 80000 and (doc["rating"] or 0) >= 4
+    ]
     best_rated = sorted(eligible, key=lambda hit: (-hit[1], hit[0]))
     assert_rows(search.search_filtered(spark, data_dir, index=index), page(plain, best_rated, "title", "price"))
 
 
 def test_json_filter(spark, data_dir, plain, index):
     tags = {key: parse_json(doc["tags"]) for key, doc in plain.documents.items()}
-    black = [(doc, weight) for doc, weight in plain.ranked("phone") if isinstance(tags[doc], dict) and tags[doc].get("color") == "black"]
+    black = [
+        (doc, weight)
+        for doc, weight in plain.ranked("phone")
+        if isinstance(tags[doc], dict) and tags[doc].get("color") == "black"
+    ]
     assert {doc for doc, _ in black if doc < 0} == {-11, -14}
     assert_rows(search.search_json_filter(spark, data_dir, index=index), page(plain, black, "title", "tags"))
 
@@ -130,22 +150,34 @@ def test_category_statistics(spark, data_dir, plain):
 def test_facets_count_all_matches_not_just_the_page(spark, data_dir, plain, output):
     hits, expected = plain.ranked("gaming"), []
     for facet in ("category", "brand"):
-        counts = sorted(Counter(plain.documents[doc][facet] for doc, _ in hits).items(), key=lambda pair: (-pair[1], pair[0]))
+        counts = sorted(
+            Counter(plain.documents[doc][facet] for doc, _ in hits).items(), key=lambda pair: (-pair[1], pair[0])
+        )
         expected += [(facet, value, count, rank) for rank, (value, count) in enumerate(counts, 1)]
     assert_rows(search.search_facets(spark, data_dir, output, k=3), expected)
-    assert_rows([row.values() for row in stored_rows(Store(spark, output), "page")], page(plain, hits, "title", "price", k=3))
+    assert_rows(
+        [row.values() for row in stored_rows(Store(spark, output), "page")], page(plain, hits, "title", "price", k=3)
+    )
 
 
 def test_snippets_mark_word_forms(spark, data_dir, plain, index):
     text = "wireless headphones"
     shown = [(rank, doc, field) for rank, doc, _ in page(plain, plain.ranked(text), k=50) for field in FIELDS]
-    snippets = [(rank, doc, field, plain_search.snippet(plain.documents[doc][field], text)) for rank, doc, field in shown]
+    snippets = [
+        (rank, doc, field, plain_search.snippet(plain.documents[doc][field], text)) for rank, doc, field in shown
+    ]
     assert "b c, d e f (<b>WIRELESS</b>) g&h <b>headphone</b>'s i" in [row[3] for row in snippets]
     assert_rows(search.search_highlight(spark, data_dir, k=50, index=index), [row for row in snippets if row[3]])
 
 
 def test_keyword_statistics(spark, data_dir, plain, index):
-    words = [(1, "wireles", "wirel"), (2, "headphons", "headphon"), (4, "игровые", "игров"), (5, "headphones", "headphon"), (6, "οδος", "οδος")]
+    words = [
+        (1, "wireles", "wirel"),
+        (2, "headphons", "headphon"),
+        (4, "игровые", "игров"),
+        (5, "headphones", "headphon"),
+        (6, "οδος", "οδος"),
+    ]
     found = search.keyword_stats(spark, data_dir, text="wireles headphons, a ИГРОВЫЕ headphones ΟΔΟΣ", index=index)
     assert_rows(found, [(*word, *plain.counts(word[2])) for word in words])
 
@@ -156,13 +188,20 @@ def test_lexeme_vectors_and_their_ranking(spark, data_dir, plain):
     assert len(rows) == len(plain.documents)
     for row in rows:
         expected = defaultdict(list)
-        for position, word in enumerate((word for field in FIELDS for word in words_of(plain.documents[row.id][field])), 1):
+        for position, word in enumerate(
+            (word for field in FIELDS for word in words_of(plain.documents[row.id][field])), 1
+        ):
             if len(word) > 1 and word not in lexemes.STOP_WORDS:
                 expected[stem(word)].append(position)
-        assert ([tuple(lexeme) for lexeme in row.lexemes], row.lexeme_count) == (sorted(expected.items()), len(expected))
+        assert ([tuple(lexeme) for lexeme in row.lexemes], row.lexeme_count) == (
+            sorted(expected.items()),
+            len(expected),
+        )
 
     text = "wireless bluetooth headphones"
-    scores = sorted(((doc, plain.distance_score(doc, text)) for doc, _ in plain.ranked(text)), key=lambda hit: (-hit[1], hit[0]))
+    scores = sorted(
+        ((doc, plain.distance_score(doc, text)) for doc, _ in plain.ranked(text)), key=lambda hit: (-hit[1], hit[0])
+    )
     assert_rows(search.lexeme_rank(spark, data_dir, k=50), page(plain, scores, "title", k=50))
     assert_rows(lexemes.vector_matches(vectors, lexemes.lexeme_query(text)).select("id", "score"), scores)
     lone = lexemes.vector_matches(vectors, lexemes.lexeme_query("games")).where("id IN (-5, -6)")
@@ -172,27 +211,45 @@ def test_lexeme_vectors_and_their_ranking(spark, data_dir, plain):
 def test_an_updated_index_equals_a_rebuilt_one(spark, data_dir, plain, output):
     after = PlainIndex(replay(read_rows(data_dir, "products"), read_rows(data_dir, "product_changes")))
     terms = {*plain.positions, *after.positions}
-    assert_rows(search.update_search_index(spark, data_dir, output), [(term, *plain.counts(term), *after.counts(term)) for term in terms])
+    assert_rows(
+        search.update_search_index(spark, data_dir, output),
+        [(term, *plain.counts(term), *after.counts(term)) for term in terms],
+    )
     store = Store(spark, output)
     assert SearchIndex(store).document_count == len(after.documents)
-    new_texts = {key for key, doc in after.documents.items() if any(doc[f] != plain.documents.get(key, {}).get(f) for f in FIELDS)}
+    new_texts = {
+        key
+        for key, doc in after.documents.items()
+        if any(doc[f] != plain.documents.get(key, {}).get(f) for f in FIELDS)
+    }
     assert {row["id"] for row in stored_rows(store, "postings") if row["revision"] > 1} == new_texts
 
     with Release(spark, output) as compacted:
         compact_index(compacted)
     assert "postings_retired" not in compacted
-    assert_rows(postings_by_field(SearchIndex(compacted).postings).select("term", "id", "field", "tf", "positions"), after.postings())
+    assert_rows(
+        postings_by_field(SearchIndex(compacted).postings).select("term", "id", "field", "tf", "positions"),
+        after.postings(),
+    )
 
 
 def test_percolation(spark, data_dir, plain, as_if_large):
     notifications, searches = search.percolate_products(spark, data_dir), read_rows(data_dir, "saved_searches")
     assert_matches_sql(notifications, sql.NOTIFICATIONS, data_dir)
-    expected = [(hit["id"], key, hit["user_id"], hit["channel"]) for key, doc in plain.documents.items() for hit in plain_search.percolate(searches, doc)]
+    expected = [
+        (hit["id"], key, hit["user_id"], hit["channel"])
+        for key, doc in plain.documents.items()
+        for hit in plain_search.percolate(searches, doc)
+    ]
     assert_rows(notifications, expected)
 
 
 def test_saved_searches_rank_like_single_ones(spark, data_dir, plain, as_if_large):
-    expected = [(saved["id"], *hit) for saved in read_rows(data_dir, "saved_searches") for hit in page(plain, plain.ranked(saved["query_text"]))]
+    expected = [
+        (saved["id"], *hit)
+        for saved in read_rows(data_dir, "saved_searches")
+        for hit in page(plain, plain.ranked(saved["query_text"]))
+    ]
     assert_rows(search.rank_saved_searches(spark, data_dir), expected)
 
 
@@ -201,7 +258,14 @@ def test_trigram_search_equals_checking_every_name(spark, data_dir, output):
     customers = read_table(spark, data_dir, "shop_customers")
     for text in ("ЁЖ 😀", 'SLASH\\" \r\n', "12", "", "%"):
         found = NAME_INDEX.search(Store(spark, output), customers, text)
-        assert_rows(found, [row.values() for row in read_rows(data_dir, "shop_customers") if text.lower() in row["customer_name"].lower()])
+        assert_rows(
+            found,
+            [
+                row.values()
+                for row in read_rows(data_dir, "shop_customers")
+                if text.lower() in row["customer_name"].lower()
+            ],
+        )
 
 
 def test_json_index_compares_values_with_their_types(spark, data_dir, output):

@@ -37,7 +37,12 @@ def test_job_agrees_with_sql_when_hot_keys_are_split(spark, data_dir, as_if_larg
 @pytest.mark.parametrize(
     ("job", "statement", "table", "order"),
     [
-        (shop.monthly_product_sales_view, sql.MONTHLY_PRODUCT_SALES, "monthly_product_sales", ("sales_month", "product_name")),
+        (
+            shop.monthly_product_sales_view,
+            sql.MONTHLY_PRODUCT_SALES,
+            "monthly_product_sales",
+            ("sales_month", "product_name"),
+        ),
         (shop.latest_active_orders, sql.LATEST_ACTIVE_ORDERS, "active_orders", ("order_date",)),
         (shop.lookup_customers_by_email, sql.CUSTOMERS_BY_EMAIL, "customers_by_email", ("email",)),
     ],
@@ -76,17 +81,27 @@ def test_the_latest_valid_status_wins(spark, data_dir, output):
     assert expected[-1] == (-1, "new", "shipped", 21, True)
 
     store = Store(spark, output)
-    next_orders = [{**order, "status": expected[order["order_id"]][2]}.values() for order in read_rows(data_dir, "shop_orders")]
+    next_orders = [
+        {**order, "status": expected[order["order_id"]][2]}.values() for order in read_rows(data_dir, "shop_orders")
+    ]
     assert_rows([row.values() for row in stored_rows(store, "shop_orders")], next_orders)
-    assert {row["order_id"] for row in stored_rows(store, "changed_orders")} == {key for key, row in expected.items() if row[4]}
-    reasons = {row["request_id"]: row["reason"] for row in stored_rows(store, "rejected_requests") if row["request_id"] < 100}
+    assert {row["order_id"] for row in stored_rows(store, "changed_orders")} == {
+        key for key, row in expected.items() if row[4]
+    }
+    reasons = {
+        row["request_id"]: row["reason"] for row in stored_rows(store, "rejected_requests") if row["request_id"] < 100
+    }
     assert reasons == {22: "bad_status", 24: "unknown_order", 25: "unknown_order", 26: "bad_status"}
 
 
 def test_deletes_cascade_to_items_and_are_blocked_by_orders(spark, data_dir, output):
     assert_matches_sql(shop.delete_orders_and_customers(spark, data_dir, output), sql.DELETION_OUTCOMES, data_dir)
     outcomes = sql_rows(data_dir, sql.DELETION_OUTCOMES)
-    assert {("customer", -2, "deleted", 0), ("customer", -1, "blocked", 2), ("order", -1, "deleted", 3)} <= set(outcomes)
+    assert {
+        ("customer", -2, "deleted", 0),
+        ("customer", -1, "blocked", 2),
+        ("order", -1, "deleted", 3),
+    } <= set(outcomes)
     deleted = {row[:2] for row in outcomes if row[2] == "deleted"}
     for table, entity in (("shop_orders", "order"), ("order_items", "order"), ("shop_customers", "customer")):
         kept = [row.values() for row in read_rows(data_dir, table) if (entity, row[f"{entity}_id"]) not in deleted]
@@ -97,12 +112,16 @@ def test_backfill_reports_items_that_stay_without_a_name(spark, data_dir, output
     assert_matches_sql(shop.backfill_name_snapshots(spark, data_dir, output), sql.BACKFILLED_ITEMS, data_dir)
     store, expected = Store(spark, output), [row[:-1] for row in sql_rows(data_dir, sql.BACKFILLED_ITEMS)]
     assert_rows([row.values() for row in stored_rows(store, "order_items")], expected)
-    assert_rows([row.values() for row in stored_rows(store, "items_without_name")], [row for row in expected if row[-1] is None])
+    assert_rows(
+        [row.values() for row in stored_rows(store, "items_without_name")], [row for row in expected if row[-1] is None]
+    )
 
 
 def test_backfill_adds_the_column_to_a_table_that_lacks_it(spark, data_dir, tmp_path):
     folder = write_tables(tmp_path, products=read_rows(data_dir, "products"))
-    duck(data_dir).execute(f"COPY (SELECT * EXCLUDE product_name_snapshot FROM order_items) TO '{folder}/order_items.parquet'")
+    duck(data_dir).execute(
+        f"COPY (SELECT * EXCLUDE product_name_snapshot FROM order_items) TO '{folder}/order_items.parquet'"
+    )
     filled = shop.backfill_name_snapshots(spark, folder).where("order_id IN (-4, -99)")
     assert_rows(filled.select("order_id", "product_name_snapshot", "updated"), [(-4, "Twin", True), (-99, None, False)])
 
@@ -127,7 +146,9 @@ def test_constraint_audit_counts_the_offending_rows(spark, data_dir):
     assert found["products", "unique id"] == 0
     assert found["products", "unique title"] == sum(count for count in titles.values() if count > 1)
     assert found["order_items", "check quantity > 0"] == sum(item["quantity"] <= 0 for item in items)
-    assert found["order_items", "not null product_name_snapshot"] == sum(item["product_name_snapshot"] is None for item in items)
+    assert found["order_items", "not null product_name_snapshot"] == sum(
+        item["product_name_snapshot"] is None for item in items
+    )
     assert found["order_items", "order_id in shop_orders.order_id"] == orphans
 
 
@@ -143,6 +164,11 @@ def test_statistics_of_every_column(spark, data_dir):
         for column in rows[0]:
             values = [row[column] for row in rows if row[column] is not None]
             count, nulls, estimate, lowest, highest = found.pop((table, column))
-            assert (count, nulls, lowest, highest) == (len(rows), len(rows) - len(values), as_text(min(values)), as_text(max(values)))
+            assert (count, nulls, lowest, highest) == (
+                len(rows),
+                len(rows) - len(values),
+                as_text(min(values)),
+                as_text(max(values)),
+            )
             assert estimate == pytest.approx(len(set(values)), rel=0.05, abs=1)
     assert not found

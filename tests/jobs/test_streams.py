@@ -58,7 +58,9 @@ def test_ingest_resumes_with_the_files_that_arrived_meanwhile(spark, data_dir, o
     folder = deliver(tmp_path, "clickstream", events[500:])
     crash(streaming.stream_clickstream_ingest, spark, folder, output, published=True)
     deliver(tmp_path, "clickstream", events[:500])
-    assert_matches_sql(streaming.stream_clickstream_ingest(spark, folder, output), sql.EVENTS_PER_SHARD_AND_DAY, data_dir)
+    assert_matches_sql(
+        streaming.stream_clickstream_ingest(spark, folder, output), sql.EVENTS_PER_SHARD_AND_DAY, data_dir
+    )
 
 
 def test_windows_take_late_samples_and_ignore_a_replay(spark, data_dir, output, crash):
@@ -85,7 +87,9 @@ def test_a_change_that_is_delivered_again_notifies_nobody_twice(spark, data_dir,
 
 def test_index_follows_changes_that_come_late_and_twice(spark, data_dir, output, tmp_path, crash):
     more_products, more_changes = random_feed(seed=2)
-    products, changes = read_rows(data_dir, "products") + more_products, read_rows(data_dir, "product_changes") + more_changes
+    products, changes = read_rows(data_dir, "products") + more_products, read_rows(
+        data_dir, "product_changes"
+    ) + more_changes
     folder = write_tables(tmp_path, products=products, product_changes=changes)
     crash(streaming.stream_index_updates, spark, folder, output, published=True)
     postings = streaming.stream_index_updates(spark, folder, output)

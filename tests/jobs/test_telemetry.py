@@ -36,7 +36,8 @@ def test_estimated_percentile_lies_within_a_thousandth_of_the_ranks(spark, sampl
     for metric, count, mean, p99 in summary:
         ordered = sorted(values[metric])
         assert (count, mean) == (len(ordered), pytest.approx(math.fsum(ordered) / count, abs=0.00501))
-        assert ordered[max(count * 989 // 1000, 1) - 1] - 0.00501 <= p99 <= ordered[math.ceil(count * 0.991) - 1] + 0.00501
+        lowest, highest = ordered[max(count * 989 // 1000, 1) - 1], ordered[math.ceil(count * 0.991) - 1]
+        assert lowest - 0.00501 <= p99 <= highest + 0.00501
 
 
 def test_a_steady_counter_keeps_its_rate_across_a_reset_and_across_slabs(spark, tmp_path):
@@ -57,12 +58,16 @@ def test_a_gauge_is_held_for_the_lookback_and_no_longer(spark, tmp_path):
 def test_each_host_and_metric_lies_in_one_of_two_even_shards(spark, data_dir, output, tmp_path):
     rows = read_rows(data_dir, "host_metrics") + [sample("cpu_usage", 0, 1.0, host=f"node-{n}") for n in range(1000)]
     report = telemetry.load_sharded_metrics(spark, write_tables(tmp_path, host_metrics=rows), output).collect()
-    assert sorted((row[:2], row.sample_count) for row in report) == sorted(Counter((row["host"], row["metric_name"]) for row in rows).items())
+    assert sorted((row[:2], row.sample_count) for row in report) == sorted(
+        Counter((row["host"], row["metric_name"]) for row in rows).items()
+    )
     assert 0.4 < sum(row.shard == 1 for row in report) / len(report) < 0.6
     for shard in (1, 2):
         held = sum(row.sample_count for row in report if row.shard == shard)
         assert {row[-2:] for row in report if row.shard == shard} == {(held, round(held / len(rows), 4))}
-    assert_files_sorted(Store(spark, output), "metrics", lambda row: (row["host"], row["metric_name"], row["sampled_at"]))
+    assert_files_sorted(
+        Store(spark, output), "metrics", lambda row: (row["host"], row["metric_name"], row["sampled_at"])
+    )
 
 
 def test_host_report_is_ordered_and_keeps_odd_names(spark, data_dir, output):

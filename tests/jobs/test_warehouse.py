@@ -48,7 +48,10 @@ def test_transfer_through_csv_keeps_all_text(spark, data_dir, output):
     assert_matches_sql(warehouse.shop_to_flat_transfer(spark, data_dir, output), sql.FLATTENED_SHOP, data_dir)
     store = Store(spark, output)
     assert [(row["order_id"], row["product_id"]) for row in stored_rows(store, "oversized_items")] == [(-2, -2)]
-    assert all(file.read_text("utf-8").startswith("order_date,order_datetime,") for file in data_files(store, "facts_csv", "csv"))
+    assert all(
+        file.read_text("utf-8").startswith("order_date,order_datetime,")
+        for file in data_files(store, "facts_csv", "csv")
+    )
     assert_files_sorted(store, "facts", fact_order)
 
 
@@ -70,7 +73,9 @@ def test_retention_rewrites_only_the_boundary_month(spark, data_dir, output):
 
 
 def test_rollup_equals_the_facts_before_and_after_compaction(spark, data_dir, output, monkeypatch):
-    assert_matches_sql(warehouse.monthly_region_sales(spark, data_dir, output, blocks=4), sql.SALES_BESIDE_ROLLUP, data_dir)
+    assert_matches_sql(
+        warehouse.monthly_region_sales(spark, data_dir, output, blocks=4), sql.SALES_BESIDE_ROLLUP, data_dir
+    )
     fed = Store(spark, output)
     assert len(fed.folders("rollup")) == 4
 
@@ -91,7 +96,11 @@ def test_compacted_fact_files_do_not_overlap(spark, data_dir, output):
     assert report["after"][0] < report["before"][0]
     assert report["after"][1] == report["before"][1] == len(read_rows(data_dir, "orders_flat"))
     files = data_files(Store(spark, output), "facts")
-    keys = [(file.parent.name, fact_order(row)) for file in files for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()]
+    keys = [
+        (file.parent.name, fact_order(row))
+        for file in files
+        for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()
+    ]
     assert all(one <= other for one, other in pairwise(keys))
 
 
@@ -100,15 +109,22 @@ def test_column_sizes_come_from_the_files(spark, data_dir, tmp_path):
     report = warehouse.column_compression_report(spark, data_dir, output).collect()
     lines = read_rows(data_dir, "orders_flat")
     assert {row.column_name: row.value_count for row in report} == dict.fromkeys(lines[0], len(lines))
-    assert 0 < sum(row.compressed_bytes for row in report) <= sum(file.stat().st_size for file in data_files(Store(spark, output), "facts"))
+    assert 0 < sum(row.compressed_bytes for row in report) <= sum(
+        file.stat().st_size for file in data_files(Store(spark, output), "facts")
+    )
     for row in report:
         assert row.ratio == pytest.approx(row.raw_bytes / row.compressed_bytes, abs=0.005001)
 
 
 def test_table_sizes_include_an_empty_table(spark, data_dir, output):
-    report = {row[0]: row[1:] for row in rows_of(warehouse.table_size_report(spark, data_dir, output, as_of=date(2030, 1, 1)))}
+    report = {
+        row[0]: row[1:] for row in rows_of(warehouse.table_size_report(spark, data_dir, output, as_of=date(2030, 1, 1)))
+    }
     assert report["recent"] == (0, 0, 0, 0, "0.00 B", "0.00 B")
-    assert report["facts"][:2] == (len(read_rows(data_dir, "orders_flat")), len(data_files(Store(spark, output), "facts")))
+    assert report["facts"][:2] == (
+        len(read_rows(data_dir, "orders_flat")),
+        len(data_files(Store(spark, output), "facts")),
+    )
     assert report["rollup"][0] == len(sql_rows(data_dir, sql.REGIONAL_SALES))
 
 
@@ -118,7 +134,16 @@ def test_partition_expiry(spark, data_dir):
         months.setdefault(line["order_date"].year * 100 + line["order_date"].month, []).append(line["order_date"])
     keep, states = timedelta(90), {202603: "mixed"}
     expected = [
-        (month, len(days), min(days), max(days), min(days) + keep, max(days) + keep, states.get(month, "live" if month > 202603 else "expired"), 1)
+        (
+            month,
+            len(days),
+            min(days),
+            max(days),
+            min(days) + keep,
+            max(days) + keep,
+            states.get(month, "live" if month > 202603 else "expired"),
+            1,
+        )
         for month, days in months.items()
     ]
     assert_rows(warehouse.partition_expiry_report(spark, data_dir), expected)

@@ -76,7 +76,13 @@ def _line(order_date: date, **changes) -> dict:
 
 
 def _customer(customer_id: int, name: str, segment: str | None = None) -> dict:
-    return {"customer_id": customer_id, "customer_name": name, "email": f"c{customer_id}@test.example", "phone": "", "segment": segment}
+    return {
+        "customer_id": customer_id,
+        "customer_name": name,
+        "email": f"c{customer_id}@test.example",
+        "phone": "",
+        "segment": segment,
+    }
 
 
 def _order(order_id: int, customer_id: int, address: str, status: str = "new") -> dict:
@@ -155,17 +161,30 @@ _PRODUCTS = [
     product(-3, "Free", " \t ", "", price=Decimal(0), rating=None),
     product(-4, NASTY_TEXT, NASTY_TEXT, json.dumps({"note": NASTY_TEXT, "": None, "Я": [1, {"a": 2.5}]}, indent=1)),
     product(-5, "Laptop for Games", "<a title='gaming laptop'>x</a>", '{"warranty_months": 12.0}'),
-    product(-6, "GAMING<br>laptops, gaming", "<SCRIPT>if (a < b) phone()</script >ok<style>x", '{"warranty_months": 1.2e1}'),
-    product(-7, "wireless sport headphones", "headphones bluetooth <!-- > wireless --> a<b", '{"warranty_months": "12"}'),
+    product(
+        -6, "GAMING<br>laptops, gaming", "<SCRIPT>if (a < b) phone()</script >ok<style>x", '{"warranty_months": 1.2e1}'
+    ),
+    product(
+        -7, "wireless sport headphones", "headphones bluetooth <!-- > wireless --> a<b", '{"warranty_months": "12"}'
+    ),
     product(-8, "Noise", "cancelling noise; noise a cancelling; noise <i>cancelled</i>", '{"warranty_months": [12]}'),
-    product(-9, "speaker a b portable", "portable a b c speaker", '{"case": {"warranty_months": 12, "color": "black"}}'),
+    product(
+        -9, "speaker a b portable", "portable a b c speaker", '{"case": {"warranty_months": 12, "color": "black"}}'
+    ),
     product(-10, "Phone phones", "phone " * 40, '{"color": "Black", "Warranty_Months": 12}'),
     product(-11, "Phone", "phone " * 30, '{"color": "red", "color": "black"}'),
     product(-12, "Phone", "phone " * 30, '{"color": "black"} trailing'),
     product(-13, "Phone", "phone " * 30, '{"color": ["black"], "warranty_months": 120}'),
     product(-14, "Phone", "phone " * 20, '{"\\u0063olor": "bl\\u0061ck", "warranty_months": null}'),
-    product(-15, "&lt;b&gt; &amp;lt; &copy;&nbsp;1 < 2 <3 <!-- open >x", "İstanbul ΟΔΟΣ café x_1 4K ЁЛКИ игровые", '"text"'),
-    product(-16, "Wireless headphones", "İİ a-b c, d e f (WIRELESS) g&amp;h headphone's i j k wireless headphones", "12"),
+    product(
+        -15,
+        "&lt;b&gt; &amp;lt; &copy;&nbsp;1 < 2 <3 <!-- open >x",
+        "İstanbul ΟΔΟΣ café 𝐱headphones x_1 4K ЁЛКИ игровые",
+        '"text"',
+    ),
+    product(
+        -16, "Wireless headphones", "İİ a-b c, d e f (WIRELESS) g&amp;h headphone's i j k wireless headphones", "12"
+    ),
     product(-17, "x wireless", "bluetooth " + "a " * 99 + "headphones", "null"),
     product(-18, "<>", "</", '{"color": "black"'),
 ]
@@ -200,7 +219,15 @@ CHANGE_CASES = [
     (change(20, "update", -1, {"tags": "{}"}), "bad_value"),
     (change(21, "insert", -50, {"title": 7}), "bad_value"),
     (change(22, "insert", -50, {"title": None, "Title": "x"}), "no_title"),
-    (change(23, "update", -1, '{"price": "x", "price": 1.005, "rating": -9.994, "in_stock": 0, "other": {"a": 1, "a": 2}}'), None),
+    (
+        change(
+            23,
+            "update",
+            -1,
+            '{"price": "x", "price": 1.005, "rating": -9.994, "in_stock": 0, "other": {"a": 1, "a": 2}}',
+        ),
+        None,
+    ),
     (change(24, "update", -1, {"price": None, "title": "ignored", "reviews_count": 1e2}), None),
     (change(25, "insert", -1, {"title": "the id is taken"}), None),
     (change(26, "update", -51, {"price": 1}), None),
@@ -242,7 +269,13 @@ _SEARCH_TEXTS = [
 
 
 def _event(replica: str, payload: str, user_id: int = 7, month: int = 4) -> dict:
-    return {"replica_name": replica, "event_time": datetime(2026, month, 1, 0, 0, 0, 1), "event_type": "logout", "user_id": user_id, "payload": payload}
+    return {
+        "replica_name": replica,
+        "event_time": datetime(2026, month, 1, 0, 0, 0, 1),
+        "event_type": "logout",
+        "user_id": user_id,
+        "payload": payload,
+    }
 
 
 def _click(user_id: int, time: datetime) -> dict:
@@ -257,8 +290,16 @@ def _click(user_id: int, time: datetime) -> dict:
     }
 
 
-def sample(metric: str, seconds: float, value: float | None, labels: str | None = None, host: str = ' odd\t"host"') -> dict:
-    return {"sampled_at": NOW + timedelta(seconds=seconds), "host": host, "metric_name": metric, "label_set": labels, "metric_value": value}
+def sample(
+    metric: str, seconds: float, value: float | None, labels: str | None = None, host: str = ' odd\t"host"'
+) -> dict:
+    return {
+        "sampled_at": NOW + timedelta(seconds=seconds),
+        "host": host,
+        "metric_name": metric,
+        "label_set": labels,
+        "metric_value": value,
+    }
 
 
 AWKWARD_ROWS = {
@@ -313,9 +354,15 @@ AWKWARD_ROWS = {
     ],
     "products": _PRODUCTS,
     "product_changes": [row for row, _ in reversed(CHANGE_CASES)],
-    "saved_searches": [{"id": -n, "query_text": text, "user_id": n, "channel": "email"} for n, text in enumerate(_SEARCH_TEXTS, 1)],
+    "saved_searches": [
+        {"id": -n, "query_text": text, "user_id": n, "channel": "email"} for n, text in enumerate(_SEARCH_TEXTS, 1)
+    ],
     "replica_events": [
-        *(_event(replica, payload) for replica in ("r1", "r2") for payload in ("batch=", "batch=x", "batch=x", "batch=y;", " batch=z;")),
+        *(
+            _event(replica, payload)
+            for replica in ("r1", "r2")
+            for payload in ("batch=", "batch=x", "batch=x", "batch=y;", " batch=z;")
+        ),
         _event("r3", "batch=x"),
         _event("r3", "batch=y;", user_id=8),
         _event("r3", "batch=stray; a\nb", month=1),
@@ -329,9 +376,15 @@ AWKWARD_ROWS = {
         *(sample("never_finite", 0, value) for value in (None, float("nan"), float("inf"), float("-inf"))),
         sample("lonely", -3600, -1.5),
         sample("too_old", -3600.001, 0.0, host=""),
-        *(sample("stored_rows", *reading) for reading in ((0, 1.0), (0, 3.0), (0.001, 2.0), (300.001, 9.0), (900, 4.0))),
+        *(
+            sample("stored_rows", *reading)
+            for reading in ((0, 1.0), (0, 3.0), (0.001, 2.0), (300.001, 9.0), (900, 4.0))
+        ),
         sample("stored_rows", 5, 100.0, labels=""),
-        *(sample("queries_total", *reading) for reading in ((0, 1.0), (10, 50.0), (10, 60.0), (21, 5.0), (30, 5.0), (200, 7.0))),
+        *(
+            sample("queries_total", *reading)
+            for reading in ((0, 1.0), (10, 50.0), (10, 60.0), (21, 5.0), (30, 5.0), (200, 7.0))
+        ),
         *(sample("queries_total", *reading, labels="") for reading in ((1, -5.0), (11, 20.0), (60, 30.0))),
     ],
 }

@@ -57,5 +57,7 @@ def _agree(one, other) -> bool:
 
 def _order(row: tuple) -> tuple:
     """Exact values decide the order; doubles only break ties."""
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)]
+    exact = [
+        value.normalize() if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)
+    ]
     return repr(exact), repr(row)

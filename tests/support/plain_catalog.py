@@ -4,7 +4,18 @@ import json
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
-COLUMNS = ("title", "description", "category", "brand", "price", "rating", "reviews_count", "in_stock", "tags", "created_at")
+COLUMNS = (
+    "title",
+    "description",
+    "category",
+    "brand",
+    "price",
+    "rating",
+    "reviews_count",
+    "in_stock",
+    "tags",
+    "created_at",
+)
 
 
 def parse_json(text: str | None):
@@ -69,6 +80,10 @@ def replay(products: list[dict], changes: list[dict]) -> list[dict]:
         elif op == "replace" or (op == "insert" and key not in catalog):
             catalog[key] = {"id": key, **document, "last_change_id": change["change_id"]}
         elif op == "update" and key in catalog:
-            given = {name: document[name] for name in ("price", "rating", "reviews_count", "in_stock") if document[name] is not None}
+            given = {
+                name: document[name]
+                for name in ("price", "rating", "reviews_count", "in_stock")
+                if document[name] is not None
+            }
             catalog[key].update(given, last_change_id=change["change_id"])
     return list(catalog.values())

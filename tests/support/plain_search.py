@@ -29,7 +29,9 @@ def percolate(searches: list[dict], document: dict) -> list[dict]:
     held = {field: set(words_of(document.get(field))) for field in FIELDS}
     parsed = [(search, parse(search["query_text"])) for search in searches]
     return [
-        search for search, words in parsed if words and all(any(word in held[field] for field in allowed) for _, word, allowed in words)
+        search
+        for search, words in parsed
+        if words and all(any(word in held[field] for field in allowed) for _, word, allowed in words)
     ]
 
 
@@ -72,7 +74,9 @@ class PlainIndex:
             places = [self.positions[term][doc][field] if field in allowed else [] for _, term, allowed in words]
             shifts = Counter(place - number for (number, _, _), own in zip(words, places) for place in own)
             run = max(shifts.values(), default=0)
-            is_near = within is None or any(max(pick) - min(pick) + 1 - len(words) < within for pick in itertools.product(*places))
+            is_near = within is None or any(
+                max(pick) - min(pick) + 1 - len(words) < within for pick in itertools.product(*places)
+            )
             runs += run if is_near and (run == len(words) or not phrase) else 0
         total, score = len(self.documents), 0.0
         for _, term, _ in words:
@@ -85,13 +89,18 @@ class PlainIndex:
         words = [word for field in FIELDS for word in words_of(self.documents[doc][field])]
         hits = [(place, stem(word)) for place, word in enumerate(words) if stem(word) in terms]
         distances = [b - a for (a, one), (b, other) in itertools.combinations(hits, 2) if one != other and b - a <= 100]
-        return round(1.0 - math.prod(1 - 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(d / 1.5 - 2))) for d in distances), 6)
+        return round(
+            1.0 - math.prod(1 - 0.1 * math.sqrt(1 / (1.005 + 0.05 * math.exp(d / 1.5 - 2))) for d in distances), 6
+        )
 
 
 def snippet(html: str | None, text: str) -> str | None:
     terms, plain = {stem(word) for _, word, _ in parse(text)}, strip_html(html) or ""
     origin = [at for at, letter in enumerate(plain) for _ in letter.lower()]
-    words = [(origin[match.start()], origin[match.end() - 1] + 1, stem(match[0]) in terms) for match in WORD.finditer(plain.lower())]
+    words = [
+        (origin[match.start()], origin[match.end() - 1] + 1, stem(match[0]) in terms)
+        for match in WORD.finditer(plain.lower())
+    ]
     first = next((at for at, (_, _, is_hit) in enumerate(words) if is_hit), None)
     if first is None:
         return None

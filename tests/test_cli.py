@@ -9,7 +9,9 @@ from tillstone.sources.store import Store
 
 def test_options_follow_the_jobs_parameters():
     parser = cli.build_parser()
-    options = parser.parse_args(["recent_metrics", "--data-dir", "tables", "--as-of", "2026-05-01T10:00", "--minutes", "5"])
+    options = parser.parse_args(
+        ["recent_metrics", "--data-dir", "tables", "--as-of", "2026-05-01T10:00", "--minutes", "5"]
+    )
     assert (options.data_dir, options.as_of, options.minutes) == ("tables", datetime(2026, 5, 1, 10), 5)
     options = parser.parse_args(["compare_replicas", "--data-dir", "tables", "--copies", "east", "west"])
     assert (options.output, options.source, options.copies) == (None, "r1", ["east", "west"])
@@ -19,7 +21,9 @@ def test_options_follow_the_jobs_parameters():
 
 
 def test_a_warehouse_is_loaded_and_looked_after(spark, data_dir, output, tmp_path, capsys):
-    cli.main(["load_sales_warehouse", "--data-dir", data_dir, "--output", output, "--save-to", str(tmp_path / "report")])
+    cli.main(
+        ["load_sales_warehouse", "--data-dir", data_dir, "--output", output, "--save-to", str(tmp_path / "report")]
+    )
     assert (tmp_path / "report" / "_SUCCESS").exists()
     cli.main(["expire_table", "--output", output, "--as-of", "2026-07-15"])
     cli.main(["compact_table", "--output", output, "--table", "recent"])

@@ -12,8 +12,8 @@ from tillstone.functions import hashing, text, times
 from tillstone.functions.numbers import readable_size, safe_ratio
 from tillstone.functions.sqltext import array_of, literal
 from tillstone.functions.stemming import form_prefix, stem, stem_word
+from tillstone.runtime.constants import evaluate
 from tillstone.search.query import analyse, query_words
-from tillstone.sources.constants import evaluate
 
 # Words and stems from the examples that the two published algorithms give.
 PUBLISHED_STEMS = """
@@ -55,7 +55,8 @@ def test_stems_of_made_up_words_agree_with_the_step_by_step_algorithms(spark):
 
 def test_markup_removal_on_scrambled_html(spark):
     # The fragments are deliberately broken HTML, made up for the test.
-    pieces = "< > <b> </ <!-- --> <! <script> <SCRIPT </script> <style/ </STYLE\n> <scripts> & amp; lt; &nbsp; &#39; a Я 1".split(" ")
+    pieces = "< > <b> </ <!-- --> <! <script> <SCRIPT </script> <style/ </STYLE\n> <scripts>".split(" ")
+    pieces += "& amp; lt; &nbsp; &#39; a Я 1".split()
     chance = random.Random(3)
     pages = ["".join(chance.choices([*pieces, " ", "\t", "\r\n"], k=chance.randint(0, 12))) for _ in range(3000)]
     found = evaluate(spark, f"transform(split({literal('|'.join(pages))}, '[|]'), page -> {text.plain_text('page')})")
@@ -70,7 +71,25 @@ def test_any_text_survives_as_a_sql_constant(spark, texts):
 
 
 def test_single_and_saved_searches_are_analysed_alike(spark):
-    pieces = ["@title", "@description", "@", "@x", "Games", "a", "ЁЛКИ", "İx", "ΟΣ", "x²_Ⅷ", "é", "-", " ", " ", " ", "\n", "\xa0"]
+    pieces = [
+        "@title",
+        "@description",
+        "@",
+        "@x",
+        "Games",
+        "a",
+        "ЁЛКИ",
+        "İx",
+        "ΟΣ",
+        "x²_Ⅷ",
+        "é",
+        "-",
+        " ",
+        " ",
+        " ",
+        "\n",
+        "\xa0",
+    ]
     chance = random.Random(4)
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 8))) for _ in range(2000)]
     found = evaluate(spark, f"transform(split({literal('|'.join(texts))}, '[|]'), text -> {query_words('text')})")
@@ -84,8 +103,12 @@ def test_trigrams_count_characters_not_bytes(spark):
 def test_shards_agree_with_an_xxh64_client(spark):
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *range(1000, 1200)]
     counts = (1, 2, 3, 7, 2**31 - 1)
-    found = spark.createDataFrame([(key,) for key in keys], "key bigint").select("key", *(hashing.shard_of(n, "key") for n in counts))
-    assert_rows(found, [(key, *(xxhash.xxh64_intdigest(struct.pack("<q", key)) % n + 1 for n in counts)) for key in keys])
+    found = spark.createDataFrame([(key,) for key in keys], "key bigint").select(
+        "key", *(hashing.shard_of(n, "key") for n in counts)
+    )
+    assert_rows(
+        found, [(key, *(xxhash.xxh64_intdigest(struct.pack("<q", key)) % n + 1 for n in counts)) for key in keys]
+    )
 
 
 def test_checksum_wraps_around_and_tells_swapped_nulls_apart(spark):
@@ -107,6 +130,15 @@ def test_times_ignore_the_session_time_zone(spark):
 
 
 def test_sizes_and_ratios(spark):
-    sizes = {0: "0.00 B", 1023: "1023.00 B", 1024: "1.00 KiB", 3584: "3.50 KiB", 2**30 - 1: "1024.00 MiB", 2**50: "1024.00 TiB"}
+    sizes = {
+        0: "0.00 B",
+        1023: "1023.00 B",
+        1024: "1.00 KiB",
+        3584: "3.50 KiB",
+        2**30 - 1: "1024.00 MiB",
+        2**50: "1024.00 TiB",
+    }
     assert evaluate(spark, F.transform(F.lit(list(sizes)), readable_size)) == list(sizes.values())
-    assert evaluate(spark, F.array(safe_ratio(F.lit(2), F.lit(3), 2), safe_ratio(F.lit(2), F.lit(0), 2))) == [0.67, None]
+    assert evaluate(
+        spark, F.array(safe_ratio(F.lit(2), F.lit(3), 2), safe_ratio(F.lit(2), F.lit(0), 2))
+    ) == [0.67, None]

@@ -76,7 +76,9 @@ def test_crowded_ranges_are_cut_until_they_fit_a_task(spark, monkeypatch):
         "wide": [chance.choice((-1, 1)) * 10.0 ** chance.randint(-300, 300) for _ in range(200)] + [0.0, -0.0, 5e-324],
         "single": [3.0],
     }
-    rows = spark.createDataFrame([(name, value) for name, values in groups.items() for value in [*values, None]], "name string, x double")
+    rows = spark.createDataFrame(
+        [(name, value) for name, values in groups.items() for value in [*values, None]], "name string, x double"
+    )
     expected = []
     for name, values in groups.items():
         ordered, position = sorted(values), 0.37 * (len(values) - 1)
@@ -97,8 +99,9 @@ def test_components_are_contracted_until_they_fit_a_task(spark, monkeypatch):
 
 
 def test_constraints_follow_the_null_rules_of_sql(spark):
+    children = "('1', '11', 1), ('11', '1', 9), ('11', '1', 9), (NULL, '', NULL), (NULL, '', 0)"
     tables = {
-        "child": spark.sql("VALUES ('1', '11', 1), ('11', '1', 9), ('11', '1', 9), (NULL, '', NULL), (NULL, '', 0) AS t(a, b, parent_id)"),
+        "child": spark.sql(f"VALUES {children} AS t(a, b, parent_id)"),
         "parent": spark.sql("VALUES (0), (1), (1), (NULL) AS t(id)"),
     }
     rules = {
@@ -123,7 +126,9 @@ def test_updates_see_the_old_row_and_null_conditions_change_nothing(spark):
 def test_a_large_count_is_repeated_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(relational, "COPIES_PER_TASK", 10)
     rows = spark.sql("VALUES ('none', 0), ('one', 1), ('even', 20), ('many', 95) AS t(name, copies)")
-    assert Counter(name for (name,) in relational.repeat_rows(rows, "copies").collect()) == {"one": 1, "even": 20, "many": 95}
+    assert Counter(
+        name for (name,) in relational.repeat_rows(rows, "copies").collect()
+    ) == {"one": 1, "even": 20, "many": 95}
 
 
 def test_top_rows_per_key_are_cut_before_the_shuffle(skewed):
@@ -131,7 +136,9 @@ def test_top_rows_per_key_are_cut_before_the_shuffle(skewed):
 
 
 def test_totals_differ_if_a_sum_or_a_key_does(spark):
-    rollup, partials = Rollup(("key",), {"n": "bigint"}), spark.sql("VALUES ('a', 1), ('a', 2), ('zero', 0) AS t(key, n)")
+    rollup, partials = Rollup(("key",), {"n": "bigint"}), spark.sql(
+        "VALUES ('a', 1), ('a', 2), ('zero', 0) AS t(key, n)"
+    )
     totals = rollup.add_up(partials)
     assert rollup.same_totals(partials, totals)
     assert not rollup.same_totals(partials, totals.where("key != 'zero'"))

@@ -41,6 +41,8 @@ def test_only_the_needed_columns_are_read(spark, data_dir):
 
 
 def test_filters_reach_the_scans(spark, data_dir):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sampled_at", plan_of(telemetry.recent_metrics(spark, data_dir)))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(sampled_at", plan_of(telemetry.recent_metrics(spark, data_dir))
+    )
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(price", plan_of(search.search_filtered(spark, data_dir)))
     assert plan_of(shop.order_details(spark, data_dir).where("order_id = 7")).count("EqualTo(order_id,7)") == 2

@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows, stored_rows, write_file
 from tillstone.errors import ConcurrentReleaseError
+from tillstone.runtime.scratch import scratch_folder
 from tillstone.sources.delimited import read_csv, read_csv_by_header, write_csv
 from tillstone.sources.layout import Layout
-from tillstone.sources.scratch import scratch_folder
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_in_blocks
 
@@ -87,13 +87,34 @@ def test_scratch_lies_in_the_shared_folder_which_a_cluster_must_name():
         context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/tillstone-app-1/")
+    assert scratch_folder(
+        on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    ).startswith("hdfs:///shared/tillstone-app-1/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(on_cluster({}))
 
 
 def test_csv_keeps_every_text(spark, output):
-    texts = [None, "", " ", "a\r\nb", "\r", "\n", '"', '""', "\\", 'a\\"b', " x ", "\0", "#x", "\\N", "\t", "﻿x", "a,b", ' "a" ']
+    texts = [
+        None,
+        "",
+        " ",
+        "a\r\nb",
+        "\r",
+        "\n",
+        '"',
+        '""',
+        "\\",
+        'a\\"b',
+        " x ",
+        "\0",
+        "#x",
+        "\\N",
+        "\t",
+        "﻿x",
+        "a,b",
+        ' "a" ',
+    ]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     write_csv(rows, output)
     assert_rows(read_csv(spark, output, rows.schema), [(text, text) for text in texts])

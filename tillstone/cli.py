@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from tillstone import streaming
 from tillstone.plans import catalog, clickstream, eventlog, export, loadtest, search, shop, telemetry, upkeep, warehouse
-from tillstone.session import build_session
+from tillstone.runtime.session import build_session, size_shuffles
 
 SUBJECTS = (export, shop, warehouse, eventlog, clickstream, telemetry, catalog, search, streaming, loadtest, upkeep)
 JOBS: dict[str, Callable] = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
@@ -20,7 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to, shown = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
-    result = job(build_session(), **options)
+    spark = build_session()
+    size_shuffles(spark, options.get("data_dir") or options["output"])
+    result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -43,7 +43,9 @@ def stem(word: str) -> str:
 
     One call costs over a dozen pattern matches, so bulk jobs stem distinct words, not occurrences.
     """
-    cases = (f"WHEN {_is_spelt('form', letters)} THEN {_chain('form', steps)}" for letters, steps in _languages().items())
+    cases = (
+        f"WHEN {_is_spelt('form', letters)} THEN {_chain('form', steps)}" for letters, steps in _languages().items()
+    )
     return let("form", word, f"CASE {' '.join(cases)} ELSE form END")
 
 

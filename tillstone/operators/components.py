@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize
+from tillstone.runtime.scratch import materialize
 
 # A graph that has shrunk to this many edges is finished by one task instead of further passes.
 EDGES_PER_TASK = 100_000

@@ -10,7 +10,7 @@ from tillstone.errors import IntegrityError
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
-from tillstone.sources.constants import values_table
+from tillstone.runtime.constants import values_table
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators import sizing
-from tillstone.sources.constants import values_table
+from tillstone.runtime import sizing
+from tillstone.runtime.constants import values_table
 
 # Input of at most this size is joined as it is, since one task could take all of it.
 UNSPLIT_INPUT_BYTES = sizing.TASK_INPUT_BYTES
@@ -46,8 +46,10 @@ def lookup(
 
 
 def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
+    """An inner join in which a key may be hot on either side, or on both. `right` is the smaller side."""
     keys = _key_list(on)
+    if sizing.can_broadcast(right):
+        return left.join(right, keys)
     hot_left, hot_right = ({} if _fits_one_task(side) else _hot_keys(side, keys) for side in (left, right))
     return _salted_join(left, right, keys, "inner", hot_left, hot_right)
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.sources.scratch import materialize
+from tillstone.runtime.scratch import materialize
 
 
 def dense_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import literal
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize_small
+from tillstone.runtime.scratch import materialize_small
 
 # A range with more values than this, not all equal, is cut again.
 VALUES_PER_TASK = 250_000

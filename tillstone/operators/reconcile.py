@@ -18,7 +18,8 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 def confirm_same_rows(columns: Sequence[str], copies: dict[str, DataFrame]) -> int:
     """The row count that all named copies share; an `IntegrityError` if their fingerprints differ."""
     rows = union_tagged({name: copy.select(*columns) for name, copy in copies.items()}, "_copy")
-    found = {name: (count, int(total)) for name, count, total in rows.groupBy("_copy").agg(*fingerprint(columns)).collect()}
+    per_copy = rows.groupBy("_copy").agg(*fingerprint(columns)).collect()
+    found = {name: (count, int(total)) for name, count, total in per_copy}
     fingerprints = {name: found.get(name, (0, 0)) for name in copies}
     if len(set(fingerprints.values())) > 1:
         raise IntegrityError(f"row counts and checksums differ: {fingerprints}")
@@ -26,7 +27,12 @@ def confirm_same_rows(columns: Sequence[str], copies: dict[str, DataFrame]) -> i
 
 
 def beside_source(
-    rows: DataFrame, name_column: str, source: str, copies: Sequence[str], keys: Sequence[str], measures: dict[str, Column]
+    rows: DataFrame,
+    name_column: str,
+    source: str,
+    copies: Sequence[str],
+    keys: Sequence[str],
+    measures: dict[str, Column],
 ) -> DataFrame:
     """One row per key and copy, with `source_<measure>` and `copy_<measure>` side by side.
 

@@ -79,7 +79,9 @@ def _readings(
         return f"{step_no} - pmod({step_no}, {slab_steps})"
 
     instants = samples.groupBy(*series, epoch_micros(F.col(time)).alias("at")).agg(F.max(value).alias("value"))
-    reached = instants.selectExpr("*", f"{next_step('at')} AS first_step", f"{next_step(f'at + {reach}')} - 1 AS last_step")
+    reached = instants.selectExpr(
+        "*", f"{next_step('at')} AS first_step", f"{next_step(f'at + {reach}')} - 1 AS last_step"
+    )
     slabs = f"array_distinct(array({slab_start('first_step')}, {slab_start('last_step')}))"
     return reached.withColumn("slab", F.explode(F.expr(slabs))).withColumns({
         "first_step": F.greatest("first_step", "slab"),

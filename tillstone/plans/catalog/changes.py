@@ -14,8 +14,8 @@ from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
 from tillstone.operators.json_values import with_json_members
 from tillstone.operators.relational import top_k_per_key
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.schemas import MONEY
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
 
@@ -73,8 +73,12 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid changes with typed document columns, and the others with `doc` and `reason`; each once."""
     parsed = with_json_members(changes.select("change_id", "op", "product_id", "doc").distinct(), "doc", "members")
     values = {name: f"members['{name}']" for name in _READERS}
-    typed = parsed.selectExpr("*", *(f"{let('value', value, _READERS[name])} AS {name}" for name, value in values.items()))
-    unfit = (f"({name} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value}))" for name, value in values.items())
+    typed = parsed.selectExpr(
+        "*", *(f"{let('value', value, _READERS[name])} AS {name}" for name, value in values.items())
+    )
+    unfit = (
+        f"({name} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value}))" for name, value in values.items()
+    )
     reason = first_failure({
         "bad_op": "(op IN ('insert', 'replace', 'update', 'delete')) IS NOT TRUE",
         "no_id": "product_id IS NULL",
@@ -86,7 +90,8 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         {"doc": F.expr("if(reason IS NULL, NULL, doc)"), "created_at": from_epoch_seconds(F.col("created_at"))}
     )
     checked = materialize(judged.drop("members"))
-    return checked.where("reason IS NULL").drop("doc", "reason"), checked.where("reason IS NOT NULL").drop(*DOCUMENT_COLUMNS)
+    valid = checked.where("reason IS NULL").drop("doc", "reason")
+    return valid, checked.where("reason IS NOT NULL").drop(*DOCUMENT_COLUMNS)
 
 
 def next_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,13 +107,17 @@ def changed_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     `written_by` is the insert or replace that the document comes from, or null for one of `products`.
     """
     latest = _latest_changes(changes)
-    written = _last_written(changes, latest).selectExpr("product_id", "change_id", f"struct({', '.join(DOCUMENT_COLUMNS)}) AS written")
+    written = _last_written(changes, latest).selectExpr(
+        "product_id", "change_id", f"struct({', '.join(DOCUMENT_COLUMNS)}) AS written"
+    )
     stored = products.selectExpr("id AS product_id", f"struct({', '.join(DOCUMENT_COLUMNS)}) AS stored")
     keeps_stored = "stored IS NOT NULL AND replaced_at IS NULL AND deleted_at IS NULL"
     based = (
         latest.join(written, "product_id", "left")
         .join(stored, "product_id", "left")
-        .selectExpr("*", f"if({keeps_stored}, stored, written) AS base", f"if({keeps_stored}, NULL, change_id) AS written_by")
+        .selectExpr(
+            "*", f"if({keeps_stored}, stored, written) AS base", f"if({keeps_stored}, NULL, change_id) AS written_by"
+        )
     )
 
     def column(name: str) -> str:
@@ -116,7 +125,10 @@ def changed_products(products: DataFrame, changes: DataFrame) -> DataFrame:
         return f"if({is_updated}, new_{name}, base.{name}) AS {name}" if name in UPDATABLE else f"base.{name}"
 
     return based.where("base IS NOT NULL").selectExpr(
-        "product_id AS id", *map(column, DOCUMENT_COLUMNS), "greatest(written_by, updated_at) AS last_change_id", "written_by"
+        "product_id AS id",
+        *map(column, DOCUMENT_COLUMNS),
+        "greatest(written_by, updated_at) AS last_change_id",
+        "written_by",
     )
 
 

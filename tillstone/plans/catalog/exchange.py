@@ -8,7 +8,7 @@ from tillstone.functions.times import epoch_seconds, from_epoch_seconds
 from tillstone.operators.constraints import Unique, enforce
 from tillstone.operators.json_values import json_text, with_json, with_json_members
 from tillstone.operators.profile import table_counts
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.sources.bulk_json import read_bulk_json, write_bulk_json
 from tillstone.sources.delimited import read_csv, write_csv
 from tillstone.sources.schemas import SCHEMAS
@@ -23,7 +23,9 @@ BULK_DOCUMENT = """
 DEFAULT_ATTRIBUTES = '{"warranty_months": 12}'
 
 
-def bulk_load_catalog(spark: SparkSession, data_dir: str, output: str | None = None, *, batch_size: int = 2000) -> DataFrame:
+def bulk_load_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, batch_size: int = 2000
+) -> DataFrame:
     """Write the catalogue as bulk JSON lines, and load those files into a new document table.
 
     Stores the files as `bulk_lines`, the table `documents` and its `row_counts`.
@@ -39,7 +41,9 @@ def bulk_load_catalog(spark: SparkSession, data_dir: str, output: str | None = N
 def load_bulk_lines(release: Release, path: str) -> DataFrame:
     """Create `documents` anew from bulk JSON lines. A malformed line or a repeated id is an error."""
     loaded = read_bulk_json(release.spark, path, "products", BULK_DOCUMENT)
-    typed = loaded.withColumns({"tags": json_text(F.col("tags")), "created_at": from_epoch_seconds(F.col("created_at"))})
+    typed = loaded.withColumns(
+        {"tags": json_text(F.col("tags")), "created_at": from_epoch_seconds(F.col("created_at"))}
+    )
     release.create("documents", SCHEMAS["products"])
     release.append("documents", typed)
     stored = {"documents": release.read("documents")}

@@ -12,7 +12,8 @@ from tillstone.sources.tables import read_table, read_tables
 
 def top_users(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rank the site's users by their number of events."""
-    return top_k(event_counts(read_table(spark, data_dir, "clickstream"), "user_id"), k, F.desc("event_count"), "user_id")
+    per_user = event_counts(read_table(spark, data_dir, "clickstream"), "user_id")
+    return top_k(per_user, k, F.desc("event_count"), "user_id")
 
 
 def top_pages(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -25,7 +26,9 @@ def segment_activity(spark: SparkSession, data_dir: str, *, k: int = 20) -> Data
     """Count events and distinct users for the busiest pairs of user segment and event type."""
     events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
     per_user = event_counts(events, "user_id", "event_type").join(user_dictionary(customers), "user_id")
-    pairs = per_user.groupBy("segment", "event_type").agg(F.expr("sum(event_count) AS event_count"), F.expr("count(*) AS user_count"))
+    pairs = per_user.groupBy("segment", "event_type").agg(
+        F.expr("sum(event_count) AS event_count"), F.expr("count(*) AS user_count")
+    )
     return top_k(pairs, k, F.desc("event_count"), "segment", "event_type")
 
 
@@ -33,7 +36,8 @@ def vip_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the site events of VIP users."""
     events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
     vips = user_dictionary(customers).where("segment = 'vip'")
-    return event_counts(events, "user_id").join(vips, "user_id").selectExpr("coalesce(sum(event_count), 0) AS vip_events")
+    per_vip = event_counts(events, "user_id").join(vips, "user_id")
+    return per_vip.selectExpr("coalesce(sum(event_count), 0) AS vip_events")
 
 
 def event_counts(events: DataFrame, *keys: str) -> DataFrame:
@@ -42,4 +46,6 @@ def event_counts(events: DataFrame, *keys: str) -> DataFrame:
 
 def user_dictionary(customers: DataFrame) -> DataFrame:
     """`user_id`, `name` and `segment` of the customers that have a segment."""
-    return customers.where("segment IS NOT NULL").selectExpr("customer_id AS user_id", "customer_name AS name", "segment")
+    return customers.where("segment IS NOT NULL").selectExpr(
+        "customer_id AS user_id", "customer_name AS name", "segment"
+    )

@@ -39,9 +39,8 @@ def reshard_clickstream(
 
     moves = with_new_shard(loaded.read("events"), SHARD_KEY, new_shards).groupBy("old_shard", "new_shard").count()
     moved = "if(old_shard = new_shard, 0, count)"
-    flows = moves.selectExpr(
-        f"stack(2, old_shard, count, 0L, {moved}, new_shard, 0L, {moved}, 0L) AS (shard, rows_before, rows_in, rows_out)"
-    )
+    leaving = moves.selectExpr("old_shard AS shard", "count AS rows_before", "0L AS rows_in", f"{moved} AS rows_out")
+    flows = leaving.union(moves.selectExpr("new_shard", "0L", moved, "0L"))
     users = release.read("events").groupBy("shard", "user_id").agg(
         F.expr("count(*) AS rows_after"), F.expr("1L AS users_after"), F.expr("sum(duration_ms) AS duration_after")
     )

@@ -5,27 +5,31 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
 from tillstone.operators.sharding import key_placement, shard_by_key, with_every_shard
-from tillstone.operators.sizing import task_count
 from tillstone.plans.clickstream.reports import event_counts, user_dictionary
 from tillstone.plans.defaults import SHARDS
+from tillstone.runtime.sizing import task_count
+from tillstone.runtime.threads import side_by_side
 from tillstone.sources.bucketed import write_bucketed
 from tillstone.sources.delimited import publish_summary
 from tillstone.sources.layout import Layout
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
-from tillstone.threads import side_by_side
 
 SHARD_KEY = ("user_id",)
 USER_SCHEMA = "user_id bigint, name string, segment string"
 LAYOUTS = {
-    "events": Layout(("shard", "event_month"), ("user_id", "event_time"), {"event_month": "trunc(event_date, 'month')"}),
+    "events": Layout(
+        ("shard", "event_month"), ("user_id", "event_time"), {"event_month": "trunc(event_date, 'month')"}
+    ),
     "users": Layout(("shard",), ("user_id",)),
 }
 _SCHEMAS = {"events": SCHEMAS["clickstream"], "users": USER_SCHEMA}
 
 
-def load_sharded_clickstream(spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS) -> DataFrame:
+def load_sharded_clickstream(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS
+) -> DataFrame:
     """Load the clickstream into shards by user, and report the totals of each and, as shard 0, of all.
 
     Stores `events` and the tab-separated `shard_report`.
@@ -45,12 +49,16 @@ def load_sharded_clickstream(spark: SparkSession, data_dir: str, output: str | N
     return report
 
 
-def load_user_dictionary(spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS) -> DataFrame:
+def load_user_dictionary(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS
+) -> DataFrame:
     """Empty and reload the user dictionary `users`, in the shards of the users' events."""
     with Release(spark, output) as release:
         reload_sharded(release, "users", user_dictionary(read_table(spark, data_dir, "shop_customers")), shards)
     return release.read("users").groupBy("shard", "segment").agg(
-        F.expr("count(*) AS user_count"), F.expr("min(user_id) AS first_user_id"), F.expr("max(user_id) AS last_user_id")
+        F.expr("count(*) AS user_count"),
+        F.expr("min(user_id) AS first_user_id"),
+        F.expr("max(user_id) AS last_user_id"),
     )
 
 
@@ -64,16 +72,21 @@ def top_user_placement(
     return busiest.selectExpr("user_id", "size(shards) AS shard_count", "shards", "row_count")
 
 
-def vip_events_per_shard(spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS) -> DataFrame:
+def vip_events_per_shard(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS
+) -> DataFrame:
     """Store events and users by the same key, and count VIP activity inside each shard."""
     events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
+    users = customers.selectExpr("customer_id AS user_id", "customer_name AS name", "segment")
     with Release(spark, output) as release:
         reload_sharded(release, "events", events, shards)
-        reload_sharded(release, "users", customers.selectExpr("customer_id AS user_id", "customer_name AS name", "segment"), shards)
+        reload_sharded(release, "users", users, shards)
     vips = release.read("users").where("segment = 'vip'")
     activity = vips.join(event_counts(release.read("events"), "shard", "user_id"), ["shard", "user_id"], "left")
     totals = activity.groupBy("shard").agg(
-        F.expr("count(*) AS vip_users"), F.expr("count(event_count) AS active_vip_users"), F.expr("sum(event_count) AS vip_events")
+        F.expr("count(*) AS vip_users"),
+        F.expr("count(event_count) AS active_vip_users"),
+        F.expr("sum(event_count) AS vip_events"),
     )
     return with_every_shard(totals, shards)
 
@@ -85,15 +98,17 @@ def colocated_user_activity(spark: SparkSession, data_dir: str, output: str | No
     split, so it gets one row per user and day instead of the events of a very busy user.
     """
     events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
-    buckets = task_count(customers)
+    per_day, buckets = event_counts(events, "user_id", "event_date"), task_count(customers)
     with Release(spark, output) as release:
         days, users = side_by_side(
             spark,
-            lambda: write_bucketed(release, "user_days", event_counts(events, "user_id", "event_date"), "user_id", buckets),
+            lambda: write_bucketed(release, "user_days", per_day, "user_id", buckets),
             lambda: write_bucketed(release, "bucketed_users", user_dictionary(customers), "user_id", buckets),
         )
     activity = days.groupBy("user_id").agg(
-        F.expr("sum(event_count) AS event_count"), F.expr("count(*) AS active_days"), F.expr("max(event_date) AS last_day")
+        F.expr("sum(event_count) AS event_count"),
+        F.expr("count(*) AS active_days"),
+        F.expr("max(event_date) AS last_day"),
     )
     return users.join(activity, "user_id")
 

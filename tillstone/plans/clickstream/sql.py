@@ -42,7 +42,8 @@ FROM clickstream JOIN shop_customers ON user_id = customer_id AND segment IS NOT
 GROUP BY segment, event_type QUALIFY rank_no <= 20"""
 
 VIP_EVENTS = """
-SELECT count(*) AS vip_events FROM clickstream WHERE user_id IN (SELECT customer_id FROM shop_customers WHERE segment = 'vip')"""
+SELECT count(*) AS vip_events FROM clickstream
+WHERE user_id IN (SELECT customer_id FROM shop_customers WHERE segment = 'vip')"""
 
 USER_ACTIVITY = """
 SELECT user_id, customer_name AS name, segment, count(*) AS event_count, count(DISTINCT event_date) AS active_days,

@@ -22,7 +22,9 @@ LOG_LAYOUT = Layout(("event_month",), ("event_type", "event_time"), {"event_mont
 _SPREAD_LAYOUT = Layout(("shard", "event_month"), LOG_LAYOUT.sort_by, LOG_LAYOUT.derived)
 
 
-def load_event_batches(spark: SparkSession, data_dir: str, output: str | None = None, *, source: str = SOURCE) -> DataFrame:
+def load_event_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, source: str = SOURCE
+) -> DataFrame:
     """Load the source's events into an empty log, and report each batch with a running total and checksum.
 
     Stores `events`, and the same figures for the whole log as `log_summary`.
@@ -57,7 +59,11 @@ def spread_events_evenly(
 
 def summary() -> list[Column]:
     """The aggregates that describe a set of events: their fingerprint and time range."""
-    return [*fingerprint(EVENT_COLUMNS), F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")]
+    return [
+        *fingerprint(EVENT_COLUMNS),
+        F.expr("min(event_time) AS first_time"),
+        F.expr("max(event_time) AS last_time"),
+    ]
 
 
 def _events_of(spark: SparkSession, data_dir: str, replica: str) -> DataFrame:

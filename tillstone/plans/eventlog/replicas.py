@@ -1,17 +1,18 @@
 """Copies of the event log: whether they agree with the source, where they differ, and their repair."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.operators.reconcile import confirm_same_rows, differing_groups, differing_rows
 from tillstone.operators.relational import repeat_rows, union_tagged
-from tillstone.operators.sizing import can_broadcast
 from tillstone.plans.eventlog.log import BATCH_NAME, EVENT_COLUMNS, EVENT_MONTH, LOG_LAYOUT, SOURCE, summary
-from tillstone.sources.constants import values_table
+from tillstone.runtime.constants import values_table
+from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import can_broadcast
 from tillstone.sources.delimited import publish_summary
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
 
@@ -38,7 +39,12 @@ def compare_replicas(
     fingerprint = F.struct("row_count", "checksum", "first_time", "last_time")
     of_source = F.max(F.when(F.col("replica_name") == source, fingerprint)).over(Window.partitionBy())
     comparison = replicas.select(
-        "replica_name", "row_count", "first_time", "last_time", "checksum", (fingerprint == of_source).alias("matches_source")
+        "replica_name",
+        "row_count",
+        "first_time",
+        "last_time",
+        "checksum",
+        (fingerprint == of_source).alias("matches_source"),
     )
     with Release(spark, output) as release:
         report = publish_summary(release, "replica_comparison", comparison)
@@ -76,7 +82,8 @@ def sync_replicas(
     with Release(spark, output) as stored:
         for name in (source, *_copy_names(events, source, copies)):
             if _TABLE_PREFIX + name not in stored:
-                stored.replace(_TABLE_PREFIX + name, events.where(F.col("replica_name") == name).select(*EVENT_COLUMNS), LOG_LAYOUT)
+                own_events = events.where(F.col("replica_name") == name).select(*EVENT_COLUMNS)
+                stored.replace(_TABLE_PREFIX + name, own_events, LOG_LAYOUT)
     with Release(spark, stored.path) as release:
         repairs = repair_copies(release, source)
     return repairs
@@ -89,7 +96,8 @@ def repair_copies(release: Release, source: str) -> DataFrame:
     since its files must be rewritten anyway and a plain copy needs no shuffle.
     """
     tables = _stored_replicas(release)
-    _, differences = _differences(union_tagged(tables, "replica_name"), source, [name for name in tables if name != source])
+    copies = [name for name in tables if name != source]
+    _, differences = _differences(union_tagged(tables, "replica_name"), source, copies)
     repairs = materialize(
         differences.selectExpr(
             "replica_name",
@@ -98,17 +106,21 @@ def repair_copies(release: Release, source: str) -> DataFrame:
             "abs(source_rows - copy_rows) AS copies",
         )
     )
-    month = F.expr(EVENT_MONTH)
     to_rewrite = F.expr(f"collect_set({EVENT_MONTH}) FILTER (WHERE repair = 'remove')")
     for name, months in repairs.groupBy("replica_name").agg(to_rewrite).collect():
-        refetched = tables[source].where(F.col("event_month").isin(months)).select(*EVENT_COLUMNS)
-        missing = repairs.where((F.col("replica_name") == name) & ~month.isin(months)).select(*EVENT_COLUMNS, "copies")
-        release.drop_partitions(_TABLE_PREFIX + name, "event_month", set(map(str, months)).__contains__)
-        release.append(_TABLE_PREFIX + name, refetched.union(repeat_rows(missing, "copies")), LOG_LAYOUT)
+        _repair(release, _TABLE_PREFIX + name, tables[source], repairs.where(F.col("replica_name") == name), months)
     confirm_same_rows(EVENT_COLUMNS, _stored_replicas(release))
     return repairs
 
 
+def _repair(release: Release, table: str, source: DataFrame, repairs: DataFrame, months: list[date]) -> None:
+    """Take the given months of one copy from the source, and append what the other months lack."""
+    refetched = source.where(F.col("event_month").isin(months)).select(*EVENT_COLUMNS)
+    missing = repairs.where(~F.expr(EVENT_MONTH).isin(months)).select(*EVENT_COLUMNS, "copies")
+    release.drop_partitions(table, "event_month", lambda month: date.fromisoformat(month) in months)
+    release.append(table, refetched.union(repeat_rows(missing, "copies")), LOG_LAYOUT)
+
+
 def _stored_replicas(release: Release) -> dict[str, DataFrame]:
     tables = [table for table in release.names() if table.startswith(_TABLE_PREFIX)]
     return {table.removeprefix(_TABLE_PREFIX): release.read(table) for table in tables}

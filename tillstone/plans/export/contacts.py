@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tillstone.operators.components import connected_components
 from tillstone.operators.constraints import dependency_audit
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.tables import read_table
 
 
 def email_phone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find emails that stand on several rows of the export, and whether their phones conflict."""
     audit = dependency_audit(read_table(spark, data_dir, "orders_raw"), "customer_email", "customer_phone")
-    return audit.selectExpr("customer_email", "row_count", "value_count AS phone_count", "value_count > 1 AS conflicting")
+    return audit.selectExpr(
+        "customer_email", "row_count", "value_count AS phone_count", "value_count > 1 AS conflicting"
+    )
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str, *, max_emails_per_phone: int = 20) -> DataFrame:
@@ -27,12 +29,18 @@ def identity_groups(orders: DataFrame, max_emails_per_phone: int) -> DataFrame:
     Emails are trimmed and lower-cased, and phones reduced to their digits. A phone that more emails
     share than the limit allows is taken for a placeholder, and links nobody.
     """
-    cleaned = orders.selectExpr("lower(trim(customer_email)) AS email", "regexp_replace(customer_phone, '[^0-9]', '') AS phone")
+    cleaned = orders.selectExpr(
+        "lower(trim(customer_email)) AS email", "regexp_replace(customer_phone, '[^0-9]', '') AS phone"
+    )
     contacts = materialize(cleaned.where("email != ''").distinct())
-    phones = contacts.where("phone != ''").groupBy("phone").agg(F.expr("count(*) AS emails"), F.expr("min(email) AS first_email"))
+    phones = contacts.where("phone != ''").groupBy("phone").agg(
+        F.expr("count(*) AS emails"), F.expr("min(email) AS first_email")
+    )
     shared = phones.where(F.col("emails").between(2, max_emails_per_phone))
     links = lookup(contacts, shared, "phone").where("email != first_email").select("email", "first_email")
     members = connected_components(links).withColumnRenamed("node", "email")
     groups = members.groupBy("component").agg(F.expr("min(email) AS group_email"), F.expr("count(*) AS group_size"))
     linked = contacts.select("email").distinct().join(lookup(members, groups, "component"), "email", "left")
-    return linked.selectExpr("email", "coalesce(group_email, email) AS group_email", "coalesce(group_size, 1) AS group_size")
+    return linked.selectExpr(
+        "email", "coalesce(group_email, email) AS group_email", "coalesce(group_size, 1) AS group_size"
+    )

@@ -11,9 +11,9 @@ from tillstone.plans.export.validation import write_unpacked
 from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, by_title
 from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, sales_rows
 from tillstone.plans.warehouse.transfer import flatten
+from tillstone.runtime.threads import side_by_side
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_tables
-from tillstone.threads import side_by_side
 
 # The category of a product that the catalogue does not list.
 DEFAULT_CATEGORY = "Network"
@@ -107,7 +107,9 @@ def write_normalized(release: Release, lines: DataFrame, catalog: DataFrame) ->
     # Customers are numbered in email order, so addresses need not wait for the customer ids.
     customers, addresses, _ = side_by_side(
         release.spark,
-        lambda: extract_dimension(orders, ["email"], "customer_id", customer_name="customer_name", phone="customer_phone"),
+        lambda: extract_dimension(
+            orders, ["email"], "customer_id", customer_name="customer_name", phone="customer_phone"
+        ),
         lambda: extract_dimension(orders, ["email", "address"], "address_id"),
         lambda: _write_products_and_items(release, lines, catalog),
     )

@@ -32,7 +32,8 @@ positions AS (SELECT *, unnest(range(1, len(names) + 1))::INT AS line_no FROM ch
 lines AS (
     SELECT order_id, line_no, order_date, customer_name, customer_email, customer_phone, delivery_address,
            names[line_no] AS product_name, prices[line_no]::DECIMAL(12,2) AS product_price,
-           quantities[line_no]::INT AS quantity, (product_price::DECIMAL(20,2) * quantity)::DECIMAL(12,2) AS line_amount,
+           quantities[line_no]::INT AS quantity,
+           (product_price::DECIMAL(20,2) * quantity)::DECIMAL(12,2) AS line_amount,
            total_amount AS order_total, status
     FROM positions)"""
 
@@ -58,17 +59,21 @@ FROM items JOIN (SELECT customer_email, min(customer_name) AS customer_name, min
                  FROM lines GROUP BY customer_email) USING (customer_email)"""
 
 EXPORT_SALES = f"""WITH {_ITEMS}
-SELECT date_trunc('month', order_date)::DATE AS sales_month, category, split_part(delivery_address, ',', 1) AS region_name,
-       count(*) AS item_count, sum(quantity)::BIGINT AS total_qty, sum(quantity * price_at_order)::DECIMAL(18,2) AS total_sales
+SELECT date_trunc('month', order_date)::DATE AS sales_month, category,
+       split_part(delivery_address, ',', 1) AS region_name,
+       count(*) AS item_count, sum(quantity)::BIGINT AS total_qty,
+       sum(quantity * price_at_order)::DECIMAL(18,2) AS total_sales
 FROM items GROUP BY ALL"""
 
 PHONES_PER_EMAIL = """
-SELECT customer_email, count(*) AS row_count, count(DISTINCT customer_phone) AS phone_count, phone_count > 1 AS conflicting
+SELECT customer_email, count(*) AS row_count, count(DISTINCT customer_phone) AS phone_count,
+       phone_count > 1 AS conflicting
 FROM orders_raw GROUP BY customer_email HAVING row_count > 1"""
 
 IDENTITY_GROUPS = """
 WITH RECURSIVE contacts AS (
-    SELECT DISTINCT lower(trim(customer_email, ' ')) AS email, regexp_replace(customer_phone, '[^0-9]', '', 'g') AS phone
+    SELECT DISTINCT lower(trim(customer_email, ' ')) AS email,
+           regexp_replace(customer_phone, '[^0-9]', '', 'g') AS phone
     FROM orders_raw WHERE email != ''),
 linking AS (SELECT * FROM contacts WHERE phone != '' QUALIFY count(*) OVER (PARTITION BY phone) <= 20),
 links AS (SELECT a.email AS one, b.email AS other FROM linking a JOIN linking b USING (phone)),

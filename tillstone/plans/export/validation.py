@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import literal
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
+from tillstone.runtime.scratch import cached
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT, ORDER_STATUSES
-from tillstone.sources.scratch import cached
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
 
-_LISTS = [f"transform(split(product_{name}, ','), item -> trim(item)) AS {name}" for name in ("names", "prices", "quantities")]
+_LISTS = [
+    f"transform(split(product_{name}, ','), item -> trim(item)) AS {name}" for name in ("names", "prices", "quantities")
+]
+_AMOUNTS = f"zip_with(prices, quantities, (price, n) -> try_cast(price AS {MONEY}) * try_cast(n AS int))"
 
 # Faults that show in a row by itself, in the order in which they are reported.
 _ROW_FAULTS = {
@@ -19,8 +22,7 @@ _ROW_FAULTS = {
     "empty_name": "array_contains(names, '')",
     "bad_price": r"exists(prices, price -> price NOT RLIKE r'\A[0-9]+(\.[0-9]+)?\z')",
     "bad_quantity": r"exists(quantities, n -> n NOT RLIKE r'\A0*[1-9][0-9]*\z' OR try_cast(n AS int) IS NULL)",
-    "amount_overflow": f"""exists(zip_with(prices, quantities, (price, n) -> try_cast(price AS {MONEY}) * try_cast(n AS int)),
-                                  amount -> amount IS NULL OR amount >= {MONEY_LIMIT})""",
+    "amount_overflow": f"exists({_AMOUNTS}, amount -> amount IS NULL OR amount >= {MONEY_LIMIT})",
     "negative_total": "total_amount < 0",
     "bad_status": f"status NOT IN ({', '.join(map(literal, ORDER_STATUSES))})",
 }

@@ -24,7 +24,9 @@ def generate_clickstream(
         release.replace("users", synthetic.site_users(spark))
     events = release.read("events")
     # The dictionary always has synthetic.SITE_USERS short rows.
-    return events.join(F.broadcast(release.read("users")), "user_id").selectExpr(*events.columns, "name AS user_name", "segment")
+    return events.join(F.broadcast(release.read("users")), "user_id").selectExpr(
+        *events.columns, "name AS user_name", "segment"
+    )
 
 
 def generate_telemetry(
@@ -53,7 +55,7 @@ def generate_shop_load_data(
     generators = {
         "orders_raw": lambda rows: synthetic.packed_orders(spark, rows),
         "orders_flat": lambda rows: synthetic.order_lines(spark, rows),
-        "replica_events": lambda rows: synthetic.event_batch(spark, rows, "initial", "r1").selectExpr("'r1' AS replica_name", "*"),
+        "replica_events": lambda rows: union_tagged({"r1": synthetic.event_batch(spark, rows)}, "replica_name"),
         "products": lambda rows: synthetic.catalog(spark, rows, seed),
     }
     real_rows = dict(table_counts({name: read_table(spark, data_dir, name) for name in generators}).collect())

@@ -1,7 +1,8 @@
 """The generator whose rows involve no hash, restated in DuckDB's SQL."""
 
 SYNTHETIC_CLICKSTREAM = """
-SELECT n AS row_no, DATE '2026-01-01' + (n // 86400)::INT AS event_date, TIMESTAMP '2026-01-01' + to_seconds(n) AS event_time,
+SELECT n AS row_no, DATE '2026-01-01' + (n // 86400)::INT AS event_date,
+       TIMESTAMP '2026-01-01' + to_seconds(n) AS event_time,
        n % 100000 + 1 AS user_id, 'session_' || n // 20 AS session_id,
        ['page_view', 'search', 'product_view', 'add_to_cart', 'checkout', 'logout'][n % 6 + 1] AS event_type,
        '/page/' || n % 1000 AS page_url, 50 + n % 5000 AS duration_ms, 'user_' || user_id AS user_name,

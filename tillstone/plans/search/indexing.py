@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.text import plain_text
 from tillstone.operators.joins import lookup
-from tillstone.operators.sizing import use_all_cores
 from tillstone.plans.catalog.changes import changed_products, split_changes
+from tillstone.runtime.sizing import use_all_cores
+from tillstone.runtime.threads import side_by_side
 from tillstone.search.analysis import FIELDS, postings_by_field, tokenize, vocabulary
 from tillstone.search.index import SearchIndex, build_index, reindex
 from tillstone.search.lexemes import with_lexemes
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
-from tillstone.threads import side_by_side
 
 
 def strip_product_html(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def build_search_index(spark: SparkSession, data_dir: str, output: str | None =
     """Build the catalogue's stored full-text index, and return its postings with their term's statistics."""
     index = index_catalog(spark, data_dir, output)
     described = lookup(index.postings, index.terms.toDF("term", "term_docs", "term_hits"), "term")
-    return postings_by_field(described).selectExpr("term", "id AS product_id", "field", "tf", "positions", "term_docs", "term_hits")
+    return postings_by_field(described).selectExpr(
+        "term", "id AS product_id", "field", "tf", "positions", "term_docs", "term_hits"
+    )
 
 
 def index_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> SearchIndex:
@@ -51,7 +53,9 @@ def update_search_index(spark: SparkSession, data_dir: str, output: str | None =
     Only documents whose text changed are analysed again. Also stores the `rejected_changes`.
     """
     products, changes = read_tables(spark, data_dir, "products", "product_changes")
-    before, (valid, rejected) = side_by_side(spark, lambda: index_catalog(spark, data_dir, output), lambda: split_changes(changes))
+    before, (valid, rejected) = side_by_side(
+        spark, lambda: index_catalog(spark, data_dir, output), lambda: split_changes(changes)
+    )
     touched = products.join(valid.selectExpr("product_id AS id").distinct(), "id", "left_semi")
     with Release(spark, before.path) as release:
         release.replace("rejected_changes", rejected)

@@ -13,7 +13,9 @@ NAME_INDEX = TrigramIndex("name_trigrams", key="customer_id", column="customer_n
 TAG_INDEX = AttributeIndex("tag_members", key="id", column="tags")
 
 
-def customer_name_search(spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "Customer 12") -> DataFrame:
+def customer_name_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "Customer 12"
+) -> DataFrame:
     """Build a trigram index of the customers' names, and find in it those that contain a text."""
     customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_name", "email")
     with Release(spark, output) as release:

@@ -12,25 +12,35 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
 from tillstone.plans.search.indexing import index_catalog, store_lexemes
+from tillstone.runtime.scratch import materialize
 from tillstone.search import lexemes, retrieval
 from tillstone.search.attributes import containing
 from tillstone.search.corpus import Corpus, DocumentScan
 from tillstone.search.index import SearchIndex
 from tillstone.search.query import Query
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 
 
 def search_ranked(
-    spark: SparkSession, data_dir: str, *, text: str = "wireless bluetooth headphones", k: int = 10, index: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "wireless bluetooth headphones",
+    k: int = 10,
+    index: str | None = None,
 ) -> DataFrame:
     """Find the products with all the words, ranked by phrase closeness and BM25."""
     return _ranked(_corpus(spark, data_dir, index), Query.of(text), k)
 
 
 def search_stored_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "wireless bluetooth headphones", k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    text: str = "wireless bluetooth headphones",
+    k: int = 10,
 ) -> DataFrame:
     """Build the catalogue's index, and answer a ranked search from the postings of its terms alone."""
     return _ranked(index_catalog(spark, data_dir, output), Query.of(text), k)
@@ -44,13 +54,21 @@ def search_phrase(
 
 
 def search_proximity(
-    spark: SparkSession, data_dir: str, *, text: str = "portable speaker", within: int = 3, k: int = 10, index: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "portable speaker",
+    within: int = 3,
+    k: int = 10,
+    index: str | None = None,
 ) -> DataFrame:
     """Find and rank the products in which the words stand near each other, in any order."""
     return _ranked(_corpus(spark, data_dir, index), Query.of(text, within=within), k)
 
 
-def search_in_title(spark: SparkSession, data_dir: str, *, text: str = "gaming laptop", index: str | None = None) -> DataFrame:
+def search_in_title(
+    spark: SparkSession, data_dir: str, *, text: str = "gaming laptop", index: str | None = None
+) -> DataFrame:
     """List all products whose title holds every word, with the number of hits in it."""
     found = retrieval.matches(_corpus(spark, data_dir, index), Query.of(f"@title {text}"))
     return found.selectExpr("id", "title", "bigint(size(flatten(hits.title))) AS hits")
@@ -89,7 +107,9 @@ def search_json_filter(
     return top_k(found.select("id", "title", "tags", "weight"), k, *retrieval.by_relevance())
 
 
-def search_category_stats(spark: SparkSession, data_dir: str, *, text: str = "gaming", index: str | None = None) -> DataFrame:
+def search_category_stats(
+    spark: SparkSession, data_dir: str, *, text: str = "gaming", index: str | None = None
+) -> DataFrame:
     """Count the matches of a search per category, with their mean price."""
     return _per_category(retrieval.matches(_corpus(spark, data_dir, index), Query.of(text)))
 
@@ -121,20 +141,29 @@ def search_highlight(
     return retrieval.snippets(best).select("rank_no", "id", "field", "snippet")
 
 
-def keyword_stats(spark: SparkSession, data_dir: str, *, text: str = "wireles headphons", index: str | None = None) -> DataFrame:
+def keyword_stats(
+    spark: SparkSession, data_dir: str, *, text: str = "wireles headphons", index: str | None = None
+) -> DataFrame:
     """Show how a query's words are analysed, and how often each term occurs in the catalogue."""
     return retrieval.keyword_statistics(_corpus(spark, data_dir, index), text)
 
 
 def lexeme_rank(
-    spark: SparkSession, data_dir: str, *, text: str = "wireless bluetooth headphones", k: int = 10, index: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "wireless bluetooth headphones",
+    k: int = 10,
+    index: str | None = None,
 ) -> DataFrame:
     """Rank the products with all the words by the distances between them alone."""
     found = lexemes.corpus_matches(_corpus(spark, data_dir, index), lexemes.lexeme_query(text))
     return top_k(found.select("id", "title", "score"), k, F.desc("score"), "id")
 
 
-def lexeme_category_stats(spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "gaming") -> DataFrame:
+def lexeme_category_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "gaming"
+) -> DataFrame:
     """Store the lexeme vectors, and count from them a search's matches and mean price per category."""
     return _per_category(lexemes.vector_matches(store_lexemes(spark, data_dir, output), lexemes.lexeme_query(text)))
 
@@ -149,4 +178,6 @@ def _ranked(corpus: Corpus, query: Query, k: int) -> DataFrame:
 
 
 def _per_category(found: DataFrame) -> DataFrame:
-    return found.groupBy("category").agg(F.expr("count(*) AS match_count"), F.expr("double(sum(price)) / count(price) AS avg_price"))
+    return found.groupBy("category").agg(
+        F.expr("count(*) AS match_count"), F.expr("double(sum(price)) / count(price) AS avg_price")
+    )

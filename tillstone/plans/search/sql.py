@@ -20,7 +20,8 @@ PLAIN_TEXTS = f"SELECT id, {_plain('title')} AS title_text, {_plain('description
 
 TOKENS = f"""
 SELECT * FROM (
-    SELECT id AS product_id, replace(name, '_text', '') AS field, generate_subscripts(words, 1)::INT AS word_no, unnest(words) AS word
+    SELECT id AS product_id, replace(name, '_text', '') AS field, generate_subscripts(words, 1)::INT AS word_no,
+           unnest(words) AS word
     FROM (SELECT id, name, {_words("value")} AS words FROM (UNPIVOT ({PLAIN_TEXTS}) ON title_text, description_text)))
 WHERE length(word) > 1"""
 
@@ -29,7 +30,8 @@ WITH pieces AS (
     SELECT id, unnest(list) AS piece, generate_subscripts(list, 1) AS piece_no
     FROM (SELECT id, regexp_split_to_array(query_text, '\s+') AS list FROM saved_searches)),
 limited AS (
-    SELECT *, last_value(if(piece LIKE '@%', piece[2:], NULL) IGNORE NULLS) OVER (PARTITION BY id ORDER BY piece_no) AS only_in
+    SELECT *, last_value(if(piece LIKE '@%', piece[2:],
+           NULL) IGNORE NULLS) OVER (PARTITION BY id ORDER BY piece_no) AS only_in
     FROM pieces
     QUALIFY NOT bool_or(piece LIKE '@%' AND piece NOT IN ('@title', '@description')) OVER (PARTITION BY id)),
 conditions AS (
@@ -45,5 +47,6 @@ CUSTOMERS_BY_NAME_PART = """
 SELECT customer_id, customer_name, email FROM shop_customers WHERE contains(lower(customer_name), 'customer 12')"""
 
 PRODUCTS_WITH_FRAGMENT = """
-SELECT id, title, tags FROM (SELECT *, json_extract(try_cast(tags AS JSON), '$.warranty_months') AS months FROM products)
+SELECT id, title, tags FROM (SELECT *, json_extract(try_cast(tags AS JSON), '$.warranty_months') AS months
+    FROM products)
 WHERE json_type(months) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(months AS DOUBLE) = 12"""

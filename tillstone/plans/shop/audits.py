@@ -57,7 +57,10 @@ def orphan_audit(spark: SparkSession, data_dir: str, output: str | None = None)
     with Release(spark, output) as release:
         for link, key in FOREIGN_KEYS.items():
             release.replace(f"orphans_{link}", orphans(tables, key))
-    missing = {link: release.read(f"orphans_{link}").selectExpr(f"{key.column} AS missing_id") for link, key in FOREIGN_KEYS.items()}
+    missing = {
+        link: release.read(f"orphans_{link}").selectExpr(f"{key.column} AS missing_id")
+        for link, key in FOREIGN_KEYS.items()
+    }
     return union_tagged(missing, "link_name").groupBy("link_name", "missing_id").agg(F.expr("count(*) AS child_rows"))
 
 
@@ -80,7 +83,9 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders that have no items, or whose stored total disagrees with their items."""
     orders, items = read_tables(spark, data_dir, "shop_orders", "order_items")
-    totals = items.groupBy("order_id").agg(F.expr("count(*) AS items"), F.expr("sum(quantity * price_at_order) AS total"))
+    totals = items.groupBy("order_id").agg(
+        F.expr("count(*) AS items"), F.expr("sum(quantity * price_at_order) AS total")
+    )
     return orders.join(totals, "order_id", "left").where("total IS DISTINCT FROM total_amount").selectExpr(
         "order_id",
         "total_amount",

@@ -7,11 +7,11 @@ from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import first_per_key
 from tillstone.plans.shop.tables import Shop, by_title, read_shop
+from tillstone.runtime.scratch import materialize
+from tillstone.runtime.threads import side_by_side
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
-from tillstone.threads import side_by_side
 
 # Why a request is refused, in the order in which reasons are reported.
 _REFUSALS = {
@@ -29,8 +29,9 @@ def place_orders(spark: SparkSession, data_dir: str, output: str | None = None)
     Stores the next `shop_orders` and `order_items`, and `rejected_requests`. Returns each request's
     outcome. An order id can be used only once, so requests that are applied again place nothing.
     """
+    requests = read_table(spark, data_dir, "order_requests")
     with Release(spark, output) as release:
-        outcomes, _ = write_placed_orders(release, read_shop(spark, data_dir), read_table(spark, data_dir, "order_requests"))
+        outcomes, _ = write_placed_orders(release, read_shop(spark, data_dir), requests)
     return outcomes
 
 
@@ -48,7 +49,8 @@ def write_placed_orders(release: Release, shop: Shop, requests: DataFrame) -> tu
     new_items = lookup(entries, placed.select("request_id", "order_id"), "request_id").select(shop.items.columns)
     release.replace("shop_orders", shop.orders.union(new_orders))
     release.replace("order_items", shop.items.union(new_items))
-    release.replace("rejected_requests", outcomes.where("outcome != 'placed'").select("request_id", "outcome", "order_id"))
+    rejected = outcomes.where("outcome != 'placed'").select("request_id", "outcome")
+    release.replace("rejected_requests", requests.distinct().join(rejected, "request_id"))
     return outcomes, new_items
 
 
@@ -68,13 +70,15 @@ def _priced_entries(requests: DataFrame, products: DataFrame) -> DataFrame:
 def _buyers(requests: DataFrame, shop: Shop) -> DataFrame:
     """The customers that the requests name, each with the smallest address of its orders."""
     emails = requests.selectExpr("customer_email AS email").distinct()
-    named = first_per_key(shop.customers.select("email", "customer_id").join(emails, "email", "left_semi"), "email", "customer_id")
+    namesakes = lookup(shop.customers.select("email", "customer_id"), emails, "email", "left_semi")
+    named = first_per_key(namesakes, "email", "customer_id")
     addresses = shop.orders.groupBy("customer_id").agg(F.min("delivery_address").alias("delivery_address"))
     return named.join(addresses, "customer_id", "left").withColumnRenamed("email", "customer_email")
 
 
 def _outcomes(requests: DataFrame, entries: DataFrame, buyers: DataFrame, orders: DataFrame) -> DataFrame:
-    first_claims = requests.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("request_id").alias("request_id"))
+    claims = requests.where("order_id IS NOT NULL")
+    first_claims = claims.groupBy("order_id").agg(F.min("request_id").alias("request_id"))
     free_ids = first_claims.join(orders, "order_id", "left_anti").selectExpr("request_id", "true AS id_is_free")
     baskets = entries.groupBy("request_id").agg(
         F.expr("every(is_valid) AS basket_is_valid"),

@@ -17,7 +17,15 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     A filter on `order_id` that the caller adds reaches the scans of both orders and items.
     """
     return read_shop(spark, data_dir).detailed_items().select(
-        "order_id", "product_id", "order_date", "status", "customer_name", "email", "product_name", "quantity", "price_at_order"
+        "order_id",
+        "product_id",
+        "order_date",
+        "status",
+        "customer_name",
+        "email",
+        "product_name",
+        "quantity",
+        "price_at_order",
     )
 
 
@@ -65,11 +73,15 @@ def extract_addresses(spark: SparkSession, data_dir: str, output: str | None = N
     """
     orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
     orders, key = orders.withColumnRenamed("delivery_address", "address"), ["customer_id", "address"]
-    known = lookup(orders.select(key).distinct(), customers.select("customer_id"), "customer_id", "left_semi", keys_as_in=orders)
+    known = lookup(
+        orders.select(key).distinct(), customers.select("customer_id"), "customer_id", "left_semi", keys_as_in=orders
+    )
     addresses = dense_ids(known, key, "address_id")
     addressed = lookup(orders, addresses, key)
     with Release(spark, output) as release:
         release.replace("addresses", addresses)
-        release.replace("orders", addressed.select("order_id", "customer_id", "address_id", "order_date", "status", "total_amount"))
+        release.replace(
+            "orders", addressed.select("order_id", "customer_id", "address_id", "order_date", "status", "total_amount")
+        )
     stored = lookup(release.read("orders"), release.read("addresses").drop("customer_id"), "address_id")
     return stored.select("order_id", "customer_id", "address_id", "address")

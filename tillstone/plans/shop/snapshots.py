@@ -7,9 +7,9 @@ from tillstone.operators.changes import update_from
 from tillstone.operators.joins import lookup
 from tillstone.operators.json_values import json_string, with_json_members
 from tillstone.operators.relational import add_column_if_absent
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.substring import matches_pattern
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_as_stored, read_table, read_tables
 

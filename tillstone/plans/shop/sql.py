@@ -41,7 +41,8 @@ SELECT order_id, o.status AS old_status, coalesce(wish, o.status) AS status, req
 FROM shop_orders o LEFT JOIN winners USING (order_id)"""
 
 DELETION_OUTCOMES = """
-WITH doomed AS (SELECT order_id FROM shop_orders SEMI JOIN (FROM order_requests WHERE op = 'delete_order') USING (order_id))
+WITH doomed AS (SELECT order_id FROM shop_orders SEMI
+    JOIN (FROM order_requests WHERE op = 'delete_order') USING (order_id))
 SELECT 'order' AS entity, order_id AS entity_id, 'deleted' AS outcome, count(product_id) AS child_rows
 FROM doomed LEFT JOIN order_items USING (order_id) GROUP BY order_id
 UNION ALL
@@ -65,7 +66,8 @@ SELECT sales_month, product_name, category, total_qty AS stale_qty, total_revenu
 FROM added LEFT JOIN ({MONTHLY_PRODUCT_SALES}) USING (sales_month, product_name, category)"""
 
 BACKFILLED_ITEMS = """
-SELECT order_id, product_id, quantity, price_at_order, coalesce(title, i.product_name_snapshot) AS product_name_snapshot,
+SELECT order_id, product_id, quantity, price_at_order,
+       coalesce(title, i.product_name_snapshot) AS product_name_snapshot,
        id IS NOT NULL AND title IS DISTINCT FROM i.product_name_snapshot AS updated
 FROM order_items i LEFT JOIN products ON id = product_id"""
 
@@ -82,7 +84,8 @@ SELECT order_id, product_id, product_name_snapshot, quantity, price_at_order
 FROM order_items WHERE product_name_snapshot ILIKE '%Mouse%'"""
 
 _JOINED = """
-order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id) JOIN products ON id = product_id"""
+order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+JOIN products ON id = product_id"""
 
 ORDER_DETAILS = f"""
 SELECT order_id, product_id, order_date, status, customer_name, email, title AS product_name, quantity, price_at_order
@@ -109,26 +112,31 @@ SELECT order_id, customer_id, dense_rank() OVER (ORDER BY customer_id, delivery_
 FROM shop_orders SEMI JOIN shop_customers USING (customer_id)"""
 
 LATEST_ACTIVE_ORDERS = """
-SELECT row_number() OVER (ORDER BY order_date DESC, order_id DESC)::INT AS rank_no, order_id, order_date, status, total_amount
+SELECT row_number() OVER (ORDER BY order_date DESC, order_id DESC)::INT AS rank_no, order_id, order_date, status,
+       total_amount
 FROM shop_orders WHERE status IN ('new', 'paid', 'shipped') QUALIFY rank_no <= 20"""
 
 CUSTOMERS_BY_EMAIL = """
 SELECT email, customer_id, customer_name, phone
-FROM (SELECT DISTINCT customer_email AS email FROM order_requests WHERE email IS NOT NULL) LEFT JOIN shop_customers USING (email)
+FROM (SELECT DISTINCT customer_email AS email FROM order_requests WHERE email IS NOT NULL) LEFT
+JOIN shop_customers USING (email)
 QUALIFY row_number() OVER (PARTITION BY email ORDER BY customer_id) = 1"""
 
 MISSING_PARENTS = """
 SELECT link_name, missing_id, count(*) AS child_rows FROM (
-    SELECT 'order_customer' AS link_name, customer_id AS missing_id FROM shop_orders ANTI JOIN shop_customers USING (customer_id)
+    SELECT 'order_customer' AS link_name, customer_id AS missing_id FROM shop_orders ANTI
+    JOIN shop_customers USING (customer_id)
     UNION ALL SELECT 'item_order', order_id FROM order_items ANTI JOIN shop_orders USING (order_id)
     UNION ALL SELECT 'item_product', product_id FROM order_items ANTI JOIN products ON id = product_id)
 GROUP BY ALL"""
 
 DUPLICATE_KEYS = """
 SELECT * FROM (
-    SELECT 'orders_raw' AS table_name, order_id::VARCHAR AS key_text, count(*) AS row_count, count(DISTINCT t) AS distinct_rows
+    SELECT 'orders_raw' AS table_name, order_id::VARCHAR AS key_text, count(*) AS row_count,
+           count(DISTINCT t) AS distinct_rows
     FROM orders_raw t GROUP BY ALL
-    UNION ALL SELECT 'orders_flat', order_id || '|' || product_id, count(*), count(DISTINCT t) FROM orders_flat t GROUP BY ALL
+    UNION ALL SELECT 'orders_flat', order_id || '|' || product_id, count(*), count(DISTINCT t)
+    FROM orders_flat t GROUP BY ALL
     UNION ALL SELECT 'products', title, count(*), count(DISTINCT t) FROM products t GROUP BY ALL)
 WHERE row_count > 1 AND key_text IS NOT NULL"""
 

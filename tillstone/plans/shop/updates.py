@@ -10,7 +10,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
 from tillstone.plans.shop.audits import FOREIGN_KEYS
 from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, read_shop
-from tillstone.sources.scratch import materialize
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
 
@@ -39,7 +39,9 @@ def write_status_changes(release: Release, orders: DataFrame, requests: DataFram
     judged = lookup(wishes.distinct(), named.select("order_id", "old_status"), "order_id", "left", keys_as_in=wishes)
     release.replace("shop_orders", merged.select(orders.columns))
     release.replace("changed_orders", named.where("status != old_status"))
-    release.replace("rejected_requests", judged.selectExpr(*wishes.columns, f"{reason} AS reason").where("reason IS NOT NULL"))
+    release.replace(
+        "rejected_requests", judged.selectExpr(*wishes.columns, f"{reason} AS reason").where("reason IS NOT NULL")
+    )
     return merged
 
 
@@ -57,7 +59,9 @@ def write_deletions(release: Release, shop: Shop, requests: DataFrame) -> DataFr
     """Write the shop without the deleted rows, and check that no row lost its parent."""
     order_ids = requests.where("op = 'delete_order'").select("order_id").distinct()
     emails = requests.where("op = 'delete_customer'").selectExpr("customer_email AS email").distinct()
-    orders = materialize(with_child_counts(order_ids.join(shop.orders, "order_id", "left_semi"), shop.items, "order_id"))
+    orders = materialize(
+        with_child_counts(order_ids.join(shop.orders, "order_id", "left_semi"), shop.items, "order_id")
+    )
     release.replace("shop_orders", delete_keys(shop.orders, orders, "order_id"))
     release.replace("order_items", delete_keys(shop.items, orders, "order_id"))
 

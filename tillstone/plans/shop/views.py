@@ -34,7 +34,8 @@ def refresh_view_after_orders(spark: SparkSession, data_dir: str, output: str |
         outcomes, new_items = write_placed_orders(ordered, shop, read_table(spark, data_dir, "order_requests"))
     stale = ordered.read(VIEW).toDF(*_PER_NAME.keys, "stale_qty", "stale_revenue")
     with Release(spark, ordered.path) as refreshed:
-        refresh_view(refreshed, shop._replace(orders=refreshed.read("shop_orders"), items=refreshed.read("order_items")))
+        orders, items = refreshed.read("shop_orders"), refreshed.read("order_items")
+        refresh_view(refreshed, shop._replace(orders=orders, items=items))
     fresh = refreshed.read(VIEW).toDF(*_PER_NAME.keys, "fresh_qty", "fresh_revenue")
     keys = list(_PER_NAME.keys)
     touched = monthly_product_sales(shop._replace(orders=outcomes.where("outcome = 'placed'"), items=new_items))
@@ -52,8 +53,11 @@ def monthly_product_sales(shop: Shop) -> DataFrame:
     Items are added up per product before names are joined, so a best seller is one row per month.
     """
     months = shop.orders.selectExpr("order_id", "trunc(order_date, 'month') AS sales_month")
-    sold = shop.items.selectExpr("order_id", "product_id", "quantity AS total_qty", "quantity * price_at_order AS total_revenue")
-    return _PER_NAME.add_up(_PER_PRODUCT.add_up(lookup(sold, months, "order_id")).join(shop.product_names(), "product_id"))
+    sold = shop.items.selectExpr(
+        "order_id", "product_id", "quantity AS total_qty", "quantity * price_at_order AS total_revenue"
+    )
+    per_product = _PER_PRODUCT.add_up(lookup(sold, months, "order_id"))
+    return _PER_NAME.add_up(per_product.join(shop.product_names(), "product_id"))
 
 
 def latest_active_orders(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 20) -> DataFrame:

@@ -16,16 +16,21 @@ METRICS_LAYOUT = Layout(
 )
 
 
-def load_sharded_metrics(spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS) -> DataFrame:
+def load_sharded_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, shards: int = SHARDS
+) -> DataFrame:
     """Load telemetry into shards by host and metric, and show where each pair lies and how full its shard is.
 
     Stores `metrics` and the tab-separated `shard_balance`.
     """
+    samples = read_table(spark, data_dir, "host_metrics")
     with Release(spark, output) as release:
-        release.replace("metrics", shard_by_key(read_table(spark, data_dir, "host_metrics"), SHARD_KEY, shards), METRICS_LAYOUT)
+        release.replace("metrics", shard_by_key(samples, SHARD_KEY, shards), METRICS_LAYOUT)
         stored = release.read("metrics")
         balance = publish_summary(release, "shard_balance", shard_balance(stored, shards))
-    pairs = stored.groupBy(*SHARD_KEY, "shard").agg(F.expr("count(*) AS sample_count"), F.expr("max(sampled_at) AS last_sampled_at"))
+    pairs = stored.groupBy(*SHARD_KEY, "shard").agg(
+        F.expr("count(*) AS sample_count"), F.expr("max(sampled_at) AS last_sampled_at")
+    )
     # The balance has one row per shard.
     return pairs.join(F.broadcast(balance), "shard").select(
         *SHARD_KEY, "sample_count", "last_sampled_at", "shard", "shard_rows", "shard_share"

@@ -13,16 +13,30 @@ GAUGES = ("stored_rows", "memory_bytes", "replica_fetches", "replica_sends")
 
 
 def gauge_panel(
-    spark: SparkSession, data_dir: str, *, gauges: Sequence[str] = GAUGES, step_seconds: int = 10, lookback_seconds: int = 300
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gauges: Sequence[str] = GAUGES,
+    step_seconds: int = 10,
+    lookback_seconds: int = 300,
 ) -> DataFrame:
     """At each step, add up the latest value of every series of a gauge, by host."""
     samples = finite(read_table(spark, data_dir, "host_metrics")).where(F.col("metric_name").isin(list(gauges)))
-    values = gauge_values(samples, ["host", "metric_name", "label_set"], "sampled_at", "metric_value", step_seconds, lookback_seconds)
-    return values.groupBy("host", "metric_name", "step_time").agg(F.expr("sum(value) AS gauge_sum"), F.expr("count(*) AS series_count"))
+    values = gauge_values(
+        samples, ["host", "metric_name", "label_set"], "sampled_at", "metric_value", step_seconds, lookback_seconds
+    )
+    return values.groupBy("host", "metric_name", "step_time").agg(
+        F.expr("sum(value) AS gauge_sum"), F.expr("count(*) AS series_count")
+    )
 
 
 def counter_rate_panel(
-    spark: SparkSession, data_dir: str, *, counter: str = "queries_total", step_seconds: int = 10, window_seconds: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    counter: str = "queries_total",
+    step_seconds: int = 10,
+    window_seconds: int = 60,
 ) -> DataFrame:
     """At each step, add up the per-second rates of a counter's series by host, allowing for resets."""
     samples = finite(read_table(spark, data_dir, "host_metrics")).where(F.col("metric_name") == counter)

@@ -5,11 +5,13 @@ _FINITE = "(FROM host_metrics WHERE isfinite(metric_value))"
 SAMPLES_PER_HOST = "SELECT host, count(*) AS sample_count FROM host_metrics GROUP BY host"
 
 EXACT_SUMMARY = f"""
-SELECT metric_name, count(*) AS sample_count, avg(metric_value) AS avg_value, quantile_cont(metric_value, 0.99) AS p99_value
+SELECT metric_name, count(*) AS sample_count, avg(metric_value) AS avg_value,
+       quantile_cont(metric_value, 0.99) AS p99_value
 FROM {_FINITE} GROUP BY metric_name"""
 
 LAST_HOUR = f"""
-SELECT metric_name, count(*) AS sample_count, max(sampled_at) AS last_sampled_at, round_even(avg(metric_value), 2) AS avg_value
+SELECT metric_name, count(*) AS sample_count, max(sampled_at) AS last_sampled_at,
+       round_even(avg(metric_value), 2) AS avg_value
 FROM {_FINITE} WHERE sampled_at >= TIMESTAMP '2026-06-01 11:00:00' GROUP BY metric_name"""
 
 
@@ -33,11 +35,14 @@ WITH samples AS (
     FROM {_samples_at_steps("'queries_total'", 6)}),
 windows AS (
     SELECT host, step, sum(if(v < previous, v, v - previous)) AS increase, arg_min(v, t) AS first_value,
-           max(t) - min(t) AS span, span / (count(*) - 1) AS mean, min(t) - step + 60000000 AS head, step - max(t) AS tail
+           max(t) - min(t) AS span, span / (count(*) - 1) AS mean, min(t) - step + 60000000 AS head,
+           step - max(t) AS tail
     FROM samples GROUP BY host, label_set, step HAVING count(*) > 1),
 gaps AS (
-    SELECT *, if(10 * head < 11 * mean, head, mean / 2) AS start_gap, if(10 * tail < 11 * mean, tail, mean / 2) AS end_gap,
-           if(increase > 0 AND first_value >= 0, least(start_gap, span * first_value / increase), start_gap) AS capped_gap
+    SELECT *, if(10 * head < 11 * mean, head, mean / 2) AS start_gap,
+           if(10 * tail < 11 * mean, tail, mean / 2) AS end_gap,
+           if(increase > 0 AND first_value >= 0, least(start_gap, span * first_value / increase),
+           start_gap) AS capped_gap
     FROM windows)
 SELECT host, make_timestamp(step) AS step_time, sum(increase * (span + capped_gap + end_gap) / span / 60) AS rate_sum,
        count(*) AS series_count

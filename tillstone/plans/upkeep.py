@@ -8,8 +8,8 @@ from tillstone.plans.clickstream.resharding import reshard
 from tillstone.plans.defaults import RETENTION_DAYS
 from tillstone.plans.warehouse.maintenance import compact_facts, compact_rollup, expire
 from tillstone.plans.warehouse.storage import table_sizes
+from tillstone.runtime.constants import values_table
 from tillstone.search.index import compact_index
-from tillstone.sources.constants import values_table
 from tillstone.sources.store import Release, Store
 from tillstone.streaming.catalog import DOCUMENTS
 

@@ -29,14 +29,21 @@ def store_facts(spark: SparkSession, data_dir: str, output: str | None) -> Store
 
 
 def expire_old_order_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: date = AS_OF_DATE, days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Store the facts by month, enforce their retention, and report each month's rows before and after."""
     with Release(spark, store_facts(spark, data_dir, output).path) as release:
         before = release.read("facts")
         expire(release, "facts", as_of, days)
     counts = before.groupBy("sales_month").agg(F.expr("count(*) AS rows_before"))
-    kept = release.read("facts").groupBy("sales_month").agg(F.expr("count(*) AS kept"), F.expr("min(order_date) AS first_kept_date"))
+    kept = release.read("facts").groupBy("sales_month").agg(
+        F.expr("count(*) AS kept"), F.expr("min(order_date) AS first_kept_date")
+    )
     return counts.join(kept, "sales_month", "left").fillna(0).selectExpr(
         "sales_month", "rows_before", "rows_before - kept AS rows_expired", "kept AS rows_after", "first_kept_date"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstone.operators.quantiles import exact_quantiles
 from tillstone.operators.relational import top_k
 from tillstone.plans.warehouse.tables import ROLLUP_SCHEMA, SALES, feed_rollup, read_rollup, sales_rows, sales_totals
+from tillstone.runtime.scratch import materialize
 from tillstone.search.substring import contains_ascii_text
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_in_blocks, read_table
 
@@ -34,7 +34,9 @@ def regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_totals(sales_rows(read_table(spark, data_dir, "orders_flat")))
 
 
-def monthly_region_sales(spark: SparkSession, data_dir: str, output: str | None = None, *, blocks: int = 3) -> DataFrame:
+def monthly_region_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, blocks: int = 3
+) -> DataFrame:
     """Rebuild the `rollup` block by block, and show its sums beside those taken from the facts."""
     with Release(spark, output) as release:
         release.create("rollup", ROLLUP_SCHEMA)
@@ -46,7 +48,8 @@ def monthly_region_sales(spark: SparkSession, data_dir: str, output: str | None
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact 95th and 99th percentile and the mean of order value."""
-    orders = read_table(spark, data_dir, "orders_flat").groupBy("order_id").agg(F.sum("line_total").alias("order_value"))
+    lines = read_table(spark, data_dir, "orders_flat")
+    orders = lines.groupBy("order_id").agg(F.sum("line_total").alias("order_value"))
     levels = {"p95_order_value": 0.95, "p99_order_value": 0.99}
     summary = exact_quantiles(materialize(orders.select("order_value")), "order_value", levels)
     return summary.selectExpr("value_count AS order_count", *levels, "mean AS avg_order_value")

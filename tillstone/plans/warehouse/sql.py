@@ -14,7 +14,8 @@ SELECT {_MONTH}, category, sum(quantity)::BIGINT AS sold_qty, sum(line_total)::D
 FROM orders_flat GROUP BY ALL"""
 
 REGIONAL_SALES = f"""
-SELECT {_MONTH}, category, region_name, sum(quantity)::BIGINT AS total_qty, sum(line_total)::DECIMAL(18,2) AS total_sales
+SELECT {_MONTH}, category, region_name, sum(quantity)::BIGINT AS total_qty,
+       sum(line_total)::DECIMAL(18,2) AS total_sales
 FROM orders_flat GROUP BY ALL"""
 
 SALES_BESIDE_ROLLUP = f"SELECT *, total_qty AS rollup_qty, total_sales AS rollup_sales FROM ({REGIONAL_SALES})"
@@ -45,9 +46,11 @@ SELECT {_MONTH}, count(*) AS rows_before, count(*) FILTER (NOT {_IS_KEPT}) AS ro
 FROM orders_flat GROUP BY ALL"""
 
 FLATTENED_SHOP = """
-SELECT order_date, order_date::TIMESTAMP AS order_datetime, order_id, customer_id, customer_name, email AS customer_email,
+SELECT order_date, order_date::TIMESTAMP AS order_datetime, order_id, customer_id, customer_name,
+       email AS customer_email,
        split_part(delivery_address, ',', 1) AS region_name, product_id, title AS product_name, category,
        quantity::BIGINT AS quantity, price_at_order AS price,
        try_cast(quantity::BIGINT * price_at_order AS DECIMAL(12,2)) AS line_total, status AS order_status
-FROM order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id) JOIN products ON id = product_id
+FROM order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+JOIN products ON id = product_id
 WHERE line_total IS NOT NULL"""

@@ -10,7 +10,7 @@ from tillstone.functions.numbers import readable_size, safe_ratio
 from tillstone.plans.defaults import AS_OF_DATE, RETENTION_DAYS
 from tillstone.plans.warehouse.maintenance import store_facts
 from tillstone.plans.warehouse.tables import FACTS_LAYOUT, TABLE_NAMES, create_warehouse, insert_lines
-from tillstone.sources.constants import values_table
+from tillstone.runtime.constants import values_table
 from tillstone.sources.footers import column_chunks
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
@@ -23,12 +23,19 @@ def column_compression_report(spark: SparkSession, data_dir: str, output: str |
 
 def column_sizes(store: Store, table: str) -> DataFrame:
     """Per column of a stored table: values, bytes and compression ratio."""
-    sizes = column_chunks(store, [table]).groupBy("column_name").agg(F.expr("sum(value_count) AS value_count"), *_byte_sums())
+    sizes = column_chunks(store, [table]).groupBy("column_name").agg(
+        F.expr("sum(value_count) AS value_count"), *_byte_sums()
+    )
     return _with_size_texts(sizes.withColumn("ratio", safe_ratio("raw_bytes", "compressed_bytes", 2)))
 
 
 def table_size_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: date = AS_OF_DATE, days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Load the warehouse, and report the rows, files and bytes of each of its tables."""
     with Release(spark, output) as release:
@@ -49,7 +56,12 @@ def table_sizes(store: Store, tables: Sequence[str]) -> DataFrame:
 
 
 def partition_expiry_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: date = AS_OF_DATE, days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Store the facts, and show each month's rows, date range and expiry.
 
@@ -58,8 +70,13 @@ def partition_expiry_report(
     with Release(spark, output) as release:
         release.replace("facts", read_table(spark, data_dir, "orders_flat"), FACTS_LAYOUT)
         files = release.read("facts").groupBy(
-            F.expr("year(sales_month) * 100 + month(sales_month) AS partition_id"), F.expr("_metadata.file_path AS file")
-        ).agg(F.expr("count(*) AS row_count"), F.expr("min(order_date) AS min_date"), F.expr("max(order_date) AS max_date"))
+            F.expr("year(sales_month) * 100 + month(sales_month) AS partition_id"),
+            F.expr("_metadata.file_path AS file"),
+        ).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(order_date) AS min_date"),
+            F.expr("max(order_date) AS max_date"),
+        )
         release.replace("file_expiry", files.selectExpr("*", *_expiry(as_of, days)))
     months = release.read("file_expiry").groupBy("partition_id").agg(
         F.expr("sum(row_count) AS row_count"),

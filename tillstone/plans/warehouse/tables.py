@@ -29,7 +29,12 @@ TABLE_NAMES = ("facts", "recent", "rollup")
 
 
 def load_sales_warehouse(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: date = AS_OF_DATE, days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Load order lines into `facts`, `recent` and `rollup`, and report each table's contents per month."""
     with Release(spark, output) as release:
@@ -72,7 +77,11 @@ def sales_totals(rows: DataFrame) -> DataFrame:
 def sales_rows(lines: DataFrame) -> DataFrame:
     """Order lines in the shape of the rollup, not yet added up."""
     return lines.selectExpr(
-        f"{_SALES_MONTH} AS sales_month", "category", "region_name", "quantity AS total_qty", "line_total AS total_sales"
+        f"{_SALES_MONTH} AS sales_month",
+        "category",
+        "region_name",
+        "quantity AS total_qty",
+        "line_total AS total_sales",
     )
 
 

@@ -20,6 +20,10 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._files.isDirectory(self._as_path(self / name))
 
+    def total_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._files.getContentSummary(self._as_path(self.path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, sorted."""
         return [self._name(status) for status in self._matches(pattern)]

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.sources.constants import values_table
+from tillstone.runtime.constants import values_table
 
 _HANDFUL = 200
 

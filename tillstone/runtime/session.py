@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillstone.runtime.files import Folder
+from tillstone.runtime.sizing import MAX_PARTITIONS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,7 +22,9 @@ SETTINGS = {
 }
 
 # On one machine: the collector with the best throughput, and large memory pages where they exist.
-LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
+_BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,11 +33,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None, jvm_options: str = ""
+) -> SparkSession:
     """Return a session on this machine, with as many shuffle partitions as cores."""
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.driver.extraJavaOptions": f"{_LOCAL_JVM_OPTIONS} {jvm_options}",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
+
+
+def size_shuffles(spark: SparkSession, folder: str) -> None:
+    """Choose the number of shuffle partitions from a folder's size, unless the session sets it.
+
+    It errs on the high side, because Spark merges small partitions but cannot split an aggregation's.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        by_size = min(Folder(spark, folder).total_bytes() // _BYTES_PER_SHUFFLE_PARTITION, MAX_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(by_size, spark.sparkContext.defaultParallelism))

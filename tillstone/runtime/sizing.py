@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 # Compressed input that one task can take even if the rows are then exploded or all share a key.
 TASK_INPUT_BYTES = 16 * 2**20
+# Beyond this many partitions, the bookkeeping of a shuffle costs more than larger tasks do.
+MAX_PARTITIONS = 100_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,7 +22,8 @@ def can_broadcast(rows: DataFrame) -> bool:
 
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to use every core, and more as the input grows."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, _known_bytes(rows) // TASK_INPUT_BYTES)
+    by_size = min(_known_bytes(rows) // TASK_INPUT_BYTES, MAX_PARTITIONS)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:

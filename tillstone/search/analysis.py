@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import array_of
 from tillstone.functions.stemming import has_stem, stem
 from tillstone.functions.text import html_words, is_searchable
-from tillstone.operators.sizing import input_bytes, task_count
+from tillstone.runtime.sizing import input_bytes, task_count
 
 FIELDS = ("title", "description")
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.json_values import canonical_json, with_json_members
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.constants import evaluate
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.buckets import bucket_count, bucket_layout, ids_with_all
-from tillstone.sources.constants import evaluate
 from tillstone.sources.store import Release, Store
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstone.functions.sqltext import literal
-from tillstone.operators.sizing import task_count
+from tillstone.runtime.sizing import task_count
 from tillstone.sources.layout import Layout
 
 _MAX_BUCKETS = 1024

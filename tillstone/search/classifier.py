@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.functions.text import html_words
 from tillstone.operators.joins import lookup
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS
-from tillstone.sources.scratch import materialize
 
 # The model has a column per label. A column with more values than this is not a set of classes.
 MAX_LABELS = 2000
@@ -26,7 +26,10 @@ def held_out_predictions(documents: DataFrame, label: str) -> DataFrame:
 
     Features are the distinct words of each field, told apart by field. Labels must not be null.
     """
-    per_field = (f"transform(array_distinct({html_words(field)}), word -> '{number}' || word)" for number, field in enumerate(FIELDS))
+    per_field = (
+        f"transform(array_distinct({html_words(field)}), word -> '{number}' || word)"
+        for number, field in enumerate(FIELDS)
+    )
     examples = use_all_cores(documents, "id").selectExpr(
         "id", f"{identifier(label)} AS label", f"concat({', '.join(per_field)}) AS features"
     )
@@ -68,7 +71,8 @@ def _train(features: DataFrame, labels: int) -> DataFrame:
 def _evidence(features: DataFrame, model: DataFrame, labels: int) -> DataFrame:
     """Per document and label: the summed log counts of the features that other documents have too."""
     sums = ", ".join(
-        f"sum(CASE WHEN is_shared THEN if(label_no = {n}, without_one[{n}], with_all[{n}]) ELSE 0 END)" for n in range(labels)
+        f"sum(CASE WHEN is_shared THEN if(label_no = {n}, without_one[{n}], with_all[{n}]) ELSE 0 END)"
+        for n in range(labels)
     )
     return lookup(features, model, "feature", "left").groupBy("id", "label", "label_no").agg(
         F.expr("count(feature) AS own_features"),
@@ -80,11 +84,13 @@ def _evidence(features: DataFrame, model: DataFrame, labels: int) -> DataFrame:
 def _decide(evidence: DataFrame, classes: list, vocabulary: int) -> DataFrame:
     """Turn evidence into log posteriors. A label that only the document itself has gets no chance."""
     described = ", ".join(
-        f"struct({literal(row.label)} AS label, {row.documents}L AS documents, {row.features}L AS features)" for row in classes
+        f"struct({literal(row.label)} AS label, {row.documents}L AS documents, {row.features}L AS features)"
+        for row in classes
     )
     own = "if(number = label_no, 1, 0)"
     others = f"class.documents - {own}"
-    volume = f"class.features - {own} * own_features + {SMOOTHING}D * greatest({vocabulary} - own_features + shared_features, 1)"
+    known_to_others = f"greatest({vocabulary} - own_features + shared_features, 1)"
+    volume = f"class.features - {own} * own_features + {SMOOTHING}D * {known_to_others}"
     score = f"if({others} = 0, -1e18D, ln({others}) + evidence[number] * {_UNIT}D - shared_features * ln({volume}))"
     scored = evidence.selectExpr("id", "label", f"transform(array({described}), (class, number) -> {score}) AS scores")
     return scored.selectExpr(

@@ -10,7 +10,7 @@ from tillstone.functions.sqltext import array_of, let, literal
 from tillstone.functions.stemming import form_prefix, stem
 from tillstone.functions.text import WORD_CHARACTERS, html_words, is_searchable, without_markup
 from tillstone.operators.relational import with_column_once
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS
 from tillstone.search.scoring import occurrences
 
@@ -96,7 +96,8 @@ def _may_hold(field: str, term: str) -> str:
 
 def _likely_forms(field: str, terms: Sequence[str]) -> str:
     """The field's words that begin like one of the terms, found without splitting off the others."""
-    letter = f"[{WORD_CHARACTERS}]"
+    # Java looks behind by whole characters only if the pattern itself holds one beyond 16 bits.
+    letter = f"[{WORD_CHARACTERS}\N{MATHEMATICAL BOLD SMALL A}]"
     prefixes = [form_prefix(term).replace("е", "[её]") for term in terms]
     pattern = f"(?:{'|'.join(f'{prefix}(?<!{letter}{prefix})' for prefix in prefixes)}){letter}*"
     found = f"regexp_extract_all(lower({without_markup(field)}), {literal(pattern)}, 0)"

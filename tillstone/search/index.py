@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import literal
 from tillstone.operators.rollup import Rollup
+from tillstone.runtime.scratch import materialize
 from tillstone.search import analysis
 from tillstone.search.analysis import FIELDS
 from tillstone.search.buckets import bucket_count, bucket_layout, entries_of
 from tillstone.search.corpus import TermCounts
 from tillstone.sources.layout import Layout
 from tillstone.sources.revisions import RevisedTable
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release, Store
 
 _TERMS = Rollup(("term",), {"docs": "bigint", "hits": "bigint"})
@@ -92,7 +92,9 @@ def reindex(release: Release, before: DataFrame, after: DataFrame) -> None:
     text = f"struct({', '.join(FIELDS)})"
     versions = before.selectExpr("id", f"{text} AS old").join(after.selectExpr("id", f"{text} AS new"), "id", "full")
     differing = versions.where("old IS DISTINCT FROM new")
-    changed = materialize(differing.selectExpr("id", "old IS NOT NULL AS was_there", "new IS NOT NULL AS is_there", "new.*"))
+    changed = materialize(
+        differing.selectExpr("id", "old IS NOT NULL AS was_there", "new IS NOT NULL AS is_there", "new.*")
+    )
     update_index(release, changed.where("was_there").select("id"), changed.where("is_there"))
 
 

@@ -39,7 +39,9 @@ def with_lexemes(documents: DataFrame) -> DataFrame:
     every_word = f"concat({', '.join(html_words(field) for field in FIELDS)})"
     tokens = by_document(documents).selectExpr("id", f"posexplode({every_word}) AS (position, word)")
     kept = tokens.where(f"{is_searchable('word')} AND word NOT IN ({', '.join(map(literal, STOP_WORDS))})")
-    terms = with_terms(kept, documents).groupBy("id", "term").agg(F.expr("sort_array(collect_list(position + 1)) AS positions"))
+    terms = with_terms(kept, documents).groupBy("id", "term").agg(
+        F.expr("sort_array(collect_list(position + 1)) AS positions")
+    )
     vectors = terms.groupBy("id").agg(F.expr("sort_array(collect_list(struct(term, positions))) AS lexemes"))
     return documents.join(vectors, "id", "left").withColumn("lexemes", F.expr("coalesce(lexemes, array())"))
 
@@ -77,8 +79,9 @@ def _distance_score(positions: str, terms: Sequence[str]) -> str:
     if len(terms) == 1:
         lone = _LONE_WEIGHT.format(j="j")
         return f"round(aggregate(sequence(1, size({positions}[0])), 0D, (total, j) -> total + {lone}), 6)"
-    in_order = f"sort_array(flatten(transform({positions}, (places, term_no) -> transform(places, p -> struct(p, term_no)))))"
+    tagged = f"transform({positions}, (places, term_no) -> transform(places, p -> struct(p, term_no)))"
     weight = _PAIR_WEIGHT.format(distance="(later.p - one.p)")
     factor = f"if(later.term_no != one.term_no AND later.p - one.p <= {_MAX_DISTANCE}, 1 - {weight}, 1)"
-    factors = f"transform(found, (one, i) -> aggregate(slice(found, i + 2, {_MAX_DISTANCE}), 1D, (miss, later) -> miss * {factor}))"
-    return f"round({let('found', in_order, f'1 - aggregate({factors}, 1D, (miss, factor) -> miss * factor)')}, 6)"
+    with_later = f"aggregate(slice(found, i + 2, {_MAX_DISTANCE}), 1D, (product, later) -> product * {factor})"
+    score = f"1 - aggregate(transform(found, (one, i) -> {with_later}), 1D, (product, factor) -> product * factor)"
+    return f"round({let('found', f'sort_array(flatten({tagged}))', score)}, 6)"

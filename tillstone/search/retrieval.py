@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.functions.text import WORD_CHARACTERS, plain_text
 from tillstone.operators.relational import top_k
+from tillstone.runtime.constants import values_table
 from tillstone.search import scoring
 from tillstone.search.analysis import FIELDS
 from tillstone.search.corpus import Corpus, TermCounts
 from tillstone.search.query import Query, QueryWord, analyse
-from tillstone.sources.constants import values_table
 
 # A word and what follows it. İ ends a word, because its lower case ends in a combining mark.
 _WORD_AND_GAP = rf"([{WORD_CHARACTERS}&&[^İ]]++İ?|İ)([^{WORD_CHARACTERS}]*+)"
@@ -54,8 +54,8 @@ def snippets(found: DataFrame, around: int = 5, marks: tuple[str, str] = ("<b>",
     It runs from `around` words before the first hit to as many after it, with every hit marked.
     """
     fields = ", ".join(f"'{field}', {field}, flatten(hits.{field})" for field in FIELDS)
-    texts = found.selectExpr("*", f"stack({len(FIELDS)}, {fields}) AS (field, _html, _marked)").where("size(_marked) > 0")
-    pieces = texts.selectExpr(
+    texts = found.selectExpr("*", f"stack({len(FIELDS)}, {fields}) AS (field, _html, _marked)")
+    pieces = texts.where("size(_marked) > 0").selectExpr(
         "*",
         f"regexp_extract_all({plain_text('_html')}, {literal(_WORD_AND_GAP)}, 1) AS _words",
         f"regexp_extract_all({plain_text('_html')}, {literal(_WORD_AND_GAP)}, 2) AS _gaps",

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tillstone.functions.text import html_words
 from tillstone.operators.joins import join_many, lookup
 from tillstone.operators.relational import top_k_per_key, with_column_once
-from tillstone.operators.sizing import use_all_cores
+from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import use_all_cores
 from tillstone.search import scoring
 from tillstone.search.analysis import FIELDS
 from tillstone.search.index import SearchIndex
 from tillstone.search.query import first_of_each_term, query_words
 from tillstone.search.retrieval import by_relevance
-from tillstone.sources.scratch import materialize
 
 
 class Percolator:
@@ -30,7 +30,8 @@ class Percolator:
     """
 
     def __init__(self, searches: DataFrame):
-        conditions = f"transform({query_words('query_text', stemmed=False)}, w -> struct(w.term AS term, w.field AS field))"
+        words = query_words("query_text", stemmed=False)
+        conditions = f"transform({words}, word -> struct(word.term AS term, word.field AS field))"
         self._searches = _analysed(searches, f"sort_array(array_distinct({conditions}))")
 
     def match(self, documents: DataFrame, key: str = "id") -> DataFrame:
@@ -49,8 +50,9 @@ class Percolator:
 
 def best_per_search(index: SearchIndex, searches: DataFrame, k: int) -> DataFrame:
     """For every search, its `k` best documents: `id`, `weight` and `rank_no`, ranked like a single search."""
-    words = f"transform({first_of_each_term(query_words('query_text'))}, w -> struct(w.word_no AS word_no, w.term AS term, w.field AS field))"
-    searches = _analysed(searches, words)
+    words = first_of_each_term(query_words("query_text"))
+    essentials = "struct(word.word_no AS word_no, word.term AS term, word.field AS field)"
+    searches = _analysed(searches, f"transform({words}, word -> {essentials})")
     idf = scoring.idf(f"{index.document_count}L", "docs")
     anchored = _with_rarest_term(searches, index.terms, f"struct(word.*, {idf} AS idf)")
     candidates = join_many(index.postings.select("term", "id"), anchored, "term")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.functions.text import trigrams
+from tillstone.runtime.constants import evaluate
 from tillstone.search.buckets import bucket_count, bucket_layout, ids_with_all
-from tillstone.sources.constants import evaluate
 from tillstone.sources.store import Release, Store
 
 

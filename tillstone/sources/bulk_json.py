@@ -19,7 +19,8 @@ def write_bulk_json(documents: DataFrame, path: str, index: str, batch_size: int
 def read_bulk_json(spark: SparkSession, path: str, index: str, doc_schema: str) -> DataFrame:
     """Read such files as `id` and the columns of `doc_schema`. Any other kind of line is an error."""
     keep_last_of_repeated_keys(spark)
-    lines = spark.read.schema(f"insert struct<index string, id bigint, doc struct<{doc_schema}>>").json(path, mode="FAILFAST")
+    line_schema = f"insert struct<index string, id bigint, doc struct<{doc_schema}>>"
+    lines = spark.read.json(path, line_schema, mode="FAILFAST")
     is_insert = f"insert.index = {literal(index)} AND insert.id IS NOT NULL AND insert.doc IS NOT NULL"
     complaint = literal(f"a line is no insert of a document into {index}")
     return lines.selectExpr(f"if({is_insert}, insert.id, raise_error({complaint})) AS id", "insert.doc.*")

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstone.errors import ConcurrentReleaseError
-from tillstone.sources.constants import empty_table
-from tillstone.sources.files import Folder
+from tillstone.runtime.constants import empty_table
+from tillstone.runtime.files import Folder
+from tillstone.runtime.scratch import scratch_folder
+from tillstone.runtime.threads import ActionPool
 from tillstone.sources.layout import UNORDERED, Layout
-from tillstone.sources.scratch import scratch_folder
-from tillstone.threads import ActionPool
 
 
 class Store:

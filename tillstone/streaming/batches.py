@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.sources.files import Folder
+from tillstone.runtime.files import Folder
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, table_path

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import lookup
 from tillstone.plans.catalog.changes import changed_products, split_changes
 from tillstone.plans.search.subscriptions import read_searches
+from tillstone.runtime.scratch import materialize
 from tillstone.search.analysis import FIELDS, postings_by_field
 from tillstone.search.index import SearchIndex, build_index, reindex
 from tillstone.search.saved import Percolator
 from tillstone.sources.layout import Layout
 from tillstone.sources.revisions import RevisedTable
-from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 from tillstone.streaming.batches import start_stream, table_stream

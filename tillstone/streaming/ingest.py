@@ -44,7 +44,9 @@ def stream_clickstream_ingest(
             create_sharded(release, "events", shards)
     start_stream(events, release.path, "clickstream_ingest", _append_events, every).awaitTermination()
     return Store(spark, release.path).read("events").groupBy("shard", "event_date").agg(
-        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT user_id) AS user_count"), F.expr("sum(duration_ms) AS duration_total")
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT user_id) AS user_count"),
+        F.expr("sum(duration_ms) AS duration_total"),
     )
 
 

@@ -3,7 +3,8 @@
 from tillstone.plans.clickstream.sql import ROUTED_EVENTS
 
 EVENTS_PER_SHARD_AND_DAY = f"""
-SELECT shard, event_date, count(*) AS row_count, count(DISTINCT user_id) AS user_count, sum(duration_ms)::BIGINT AS duration_total
+SELECT shard, event_date, count(*) AS row_count, count(DISTINCT user_id) AS user_count,
+       sum(duration_ms)::BIGINT AS duration_total
 FROM {ROUTED_EVENTS} GROUP BY ALL"""
 
 SLIDING_HOURS = """

@@ -4,6 +4,7 @@ A watermark would drop late samples, and without one Spark's own window state wo
 So the windows live in a table by day, and a batch rewrites only the days that its samples touch.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.times import epoch_seconds, floor_div, from_epoch_seconds
 from tillstone.plans.telemetry.summaries import finite
+from tillstone.runtime.scratch import cached
 from tillstone.sources.layout import Layout
-from tillstone.sources.scratch import cached
 from tillstone.sources.store import Release, Store
 from tillstone.streaming.batches import start_stream, table_stream
 
@@ -45,16 +46,22 @@ def stream_metric_windows(
 
 def add_to_windows(release: Release, samples: DataFrame, minutes: int) -> None:
     """Merge samples into the stored windows. They are added up per minute before they are multiplied."""
-    single = samples.selectExpr("metric_name", "1L AS sample_count", "sampled_at AS last_sampled_at", "metric_value AS value_sum")
+    single = samples.selectExpr(
+        "metric_name", "1L AS sample_count", "sampled_at AS last_sampled_at", "metric_value AS value_sum"
+    )
     per_minute = _add_up(single, floor_div(epoch_seconds(F.col("last_sampled_at")), 60).alias("minute"))
     with cached(per_minute):
-        covering = per_minute.withColumn("minute", F.expr(f"explode(sequence(minute - {minutes - 1}, minute))"))
-        bounds = {"window_start": "minute * 60", "window_end": f"(minute + {minutes}) * 60"}
-        added = covering.withColumns({name: from_epoch_seconds(F.expr(sql)) for name, sql in bounds.items()}).drop("minute")
+        start = F.explode(F.expr(f"sequence((minute - {minutes - 1}) * 60, minute * 60, 60)"))
+        added = (
+            per_minute.withColumn("second", start)
+            .withColumn("window_start", from_epoch_seconds(F.col("second")))
+            .withColumn("window_end", from_epoch_seconds(F.col("second") + minutes * 60))
+            .drop("minute", "second")
+        )
         days = [day for (day,) in added.selectExpr("date(window_start)").distinct().collect()]
         stored = release.read(TABLE).where(F.col("window_date").isin(days)).drop("window_date")
-        release.drop_partitions(TABLE, "window_date", set(map(str, days)).__contains__)
-        release.append(TABLE, _add_up(stored.unionByName(added), *bounds), _LAYOUT)
+        release.drop_partitions(TABLE, "window_date", lambda day: date.fromisoformat(day) in days)
+        release.append(TABLE, _add_up(stored.unionByName(added), "window_start", "window_end"), _LAYOUT)
         release.finish_writes()
 
 
