@@ -36,6 +36,12 @@ def test_each_rejected_row_gets_its_first_reason(spark, data_dir):
     assert reasons[tuple(export_row(None).values())] == ("null_field", 2)
 
 
+def test_second_normal_form_keeps_the_address_on_the_order(spark, data_dir, output):
+    assert_matches_sql(export.split_order_export(spark, data_dir, output), sql.SPLIT_ORDERS, data_dir)
+    items = sql_rows(data_dir, f"SELECT order_id, product_id, quantity, price_at_order FROM ({sql.NORMALIZED_ITEMS})")
+    assert_rows([row.values() for row in stored_rows(Store(spark, output), "order_items")], items)
+
+
 def test_normalised_tables_have_dense_ids_in_key_order(spark, data_dir, output, as_if_large):
     assert_matches_sql(export.normalize_order_export(spark, data_dir, output), sql.NORMALIZED_ITEMS, data_dir)
     store = Store(spark, output)

@@ -223,6 +223,8 @@ def test_an_updated_index_equals_a_rebuilt_one(spark, data_dir, plain, output):
         if any(doc[f] != plain.documents.get(key, {}).get(f) for f in FIELDS)
     }
     assert {row["id"] for row in stored_rows(store, "postings") if row["revision"] > 1} == new_texts
+    found = search.search_ranked(spark, data_dir, text="gaming laptop", index=output)
+    assert_rows(found, page(after, after.ranked("gaming laptop"), "title"))
 
     with Release(spark, output) as compacted:
         compact_index(compacted)

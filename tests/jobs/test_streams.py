@@ -10,12 +10,12 @@ from tests.support.plain_search import PlainIndex
 from tests.support.random_feed import random_feed
 from tests.support.tables import read_rows, stored_rows, write_file, write_tables
 from tillstone import streaming
+from tillstone.plans.search.collection import DOCUMENTS
 from tillstone.plans.warehouse.maintenance import compact_rollup
 from tillstone.plans.warehouse.sql import REGIONAL_SALES
 from tillstone.search.index import SearchIndex
 from tillstone.sources.store import Release, Store
 from tillstone.streaming import batches, sql
-from tillstone.streaming.catalog import DOCUMENTS
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> str:
@@ -32,7 +32,8 @@ def crash(monkeypatch):
     def run(job, *arguments, published: bool, **parameters) -> None:
         class Crashing(Release):
             def __exit__(self, *error):
-                self.finish_writes()
+                for table in self.names():
+                    self.folders(table)
                 if published:
                     super().__exit__(*error)
                 raise InterruptedError("made-up stop")

@@ -29,7 +29,7 @@ def test_readers_see_the_old_tables_until_all_new_ones_are_published(spark, outp
     with Release(spark, output) as second:
         second.replace("one", second.read("one").selectExpr("id + 10 AS id"))
         second.append("other", spark.range(3))
-        second.finish_writes()
+        assert ids(second, "other") == [0, 1, 2]
         assert Store(spark, output).names() == ["one", "untouched"]
     assert ids(opened_before, "one") == [0, 1]
     latest = Store(spark, output)
@@ -111,7 +111,7 @@ def test_csv_keeps_every_text(spark, output):
         "#x",
         "\\N",
         "\t",
-        "﻿x",
+        "\ufeffx",
         "a,b",
         ' "a" ',
     ]

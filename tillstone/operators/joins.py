@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
-which is not so when one side was just grouped by the key. These joins do not depend on it.
+which is not so when one side was just grouped by the key. These joins split hot keys themselves.
+That also gives both sides a fresh shuffle, so Spark can still split a mass of identical rows.
 """
 
 import math
@@ -93,8 +94,8 @@ def _split(
     """
     splits = F.broadcast(values_table(skewed.sparkSession, hot.items(), "_hot_key bigint, _splits int"))
     is_hot = F.xxhash64(*(F.col(key).try_cast(skewed.schema[key].dataType) for key in keys)) == F.col("_hot_key")
-    count = F.coalesce("_splits", F.lit(1))
     hashable = [name for name, kind in skewed.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = skewed.join(splits, is_hot, "left").withColumn(salt, F.pmod(F.hash(*hashable), count))
-    repeated = other.join(splits, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+    own_salt = F.when(F.isnull("_splits"), 0).otherwise(F.pmod(F.hash(*hashable), "_splits"))
+    salted = skewed.join(splits, is_hot, "left").withColumn(salt, own_salt)
+    repeated = other.join(splits, is_hot, "left").withColumn(salt, F.expr("explode(sequence(0, nvl(_splits, 1) - 1))"))
     return salted.drop("_hot_key", "_splits"), repeated.drop("_hot_key", "_splits")

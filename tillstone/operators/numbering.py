@@ -23,6 +23,12 @@ def dense_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return _add_earlier_ranges(counted, name, counted.groupBy("_range").count())
 
 
+def extract_dimension(rows: DataFrame, key: Sequence[str], name: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """One row per natural key, with a dense id. Where rows disagree, each attribute takes its smallest value."""
+    smallest = [F.min(attribute).alias(attribute) for attribute in attributes]
+    return dense_ids(rows.groupBy(*key).agg(*smallest) if smallest else rows.select(*key).distinct(), key, name)
+
+
 def running_total(rows: DataFrame, order: Sequence[str], count: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column `count` over this row and all earlier ones."""
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

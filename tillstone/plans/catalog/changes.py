@@ -15,6 +15,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.json_values import with_json_members
 from tillstone.operators.relational import top_k_per_key
 from tillstone.runtime.scratch import materialize
+from tillstone.sources.layout import Layout
 from tillstone.sources.schemas import MONEY
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
@@ -94,6 +95,23 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, checked.where("reason IS NOT NULL").drop(*DOCUMENT_COLUMNS)
 
 
+def new_valid_changes(release: Release, changes: DataFrame, consumer: str) -> DataFrame:
+    """The valid changes of a batch that the consumer has not had before.
+
+    Their ids are added to `<consumer>_seen_changes`, and malformed ones to `<consumer>_rejected_changes`.
+    """
+    seen = f"{consumer}_seen_changes"
+    if seen in release:
+        # Ids rise with time, so the batch's own range lets the scan skip most of the stored ids.
+        [(lowest, highest)] = changes.selectExpr("min(change_id)", "max(change_id)").collect()
+        earlier = release.read(seen).where(F.col("change_id").between(lowest, highest))
+        changes = changes.distinct().join(earlier, "change_id", "left_anti")
+    valid, rejected = split_changes(changes)
+    release.append(f"{consumer}_rejected_changes", rejected)
+    release.append(seen, valid.select("change_id").union(rejected.select("change_id")), Layout(sort_by=("change_id",)))
+    return valid
+
+
 def next_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after valid changes, with `last_change_id`. A small batch does not shuffle it."""
     touched = changes.selectExpr("product_id AS id").distinct()

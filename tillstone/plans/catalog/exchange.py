@@ -8,6 +8,7 @@ from tillstone.functions.times import epoch_seconds, from_epoch_seconds
 from tillstone.operators.constraints import Unique, enforce
 from tillstone.operators.json_values import json_text, with_json, with_json_members
 from tillstone.operators.profile import table_counts
+from tillstone.operators.reconcile import confirm_same_rows
 from tillstone.runtime.sizing import use_all_cores
 from tillstone.sources.bulk_json import read_bulk_json, write_bulk_json
 from tillstone.sources.delimited import read_csv, write_csv
@@ -53,12 +54,14 @@ def load_bulk_lines(release: Release, path: str) -> DataFrame:
 
 
 def catalog_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the catalogue as the CSV files `catalog_csv`, and return the rows as they read back."""
+    """Export the catalogue as the CSV files `catalog_csv`, and prove that they read back intact."""
     products = _with_epoch_time(read_table(spark, data_dir, "products"))
     with Release(spark, output) as release:
         folder = release.export_folder("catalog_csv")
         write_csv(products, folder)
-    return read_csv(spark, folder, products.schema)
+        read_back = read_csv(spark, folder, products.schema)
+        confirm_same_rows(products.columns, {"catalogue": products, "files": read_back})
+    return read_back
 
 
 def add_product_attributes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

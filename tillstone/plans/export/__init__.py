@@ -1,7 +1,7 @@
 """The packed order export of the older system: validation, normalisation and contact audits."""
 
 from tillstone.plans.export.contacts import customer_identity_groups, email_phone_audit
-from tillstone.plans.export.normalization import export_to_sales_report, normalize_order_export
+from tillstone.plans.export.normalization import export_to_sales_report, normalize_order_export, split_order_export
 from tillstone.plans.export.validation import order_export_rejects, unpack_order_export
 
 __all__ = [
@@ -10,5 +10,6 @@ __all__ = [
     "export_to_sales_report",
     "normalize_order_export",
     "order_export_rejects",
+    "split_order_export",
     "unpack_order_export",
 ]

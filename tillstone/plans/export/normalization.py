@@ -1,19 +1,20 @@
-"""From the export's order lines to six tables in third normal form, and on to the sales rollup."""
+"""From the export's order lines to normalised tables, and on to the sales rollup."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.constraints import Check, Constraint, ForeignKey, NotNull, Unique, enforce
 from tillstone.operators.joins import lookup
-from tillstone.operators.numbering import dense_ids
+from tillstone.operators.numbering import extract_dimension
 from tillstone.operators.profile import table_counts
 from tillstone.plans.export.validation import write_unpacked
 from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, by_title
 from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, sales_rows
 from tillstone.plans.warehouse.transfer import flatten
+from tillstone.runtime.scratch import materialize
 from tillstone.runtime.threads import side_by_side
 from tillstone.sources.store import Release, Store
-from tillstone.sources.tables import read_tables
+from tillstone.sources.tables import read_table, read_tables
 
 # The category of a product that the catalogue does not list.
 DEFAULT_CATEGORY = "Network"
@@ -53,6 +54,24 @@ CONSTRAINTS: list[Constraint] = [
 ]
 
 
+def split_order_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the packed export into customers, products, orders and items, without needing a catalogue.
+
+    This is second normal form: the address stays on the order. Returns the orders.
+    """
+    with Release(spark, output) as release:
+        lines = write_unpacked(release, read_table(spark, data_dir, "orders_raw"))
+        customers, products = side_by_side(spark, lambda: _customers(lines), lambda: _products(lines))
+        orders = lookup(_orders(lines), customers.select("email", "customer_id"), "email")
+        release.replace("customers", customers)
+        release.replace("products", products)
+        release.replace(
+            "orders", orders.select("order_id", "customer_id", "order_date", "address", "status", "total_amount")
+        )
+        release.replace("order_items", _items(lines, products))
+    return release.read("orders")
+
+
 def normalize_order_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the packed export into checked customers, addresses, categories, products, orders and items.
 
@@ -101,15 +120,11 @@ def write_normalized(release: Release, lines: DataFrame, catalog: DataFrame) ->
 
     Ids follow the order of the natural keys, so the same export always gives the same ids.
     """
-    orders = lines.where("line_no = 1").withColumnsRenamed(
-        {"customer_email": "email", "delivery_address": "address", "order_total": "total_amount"}
-    )
+    orders = _orders(lines)
     # Customers are numbered in email order, so addresses need not wait for the customer ids.
     customers, addresses, _ = side_by_side(
         release.spark,
-        lambda: extract_dimension(
-            orders, ["email"], "customer_id", customer_name="customer_name", phone="customer_phone"
-        ),
+        lambda: _customers(lines),
         lambda: extract_dimension(orders, ["email", "address"], "address_id"),
         lambda: _write_products_and_items(release, lines, catalog),
     )
@@ -122,25 +137,38 @@ def write_normalized(release: Release, lines: DataFrame, catalog: DataFrame) ->
     enforce(written, CONSTRAINTS)
 
 
-def extract_dimension(rows: DataFrame, key: list[str], id_name: str, **attributes: str) -> DataFrame:
-    """One row per natural key with a dense id. Where rows disagree, each attribute takes its smallest value."""
-    smallest = [F.min(source).alias(name) for name, source in attributes.items()]
-    return dense_ids(rows.groupBy(key).agg(*smallest) if smallest else rows.select(key).distinct(), key, id_name)
+def _orders(lines: DataFrame) -> DataFrame:
+    """Every order has exactly one first line, so no shuffle is needed to get each order once."""
+    names = {"customer_email": "email", "customer_phone": "phone", "delivery_address": "address"}
+    return lines.where("line_no = 1").withColumnsRenamed({**names, "order_total": "total_amount"})
 
 
-def _write_products_and_items(release: Release, lines: DataFrame, catalog: DataFrame) -> None:
-    listed = by_title(catalog.select("id", "title", "category")).selectExpr("title AS product_name", "category")
-    sold = lines.groupBy("product_name").agg(F.min("product_price").alias("list_price"))
-    filed = sold.join(listed, "product_name", "left").fillna(DEFAULT_CATEGORY, ["category"])
-    products = dense_ids(filed, ["product_name"], "product_id")
-    numbered = lookup(lines, products.select("product_name", "product_id"), "product_name")
-    items = numbered.groupBy("order_id", "product_id").agg(
+def _customers(lines: DataFrame) -> DataFrame:
+    return extract_dimension(_orders(lines), ["email"], "customer_id", ["customer_name", "phone"])
+
+
+def _products(lines: DataFrame) -> DataFrame:
+    priced = lines.withColumnRenamed("product_price", "list_price")
+    return extract_dimension(priced, ["product_name"], "product_id", ["list_price"])
+
+
+def _items(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of one order and product merge: quantities add up and the lowest price holds."""
+    sold = lines.select("order_id", "product_name", "quantity", "product_price")
+    numbered = lookup(sold, products.select("product_name", "product_id"), "product_name")
+    return numbered.groupBy("order_id", "product_id").agg(
         F.sum("quantity").alias("quantity"), F.min("product_price").alias("price_at_order")
     )
-    _write(release, "order_items", items)
-    categories = extract_dimension(products, ["category"], "category_id")
+
+
+def _write_products_and_items(release: Release, lines: DataFrame, catalog: DataFrame) -> None:
+    products = _products(lines)
+    _write(release, "order_items", _items(lines, products))
+    listed = by_title(catalog.select("id", "title", "category")).selectExpr("title AS product_name", "category")
+    filed = materialize(products.join(listed, "product_name", "left").fillna(DEFAULT_CATEGORY, ["category"]))
+    categories = extract_dimension(filed, ["category"], "category_id")
     _write(release, "categories", categories)
-    _write(release, "products", lookup(products, categories, "category"))
+    _write(release, "products", lookup(filed, categories, "category"))
 
 
 def _write(release: Release, table: str, rows: DataFrame) -> None:

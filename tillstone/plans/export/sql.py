@@ -49,6 +49,11 @@ ACCEPTED_LINES = f"WITH {_LINES} SELECT * FROM lines"
 REJECTED_ORDERS = f"""WITH {_CHECKED}
 SELECT * EXCLUDE (copies, claims, names, prices, quantities), copies FROM checked WHERE reason IS NOT NULL"""
 
+SPLIT_ORDERS = f"""WITH {_LINES}
+SELECT DISTINCT order_id, dense_rank() OVER (ORDER BY customer_email) AS customer_id, order_date,
+                delivery_address AS address, status, order_total AS total_amount
+FROM lines"""
+
 NORMALIZED_ITEMS = f"""WITH {_ITEMS}
 SELECT order_id, dense_rank() OVER (ORDER BY product_name) AS product_id,
        dense_rank() OVER (ORDER BY customer_email) AS customer_id, customer_email, customer_name, customer_phone,

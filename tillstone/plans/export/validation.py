@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import literal
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
-from tillstone.runtime.scratch import cached
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT, ORDER_STATUSES
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
@@ -40,25 +40,31 @@ def unpack_order_export(spark: SparkSession, data_dir: str, output: str | None =
 
 def order_export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the export's rows that break a rule, each with its first reason and number of copies."""
-    raw = read_table(spark, data_dir, "orders_raw")
-    with cached(_distinct_with_faults(raw)) as rows, Release(spark, output) as release:
-        release.replace("rejected_orders", _with_reason(rows).where("reason IS NOT NULL"))
+    checked = check_export(read_table(spark, data_dir, "orders_raw"))
+    with Release(spark, output) as release:
+        release.replace("rejected_orders", checked.where("reason IS NOT NULL"))
     return release.read("rejected_orders")
 
 
 def write_unpacked(release: Release, raw: DataFrame) -> DataFrame:
-    """Write `order_lines` and `rejected_orders`, and return the stored lines.
-
-    Identical rows count once, and an order is accepted whole or not at all.
-    """
-    with cached(_distinct_with_faults(raw)) as rows:
-        checked = _with_reason(rows)
-        release.replace("rejected_orders", checked.where("reason IS NOT NULL"))
-        release.replace("order_lines", unpack(checked.where("reason IS NULL")))
-        release.finish_writes()
+    """Write `order_lines` and `rejected_orders`, and return the stored lines."""
+    checked = check_export(raw)
+    release.replace("rejected_orders", checked.where("reason IS NOT NULL"))
+    release.replace("order_lines", unpack(checked.where("reason IS NULL")))
     return release.read("order_lines")
 
 
+def check_export(raw: DataFrame) -> DataFrame:
+    """The export's distinct rows, each with its `reason` for rejection, if any, and its number of `copies`."""
+    faults = {"null_field": " OR ".join(f"{column} IS NULL" for column in raw.columns), **_ROW_FAULTS}
+    distinct = raw.groupBy(raw.columns).agg(F.expr("count(*) AS copies")).selectExpr("*", *_LISTS)
+    rows = materialize(distinct.selectExpr(*raw.columns, f"{first_failure(faults)} AS reason", "copies"))
+    # One fault depends on other rows: an id that different rows claim.
+    contested = rows.groupBy("order_id").agg(F.expr("count(*) AS claims")).where("claims > 1")
+    reason = F.expr("if(claims > 1 AND reason IS DISTINCT FROM 'null_field', 'duplicate_id', reason)")
+    return lookup(rows, materialize(contested), "order_id", "left").withColumn("reason", reason).drop("claims")
+
+
 def unpack(orders: DataFrame) -> DataFrame:
     """One row per position in the three parallel lists of valid orders. Needs no shuffle."""
     lines = orders.selectExpr("*", *_LISTS).selectExpr("*", "posexplode(names) AS (position, product_name)")
@@ -78,16 +84,3 @@ def unpack(orders: DataFrame) -> DataFrame:
         "total_amount AS order_total",
         "status",
     )
-
-
-def _distinct_with_faults(raw: DataFrame) -> DataFrame:
-    faults = {"null_field": " OR ".join(f"{column} IS NULL" for column in raw.columns), **_ROW_FAULTS}
-    rows = raw.groupBy(raw.columns).agg(F.expr("count(*) AS copies"))
-    return rows.selectExpr("*", *_LISTS).selectExpr(*raw.columns, f"{first_failure(faults)} AS reason", "copies")
-
-
-def _with_reason(rows: DataFrame) -> DataFrame:
-    """Add the one fault that depends on other rows: an id that different rows claim."""
-    contested = rows.groupBy("order_id").agg(F.expr("count(*) AS claims")).where("claims > 1")
-    reason = F.expr("if(claims > 1 AND reason IS DISTINCT FROM 'null_field', 'duplicate_id', reason)")
-    return lookup(rows, contested, "order_id", "left").withColumn("reason", reason).drop("claims")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.text import plain_text
 from tillstone.operators.joins import lookup
-from tillstone.plans.catalog.changes import changed_products, split_changes
+from tillstone.plans.search.collection import start_collection, update_collection
 from tillstone.runtime.sizing import use_all_cores
-from tillstone.runtime.threads import side_by_side
 from tillstone.search.analysis import FIELDS, postings_by_field, tokenize, vocabulary
-from tillstone.search.index import SearchIndex, build_index, reindex
+from tillstone.search.index import SearchIndex, build_index
 from tillstone.search.lexemes import with_lexemes
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, read_tables
@@ -50,17 +49,14 @@ def index_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 def update_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the catalogue, bring the index up to date with the change feed, and compare term statistics.
 
-    Only documents whose text changed are analysed again. Also stores the `rejected_changes`.
+    Only documents whose text changed are analysed again. The documents are stored and updated too.
     """
     products, changes = read_tables(spark, data_dir, "products", "product_changes")
-    before, (valid, rejected) = side_by_side(
-        spark, lambda: index_catalog(spark, data_dir, output), lambda: split_changes(changes)
-    )
-    touched = products.join(valid.selectExpr("product_id AS id").distinct(), "id", "left_semi")
-    with Release(spark, before.path) as release:
-        release.replace("rejected_changes", rejected)
-        reindex(release, touched, changed_products(touched, valid))
-    counts = before.terms.toDF("term", "docs_before", "hits_before")
+    with Release(spark, output) as started:
+        start_collection(started, products)
+    with Release(spark, started.path) as release:
+        update_collection(release, changes)
+    counts = SearchIndex(started).terms.toDF("term", "docs_before", "hits_before")
     return counts.join(SearchIndex(release).terms.toDF("term", "docs_after", "hits_after"), "term", "full").fillna(0)
 
 

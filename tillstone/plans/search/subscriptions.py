@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.plans.search.indexing import index_catalog
 from tillstone.search.analysis import FIELDS
+from tillstone.search.index import SearchIndex
 from tillstone.search.saved import Percolator, best_per_search
-from tillstone.sources.store import Release
+from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 
 
@@ -18,9 +19,15 @@ def percolate_products(spark: SparkSession, data_dir: str, output: str | None =
     return release.read("notifications")
 
 
-def rank_saved_searches(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 10) -> DataFrame:
-    """Index the catalogue, run every saved search against it, and keep the best products of each."""
-    best = best_per_search(index_catalog(spark, data_dir, output), read_searches(spark, data_dir), k)
+def rank_saved_searches(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 10, index: str | None = None
+) -> DataFrame:
+    """Run every saved search against the catalogue, and keep the best products of each.
+
+    Without the folder of a built `index`, one is built in the output folder first.
+    """
+    stored = SearchIndex(Store(spark, index)) if index else index_catalog(spark, data_dir, output)
+    best = best_per_search(stored, read_searches(spark, data_dir), k)
     return best.selectExpr("search_id", "rank_no", "id AS product_id", "weight")
 
 

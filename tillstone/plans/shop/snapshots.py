@@ -8,7 +8,6 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.json_values import json_string, with_json_members
 from tillstone.operators.relational import add_column_if_absent
 from tillstone.runtime.scratch import materialize
-from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.substring import matches_pattern
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_as_stored, read_table, read_tables
@@ -48,7 +47,8 @@ def propagate_product_renames(spark: SparkSession, data_dir: str, output: str |
 
 def renames(products: DataFrame, changes: DataFrame) -> DataFrame:
     """`id` and new `title` of the products whose latest replacement with a title gives another one."""
-    replacements = with_json_members(use_all_cores(changes.where("op = 'replace'"), "change_id"), "doc", "members")
+    distinct = changes.where("op = 'replace'").select("change_id", "product_id", "doc").distinct()
+    replacements = with_json_members(distinct, "doc", "members")
     titled = replacements.select("change_id", "product_id", json_string(F.col("members")["title"]).alias("title"))
     latest = titled.where("title IS NOT NULL").groupBy("product_id").agg(F.max_by("title", "change_id"))
     compared = latest.toDF("id", "new_title").join(products, "id")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.plans.clickstream.resharding import reshard
 from tillstone.plans.defaults import RETENTION_DAYS
+from tillstone.plans.search.collection import DOCUMENTS
 from tillstone.plans.warehouse.maintenance import compact_facts, compact_rollup, expire
 from tillstone.plans.warehouse.storage import table_sizes
 from tillstone.runtime.constants import values_table
 from tillstone.search.index import compact_index
 from tillstone.sources.store import Release, Store
-from tillstone.streaming.catalog import DOCUMENTS
 
 __all__ = ["compact_table", "expire_table", "list_tables", "list_unused_folders", "reshard_tables", "show_table"]
 
@@ -20,7 +20,7 @@ _COMPACTIONS = {
     "recent": lambda release: compact_facts(release, "recent"),
     "rollup": compact_rollup,
     "postings": compact_index,
-    "documents": lambda release: DOCUMENTS.rewrite(release, DOCUMENTS.read(release)),
+    DOCUMENTS.name: lambda release: DOCUMENTS.rewrite(release, DOCUMENTS.read(release)),
 }
 
 

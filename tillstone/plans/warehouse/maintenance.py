@@ -12,13 +12,14 @@ from tillstone.operators.reconcile import confirm_same_rows
 from tillstone.operators.relational import union_tagged
 from tillstone.plans.defaults import AS_OF_DATE, RETENTION_DAYS
 from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, last_expired_date
+from tillstone.runtime.sizing import file_count
 from tillstone.sources.layout import Layout
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_in_blocks, read_table
 
 _COMPACT_ROLLUP = Layout(("sales_month",), ("category", "region_name"), exchange="balanced")
-# The order id lets even the rows of one category, hour and status be cut into several ranges.
-_COMPACT_FACTS = replace(FACTS_LAYOUT, sort_by=(*FACTS_LAYOUT.sort_by, "order_id"), exchange="ranges")
+# A row's place in its old file lets even identical rows be cut into several ranges.
+_COMPACT_FACTS = replace(FACTS_LAYOUT, exchange="ranges", salt=("_metadata.row_index",))
 
 
 def store_facts(spark: SparkSession, data_dir: str, output: str | None) -> Store:
@@ -102,7 +103,7 @@ def compact_rollup(release: Release) -> DataFrame:
 
 def _report_compaction(release: Release, before: DataFrame, after: DataFrame) -> None:
     sizes = {
-        stage: rows.selectExpr(f"{len(rows.inputFiles())}L AS file_count", "count(*) AS row_count")
+        stage: rows.selectExpr(f"{file_count(rows)}L AS file_count", "count(*) AS row_count")
         for stage, rows in {"before": before, "after": after}.items()
     }
     release.replace("compaction_report", union_tagged(sizes, "stage"))

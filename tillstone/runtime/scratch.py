@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +40,3 @@ def materialize_small(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for plain values that are usually a handful of rows and then need no files."""
     first_rows = rows.limit(_HANDFUL + 1).collect()
     return materialize(rows) if len(first_rows) > _HANDFUL else values_table(rows.sparkSession, first_rows, rows.schema)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -14,6 +14,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcast joins."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

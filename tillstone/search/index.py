@@ -26,7 +26,6 @@ class SearchIndex:
 
     def __init__(self, store: Store, documents: DataFrame | None = None):
         self._store = store
-        self.path = store.path
         self._buckets: int = store.notes["term_buckets"]
         self.document_count: int = store.notes["indexed_documents"]
         self.documents = documents
@@ -70,32 +69,25 @@ def build_index(release: Release, documents: DataFrame) -> None:
     release.notes["indexed_documents"] = documents.count()
 
 
-def update_index(release: Release, removed: DataFrame, added: DataFrame) -> None:
-    """Take the indexed documents with the `id`s in `removed` out of the index, and put `added` in.
-
-    A replaced document is in both. Only `added` is analysed and nothing is rewritten: new postings
-    and the differences of the term statistics are appended. A release can hold one such update.
-    """
-    table = _postings_table(release.notes["term_buckets"])
-    outdated = table.read(release).join(removed, "id", "left_semi")
-    table.revise(release, removed, analysis.postings(added))
-    release.notes["indexed_documents"] += added.count() - removed.count()
-    differences = _term_rows(table.added_by(release), 1).union(_term_rows(outdated, -1))
-    release.append("terms", _TERMS.add_up(differences), _TERMS_LAYOUT)
-
-
-def reindex(release: Release, before: DataFrame, after: DataFrame) -> None:
+def update_index(release: Release, before: DataFrame, after: DataFrame) -> None:
     """Update the index from some of its documents as they were to the same ones as they are now.
 
-    A document on one side only was deleted or inserted. One whose text is the same costs nothing.
+    A document on one side only was deleted or inserted. Only new texts are analysed, and nothing is
+    rewritten: postings and the differences of the term statistics are appended. A release can hold
+    one such update.
     """
     text = f"struct({', '.join(FIELDS)})"
     versions = before.selectExpr("id", f"{text} AS old").join(after.selectExpr("id", f"{text} AS new"), "id", "full")
     differing = versions.where("old IS DISTINCT FROM new")
-    changed = materialize(
-        differing.selectExpr("id", "old IS NOT NULL AS was_there", "new IS NOT NULL AS is_there", "new.*")
-    )
-    update_index(release, changed.where("was_there").select("id"), changed.where("is_there"))
+    changed = materialize(differing.selectExpr("id", "old IS NULL AS is_new", "new IS NULL AS is_gone", "new.*"))
+    removed = changed.where("NOT is_new").select("id")
+
+    table = _postings_table(release.notes["term_buckets"])
+    outdated = table.read(release).join(removed, "id", "left_semi")
+    table.revise(release, removed, analysis.postings(changed.where("NOT is_gone")))
+    release.notes["indexed_documents"] += changed.selectExpr("count_if(is_new) - count_if(is_gone)").first()[0]
+    differences = _term_rows(table.added_by(release), 1).union(_term_rows(outdated, -1))
+    release.append("terms", _TERMS.add_up(differences), _TERMS_LAYOUT)
 
 
 def compact_index(release: Release) -> None:

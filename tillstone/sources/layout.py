@@ -16,9 +16,10 @@ class Layout:
     holds SQL expressions too. `exchange` says how rows reach the writing tasks:
 
     - "none": each task sorts and writes what it has. There is no shuffle, so no key can be hot.
-    - "balanced": rows are gathered by partition and by the SQL in `salt`, and Spark cuts what is
-      still large into even files.
+    - "balanced": rows are gathered by partition, and Spark cuts large partitions into even files.
     - "ranges": each file gets its own range of the sort order, so a lookup reads a single file.
+
+    `salt` holds SQL by which an exchange spreads rows that it would otherwise keep together.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -32,11 +33,13 @@ class Layout:
         if self.derived:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
         order = [F.expr(sql) for sql in (*self.partition_by, *self.sort_by)]
-        if self.exchange == "balanced":
+        if self.exchange != "none":
             salts = {f"_salt_{number}": F.expr(sql) for number, sql in enumerate(self.salt)}
-            rows = rows.withColumns(salts).hint("rebalance", *self.partition_by, *salts).select(rows.columns)
-        elif self.exchange == "ranges":
-            rows = rows.repartitionByRange(*order)
+            salted = rows.withColumns(salts)
+            if self.exchange == "ranges":
+                rows = salted.repartitionByRange(*order, *salts).select(rows.columns)
+            else:
+                rows = salted.hint("rebalance", *self.partition_by, *salts).select(rows.columns)
         return rows.sortWithinPartitions(*order) if order else rows
 
 

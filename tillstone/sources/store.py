@@ -132,11 +132,6 @@ class Release(Store):
             raise ValueError(f"{name} holds {_types(self.schema(name))}, not {_types(rows.schema)}")
         self._writes.setdefault(name, []).append(self._pool.submit(self._write, name, rows, layout))
 
-    def finish_writes(self) -> None:
-        """Wait for every write so far, and raise its error if it failed."""
-        for name in list(self._folders):
-            self._listed(name)
-
     def export_folder(self, name: str) -> str:
         """A new path for files in another format. They replace the earlier export of that name."""
         self.drop(name)

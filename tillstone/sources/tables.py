@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
 
 
@@ -32,6 +33,6 @@ def read_in_blocks(spark: SparkSession, data_dir: str, name: str, blocks: int, k
     cut by a hash of `key`.
     """
     table = read_table(spark, data_dir, name)
-    cut_by = "_metadata.file_path" if len(table.inputFiles()) >= blocks else key
+    cut_by = "_metadata.file_path" if file_count(table) >= blocks else key
     block_no = F.pmod(F.xxhash64(cut_by), F.lit(blocks))
     return [table.where(block_no == block) for block in range(blocks)]

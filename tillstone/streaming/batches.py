@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.runtime.files import Folder
+from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table, table_path
@@ -37,7 +38,7 @@ def table_stream(release: Release, data_dir: str, name: str, batches: int) -> Da
     """Read an input table as a stream that takes about `batches` batches for what is there now.
 
     A folder is watched directly, so files that arrive later are picked up. A table that is a single
-    file cannot grow; it is cut into several files in the output folder, once.
+    file is first cut into pieces in the output folder, so that a stop loses one batch and not all.
     """
     spark = release.spark
     path = table_path(data_dir, name)
@@ -48,6 +49,6 @@ def table_stream(release: Release, data_dir: str, name: str, batches: int) -> Da
             rows_per_file = max(math.ceil(table.count() / batches), 1)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(release.export_folder(pieces))
         [path] = release.folders(pieces)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    files_per_batch = max(math.ceil(len(files) / batches), 1)
+    files = file_count(spark.read.schema(SCHEMAS[name]).parquet(path))
+    files_per_batch = max(math.ceil(files / batches), 1)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -3,23 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstone.operators.joins import lookup
-from tillstone.plans.catalog.changes import changed_products, split_changes
+from tillstone.plans.catalog.changes import new_valid_changes
+from tillstone.plans.search.collection import DOCUMENTS, start_collection, update_collection
 from tillstone.plans.search.subscriptions import read_searches
-from tillstone.runtime.scratch import materialize
 from tillstone.search.analysis import FIELDS, postings_by_field
-from tillstone.search.index import SearchIndex, build_index, reindex
+from tillstone.search.index import SearchIndex
 from tillstone.search.saved import Percolator
-from tillstone.sources.layout import Layout
-from tillstone.sources.revisions import RevisedTable
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 from tillstone.streaming.batches import start_stream, table_stream
 
-DOCUMENTS = RevisedTable("documents", "id", Layout(sort_by=("id",)))
-
 _NOTIFICATION_SCHEMA = "change_id bigint, search_id bigint, product_id bigint, user_id bigint, channel string"
 
 
@@ -38,14 +32,14 @@ def stream_product_alerts(
 
 def notify(release: Release, changes: DataFrame, percolator: Percolator) -> None:
     """Match the documents of a batch's new inserts and replacements against the saved searches."""
-    documents = _new_valid_changes(release, changes, "alerts").where("op IN ('insert', 'replace')")
+    documents = new_valid_changes(release, changes, "alerts").where("op IN ('insert', 'replace')")
     release.append("notifications", percolator.match(documents.select("change_id", "product_id", *FIELDS), "change_id"))
 
 
 def stream_index_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
 ) -> DataFrame:
-    """Keep the `documents` and their search index current from the change feed, and return the postings."""
+    """Keep the stored documents and their search index current from the change feed, and return the postings."""
     with Release(spark, output) as release:
         changes = table_stream(release, data_dir, "product_changes", batches)
         if DOCUMENTS.name not in release:
@@ -53,40 +47,3 @@ def stream_index_updates(
     start_stream(changes, release.path, "index_updates", update_collection, every).awaitTermination()
     postings = SearchIndex(Store(spark, release.path)).postings
     return postings_by_field(postings).selectExpr("term", "id AS product_id", "field", "tf", "positions")
-
-
-def start_collection(release: Release, products: DataFrame) -> None:
-    """Store the starting documents and their index."""
-    DOCUMENTS.rewrite(release, products.selectExpr("*", "bigint(NULL) AS last_change_id", "bigint(NULL) AS written_by"))
-    build_index(release, products)
-
-
-def update_collection(release: Release, changes: DataFrame) -> None:
-    """Apply a batch of changes to the documents and the index.
-
-    A late change can undo what a later one seemed to do, so each product that the batch names is
-    worked out anew from all its changes so far. A starting document can stand in for itself even
-    after updates, because these are applied again anyway.
-    """
-    fresh = _new_valid_changes(release, changes, "index")
-    touched = fresh.select("product_id").distinct()
-    release.append("applied_changes", fresh, Layout(sort_by=("product_id",)))
-    before = materialize(DOCUMENTS.read(release).join(touched.toDF("id"), "id", "left_semi"))
-    history = lookup(release.read("applied_changes"), touched, "product_id", "left_semi")
-    after = materialize(changed_products(before.where("written_by IS NULL"), history))
-    DOCUMENTS.revise(release, before, after)
-    reindex(release, before, after)
-
-
-def _new_valid_changes(release: Release, changes: DataFrame, consumer: str) -> DataFrame:
-    """The batch's valid changes that no earlier batch held. Malformed ones go to a quarantine."""
-    seen = f"{consumer}_seen_changes"
-    if seen in release:
-        # Ids rise with time, so the batch's own range lets the scan skip most of the stored ids.
-        [(lowest, highest)] = changes.selectExpr("min(change_id)", "max(change_id)").collect()
-        earlier = release.read(seen).where(F.col("change_id").between(lowest, highest))
-        changes = changes.distinct().join(earlier, "change_id", "left_anti")
-    valid, rejected = split_changes(changes)
-    release.append(f"{consumer}_rejected_changes", rejected)
-    release.append(seen, valid.select("change_id").union(rejected.select("change_id")), Layout(sort_by=("change_id",)))
-    return valid

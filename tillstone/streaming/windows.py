@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.times import epoch_seconds, floor_div, from_epoch_seconds
 from tillstone.plans.telemetry.summaries import finite
-from tillstone.runtime.scratch import cached
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.layout import Layout
 from tillstone.sources.store import Release, Store
 from tillstone.streaming.batches import start_stream, table_stream
@@ -50,19 +50,18 @@ def add_to_windows(release: Release, samples: DataFrame, minutes: int) -> None:
         "metric_name", "1L AS sample_count", "sampled_at AS last_sampled_at", "metric_value AS value_sum"
     )
     per_minute = _add_up(single, floor_div(epoch_seconds(F.col("last_sampled_at")), 60).alias("minute"))
-    with cached(per_minute):
-        start = F.explode(F.expr(f"sequence((minute - {minutes - 1}) * 60, minute * 60, 60)"))
-        added = (
-            per_minute.withColumn("second", start)
-            .withColumn("window_start", from_epoch_seconds(F.col("second")))
-            .withColumn("window_end", from_epoch_seconds(F.col("second") + minutes * 60))
-            .drop("minute", "second")
-        )
-        days = [day for (day,) in added.selectExpr("date(window_start)").distinct().collect()]
-        stored = release.read(TABLE).where(F.col("window_date").isin(days)).drop("window_date")
-        release.drop_partitions(TABLE, "window_date", lambda day: date.fromisoformat(day) in days)
-        release.append(TABLE, _add_up(stored.unionByName(added), "window_start", "window_end"), _LAYOUT)
-        release.finish_writes()
+    starts = F.expr(f"sequence((minute - {minutes - 1}) * 60, minute * 60, 60)")
+    added = (
+        materialize(per_minute)
+        .withColumn("second", F.explode(starts))
+        .withColumn("window_start", from_epoch_seconds(F.col("second")))
+        .withColumn("window_end", from_epoch_seconds(F.col("second") + minutes * 60))
+        .drop("minute", "second")
+    )
+    days = [day for (day,) in added.selectExpr("date(window_start)").distinct().collect()]
+    stored = release.read(TABLE).where(F.col("window_date").isin(days)).drop("window_date")
+    release.drop_partitions(TABLE, "window_date", lambda day: date.fromisoformat(day) in days)
+    release.append(TABLE, _add_up(stored.unionByName(added), "window_start", "window_end"), _LAYOUT)
 
 
 def _add_up(rows: DataFrame, *keys: Column | str) -> DataFrame:
