@@ -6,6 +6,7 @@ import pytest
 from tests.support.awkward_rows import AWKWARD_ROWS
 from tests.support.tables import read_rows, write_tables
 from tillstone.operators import joins
+from tillstone.runtime import sizing
 from tillstone.runtime.session import local_session
 from tillstone.sources.schemas import SCHEMAS
 
@@ -51,7 +52,8 @@ def output(tmp_path) -> str:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the plans of large ones: nothing is broadcast, and hot keys are split."""
     monkeypatch.setattr(joins, "UNSPLIT_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 3)
+    monkeypatch.setattr(sizing, "shuffle_partitions", lambda session: 50)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

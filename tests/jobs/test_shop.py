@@ -7,8 +7,10 @@ from tests.support.awkward_rows import PLACE_CASES
 from tests.support.compare import assert_matches_sql, assert_rows, duck, rows_of, sql_rows
 from tests.support.tables import read_rows, stored_rows, write_tables
 from tillstone.plans import shop
+from tillstone.plans.export.validation import unpack
 from tillstone.plans.shop import sql
 from tillstone.plans.shop.placement import write_placed_orders
+from tillstone.plans.shop.reports import pack
 from tillstone.plans.shop.tables import TABLE_NAMES, read_shop
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
@@ -54,6 +56,14 @@ def test_stored_copies_are_ordered_across_their_files(spark, data_dir, output, j
     assert keys == sorted(keys)
 
 
+def test_unpacking_packed_orders_gives_their_items_back(spark, samples):
+    tables = read_shop(spark, str(samples / "sf0.01"))
+    tables = tables._replace(products=tables.products.where("NOT contains(title, ',') AND title = trim(title)"))
+    columns = ["order_id", "product_name", "quantity"]
+    items = tables.detailed_items().select(*columns, "price_at_order")
+    assert_rows(unpack(pack(tables)).select(*columns, "product_price"), rows_of(items))
+
+
 def test_orders_are_placed_whole_and_only_once(spark, data_dir, output):
     outcomes = shop.place_orders(spark, data_dir, output)
     assert_matches_sql(outcomes, sql.PLACEMENT_OUTCOMES, data_dir)

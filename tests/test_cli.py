@@ -4,6 +4,9 @@ import pytest
 
 from tests.support.tables import stored_rows
 from tillstone import cli
+from tillstone.runtime.files import Folder
+from tillstone.runtime.session import size_shuffles
+from tillstone.runtime.sizing import shuffle_partitions
 from tillstone.sources.store import Store
 
 
@@ -20,6 +23,16 @@ def test_options_follow_the_jobs_parameters():
         parser.parse_args(["top_products"])
 
 
+def test_shuffles_are_sized_from_the_input_unless_they_are_set(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Folder, "total_bytes", lambda folder: 2**40)
+    session = spark.newSession()
+    size_shuffles(session, data_dir)
+    assert shuffle_partitions(session) == shuffle_partitions(spark)
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, data_dir)
+    assert shuffle_partitions(session) == 8192
+
+
 def test_a_warehouse_is_loaded_and_looked_after(spark, data_dir, output, tmp_path, capsys):
     cli.main(
         ["load_sales_warehouse", "--data-dir", data_dir, "--output", output, "--save-to", str(tmp_path / "report")]

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from tillstone.runtime import sizing
 from tillstone.runtime.constants import values_table
 
-# Input of at most this size is joined as it is, since one task could take all of it.
-UNSPLIT_INPUT_BYTES = sizing.TASK_INPUT_BYTES
-# A key with more rows than this is split over several tasks.
-ROWS_PER_TASK = 200_000
-# Keys are counted on a sample in which one that fills a task appears about this often.
-_SAMPLED_PER_TASK = 100
+# In input of at most this size, skew cannot matter.
+UNSPLIT_INPUT_BYTES = 2**18
+# Keys are counted on a sample of about this much input, or of this share of it if that is more.
+_SAMPLE_BYTES = 2**18
+_MIN_SAMPLE_SHARE = 1e-4
+# A key is hot if it would fill an average partition by itself, and was sampled at least this often.
+MIN_SAMPLED_ROWS = 50
+# A hot key is cut into pieces of which this many fill a partition, so that they spread evenly.
+_PIECES_PER_PARTITION = 8
 # Any key beyond the hottest thousand holds under a thousandth of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 1000
-_MAX_SPLITS = 10_000
 
 
 def lookup(
@@ -41,7 +43,7 @@ def lookup(
         raise ValueError(f"a lookup cannot keep unmatched table rows, as {how!r} would")
     keys = _key_list(on)
     key_source = rows if keys_as_in is None else keys_as_in
-    if _fits_one_task(key_source) or sizing.can_broadcast(table):
+    if _is_tiny(key_source) or sizing.can_broadcast(table):
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, _hot_keys(key_source, keys), {})
 
@@ -51,7 +53,7 @@ def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     keys = _key_list(on)
     if sizing.can_broadcast(right):
         return left.join(right, keys)
-    hot_left, hot_right = ({} if _fits_one_task(side) else _hot_keys(side, keys) for side in (left, right))
+    hot_left, hot_right = ({} if _is_tiny(side) else _hot_keys(side, keys) for side in (left, right))
     return _salted_join(left, right, keys, "inner", hot_left, hot_right)
 
 
@@ -59,17 +61,20 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
+def _is_tiny(rows: DataFrame) -> bool:
     return sizing.input_bytes(rows) <= UNSPLIT_INPUT_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The number of tasks that each hot key needs, by key hash. The sample steers only the split."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), 1)
-    per_task = min(_SAMPLED_PER_TASK, ROWS_PER_TASK)
-    hot = sample.groupBy("key").count().where(F.col("count") > per_task)
-    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    return {key: min(math.ceil(count / per_task), _MAX_SPLITS) for key, count in hottest}
+    share = sizing.sample_share(rows, _SAMPLE_BYTES, _MIN_SAMPLE_SHARE)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=1)
+    # The rollup's row without a key counts the whole sample.
+    counted = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(counted.limit(_MAX_HOT_KEYS + 1).collect())
+    per_partition = counts.pop(None, 0) / sizing.shuffle_partitions(rows.sparkSession)
+    hot = {key: count for key, count in counts.items() if count >= max(per_partition, MIN_SAMPLED_ROWS)}
+    return {key: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for key, count in hot.items()}
 
 
 def _salted_join(

@@ -55,7 +55,7 @@ def generate_shop_load_data(
     generators = {
         "orders_raw": lambda rows: synthetic.packed_orders(spark, rows),
         "orders_flat": lambda rows: synthetic.order_lines(spark, rows),
-        "replica_events": lambda rows: union_tagged({"r1": synthetic.event_batch(spark, rows)}, "replica_name"),
+        "replica_events": lambda rows: union_tagged({"r1": synthetic.event_batches(spark, rows)}, "replica_name"),
         "products": lambda rows: synthetic.catalog(spark, rows, seed),
     }
     real_rows = dict(table_counts({name: read_table(spark, data_dir, name) for name in generators}).collect())

@@ -1,8 +1,8 @@
 """Size checks that choose between plans. They use file sizes and run no Spark job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# Compressed input that one task can take even if the rows are then exploded or all share a key.
+# Compressed input that one task can take, even if its rows are then exploded.
 TASK_INPUT_BYTES = 16 * 2**20
 # Beyond this many partitions, the bookkeeping of a shuffle costs more than larger tasks do.
 MAX_PARTITIONS = 100_000
@@ -25,6 +25,16 @@ def can_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def sample_share(rows: DataFrame, wanted_bytes: int, at_least: float) -> float:
+    """The share of the rows that comes from about `wanted_bytes` of input, but no less than `at_least`."""
+    return min(max(wanted_bytes / max(input_bytes(rows), 1), at_least), 1.0)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a join or aggregation starts with."""
+    return spark._jconf.numShufflePartitions()
+
+
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to use every core, and more as the input grows."""
     by_size = min(_known_bytes(rows) // TASK_INPUT_BYTES, MAX_PARTITIONS)
@@ -45,4 +55,4 @@ def _known_bytes(rows: DataFrame) -> int:
     size = input_bytes(rows)
     if size < 2**62:
         return size
-    return rows.sparkSession._jconf.numShufflePartitions() * TASK_INPUT_BYTES
+    return shuffle_partitions(rows.sparkSession) * TASK_INPUT_BYTES

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import array_of
 from tillstone.functions.stemming import has_stem, stem
 from tillstone.functions.text import html_words, is_searchable
-from tillstone.runtime.sizing import input_bytes, task_count
+from tillstone.runtime.sizing import sample_share, task_count
 
 FIELDS = ("title", "description")
 
@@ -45,7 +45,7 @@ def with_terms(tokens: DataFrame, documents: DataFrame) -> DataFrame:
     The words that are frequent in a sample, and so make up nearly all tokens, are stemmed once and
     broadcast. Every other word is stemmed where it occurs, so the sample affects only the speed.
     """
-    share = min(max(_SAMPLE_BYTES / max(input_bytes(documents), 1), _MIN_SAMPLE_SHARE), 1.0)
+    share = sample_share(documents, _SAMPLE_BYTES, _MIN_SAMPLE_SHARE)
     counts = _tokens(documents.sample(share, seed=1)).groupBy("word").count()
     eligible = counts.where(f"length(word) <= {_SHARED_WORD_LENGTH} AND {has_stem('word')}")
     shared = eligible.orderBy(F.desc("count")).limit(SHARED_STEMS).selectExpr("word", f"{stem('word')} AS term")
