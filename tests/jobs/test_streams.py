@@ -1,3 +1,4 @@
+import threading
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,8 @@ def crash(monkeypatch):
     def run(job, *arguments, published: bool, **parameters) -> None:
         class Crashing(Release):
             def __exit__(self, *error):
+                if threading.current_thread() is threading.main_thread():
+                    return super().__exit__(*error)
                 for table in self.names():
                     self.folders(table)
                 if published:
@@ -51,7 +54,7 @@ def test_rollup_counts_each_batch_once_across_stops_and_compaction(spark, data_d
     with Release(spark, output) as release:
         compact_rollup(release)
     assert_matches_sql(streaming.stream_sales_rollup(spark, data_dir, output), REGIONAL_SALES, data_dir)
-    assert Store(spark, output).notes["sales_rollup_batch"] == 2
+    assert Store(spark, output).notes["rollup_batch"] == 2
 
 
 def test_ingest_resumes_with_the_files_that_arrived_meanwhile(spark, data_dir, output, tmp_path, crash):

@@ -8,13 +8,14 @@ time it evaluates a plan.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
 
 
-def dense_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def dense_ids(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows from 1 without gaps. If `order` is unique, every run gives the same ids."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The lower 33 bits of this id count the rows of a partition from 0.
@@ -23,6 +24,13 @@ def dense_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return _add_earlier_ranges(counted, name, counted.groupBy("_range").count())
 
 
+def dense_ids_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Like `dense_ids`, starting from 1 in each group. Unlike a window, it spreads a large group over tasks."""
+    numbered = dense_ids(rows, [group, *order], name)
+    starts = numbered.groupBy(group).agg(F.min(name).alias("_start"))
+    return lookup(numbered, starts, group).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+
+
 def extract_dimension(rows: DataFrame, key: Sequence[str], name: str, attributes: Sequence[str] = ()) -> DataFrame:
     """One row per natural key, with a dense id. Where rows disagree, each attribute takes its smallest value."""
     smallest = [F.min(attribute).alias(attribute) for attribute in attributes]

@@ -1,7 +1,7 @@
 """What a search needs from a collection, and a way to get it without an index."""
 
 from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,16 @@ from tillstone.search.scoring import occurrences
 _LETTER_VARIANTS = {"ё": "е", "ς": "σ"}
 
 
-class TermCounts(NamedTuple):
-    """The number of `documents`, and per term the `docs` that hold it and its `hits` in them."""
-
-    documents: int
-    docs: dict[str, int]
-    hits: dict[str, int]
-
-
 class Corpus(Protocol):
     """Documents that can be searched: a `DocumentScan`, or a stored `SearchIndex`."""
 
     documents: DataFrame
 
-    def term_counts(self, terms: Sequence[str]) -> TermCounts:
-        """Statistics over the whole collection; zeros for an unknown term."""
+    def term_statistics(self, terms: Sequence[str]) -> DataFrame:
+        """For distinct terms: the `docs` that hold each `term`, its `hits`, and the count of all `documents`.
+
+        A term may have no row, or a few whose `docs` and `hits` add up.
+        """
 
     def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
         """The `id` of documents that hold all terms, and their `hits`: per term, its positions per field.
@@ -54,20 +49,17 @@ class DocumentScan:
     def __init__(self, documents: DataFrame):
         self.documents = documents
 
-    def term_counts(self, terms: Sequence[str]) -> TermCounts:
-        if not terms:
-            return TermCounts(self.documents.count(), {}, {})
+    def term_statistics(self, terms: Sequence[str]) -> DataFrame:
         # Documents with the same word forms are counted together, so their forms are stemmed once.
         forms = F.expr(f"sort_array(concat({', '.join(_likely_forms(field, terms) for field in FIELDS)})) AS forms")
         alike = use_all_cores(self.documents, "id").groupBy(forms).agg(F.expr("count(*) AS documents"))
         stemmed = alike.selectExpr("documents", f"transform(forms, word -> {stem('word')}) AS found")
-        counts = [f"(size(found) - size(array_remove(found, {literal(term)})))" for term in terms]
-        [(total, docs, hits)] = stemmed.selectExpr(
-            "coalesce(sum(documents), 0) AS total",
-            f"array({', '.join(f'coalesce(sum(documents * least({count}, 1)), 0)' for count in counts)}) AS docs",
-            f"array({', '.join(f'coalesce(sum(documents * {count}), 0)' for count in counts)}) AS hits",
-        ).collect()
-        return TermCounts(total, dict(zip(terms, docs)), dict(zip(terms, hits)))
+        per_term = stemmed.selectExpr("*", f"explode({array_of(terms)}) AS term")
+        return per_term.groupBy("term").agg(
+            F.expr("sum(if(array_contains(found, term), documents, 0)) AS docs"),
+            F.expr("sum(documents * (size(found) - size(array_remove(found, term)))) AS hits"),
+            F.expr("sum(documents) AS documents"),
+        )
 
     def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
         in_any_field = (" OR ".join(_may_hold(field, term) for field in FIELDS) for term in terms)

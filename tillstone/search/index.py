@@ -12,7 +12,6 @@ from tillstone.runtime.scratch import materialize
 from tillstone.search import analysis
 from tillstone.search.analysis import FIELDS
 from tillstone.search.buckets import bucket_count, bucket_layout, entries_of
-from tillstone.search.corpus import TermCounts
 from tillstone.sources.layout import Layout
 from tillstone.sources.revisions import RevisedTable
 from tillstone.sources.store import Release, Store
@@ -38,19 +37,12 @@ class SearchIndex:
     @cached_property
     def terms(self) -> DataFrame:
         """One row per `term`, with the `docs` that hold it and its `hits` in them."""
-        return _TERMS.add_up(self._partial_terms).where("docs > 0")
+        return _TERMS.add_up(self._store.read("terms")).where("docs > 0")
 
-    @cached_property
-    def _partial_terms(self) -> DataFrame:
-        return self._store.read("terms")
-
-    def term_counts(self, terms: Sequence[str]) -> TermCounts:
-        counts = TermCounts(self.document_count, dict.fromkeys(terms, 0), dict.fromkeys(terms, 0))
-        # A term has at most one row for the build and one for each update since.
-        for term, docs, hits in self._partial_terms.where(F.col("term").isin(list(terms))).collect():
-            counts.docs[term] += docs
-            counts.hits[term] += hits
-        return counts
+    def term_statistics(self, terms: Sequence[str]) -> DataFrame:
+        # A term has at most one row from the build and one from each update since.
+        rows = self._store.read("terms").where(F.col("term").isin(list(terms)))
+        return rows.selectExpr("*", f"{self.document_count}L AS documents")
 
     def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
         entries = entries_of(self.postings, "term", terms, self._buckets)

@@ -1,27 +1,31 @@
 """Searches over a corpus: matches, ranking, facets, snippets and keyword statistics."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.functions.text import WORD_CHARACTERS, plain_text
+from tillstone.operators.numbering import dense_ids_per_group
 from tillstone.operators.relational import top_k
 from tillstone.runtime.constants import values_table
 from tillstone.search import scoring
 from tillstone.search.analysis import FIELDS
-from tillstone.search.corpus import Corpus, TermCounts
-from tillstone.search.query import Query, QueryWord, analyse
+from tillstone.search.corpus import Corpus
+from tillstone.search.query import Query, analyse
 
 # A word and what follows it. İ ends a word, because its lower case ends in a combining mark.
 _WORD_AND_GAP = rf"([{WORD_CHARACTERS}&&[^İ]]++İ?|İ)([^{WORD_CHARACTERS}]*+)"
+# A search without words finds nothing. This one stands in to give the empty result its columns.
+_STAND_IN = Query.of("anything")
 
 
 def matches(corpus: Corpus, query: Query, where: Column | None = None) -> DataFrame:
     """All matching documents that meet the condition, with their `hits`."""
     among = corpus.documents if where is None else corpus.documents.where(where)
-    return corpus.describe(_matching(corpus, query, among).drop("wanted"), among)
+    return corpus.describe(_matching(corpus, query, among, {}).drop("wanted"), among)
 
 
 def weighted_matches(corpus: Corpus, query: Query) -> DataFrame:
@@ -44,8 +48,8 @@ def facet_counts(found: DataFrame, facets: Sequence[str]) -> DataFrame:
     values = ", ".join(f"{literal(facet)}, string({identifier(facet)})" for facet in facets)
     pairs = found.selectExpr(f"stack({len(facets)}, {values}) AS (facet, facet_value)")
     counts = pairs.groupBy("facet", "facet_value").agg(F.count("*").alias("match_count"))
-    commonest_first = Window.partitionBy("facet").orderBy(F.desc("match_count"), "facet_value")
-    return counts.withColumn("rank_no", F.row_number().over(commonest_first))
+    ranked = dense_ids_per_group(counts, "facet", [F.desc("match_count"), "facet_value"], "rank_no")
+    return ranked.selectExpr(*counts.columns, "int(rank_no) AS rank_no")
 
 
 def snippets(found: DataFrame, around: int = 5, marks: tuple[str, str] = ("<b>", "</b>")) -> DataFrame:
@@ -69,26 +73,34 @@ def snippets(found: DataFrame, around: int = 5, marks: tuple[str, str] = ("<b>",
 
 def keyword_statistics(corpus: Corpus, text: str) -> DataFrame:
     """Per word of a text: `word_no`, `word`, `term`, and the term's `docs` and `hits` in the corpus."""
-    spark = corpus.documents.sparkSession
     words = analyse(text)
-    counts = corpus.term_counts([word.term for word in words])
-    rows = [(word_no, word, term, counts.docs[term], counts.hits[term]) for word_no, word, term, _ in words]
-    return values_table(spark, rows, "word_no int, word string, term string, docs bigint, hits bigint")
+    listed = values_table(corpus.documents.sparkSession, words, "word_no int, word string, term string, field string")
+    statistics = corpus.term_statistics(sorted({word.term for word in words}) or _STAND_IN.terms)
+    return listed.join(statistics, "term", "left").groupBy("word_no", "word", "term").agg(
+        F.expr("coalesce(sum(docs), 0) AS docs"), F.expr("coalesce(sum(hits), 0) AS hits")
+    )
 
 
 def _weighted(corpus: Corpus, query: Query) -> DataFrame:
-    found = _matching(corpus, query, corpus.documents, corpus.term_counts(query.terms))
+    found = _matching(corpus, query, corpus.documents, _rarities(corpus, query) if query.words else {})
     return found.withColumn("weight", F.expr(scoring.weight(query))).drop("wanted")
 
 
-def _matching(corpus: Corpus, query: Query, among: DataFrame, counts: TermCounts | None = None) -> DataFrame:
-    if not query.words:
-        # A search without words matches nothing; any other search gives the result its columns.
-        return _matching(corpus, Query.of("anything"), among).limit(0)
+def _rarities(corpus: Corpus, query: Query) -> dict[str, str]:
+    """SQL for the idf of each query term that the corpus knows."""
+    rows = corpus.term_statistics(sorted(set(query.terms))).collect()
+    docs = Counter()
+    for row in rows:
+        docs[row.term] += row.docs
+    return {row.term: scoring.idf(f"{row.documents}L", f"{docs[row.term]}L") for row in rows}
 
-    def described(word: QueryWord) -> str:
-        idf = scoring.idf(f"{counts.documents}L", f"{counts.docs[word.term]}L") if counts else "0D"
-        return f"struct({word.word_no} AS word_no, {literal(word.field)} AS field, {idf} AS idf)"
 
-    wanted = F.expr(f"array({', '.join(map(described, query.words))})")
-    return corpus.find(query.terms, among).withColumn("wanted", wanted).where(scoring.is_match(query))
+def _matching(corpus: Corpus, query: Query, among: DataFrame, rarities: Mapping[str, str]) -> DataFrame:
+    if not query.words:
+        return _matching(corpus, _STAND_IN, among, {}).limit(0)
+    wanted = ", ".join(
+        f"struct({word_no} AS word_no, {literal(field)} AS field, {rarities.get(term, '0D')} AS idf)"
+        for word_no, _, term, field in query.words
+    )
+    found = corpus.find(query.terms, among).withColumn("wanted", F.expr(f"array({wanted})"))
+    return found.where(scoring.is_match(query))

@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.runtime.files import Folder
 from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
-from tillstone.sources.store import Release
+from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table, table_path
 
 BatchStep = Callable[[Release, DataFrame], None]
@@ -34,21 +35,44 @@ def start_stream(stream: DataFrame, path: str, name: str, step: BatchStep, every
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def table_stream(release: Release, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Read an input table as a stream that takes about `batches` batches for what is there now.
+@dataclass(frozen=True)
+class TableStream:
+    """A stream job over the files of an input table.
 
-    A folder is watched directly, so files that arrive later are picked up. A table that is a single
-    file is first cut into pieces in the output folder, so that a stop loses one batch and not all.
+    `create` starts the table `target` if the output folder lacks it, and `step` takes each batch.
+    Spark prunes no columns inside a batch, so `columns` names those that the step needs.
     """
-    spark = release.spark
-    path = table_path(data_dir, name)
-    if not Folder(spark, data_dir).is_folder(f"{name}.parquet"):
-        pieces = f"{name}_pieces"
+
+    source: str
+    target: str
+    create: Callable[[Release], None]
+    step: BatchStep
+    columns: tuple[str, ...] = ("*",)
+
+    def run(self, spark: SparkSession, data_dir: str, output: str | None, batches: int, every: str | None) -> Store:
+        """Catch up in at most about `batches` batches, or run on and take all new files at each interval."""
+        with Release(spark, output) as release:
+            folder = self._watched_folder(release, data_dir, batches)
+            if self.target not in release:
+                self.create(release)
+        reader = spark.readStream.schema(SCHEMAS[self.source])
+        if every is None:
+            files = file_count(spark.read.schema(SCHEMAS[self.source]).parquet(folder))
+            reader = reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
+        rows = reader.parquet(folder).select(*self.columns)
+        start_stream(rows, release.path, self.target, self.step, every).awaitTermination()
+        return Store(spark, release.path)
+
+    def _watched_folder(self, release: Release, data_dir: str, batches: int) -> str:
+        """A table that is a folder is watched as it is, so files that arrive later are picked up.
+
+        A single file is cut into pieces in the output folder, so that a stop loses one batch and not all.
+        """
+        if Folder(release.spark, data_dir).is_folder(f"{self.source}.parquet"):
+            return table_path(data_dir, self.source)
+        pieces = f"{self.source}_pieces"
         if pieces not in release:
-            table = read_table(spark, data_dir, name)
+            table = read_table(release.spark, data_dir, self.source)
             rows_per_file = max(math.ceil(table.count() / batches), 1)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(release.export_folder(pieces))
-        [path] = release.folders(pieces)
-    files = file_count(spark.read.schema(SCHEMAS[name]).parquet(path))
-    files_per_batch = max(math.ceil(files / batches), 1)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return release.folders(pieces)[0]

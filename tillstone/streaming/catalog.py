@@ -10,9 +10,9 @@ from tillstone.plans.search.subscriptions import read_searches
 from tillstone.search.analysis import FIELDS, postings_by_field
 from tillstone.search.index import SearchIndex
 from tillstone.search.saved import Percolator
-from tillstone.sources.store import Release, Store
+from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
-from tillstone.streaming.batches import start_stream, table_stream
+from tillstone.streaming.batches import TableStream
 
 _NOTIFICATION_SCHEMA = "change_id bigint, search_id bigint, product_id bigint, user_id bigint, channel string"
 
@@ -21,13 +21,13 @@ def stream_product_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
 ) -> DataFrame:
     """Append to `notifications` the saved searches that each arriving product document matches."""
-    with Release(spark, output) as release:
-        changes = table_stream(release, data_dir, "product_changes", batches)
-        if "notifications" not in release:
-            release.create("notifications", _NOTIFICATION_SCHEMA)
-    step = partial(notify, percolator=Percolator(read_searches(spark, data_dir)))
-    start_stream(changes, release.path, "product_alerts", step, every).awaitTermination()
-    return Store(spark, release.path).read("notifications")
+    job = TableStream(
+        source="product_changes",
+        target="notifications",
+        create=lambda release: release.create("notifications", _NOTIFICATION_SCHEMA),
+        step=partial(notify, percolator=Percolator(read_searches(spark, data_dir))),
+    )
+    return job.run(spark, data_dir, output, batches, every).read("notifications")
 
 
 def notify(release: Release, changes: DataFrame, percolator: Percolator) -> None:
@@ -40,10 +40,11 @@ def stream_index_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
 ) -> DataFrame:
     """Keep the stored documents and their search index current from the change feed, and return the postings."""
-    with Release(spark, output) as release:
-        changes = table_stream(release, data_dir, "product_changes", batches)
-        if DOCUMENTS.name not in release:
-            start_collection(release, read_table(spark, data_dir, "products"))
-    start_stream(changes, release.path, "index_updates", update_collection, every).awaitTermination()
-    postings = SearchIndex(Store(spark, release.path)).postings
+    job = TableStream(
+        source="product_changes",
+        target=DOCUMENTS.name,
+        create=lambda release: start_collection(release, read_table(spark, data_dir, "products")),
+        step=update_collection,
+    )
+    postings = SearchIndex(job.run(spark, data_dir, output, batches, every)).postings
     return postings_by_field(postings).selectExpr("term", "id AS product_id", "field", "tf", "positions")

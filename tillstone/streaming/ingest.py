@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from tillstone.plans.clickstream.shards import append_sharded, create_sharded
 from tillstone.plans.defaults import SHARDS
 from tillstone.plans.warehouse.tables import ROLLUP_SCHEMA, feed_rollup, read_rollup
-from tillstone.sources.store import Release, Store
-from tillstone.streaming.batches import start_stream, table_stream
+from tillstone.streaming.batches import TableStream
 
 
 def stream_sales_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
 ) -> DataFrame:
     """Keep the monthly sales `rollup` current as order lines arrive, and read it when caught up."""
-    with Release(spark, output) as release:
-        lines = table_stream(release, data_dir, "orders_flat", batches)
-        if "rollup" not in release:
-            release.create("rollup", ROLLUP_SCHEMA)
-    start_stream(lines, release.path, "sales_rollup", feed_rollup, every).awaitTermination()
-    return read_rollup(Store(spark, release.path))
+    job = TableStream(
+        source="orders_flat",
+        target="rollup",
+        create=lambda release: release.create("rollup", ROLLUP_SCHEMA),
+        step=feed_rollup,
+        columns=("order_date", "category", "region_name", "quantity", "line_total"),
+    )
+    return read_rollup(job.run(spark, data_dir, output, batches, every))
 
 
 def stream_clickstream_ingest(
@@ -38,17 +39,14 @@ def stream_clickstream_ingest(
 
     `shards` applies to a new table. An existing one keeps its own count, also after resharding.
     """
-    with Release(spark, output) as release:
-        events = table_stream(release, data_dir, "clickstream", batches)
-        if "events" not in release:
-            create_sharded(release, "events", shards)
-    start_stream(events, release.path, "clickstream_ingest", _append_events, every).awaitTermination()
-    return Store(spark, release.path).read("events").groupBy("shard", "event_date").agg(
+    job = TableStream(
+        source="clickstream",
+        target="events",
+        create=lambda release: create_sharded(release, "events", shards),
+        step=lambda release, events: append_sharded(release, "events", events),
+    )
+    return job.run(spark, data_dir, output, batches, every).read("events").groupBy("shard", "event_date").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT user_id) AS user_count"),
         F.expr("sum(duration_ms) AS duration_total"),
     )
-
-
-def _append_events(release: Release, events: DataFrame) -> None:
-    append_sharded(release, "events", events)

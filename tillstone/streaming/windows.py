@@ -5,7 +5,6 @@ So the windows live in a table by day, and a batch rewrites only the days that i
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from tillstone.functions.times import epoch_seconds, floor_div, from_epoch_secon
 from tillstone.plans.telemetry.summaries import finite
 from tillstone.runtime.scratch import materialize
 from tillstone.sources.layout import Layout
-from tillstone.sources.store import Release, Store
-from tillstone.streaming.batches import start_stream, table_stream
+from tillstone.sources.store import Release
+from tillstone.streaming.batches import TableStream
 
 TABLE = "metric_windows"
 _SCHEMA = """
@@ -34,13 +33,14 @@ def stream_metric_windows(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each metric's mean and latest time current, for an hour's window starting at every minute."""
-    with Release(spark, output) as release:
-        samples = finite(table_stream(release, data_dir, "host_metrics", batches))
-        if TABLE not in release:
-            release.create(TABLE, _SCHEMA, _LAYOUT)
-    readings = samples.select("metric_name", "sampled_at", "metric_value")
-    start_stream(readings, release.path, TABLE, partial(add_to_windows, minutes=minutes), every).awaitTermination()
-    stored = Store(spark, release.path).read(TABLE)
+    job = TableStream(
+        source="host_metrics",
+        target=TABLE,
+        create=lambda release: release.create(TABLE, _SCHEMA, _LAYOUT),
+        step=lambda release, samples: add_to_windows(release, finite(samples), minutes),
+        columns=("metric_name", "sampled_at", "metric_value"),
+    )
+    stored = job.run(spark, data_dir, output, batches, every).read(TABLE)
     return stored.selectExpr("* EXCEPT (value_sum, window_date)", "value_sum / sample_count AS avg_value")
 
 
