@@ -35,9 +35,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks to use every core, and more as the input grows."""
-    by_size = min(_known_bytes(rows) // TASK_INPUT_BYTES, MAX_PARTITIONS)
+def task_count(rows: DataFrame, share: float = 1) -> int:
+    """Enough tasks to use every core, and more as the input grows, of which `share` is read."""
+    by_size = min(int(_known_bytes(rows) * share) // TASK_INPUT_BYTES, MAX_PARTITIONS)
     return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 

@@ -24,6 +24,9 @@ def containing(rows: DataFrame, column: str, fragment: Mapping) -> DataFrame:
     condition = members.isNotNull()
     for key, value in fragment.items():
         condition &= canonical_json(members[key]) == canonical_json(_constant(value))
+        # JSON without escapes spells each string out, so text that lacks one need not be parsed.
+        spelt_out = F.col(column).contains(value if isinstance(value, str) else key)
+        rows = rows.where(spelt_out | F.col(column).contains("\\"))
     return with_json_members(rows, column, "_members").where(condition).drop("_members")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import literal
 from tillstone.operators.rollup import Rollup
 from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import task_count
 from tillstone.search import analysis
 from tillstone.search.analysis import FIELDS
 from tillstone.search.buckets import bucket_count, bucket_layout, entries_of
@@ -45,7 +46,9 @@ class SearchIndex:
         return rows.selectExpr("*", f"{self.document_count}L AS documents")
 
     def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
-        entries = entries_of(self.postings, "term", terms, self._buckets)
+        # Postings are small but costly to score, so Spark should not merge them into a few partitions.
+        tasks = task_count(self.postings, share=min(len(terms) / self._buckets, 1))
+        entries = entries_of(self.postings, "term", terms, self._buckets).repartition(tasks, "id")
         held = F.expr(f"map_from_entries(collect_list(struct(term, struct({', '.join(FIELDS)})))) AS held")
         complete = entries.groupBy("id").agg(held).where(f"size(held) = {len(set(terms))}")
         hits = ", ".join(f"held[{literal(term)}]" for term in terms)

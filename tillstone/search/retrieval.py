@@ -25,7 +25,7 @@ _STAND_IN = Query.of("anything")
 def matches(corpus: Corpus, query: Query, where: Column | None = None) -> DataFrame:
     """All matching documents that meet the condition, with their `hits`."""
     among = corpus.documents if where is None else corpus.documents.where(where)
-    return corpus.describe(_matching(corpus, query, among, {}).drop("wanted"), among)
+    return corpus.describe(_matching(corpus, query, among, {}).drop("weight"), among)
 
 
 def weighted_matches(corpus: Corpus, query: Query) -> DataFrame:
@@ -82,8 +82,7 @@ def keyword_statistics(corpus: Corpus, text: str) -> DataFrame:
 
 
 def _weighted(corpus: Corpus, query: Query) -> DataFrame:
-    found = _matching(corpus, query, corpus.documents, _rarities(corpus, query) if query.words else {})
-    return found.withColumn("weight", F.expr(scoring.weight(query))).drop("wanted")
+    return _matching(corpus, query, corpus.documents, _rarities(corpus, query) if query.words else {})
 
 
 def _rarities(corpus: Corpus, query: Query) -> dict[str, str]:
@@ -103,4 +102,4 @@ def _matching(corpus: Corpus, query: Query, among: DataFrame, rarities: Mapping[
         for word_no, _, term, field in query.words
     )
     found = corpus.find(query.terms, among).withColumn("wanted", F.expr(f"array({wanted})"))
-    return found.where(scoring.is_match(query))
+    return scoring.keep_matches(found, query).drop("wanted")

@@ -62,7 +62,7 @@ def best_per_search(index: SearchIndex, searches: DataFrame, k: int) -> DataFram
         F.expr(f"sort_array(collect_list(struct(word, struct({', '.join(FIELDS)}) AS hit))) AS found")
     )
     complete = gathered.where("size(found) = word_count").selectExpr("*", "found.word AS wanted", "found.hit AS hits")
-    weighted = complete.where(scoring.is_match()).selectExpr("question", "id", f"{scoring.weight()} AS weight")
+    weighted = scoring.keep_matches(complete).select("question", "id", "weight")
     return _for_each_search(top_k_per_key(weighted, ["question"], k, *by_relevance()), searches)
 
 

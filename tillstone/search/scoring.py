@@ -1,4 +1,4 @@
-"""Match conditions and relevance weights, as SQL over two aligned arrays of one row:
+"""Match conditions and relevance weights, from two aligned arrays on each candidate's row:
 
 - `wanted`: per query word, its `word_no`, the `field` it is limited to, and its `idf`;
 - `hits`: per query word, a struct with the document's positions of that term in each field.
@@ -7,6 +7,11 @@ A weight is 1000 per query word that stands in a field as it does in the query,
 from 0 to 999 without length normalisation. So closeness decides, and BM25 breaks its ties.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstone.functions.sqltext import let
+from tillstone.operators.relational import with_column_once
 from tillstone.search.analysis import FIELDS
 from tillstone.search.query import Query
 
@@ -26,49 +31,55 @@ def occurrences(hit: str) -> str:
     return "(" + " + ".join(f"size({hit}.{field})" for field in FIELDS) + ")"
 
 
-def is_match(query: Query = ALL_WORDS) -> str:
-    """Whether the document holds every word in an allowed field, arranged as the query asks."""
+def keep_matches(candidates: DataFrame, query: Query = ALL_WORDS) -> DataFrame:
+    """The candidates that hold every word in an allowed field, arranged as the query asks, with their `weight`."""
+    closeness = F.expr(" + ".join(_closeness(field, query) for field in FIELDS))
     if query.phrase or query.within is not None:
-        return " OR ".join(_is_arranged(field, query) for field in FIELDS)
-    held = " OR ".join(f"size({_allowed_positions(field)}) > 0" for field in FIELDS)
-    return f"array_min(zip_with(wanted, hits, (word, hit) -> {held}))"
-
-
-def weight(query: Query = ALL_WORDS) -> str:
-    """The relevance of a matching document."""
-    runs = " + ".join(f"if({_is_arranged(field, query)}, {_run(field)}, 0)" for field in FIELDS)
+        matching = with_column_once(candidates, "closeness", closeness).where("closeness > 0")
+    else:
+        is_held = " OR ".join(f"size({_allowed_positions(field)}) > 0" for field in FIELDS)
+        holds_all = f"array_min(zip_with(wanted, hits, (word, hit) -> {is_held}))"
+        matching = candidates.where(holds_all).withColumn("closeness", closeness)
     count = occurrences("hit")
     parts = f"zip_with(wanted, hits, (word, hit) -> {count} / ({count} + {SATURATION}D) * word.idf)"
     bm25 = f"0.5D + aggregate({parts}, 0D, (total, part) -> total + part) / size(wanted)"
-    return f"1000 * ({runs}) + floor(1000 * ({bm25}))"
+    return matching.withColumn("weight", F.expr(f"1000 * closeness + floor(1000 * ({bm25}))")).drop("closeness")
 
 
-def _allowed_positions(field: str) -> str:
-    return f"if(word.field != '{field}', array(), hit.{field})"
+def _closeness(field: str, query: Query) -> str:
+    """A field's run, or 0 if the field does not hold the words in the arrangement that the query asks for."""
+    if query.phrase:
+        return f"int({_run(field)} DIV size(wanted)) * size(wanted)"
+    if query.within is not None:
+        return f"if({_has_span(field, query.within + len(query.words) - 2)}, {_run(field)}, 0)"
+    return _run(field)
+
+
+def _allowed_positions(field: str, word: str = "word") -> str:
+    return f"if({word}.field != '{field}', array(), hit.{field})"
 
 
 def _run(field: str) -> str:
     """The most query words that a field holds at the same distances from each other as the query.
 
-    Such words agree in position minus word number, so this is the commonest of those offsets.
+    Such words agree in position minus word number, so this is the count of the commonest such shift.
+    In the sorted shifts, a run beats the longest so far where a shift equals the one that far back.
     """
-    offsets = f"zip_with(wanted, hits, (word, hit) -> transform({_allowed_positions(field)}, p -> p - word.word_no))"
-    return f"""aggregate(
-        sort_array(flatten({offsets})),
-        struct(0 AS shift, 0 AS length, 0 AS longest),
-        (run, shift) -> struct(
-            shift, if(shift = run.shift, run.length + 1, 1) AS length, greatest(run.longest, run.length) AS longest),
-        run -> greatest(run.longest, run.length))"""
+    own_shifts = f"transform({_allowed_positions(field)}, p -> p - word.word_no)"
+    shifts = f"sort_array(flatten(zip_with(wanted, hits, (word, hit) -> {own_shifts})))"
+    longer = "if(i < size(shifts) AND shifts[i] = shifts[i - longest], longest + 1, longest)"
+    return let("shifts", shifts, f"aggregate(sequence(0, size(shifts)), 0, (longest, i) -> {longer})")
 
 
-def _is_arranged(field: str, query: Query) -> str:
-    if query.phrase:
-        return f"{_run(field)} = size(wanted)"
-    if query.within is None:
-        return "true"
-    # A span that holds all words begins at one of them; keep the starts from which each is in reach.
-    reach = query.within + len(query.words) - 2
-    starts = f"flatten(transform({_allowed_positions(field)}, p -> sequence(greatest(p - {reach}, 1), p)))"
-    common = f"""aggregate(zip_with(wanted, hits, (word, hit) -> {starts}), flatten(hits.{field}),
-                           (kept, starts) -> array_intersect(kept, starts))"""
-    return f"size({common}) > 0"
+def _has_span(field: str, reach: int) -> str:
+    """Whether every word occurs at most `reach` positions after some occurrence of one of them.
+
+    Each occurrence becomes a number that says position and word. In sorted order, only the next few
+    can lie within reach of one, so the work is linear even in a very long text.
+    """
+    own_codes = f"transform({_allowed_positions(field, 'wanted[i]')}, p -> p * size(wanted) + i)"
+    codes = f"sort_array(flatten(transform(hits, (hit, i) -> {own_codes})))"
+    is_near = f"code DIV size(wanted) - codes[n - 1] DIV size(wanted) <= {reach}"
+    near = f"transform(filter(slice(codes, n, {reach + 1}), code -> {is_near}), code -> code % size(wanted))"
+    is_complete = f"size(array_distinct({near})) = size(wanted)"
+    return let("codes", codes, f"size(codes) >= size(wanted) AND exists(sequence(1, size(codes)), n -> {is_complete})")
