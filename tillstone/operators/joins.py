@@ -32,7 +32,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has few rows per key.
 
-    A table within the broadcast limit needs no shuffle. Otherwise the rows of each hot key are
+    A side within the broadcast limit needs no shuffle. Otherwise the rows of each hot key are
     salted over several tasks, and the table's rows for that key are repeated for each of them.
     The result is always that of the plain join.
 
@@ -43,7 +43,7 @@ def lookup(
         raise ValueError(f"a lookup cannot keep unmatched table rows, as {how!r} would")
     keys = _key_list(on)
     key_source = rows if keys_as_in is None else keys_as_in
-    if _is_tiny(key_source) or sizing.can_broadcast(table):
+    if _is_tiny(key_source) or sizing.can_broadcast(table) or (how == "inner" and sizing.can_broadcast(rows)):
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, _hot_keys(key_source, keys), {})
 
