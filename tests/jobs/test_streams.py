@@ -14,7 +14,9 @@ from tillstone import streaming
 from tillstone.plans.search.collection import DOCUMENTS
 from tillstone.plans.warehouse.maintenance import compact_rollup
 from tillstone.plans.warehouse.sql import REGIONAL_SALES
+from tillstone.plans.warehouse.tables import feed_rollup, read_rollup
 from tillstone.search.index import SearchIndex
+from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release, Store
 from tillstone.streaming import batches, sql
 
@@ -67,6 +69,22 @@ def test_ingest_resumes_with_the_files_that_arrived_meanwhile(spark, data_dir, o
     )
 
 
+def test_a_running_stream_publishes_each_arrival(spark, data_dir, output, tmp_path):
+    lines = read_rows(data_dir, "orders_flat")
+    deliver(tmp_path, "orders_flat", lines[:100])
+    arriving = spark.readStream.schema(SCHEMAS["orders_flat"]).parquet(f"{tmp_path}/orders_flat.parquet")
+    running = batches.start_stream(arriving, output, "rollup", feed_rollup, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert Store(spark, output).number == 1
+        rest = spark.createDataFrame(lines[100:], SCHEMAS["orders_flat"])
+        rest.coalesce(1).write.parquet(f"{tmp_path}/orders_flat.parquet", mode="append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(read_rollup(Store(spark, output)), REGIONAL_SALES, data_dir)
+
+
 def test_windows_take_late_samples_and_ignore_a_replay(spark, data_dir, output, crash):
     crash(streaming.stream_metric_windows, spark, data_dir, output, published=True, batches=2)
     assert_matches_sql(streaming.stream_metric_windows(spark, data_dir, output, batches=2), sql.SLIDING_HOURS, data_dir)

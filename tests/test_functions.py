@@ -53,6 +53,11 @@ def test_stems_of_made_up_words_agree_with_the_step_by_step_algorithms(spark):
     assert all(word.replace("ё", "е").startswith(form_prefix(term)) for word, term in found.items())
 
 
+def test_very_long_words_are_stemmed_whole(spark):
+    words = ["ba" * 50_000 + "tions", "ба" * 50_000 + "ностями", "ба" * 50_000 + "к"]
+    assert stems_of(spark, words) == {word: plain_text.stem(word) for word in words}
+
+
 def test_markup_removal_on_scrambled_html(spark):
     # The fragments are deliberately broken HTML, made up for the test.
     pieces = "< > <b> </ <!-- --> <! <script> <SCRIPT </script> <style/ </STYLE\n> <scripts>".split(" ")

@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +9,8 @@ from pyspark.errors import AnalysisException
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows, stored_rows, write_file
 from tillstone.errors import ConcurrentReleaseError
-from tillstone.runtime.scratch import scratch_folder
+from tillstone.runtime.scratch import materialize, scratch_folder, scratch_scope
+from tillstone.runtime.threads import side_by_side
 from tillstone.sources.delimited import read_csv, read_csv_by_header, write_csv
 from tillstone.sources.layout import Layout
 from tillstone.sources.store import Release, Store
@@ -94,6 +96,17 @@ def test_scratch_lies_in_the_shared_folder_which_a_cluster_must_name():
         scratch_folder(on_cluster({}))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
+    def is_there(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark), Release(spark) as release:
+        [inside] = side_by_side(spark, lambda: materialize(earlier))
+        release.replace("kept", inside)
+    assert (is_there(earlier), is_there(inside), is_there(release.read("kept"))) == (True, False, True)
+
+
 def test_csv_keeps_every_text(spark, output):
     texts = [
         None,

@@ -30,6 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser("tillstone", description="Spark jobs for the data of an online shop.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():

@@ -1,8 +1,8 @@
 """English and Russian stemming as a Spark SQL expression.
 
 English follows M. F. Porter, "An algorithm for suffix stripping" (1980); Russian follows the
-published Snowball algorithm. Each becomes a chain of replacements. Where one rewrite
-must tell the next something, it leaves a punctuation mark in the word, which no word can contain.
+published Snowball algorithm. Each becomes a chain of replacements. Where one rewrite must tell the
+next something, it leaves a punctuation mark in the word, which no word can contain.
 """
 
 import re
@@ -99,16 +99,21 @@ def _english_rewrites() -> list[Rewrite]:
     short_stem = f"{consonant}+{vowel}[^aeiouywxY]"
     return [
         (f"(^|{vowel})y", "$1Y"),
+        # Step 1a: plurals.
         ("(ss|i)es$|([^s])s$", "$1$2"),
-        (f"^(?!.*eed$)(.*?{vowel}.*)(?:ed|ing)$", "$1+"),
+        # Step 1b: -ed, -ing and -eed. A stem that lost its ending regains an e or drops a doubled letter.
+        (f"^(?!.*eed$)({consonant}*{vowel}.*)(?:ed|ing)$", "$1+"),
         (f"^((?>{syllable}).*ee)d$", "$1"),
         (rf"(at|bl|iz|^{short_stem})\+", "$1e"),
         (r"([^aeiouylsz])\1\+|\+", "$1"),
+        # Step 1c: a final y.
         (f"^({consonant}*{vowel}.*)[yY]$", "$1i"),
+        # Steps 2 to 4: suffixes.
         *_replace_longest(_DOUBLE_SUFFIXES, syllable),
         *_replace_longest(_DERIVING_SUFFIXES, syllable),
         *_mark_longest([*_FINAL_SUFFIXES.split(), "(?<=[st])ion"], syllable * 2),
         ("/.*", ""),
+        # Step 5: a final e, and a final double l.
         (f"^(?!{short_stem}e$)((?>{syllable}).*)e$", "$1"),
         (f"^((?>{syllable * 2}).*)(?<=l)l$", "$1"),
         ("Y", "y"),
@@ -135,13 +140,15 @@ def _russian_rewrites() -> list[Rewrite]:
     return [
         ("ё", "е"),
         (f"^{consonant}*{vowel}?", "$0/"),
+        # Step 1: a gerund; or else any reflexive ending and then that of an adjective, verb or noun.
         (f"{either(*_GERUND)}$", "+"),
         (f"{_any_of(_REFLEXIVE)}$", ""),
         (f"{either(*_PARTICIPLE)}?{_any_of(_ADJECTIVE)}$", "+"),
         (f"{either(*_VERB)}$", "+"),
         (f"{_any_of(_NOUN)}$", "+"),
+        # Steps 2 to 4: a final и, the derivational -ость, and the superlative, double н or soft sign.
         (r"и\+?$|\+", ""),
-        (f"(/.*{consonant}.*{vowel}{consonant}.*)ость?$", "$1"),
+        (f"((?>/.*?{consonant}.*?{vowel}{consonant}).*)ость?$", "$1"),
         ("(?:(?<=н)н)?ейше?$|(?<=н)н$|ь$", ""),
         ("/", ""),
     ]

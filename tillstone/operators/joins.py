@@ -43,7 +43,11 @@ def lookup(
         raise ValueError(f"a lookup cannot keep unmatched table rows, as {how!r} would")
     keys = _key_list(on)
     key_source = rows if keys_as_in is None else keys_as_in
-    if _is_tiny(key_source) or sizing.can_broadcast(table) or (how == "inner" and sizing.can_broadcast(rows)):
+    if _is_tiny(key_source):
+        return rows.join(table, keys, how)
+    if sizing.can_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if how == "inner" and sizing.can_broadcast(rows):
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, _hot_keys(key_source, keys), {})
 
@@ -52,7 +56,7 @@ def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     """An inner join in which a key may be hot on either side, or on both. `right` is the smaller side."""
     keys = _key_list(on)
     if sizing.can_broadcast(right):
-        return left.join(right, keys)
+        return left.join(F.broadcast(right), keys)
     hot_left, hot_right = ({} if _is_tiny(side) else _hot_keys(side, keys) for side in (left, right))
     return _salted_join(left, right, keys, "inner", hot_left, hot_right)
 

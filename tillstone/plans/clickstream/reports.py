@@ -41,6 +41,7 @@ def vip_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_counts(events: DataFrame, *keys: str) -> DataFrame:
+    """The `event_count` of each key."""
     return events.groupBy(*keys).agg(F.expr("count(*) AS event_count"))
 
 

@@ -11,7 +11,7 @@ from tillstone.plans.export.validation import write_unpacked
 from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, by_title
 from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, sales_rows
 from tillstone.plans.warehouse.transfer import flatten
-from tillstone.runtime.scratch import materialize
+from tillstone.runtime.scratch import materialize, scratch_scope
 from tillstone.runtime.threads import side_by_side
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table, read_tables
@@ -59,7 +59,7 @@ def split_order_export(spark: SparkSession, data_dir: str, output: str | None =
 
     This is second normal form: the address stays on the order. Returns the orders.
     """
-    with Release(spark, output) as release:
+    with scratch_scope(spark), Release(spark, output) as release:
         lines = write_unpacked(release, read_table(spark, data_dir, "orders_raw"))
         customers, products = side_by_side(spark, lambda: _customers(lines), lambda: _products(lines))
         orders = lookup(_orders(lines), customers.select("email", "customer_id"), "email")
@@ -78,7 +78,7 @@ def normalize_order_export(spark: SparkSession, data_dir: str, output: str | Non
     Also stores the rejected orders and `row_counts`. Returns the items joined to the other tables.
     """
     raw, catalog = read_tables(spark, data_dir, "orders_raw", "products")
-    with Release(spark, output) as release:
+    with scratch_scope(spark), Release(spark, output) as release:
         write_normalized(release, write_unpacked(release, raw), catalog)
     orders = lookup(release.read("orders"), release.read("customers"), "customer_id")
     items = release.read("order_items")
@@ -106,7 +106,7 @@ def export_to_sales_report(spark: SparkSession, data_dir: str, output: str | Non
     All stages are published together, so a run that stopped can simply be started again.
     """
     raw, catalog = read_tables(spark, data_dir, "orders_raw", "products")
-    with Release(spark, output) as release:
+    with scratch_scope(spark), Release(spark, output) as release:
         write_normalized(release, write_unpacked(release, raw), catalog)
         # The lines of one product are merged, so an item can be worth more than any line may be.
         facts = flatten(_as_shop(release)).withColumn("line_total", F.col("line_total").cast("decimal(18,2)"))

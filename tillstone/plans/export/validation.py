@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import literal
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
-from tillstone.runtime.scratch import materialize
+from tillstone.runtime.scratch import materialize, scratch_scope
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT, ORDER_STATUSES
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
@@ -33,15 +33,15 @@ def unpack_order_export(spark: SparkSession, data_dir: str, output: str | None =
 
     Stores `order_lines`, and in `rejected_orders` every other row with its reason.
     """
-    with Release(spark, output) as release:
+    with scratch_scope(spark), Release(spark, output) as release:
         lines = write_unpacked(release, read_table(spark, data_dir, "orders_raw"))
     return lines
 
 
 def order_export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the export's rows that break a rule, each with its first reason and number of copies."""
-    checked = check_export(read_table(spark, data_dir, "orders_raw"))
-    with Release(spark, output) as release:
+    with scratch_scope(spark), Release(spark, output) as release:
+        checked = check_export(read_table(spark, data_dir, "orders_raw"))
         release.replace("rejected_orders", checked.where("reason IS NOT NULL"))
     return release.read("rejected_orders")
 

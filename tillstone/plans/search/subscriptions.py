@@ -32,4 +32,5 @@ def rank_saved_searches(
 
 
 def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved searches, with their id as `search_id`."""
     return read_table(spark, data_dir, "saved_searches").withColumnRenamed("id", "search_id")

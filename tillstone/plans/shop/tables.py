@@ -23,12 +23,15 @@ class Shop(NamedTuple):
     products: DataFrame
 
     def by_name(self) -> dict[str, DataFrame]:
+        """The tables under their stored names."""
         return dict(zip(TABLE_NAMES, self))
 
     def orders_with_customers(self) -> DataFrame:
+        """The orders whose customer exists, joined to it."""
         return lookup(self.orders, self.customers, "customer_id")
 
     def product_names(self) -> DataFrame:
+        """The current name and category of each `product_id`."""
         return self.products.selectExpr("id AS product_id", "title AS product_name", "category")
 
     def detailed_items(self) -> DataFrame:
@@ -38,6 +41,7 @@ class Shop(NamedTuple):
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """Read the four tables from a data folder."""
     return Shop(*read_tables(spark, data_dir, *TABLE_NAMES))
 
 

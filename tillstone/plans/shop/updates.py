@@ -37,11 +37,10 @@ def write_status_changes(release: Release, orders: DataFrame, requests: DataFram
     merged = update_from(orders, named.where("request_id IS NOT NULL").drop("old_status"), "order_id", "status")
     reason = first_failure({"unknown_order": "old_status IS NULL", "bad_status": f"({KNOWN_STATUS}) IS NOT TRUE"})
     judged = lookup(wishes.distinct(), named.select("order_id", "old_status"), "order_id", "left", keys_as_in=wishes)
+    rejected = judged.selectExpr(*wishes.columns, f"{reason} AS reason").where("reason IS NOT NULL")
     release.replace("shop_orders", merged.select(orders.columns))
     release.replace("changed_orders", named.where("status != old_status"))
-    release.replace(
-        "rejected_requests", judged.selectExpr(*wishes.columns, f"{reason} AS reason").where("reason IS NOT NULL")
-    )
+    release.replace("rejected_requests", rejected)
     return merged
 
 
@@ -59,13 +58,12 @@ def write_deletions(release: Release, shop: Shop, requests: DataFrame) -> DataFr
     """Write the shop without the deleted rows, and check that no row lost its parent."""
     order_ids = requests.where("op = 'delete_order'").select("order_id").distinct()
     emails = requests.where("op = 'delete_customer'").selectExpr("customer_email AS email").distinct()
-    orders = materialize(
-        with_child_counts(order_ids.join(shop.orders, "order_id", "left_semi"), shop.items, "order_id")
-    )
+    existing = order_ids.join(shop.orders, "order_id", "left_semi")
+    orders = materialize(with_child_counts(existing, shop.items, "order_id"))
     release.replace("shop_orders", delete_keys(shop.orders, orders, "order_id"))
     release.replace("order_items", delete_keys(shop.items, orders, "order_id"))
 
-    named = shop.customers.join(emails, "email", "left_semi").select("customer_id")
+    named = lookup(shop.customers.select("email", "customer_id"), emails, "email", "left_semi").drop("email")
     customers = materialize(with_child_counts(named, release.read("shop_orders"), "customer_id"))
     release.replace("shop_customers", delete_keys(shop.customers, customers.where("child_rows = 0"), "customer_id"))
     _confirm_no_new_orphans(shop.by_name(), release)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tillstone.runtime.constants import values_table
 
 _HANDFUL = 200
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables of the current scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under the shared `spark.checkpoint.dir`.
@@ -33,6 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -40,3 +46,19 @@ def materialize_small(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for plain values that are usually a handful of rows and then need no files."""
     first_rows = rows.limit(_HANDFUL + 1).collect()
     return materialize(rows) if len(first_rows) > _HANDFUL else values_table(rows.sparkSession, first_rows, rows.schema)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` made in it, and nothing else.
+
+    For work whose results are stored elsewhere by then, such as a batch of an endless stream.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for own_folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,14 +11,14 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 class ActionPool(ThreadPoolExecutor):
-    """A thread pool whose Spark jobs keep the submitter's job group, tags and scheduler pool."""
+    """A thread pool whose actions keep the submitter's job group, scheduler pool and scratch scope."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(MAX_CONCURRENT_ACTIONS, "tillstone")
         self._spark = spark
 
     def submit(self, action: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(action), *args, **kwargs)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

@@ -39,6 +39,7 @@ class AttributeIndex:
     column: str
 
     def build(self, release: Release, rows: DataFrame) -> None:
+        """Index all rows, replacing the earlier index."""
         parsed = with_json_members(use_all_cores(rows.select(self.key, self.column), self.key), self.column, "_members")
         members = parsed.select(F.col(self.key).alias("id"), F.explode("_members"))
         entries = members.select(_member_text(F.col("key"), F.col("value")).alias("member"), "id")

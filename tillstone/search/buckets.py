@@ -22,6 +22,7 @@ def bucket_count(rows: DataFrame) -> int:
 
 
 def bucket_layout(key: str, buckets: int) -> Layout:
+    """The layout of an index with the columns `key` and `id`."""
     salt = f"pmod(hash(id), {_SALTS})"
     return Layout(("bucket",), (key, "id"), {"bucket": _bucket(key, buckets)}, exchange="balanced", salt=(salt,))
 

@@ -36,6 +36,7 @@ class TrigramIndex:
     column: str
 
     def build(self, release: Release, rows: DataFrame) -> None:
+        """Index all rows, replacing the earlier index."""
         pieces = F.explode(F.expr(trigrams(f"lower({identifier(self.column)})")))
         buckets = release.notes[f"{self.name}_buckets"] = bucket_count(rows)
         entries = rows.select(pieces.alias("trigram"), F.col(self.key).alias("id"))

@@ -58,6 +58,7 @@ class Store:
         return sorted(self._schemas)
 
     def schema(self, name: str) -> StructType:
+        """A table's columns, including those that it is partitioned by."""
         return StructType.fromJson(self._schemas[name])
 
     def folders(self, name: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.runtime.files import Folder
+from tillstone.runtime.scratch import scratch_scope
 from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release, Store
@@ -26,7 +27,7 @@ def start_stream(stream: DataFrame, path: str, name: str, step: BatchStep, every
     spark, progress = stream.sparkSession, f"{name}_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
-        with Release(spark, path) as release:
+        with scratch_scope(spark), Release(spark, path) as release:
             if number > release.notes.get(progress, -1):
                 step(release, batch)
                 release.notes[progress] = number
