@@ -367,6 +367,7 @@ AWKWARD_ROWS = {
         _event("r3", "batch=y;", user_id=8),
         _event("r3", "batch=stray; a\nb", month=1),
         _event("odd/name *", "batch=x"),
+        {**_event("r3", "batch=unset clock"), "event_time": datetime(1, 1, 2)},
     ],
     "clickstream": [
         *(_click(user_id, datetime(2026, 5, 1)) for user_id in (-1, -1, -2, -3, 0, 2**63 - 1, -(2**63))),

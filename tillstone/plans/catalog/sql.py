@@ -1,3 +1,3 @@
 """The catalogue jobs that DuckDB's SQL can restate."""
 
-EXPORTED_PRODUCTS = "SELECT * REPLACE (floor(epoch(created_at))::BIGINT AS created_at) FROM products"
+EXPORTED_PRODUCTS = "SELECT * REPLACE (epoch(date_trunc('second', created_at))::BIGINT AS created_at) FROM products"

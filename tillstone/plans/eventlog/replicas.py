@@ -1,7 +1,6 @@
 """Copies of the event log: whether they agree with the source, where they differ, and their repair."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,18 +105,18 @@ def repair_copies(release: Release, source: str) -> DataFrame:
             "abs(source_rows - copy_rows) AS copies",
         )
     )
-    to_rewrite = F.expr(f"collect_set({EVENT_MONTH}) FILTER (WHERE repair = 'remove')")
+    to_rewrite = F.expr(f"collect_set(string({EVENT_MONTH})) FILTER (WHERE repair = 'remove')")
     for name, months in repairs.groupBy("replica_name").agg(to_rewrite).collect():
         _repair(release, _TABLE_PREFIX + name, tables[source], repairs.where(F.col("replica_name") == name), months)
     confirm_same_rows(EVENT_COLUMNS, _stored_replicas(release))
     return repairs
 
 
-def _repair(release: Release, table: str, source: DataFrame, repairs: DataFrame, months: list[date]) -> None:
+def _repair(release: Release, table: str, source: DataFrame, repairs: DataFrame, months: list[str]) -> None:
     """Take the given months of one copy from the source, and append what the other months lack."""
-    refetched = source.where(F.col("event_month").isin(months)).select(*EVENT_COLUMNS)
-    missing = repairs.where(~F.expr(EVENT_MONTH).isin(months)).select(*EVENT_COLUMNS, "copies")
-    release.drop_partitions(table, "event_month", lambda month: date.fromisoformat(month) in months)
+    refetched = source.where(F.col("event_month").cast("string").isin(months)).select(*EVENT_COLUMNS)
+    missing = repairs.where(~F.expr(EVENT_MONTH).cast("string").isin(months)).select(*EVENT_COLUMNS, "copies")
+    release.drop_partitions(table, "event_month", lambda month: month in months)
     release.append(table, refetched.union(repeat_rows(missing, "copies")), LOG_LAYOUT)
 
 

@@ -4,8 +4,6 @@ A watermark would drop late samples, and without one Spark's own window state wo
 So the windows live in a table by day, and a batch rewrites only the days that its samples touch.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +56,9 @@ def add_to_windows(release: Release, samples: DataFrame, minutes: int) -> None:
         .withColumn("window_end", from_epoch_seconds(F.col("second") + minutes * 60))
         .drop("minute", "second")
     )
-    days = [day for (day,) in added.selectExpr("date(window_start)").distinct().collect()]
-    stored = release.read(TABLE).where(F.col("window_date").isin(days)).drop("window_date")
-    release.drop_partitions(TABLE, "window_date", lambda day: date.fromisoformat(day) in days)
+    days = [day for (day,) in added.selectExpr("string(date(window_start))").distinct().collect()]
+    stored = release.read(TABLE).where(F.col("window_date").cast("string").isin(days)).drop("window_date")
+    release.drop_partitions(TABLE, "window_date", lambda day: day in days)
     release.append(TABLE, _add_up(stored.unionByName(added), "window_start", "window_end"), _LAYOUT)
 
 
