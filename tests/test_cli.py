@@ -23,6 +23,23 @@ def test_options_follow_the_jobs_parameters():
         parser.parse_args(["top_products"])
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "monthly_region_sales --blocks 0",
+        "stream_sales_rollup --batches 0",
+        "stream_metric_windows --minutes 0",
+        "load_user_dictionary --shards 0",
+        "bulk_load_catalog --batch-size 0",
+        "gauge_panel --step-seconds 0",
+        "search_proximity --within 0",
+    ],
+)
+def test_a_senseless_option_is_refused(spark, data_dir, command):
+    with pytest.raises(ValueError, match="at least"):
+        cli.main([*command.split(), "--data-dir", data_dir])
+
+
 def test_shuffles_are_sized_from_the_input_unless_they_are_set(spark, data_dir, monkeypatch):
     monkeypatch.setattr(Folder, "total_bytes", lambda folder: 2**40)
     session = spark.newSession()

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import accumulate
 
 import pytest
@@ -87,6 +88,13 @@ def test_crowded_ranges_are_cut_until_they_fit_a_task(spark, monkeypatch):
     assert sorted(rows_of(quantiles.interpolated_quantile(rows, "x", 0.37, ["name"]).drop("mean"))) == sorted(expected)
 
 
+def test_quantiles_of_money_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "VALUES_PER_TASK", 2)
+    rows = spark.range(3000).selectExpr("id % 300 AS key", "CAST(9000000 + id * 0.01 AS decimal(22,2)) AS amount")
+    medians = quantiles.exact_quantiles(rows, "amount", {"median": 0.5}, ["key"]).select("key", "median")
+    assert_rows(medians, [(key, 9000000 + Decimal(1500 + key) / 100) for key in range(300)])
+
+
 def test_components_are_contracted_until_they_fit_a_task(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 80)
     chain = [(n, n + 1) for n in range(400)]

@@ -46,6 +46,7 @@ def running_total(rows: DataFrame, order: Sequence[str], count: str, name: str)
 
 
 def _add_earlier_ranges(counted: DataFrame, name: str, range_totals: DataFrame) -> DataFrame:
+    """`range_totals` has one row per range, which is at most one per shuffle partition."""
     totals = dict(range_totals.collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")

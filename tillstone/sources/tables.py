@@ -33,6 +33,8 @@ def read_in_blocks(spark: SparkSession, data_dir: str, name: str, blocks: int, k
     Blocks are sets of files, so every file is read once. A table with fewer files than blocks is
     cut by a hash of `key`.
     """
+    if blocks < 1:
+        raise ValueError(f"a table is cut into at least one block, not {blocks}")
     table = read_table(spark, data_dir, name)
     cut_by = "_metadata.file_path" if file_count(table) >= blocks else key
     block_no = F.pmod(F.xxhash64(cut_by), F.lit(blocks))

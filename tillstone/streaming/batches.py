@@ -52,6 +52,8 @@ class TableStream:
 
     def run(self, spark: SparkSession, data_dir: str, output: str | None, batches: int, every: str | None) -> Store:
         """Catch up in at most about `batches` batches, or run on and take all new files at each interval."""
+        if batches < 1:
+            raise ValueError(f"a stream takes at least one batch, not {batches}")
         with Release(spark, output) as release:
             folder = self._watched_folder(release, data_dir, batches)
             if self.target not in release:

@@ -31,6 +31,8 @@ def stream_metric_windows(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each metric's mean and latest time current, for an hour's window starting at every minute."""
+    if minutes < 1:
+        raise ValueError(f"a window lasts at least one minute, not {minutes}")
     job = TableStream(
         source="host_metrics",
         target=TABLE,
