@@ -95,14 +95,13 @@ def test_quantiles_of_money_in_many_groups(spark, monkeypatch):
     assert_rows(medians, [(key, 9000000 + Decimal(1500 + key) / 100) for key in range(300)])
 
 
-def test_components_are_contracted_until_they_fit_a_task(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 80)
+def test_components_of_chains_stars_and_pairs_are_named_by_their_smallest_node(spark):
     chain = [(n, n + 1) for n in range(400)]
     star = [(1000, 1000 + n) for n in range(300)]
     pairs = [(n * 1000, n * 1000 + 1) for n in range(2, 40)] * 2
     labels = rows_of(components.connected_components(spark.createDataFrame(chain + star + pairs)))
     assert sorted(node for node, _ in labels) == sorted({node for edge in chain + star + pairs for node in edge})
-    assert all(node // 1000 == component // 1000 for node, component in labels)
+    assert all(component == node // 1000 * 1000 for node, component in labels)
     assert len({component for _, component in labels}) == 40
 
 

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In each pass every node joins the neighbour with the lowest hash, and the edges are rewritten
-between the joined groups. The graph shrinks by a constant factor per pass, so even a long chain
-needs only a logarithmic number of passes.
+In each pass every node joins its lowest ranked neighbour, and the edges are rewritten between the
+joined groups, until none is left. Under a random ranking the graph shrinks by a constant factor,
+so even a long chain needs only a logarithmic number of passes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,31 +12,34 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
 
-# A graph that has shrunk to this many edges is finished by one task instead of further passes.
-EDGES_PER_TASK = 100_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a two-column table of edges, give each `node` a `component`, which is one of its members."""
+    """For a two-column table of edges, give each `node` a `component`, which is its smallest member."""
     edges = materialize(edges.toDF("one", "other"))
     passes = []
-    while edges.count() > EDGES_PER_TASK:
-        passes.append(materialize(_choose_hubs(edges, seed=len(passes))))
+    while not edges.isEmpty():
+        passes.append(materialize(_choose_hubs(edges, len(passes))))
         edges = materialize(_edges_between_hubs(edges, passes[-1]))
-    labels = materialize(_finish(edges))
-    for hubs in reversed(passes):
+    labels = (passes[-1] if passes else edges).toDF("node", "component")
+    for hubs in reversed(passes[:-1]):
         labelled = lookup(hubs, labels.withColumnRenamed("node", "hub"), "hub", "left")
         labels = materialize(labelled.selectExpr("node", "coalesce(component, hub) AS component"))
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(labels, smallest, "component").selectExpr("node", "smallest AS component")
+
+
+def _rank(node: str, pass_no: int) -> str:
+    """Each ranking serves two passes, which collapse any star. The first is the nodes' own order."""
+    return node if pass_no < 2 else f"xxhash64({pass_no // 2}, {node})"
 
 
-def _choose_hubs(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's hub: itself or the neighbour that this pass's hash ranks lowest."""
+def _choose_hubs(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each node's hub: itself or the neighbour that this pass ranks lowest."""
     offers = edges.selectExpr(
         "explode(array(one, other)) AS node",
-        f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) AS hub",
+        f"if({_rank('one', pass_no)} < {_rank('other', pass_no)}, one, other) AS hub",
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(hub, xxhash64({seed}, hub)) AS hub"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(hub, {_rank('hub', pass_no)}) AS hub"))
 
 
 def _edges_between_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -47,27 +50,3 @@ def _edges_between_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
         .selectExpr("least(one_hub, other_hub) AS one", "greatest(one_hub, other_hub) AS other")
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of at most `EDGES_PER_TASK` edges with union-find."""
-
-    def label(batches):
-        import pyarrow
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.types[0]
-            for one, other in zip(*batch.to_pydict().values()):
-                parents[root(one)] = root(other)
-        if parents:
-            columns = (list(parents), [root(node) for node in parents])
-            yield pyarrow.record_batch([pyarrow.array(c, node_type) for c in columns], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
