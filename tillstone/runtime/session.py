@@ -1,6 +1,7 @@
 """Spark session set-up. The jobs also run on any session that the caller already has."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ SETTINGS = {
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
 _BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,3 +55,17 @@ def size_shuffles(spark: SparkSession, folder: str) -> None:
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         by_size = min(Folder(spark, folder).total_bytes() // _BYTES_PER_SHUFFLE_PARTITION, MAX_PARTITIONS)
         spark.conf.set("spark.sql.shuffle.partitions", max(by_size, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection.
+
+    A job that stores each step's result then needs disk for its largest shuffle, not for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
