@@ -41,13 +41,13 @@ def task_count(rows: DataFrame, share: float = 1) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Before costly per-row work, spread an input that has too few files to keep all cores busy.
 
-    A large input is returned as it is, without a shuffle.
+    Without a unique key to go by, rows are dealt in turn. A large input is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _known_bytes(rows) < cores * TASK_INPUT_BYTES else rows
+    return rows.repartition(cores, *key) if _known_bytes(rows) < cores * TASK_INPUT_BYTES else rows
 
 
 def _known_bytes(rows: DataFrame) -> int:
