@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.array((1 + np.tanh(margins / 2)) / 2)
 
     # Marked like this, the score is computed once; Spark would otherwise copy it into a later filter.
-    return use_all_cores(docs, "text").withColumn("score", score.asNondeterministic()(whole_text()))
+    return use_all_cores(docs).withColumn("score", score.asNondeterministic()(whole_text()))
 
 
 def _hashed_grams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
