@@ -23,8 +23,6 @@ _MIN_SAMPLE_SHARE = 1e-4
 MIN_SAMPLED_ROWS = 50
 # A hot key is cut into pieces of which this many fill a partition, so that they spread evenly.
 _PIECES_PER_PARTITION = 8
-# Any key beyond the hottest thousand holds under a thousandth of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 1000
 
 
 def lookup(
@@ -75,8 +73,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=1)
     # The rollup's row without a key counts the whole sample.
     counted = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    counts = dict(counted.limit(_MAX_HOT_KEYS + 1).collect())
-    per_partition = counts.pop(None, 0) / sizing.shuffle_partitions(rows.sparkSession)
+    # A hot key fills a partition, so there cannot be more of them than there are partitions.
+    partitions = sizing.shuffle_partitions(rows.sparkSession)
+    counts = dict(counted.limit(partitions + 1).collect())
+    per_partition = counts.pop(None, 0) / partitions
     hot = {key: count for key, count in counts.items() if count >= max(per_partition, MIN_SAMPLED_ROWS)}
     return {key: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for key, count in hot.items()}
 

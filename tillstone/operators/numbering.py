@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
+from tillstone.runtime.constants import values_table
 from tillstone.runtime.scratch import materialize
 
 
@@ -49,5 +50,6 @@ def _add_earlier_ranges(counted: DataFrame, name: str, range_totals: DataFrame)
     """`range_totals` has one row per range, which is at most one per shuffle partition."""
     totals = dict(range_totals.collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
-    return counted.withColumn(name, F.col(name) + offset).drop("_range")
+    table = values_table(counted.sparkSession, enumerate(offsets), "_range int, _offset bigint")
+    shifted = counted.join(F.broadcast(table), "_range").withColumn(name, F.col(name) + F.col("_offset"))
+    return shifted.drop("_range", "_offset")
