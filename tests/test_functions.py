@@ -1,7 +1,9 @@
 import random
 import struct
+import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 import xxhash
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -58,7 +60,9 @@ def test_very_long_words_are_stemmed_whole(spark):
     assert stems_of(spark, words) == {word: plain_text.stem(word) for word in words}
 
 
-def test_markup_removal_on_scrambled_html(spark):
+@pytest.mark.parametrize("short_bytes", [0, 1024], ids=["as_if_long", "short"])
+def test_markup_removal_on_scrambled_html(spark, monkeypatch, short_bytes):
+    monkeypatch.setattr(text, "_SHORT_HTML_BYTES", short_bytes)
     # The fragments are deliberately broken HTML, made up for the test.
     pieces = "< > <b> </ <!-- --> <! <script> <SCRIPT </script> <style/ </STYLE\n> <scripts>".split(" ")
     pieces += "& amp; lt; &nbsp; &#39; a Я 1".split()
@@ -68,6 +72,16 @@ def test_markup_removal_on_scrambled_html(spark):
     assert found == [plain_text.strip_html(page) for page in pages]
 
 
+# The markup is left unclosed on purpose.
+@pytest.mark.parametrize(("opener", "left_of_it"), [("<a", "<a"), ("<!-- >", ""), ("<script>", ""), ("<style>", "")])
+def test_a_megabyte_of_unclosed_markup_is_cleaned_whole_and_quickly(spark, opener, left_of_it):
+    count, started = 2**20 // len(opener), time.monotonic()
+    html = f"'<!--x--><script>x</script><style>x</style>' || repeat({literal(opener)}, {count}) || 'end'"
+    cleaned = evaluate(spark, f"transform(array({html}), page -> {text.plain_text('page')})")
+    assert cleaned == [left_of_it * count + "end"]
+    assert time.monotonic() - started < 20
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(strategies.lists(strategies.text(), max_size=30))
 def test_any_text_survives_as_a_sql_constant(spark, texts):

@@ -12,6 +12,11 @@ MIN_WORD_LENGTH = 2
 # In order of precedence: a comment, a script or style element with its content, any other tag.
 _MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!][^>]*+>)"
 
+# What opens a comment, a script and a style, and what closes it.
+_CLOSERS = {"<!-(?=-)": "-->", "<script": r"</script\s*>", "<style": r"</style\s*>"}
+# Up to this many bytes, looking in vain for closers costs less than ruling that out beforehand.
+_SHORT_HTML_BYTES = 1024
+
 # The entities that are decoded. The ampersand comes last, so nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
@@ -20,12 +25,27 @@ _LOOSE_SPACE = r"[ \t\r\n]{2,}|[\t\r\n]"
 
 def without_markup(html: str) -> str:
     """Replace each comment, script, style and tag by a space, and decode the common entities."""
-    text = f"regexp_replace({html}, {literal(_MARKUP)}, ' ')"
+    directly = f"regexp_replace({html}, {literal(_MARKUP)}, ' ')"
+    text = f"if(octet_length({html}) <= {_SHORT_HTML_BYTES}, {directly}, {_stripped_in_linear_time(html)})"
     for entity, character in _ENTITIES.items():
         text = f"replace({text}, {literal(entity)}, {literal(character)})"
     return text
 
 
+def _stripped_in_linear_time(html: str) -> str:
+    """An opener without a closer makes the pattern read all the rest of the text, so none is left to it.
+
+    What follows the last `>` holds no markup and is passed by. A comment, script or style that opens
+    after its last closer counts as a plain tag, and gets one more letter to look like one.
+    """
+    tail = f"substring_index({html}, '>', -1)"
+    head = f"left({html}, length({html}) - length({tail}))"
+    for opener, closer in _CLOSERS.items():
+        up_to_unclosed = rf"(?is)(?:\A(?:.*{closer})?+|\G(?!\A)).*?{opener}"
+        head = f"regexp_replace({head}, {literal(up_to_unclosed)}, '$0x')"
+    return f"regexp_replace({head}, {literal(_MARKUP)}, ' ') || {tail}"
+
+
 def plain_text(html: str) -> str:
     """The readable text of an HTML fragment on one line, with single spaces. Null stays null."""
     return f"trim(regexp_replace({without_markup(html)}, {literal(_LOOSE_SPACE)}, ' '))"
