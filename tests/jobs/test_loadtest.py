@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.plain_search import PlainIndex
 from tests.support.tables import read_rows, stored_rows
 from tillstone.operators.sharding import shard_by_key
 from tillstone.plans import clickstream, export, loadtest, search, warehouse
@@ -92,10 +93,20 @@ def test_clickstream_reports_on_two_million_events(spark, tmp_path):
     assert_rows(shard_by_key(users, ["user_id"], 2).groupBy("shard").count(), [(1, 50118), (2, 49882)])
 
 
-def test_searches_on_a_hundred_thousand_products(spark, tmp_path):
+def test_the_catalogue_has_broad_and_selective_terms_that_searches_find(spark, tmp_path):
     folder = str(tmp_path)
-    synthetic.catalog(spark, 100_000, seed=42).write.parquet(f"{folder}/products.parquet")
-    statistics = sorted(rows_of(search.search_category_stats(spark, folder)))
-    assert [row[:2] for row in statistics] == [("keyboards", 8333), ("laptops", 8333)]
-    assert [row[2] for row in statistics] == pytest.approx([75082.83, 75077.87], abs=0.05)
-    assert {row.weight // 1000 for row in search.search_ranked(spark, folder).collect()} == {4}
+    synthetic.catalog(spark, 3000, seed=42).write.parquet(f"{folder}/products.parquet")
+    plain = PlainIndex(read_rows(folder, "products"))
+    broad, middling, rare = (len(plain.ranked(synthetic.ranked_word(rank))) for rank in (1, 100, 5000))
+    assert broad > 1500 > 10 * middling > 100 * rare
+
+    text = f"{synthetic.ranked_word(2)} {synthetic.ranked_word(1, synthetic.CYRILLIC_SYLLABLES)}"
+    hits, prices = plain.ranked(text), defaultdict(list)
+    for doc, _ in hits:
+        prices[plain.documents[doc]["category"]].append(plain.documents[doc]["price"])
+    assert len(hits) > 50
+    assert_rows(search.search_ranked(spark, folder, text=text).select("id", "weight"), hits[:10])
+    assert_rows(
+        search.search_category_stats(spark, folder, text=text),
+        [(category, len(own), float(sum(own)) / len(own)) for category, own in prices.items()],
+    )
