@@ -2,20 +2,20 @@
 
 The model is a table of counts, so leaving one document out is a subtraction. That gives every
 document a prediction from a model trained on all the others, for the cost of training once.
+
+Only counts above zero are rows, and a document is weighed only for the labels that share a word with it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.sqltext import identifier, literal
+from tillstone.functions.sqltext import identifier
 from tillstone.functions.text import html_words
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import join_many, lookup
 from tillstone.runtime.scratch import materialize
 from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS
 
-# The model has a column per label. A column with more values than this is not a set of classes.
-MAX_LABELS = 2000
 SMOOTHING = 0.1
 # Log counts are added up as whole numbers of this unit, so sums don't depend on row order.
 _UNIT = 1e-6
@@ -34,68 +34,58 @@ def held_out_predictions(documents: DataFrame, label: str) -> DataFrame:
         "id", f"{identifier(label)} AS label", f"concat({', '.join(per_field)}) AS features"
     )
     examples = materialize(examples)
-    classes = _classes(examples)
-    if not classes:
-        return examples.selectExpr("id", "label", "label AS predicted", "1D AS confidence")
-    labels = [row.label for row in classes]
-    label_no = f"array_position(array({', '.join(map(literal, labels))}), label) - 1"
-    features = examples.selectExpr("id", "label", f"{label_no} AS label_no", "features").selectExpr(
-        "id", "label", "label_no", "explode_outer(features) AS feature"
+    features = examples.selectExpr("id", "label", "size(features) AS own_features", "explode(features) AS feature")
+    model = materialize(features.groupBy("feature", F.col("label").alias("candidate")).count())
+    classes = examples.groupBy(F.col("label").alias("candidate")).agg(
+        F.expr("count(*) AS documents"), F.expr("sum(size(features)) AS volume")
+    )
+    classes = materialize(classes)
+    decided = _decide(_evidence(features, model), classes, model.select("feature").distinct().count())
+    commonest, share = _by_frequency_alone(classes, examples.count())
+    return examples.join(decided, "id", "left").select(
+        "id",
+        "label",
+        F.coalesce("predicted", commonest).alias("predicted"),
+        F.coalesce("chance", share).alias("confidence"),
     )
-    model = materialize(_train(features, len(labels)))
-    return _decide(_evidence(features, model, len(labels)), classes, model.count())
-
 
-def _classes(examples: DataFrame) -> list:
-    sizes = examples.groupBy("label").agg(F.expr("count(*) AS documents"), F.expr("sum(size(features)) AS features"))
-    classes = sizes.orderBy("label").limit(MAX_LABELS + 1).collect()
-    if len(classes) > MAX_LABELS:
-        raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
-    return classes
 
+def _evidence(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Per document and `candidate` label: how far the other documents' counts raise its log likelihood.
 
-def _train(features: DataFrame, labels: int) -> DataFrame:
-    """Per feature and label: the smoothed log count as it is, and with one document taken out."""
-    counts = ", ".join(f"count_if(label_no = {number})" for number in range(labels))
-    counted = features.where("feature IS NOT NULL").groupBy("feature").agg(
-        F.expr("count(*) > 1 AS is_shared"), F.expr(f"array({counts}) AS counts")
-    )
-    return counted.selectExpr(
-        "feature",
-        "is_shared",
-        f"transform(counts, n -> bigint(ln(n + {SMOOTHING}D) / {_UNIT}D)) AS with_all",
-        f"transform(counts, n -> bigint(ln(greatest(n - 1, 0) + {SMOOTHING}D) / {_UNIT}D)) AS without_one",
+    `shared_features` counts the document's features that any other document has.
+    """
+    counted = join_many(features, model, "feature").withColumn("others", F.expr("count - int(candidate = label)"))
+    totals = model.groupBy("feature").agg(F.sum("count").alias("count"))
+    shared = lookup(features.select("id", "feature"), totals.where("count > 1"), "feature", "left_semi")
+    evidence = counted.where("others > 0").groupBy("id", "label", "own_features", "candidate").agg(
+        F.expr(f"sum(bigint(ln(1 + others / {SMOOTHING}D) / {_UNIT}D)) AS evidence")
     )
+    return evidence.join(shared.groupBy("id").agg(F.count("*").alias("shared_features")), "id")
 
 
-def _evidence(features: DataFrame, model: DataFrame, labels: int) -> DataFrame:
-    """Per document and label: the summed log counts of the features that other documents have too."""
-    sums = ", ".join(
-        f"sum(CASE WHEN is_shared THEN if(label_no = {n}, without_one[{n}], with_all[{n}]) ELSE 0 END)"
-        for n in range(labels)
+def _decide(evidence: DataFrame, classes: DataFrame, vocabulary: int) -> DataFrame:
+    """Turn evidence into log posteriors, and give the `predicted` label with its `chance`."""
+    own = "int(candidate = label)"
+    known_to_others = f"{vocabulary}L - own_features + shared_features"
+    volume = f"volume - {own} * own_features + {SMOOTHING}D * ({known_to_others})"
+    score = f"ln(documents - {own}) + evidence * {_UNIT}D - shared_features * ln({volume})"
+    ranked = lookup(evidence, classes, "candidate").groupBy("id").agg(
+        F.expr(f"sort_array(collect_list(struct(-({score}) AS loss, candidate))) AS ranked")
     )
-    return lookup(features, model, "feature", "left").groupBy("id", "label", "label_no").agg(
-        F.expr("count(feature) AS own_features"),
-        F.expr("count_if(is_shared) AS shared_features"),
-        F.expr(f"array({sums}) AS evidence"),
+    return ranked.selectExpr(
+        "id",
+        "ranked[0].candidate AS predicted",
+        "1 / aggregate(ranked, 0D, (total, rival) -> total + exp(ranked[0].loss - rival.loss)) AS chance",
     )
 
 
-def _decide(evidence: DataFrame, classes: list, vocabulary: int) -> DataFrame:
-    """Turn evidence into log posteriors. A label that only the document itself has gets no chance."""
-    described = ", ".join(
-        f"struct({literal(row.label)} AS label, {row.documents}L AS documents, {row.features}L AS features)"
-        for row in classes
-    )
-    own = "if(number = label_no, 1, 0)"
-    others = f"class.documents - {own}"
-    known_to_others = f"greatest({vocabulary} - own_features + shared_features, 1)"
-    volume = f"class.features - {own} * own_features + {SMOOTHING}D * {known_to_others}"
-    score = f"if({others} = 0, -1e18D, ln({others}) + evidence[number] * {_UNIT}D - shared_features * ln({volume}))"
-    scored = evidence.selectExpr("id", "label", f"transform(array({described}), (class, number) -> {score}) AS scores")
-    return scored.selectExpr(
-        "id",
-        "label",
-        f"array({described})[array_position(scores, array_max(scores)) - 1].label AS predicted",
-        "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores))) AS confidence",
-    )
+def _by_frequency_alone(classes: DataFrame, documents: int) -> tuple[Column, Column]:
+    """For a document that shares no word: the commonest label of the others, and its share among them."""
+    leaders = classes.orderBy(F.desc("documents"), "candidate").limit(2).collect()
+    options = [
+        F.struct(((F.col("label") == name).cast("long") - size).alias("deficit"), F.lit(name).alias("label"))
+        for name, size, _ in leaders
+    ]
+    best = F.array_min(F.array(*options).cast("array<struct<deficit: long, label: string>>"))
+    return best["label"], -best["deficit"] / max(documents - 1, 1)
