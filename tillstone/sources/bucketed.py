@@ -1,6 +1,6 @@
 """Bucketed tables, which Spark groups and joins by their key without a shuffle."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +11,10 @@ def write_bucketed(release: Release, name: str, rows: DataFrame, key: str, bucke
     """Write one sorted file per bucket as the export `name`, and return the bucketed table.
 
     Only a catalog can tell Spark about buckets, so the files are registered as an external table.
-    Its name is new for each write, which leaves the tables of earlier releases readable.
+    Each output folder has one such entry per name. Replacing it leaves the earlier files where they are.
     """
-    table = f"{name}_{uuid.uuid4().hex}"
+    table = f"{name}_{hashlib.sha256(release.path.encode()).hexdigest()[:32]}"
+    release.spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(table, "parquet", path=release.export_folder(name), compression="zstd")
     return release.spark.table(table)
