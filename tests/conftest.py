@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward_rows import AWKWARD_ROWS
+from tests.support.compare import plan_of
 from tests.support.tables import read_rows, write_tables
 from tillstone.operators import joins
 from tillstone.runtime import sizing
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +51,20 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all the tables, intermediate or stored, that are written during the test."""
+    plans, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def recording_write(self, *arguments, **options):
+        plans.append(plan_of(self._df))
+        return write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording_write)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the plans of large ones: nothing is broadcast, and hot keys are split."""

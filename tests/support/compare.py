@@ -1,6 +1,7 @@
 """Comparing a job's result with rows that were worked out another way."""
 
 import math
+import re
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
@@ -32,6 +33,11 @@ def plan_of(result: DataFrame) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def scans_of(table: str, plan: str) -> list[str]:
+    """The sections of a plan that describe a scan of the input or stored table of this name."""
+    return [section for section in plan.split("\n\n") if re.search(rf"Location: .*/{table}(/load=|\.parquet)", section)]
+
+
 def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order. Doubles may differ in their last digits."""
     actual = sorted(rows_of(result) if isinstance(result, DataFrame) else map(tuple, result), key=_order)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import identifier, literal
 from tillstone.operators.relational import union_tagged
+from tillstone.runtime.sizing import file_count
 
 # A sketch of 2^14 registers has a standard error of 0.8% and takes 16 KiB.
 _SKETCH_BITS = 14
@@ -18,6 +19,15 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged(counts, "table_name")
 
 
+def files_and_rows(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """The `file_count` and `row_count` of each stored table, named in the column `tag`."""
+    sizes = {
+        name: rows.selectExpr(f"{file_count(rows)}L AS file_count", "count(*) AS row_count")
+        for name, rows in tables.items()
+    }
+    return union_tagged(sizes, tag)
+
+
 def column_statistics(rows: DataFrame) -> DataFrame:
     """One row per column, from a single pass: rows, nulls, estimated distinct values and range."""
     columns = ", ".join(_statistics(name, kind) for name, kind in rows.dtypes)

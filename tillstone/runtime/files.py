@@ -17,8 +17,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def is_folder(self, name: str) -> bool:
-        return self._files.isDirectory(self._as_path(self / name))
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._as_path(self / name))
+
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at the path."""
+        return self._files.isDirectory(self._as_path(self.path))
 
     def total_bytes(self) -> int:
         """The size of everything in the folder."""
@@ -28,11 +32,6 @@ class Folder:
         """The names that match a pattern, sorted."""
         return [self._name(status) for status in self._matches(pattern)]
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches a pattern."""
-        matches = self._matches(pattern)
-        return self._name(matches[len(matches) - 1]) if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._as_path(self / name))
         try:
@@ -41,9 +40,12 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole under its name. Returns False if the name is taken."""
-        target = self._as_path(self / name)
-        if self._files.exists(target):
+        """Make a file appear whole under its name. Returns False if the name is taken.
+
+        Of two writers at the very same moment, only a file system whose rename refuses a taken name,
+        such as HDFS, turns one away. An object store or a local disk can let both through.
+        """
+        if name in self:
             return False
         draft = self._as_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
@@ -51,7 +53,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._files.rename(draft, target)
+        return self._files.rename(draft, self._as_path(self / name))
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._as_path(self / pattern)) or []

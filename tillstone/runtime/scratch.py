@@ -60,5 +60,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for own_folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        remove_own_folders(spark, made)
+
+
+def remove_own_folders(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders that the caller has itself written in this run, under names that it made up."""
+    for own_folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)

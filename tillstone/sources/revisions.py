@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.sources.keyed import KeyedTable, Keys, bucket_count
 from tillstone.sources.layout import UNORDERED, Layout
 from tillstone.sources.store import Release, Store
 
@@ -32,7 +33,8 @@ class RevisedTable:
 
     def revise(self, release: Release, keys: DataFrame, rows: DataFrame) -> None:
         """Retire the rows that earlier releases hold for `keys`, and add `rows`."""
-        release.append(self._retired, keys.select(self.key, _revision(release).alias("retired_in")))
+        retired = keys.select(self.key, _revision(release).alias("retired_in"))
+        release.append(self._retired, retired, Layout(sort_by=(self.key,)))
         release.append(self.name, rows.withColumn("revision", _revision(release)), self.layout)
 
     def read(self, store: Store) -> DataFrame:
@@ -46,7 +48,39 @@ class RevisedTable:
 
     def added_by(self, release: Release) -> DataFrame:
         """The rows that this release, which is still open, has written."""
-        return release.read(self.name).where(F.col("revision") == _revision(release)).drop("revision")
+        return release.read_own(self.name).where(F.col("revision") == _revision(release)).drop("revision")
+
+
+@dataclass(frozen=True)
+class RecordTable:
+    """A `RevisedTable` in the layout of a `KeyedTable`, so that both changes and fetches cost what they touch."""
+
+    name: str
+    key: str
+
+    def rewrite(self, release: Release, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._keyed.start(release, bucket_count(rows))
+        self._revised(release).rewrite(release, rows)
+
+    def revise(self, release: Release, keys: DataFrame, rows: DataFrame) -> None:
+        """Retire the rows that earlier releases hold for `keys`, and add `rows`."""
+        self._revised(release).revise(release, keys, rows)
+
+    def read(self, store: Store) -> DataFrame:
+        """All rows that count."""
+        return self._revised(store).read(store).drop("bucket")
+
+    def fetch(self, store: Store, keys: Keys) -> DataFrame:
+        """The rows that count for these keys."""
+        return self._keyed.narrowed(store, self._revised(store).read(store), keys)
+
+    @property
+    def _keyed(self) -> KeyedTable:
+        return KeyedTable(self.name, self.key)
+
+    def _revised(self, store: Store) -> RevisedTable:
+        return RevisedTable(self.name, self.key, self._keyed.layout(store))
 
 
 def _revision(release: Release):

@@ -7,24 +7,27 @@ file that lists the folders of every table:
     <output>/_releases/00000002.json
     <output>/<table>/load=<id>/<partition>=<value>/part-....parquet
 
-A run that stops half way leaves only unlisted folders, and running it again is safe. Nothing is
-ever deleted here; `Store.unused_folders` names what a clean-up policy may remove.
+A run that stops half way leaves only unlisted folders, and running it again is safe. A run can
+remove folders that it wrote itself; for all others, `Store.unused_folders` names what may go.
 """
 
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import replace
-from urllib.parse import quote, unquote
+from itertools import count
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import ConcurrentReleaseError
 from tillstone.runtime.constants import empty_table
 from tillstone.runtime.files import Folder
-from tillstone.runtime.scratch import scratch_folder
+from tillstone.runtime.scratch import remove_own_folders, scratch_folder
 from tillstone.runtime.threads import ActionPool
 from tillstone.sources.layout import UNORDERED, Layout
 
@@ -39,9 +42,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        latest = self._folder.last("_releases/*.json")
-        listing = json.loads(self._folder.read_text(latest)) if latest else {}
-        self.number: int = listing.get("number", 0)
+        self.number = _latest_number(self._folder)
+        listing = json.loads(self._folder.read_text(_listing_name(self.number))) if self.number else {}
         self.notes: dict = listing.get("notes", {})
         self._schemas: dict[str, dict] = listing.get("schemas", {})
         self._folders: dict[str, list[str]] = listing.get("folders", {})
@@ -65,13 +67,18 @@ class Store:
         """The paths that hold the files of a table or export."""
         return [self._folder / folder for folder in self._listed(name)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. If one of its folders is missing this fails, rather than answer in part."""
-        folders, schema = self.folders(name), self.schema(name)
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder / _folder_name(name))
-        return reader.parquet(*folders).select(schema.names)
+    def partitions(self, name: str, column: str) -> set[str]:
+        """The values, as text, that a table has of one of its partition columns."""
+        return {_partition_values(folder)[column] for folder in self._listed(name)}
+
+    def read(self, name: str, *same_family: str) -> DataFrame:
+        """A table's rows, and those of any others of its family. A missing folder is an error, not fewer rows."""
+        folders = [folder for table in (name, *same_family) for folder in self._listed(table)]
+        return self._scan(folders, self.schema(name))
+
+    def read_all_files(self, name: str) -> DataFrame:
+        """The rows in all the files that still exist of a table whose shape never changed, in use or not."""
+        return self._scan(self._folder.glob(f"{quote(name, safe='')}/load=*"), self.schema(name))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished runs. They may go once no reader or writer is running."""
@@ -83,6 +90,12 @@ class Store:
             found = [inner for folder in found if folder in parents for inner in self._folder.glob(f"{folder}/*=*")]
         return sorted(self._folder / folder for folder in unused)
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder / folders[0].split("/")[0])
+        return reader.parquet(*(self._folder / folder for folder in folders)).select(schema.names)
+
     def _listed(self, name: str) -> list[str]:
         if name not in self._folders:
             raise KeyError(f"{self.path} has no table {name!r}")
@@ -94,10 +107,15 @@ class Release(Store):
 
     Writes start at once and run side by side. Reading a table waits for its writes, so a job can
     check what it wrote before anyone else sees it. Without a path, a new scratch folder is used.
+
+    With `merge_every`, that many appends to a table are merged into one load, that many of those
+    into one again, and so on. A stream's folders then grow with the logarithm of its batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, merge_every: int | None = None):
         super().__init__(spark, path or scratch_folder(spark))
+        self._merge_every = merge_every
+        self._own_folders: list[str] = []
         self._pool = ActionPool(spark)
         self._writes: dict[str, list[Future]] = {}
         self._opened_as = self._listing()
@@ -110,7 +128,7 @@ class Release(Store):
         if error is not None or self._listing() == self._opened_as:
             return
         self.number += 1
-        if not self._folder.create_text(f"_releases/{self.number:08d}.json", self._listing()):
+        if not self._folder.create_text(_listing_name(self.number), self._listing()):
             raise ConcurrentReleaseError(f"another run published to {self.path}; run this one again")
 
     def create(self, name: str, schema: str | StructType, layout: Layout = UNORDERED) -> None:
@@ -126,12 +144,35 @@ class Release(Store):
         """Add rows to a table, creating it if it is absent. A table that has files keeps their partitioning."""
         if self._folders.get(name):
             layout = replace(layout, partition_by=tuple(_partition_values(self._folders[name][0])))
-        rows = layout.arrange(rows)
+        arranged = layout.arrange(rows)
         if name not in self:
-            self._start(name, rows.schema)
-        if _types(rows.schema) != _types(self.schema(name)):
-            raise ValueError(f"{name} holds {_types(self.schema(name))}, not {_types(rows.schema)}")
-        self._writes.setdefault(name, []).append(self._pool.submit(self._write, name, rows, layout))
+            self._start(name, arranged.schema)
+        if _types(arranged.schema) != _types(self.schema(name)):
+            raise ValueError(f"{name} holds {_types(self.schema(name))}, not {_types(arranged.schema)}")
+        load = _new_load(name)
+        if self._merge_every:
+            tier, merged = self._take_full_tiers(name)
+            load = _new_load(name, f"tier{tier}-")
+            if merged:
+                arranged = layout.arrange(rows.unionByName(self._scan(merged, self.schema(name)).select(rows.columns)))
+        self._writes.setdefault(name, []).append(self._pool.submit(self._write, load, arranged, layout))
+
+    def append_each(self, family: str, names: Sequence[str], rows: DataFrame, layout: Layout) -> None:
+        """Add to many tables of one shape in a single write. Each row's `table` is one of the `names`.
+
+        The tables lie in the folder of their `family`, and are read with their URL-encoded name in `table`.
+        """
+        layout = replace(layout, partition_by=("table", *layout.partition_by))
+        rows = layout.arrange(rows.withColumn("table", F.url_encode("table")))
+        for name in names:
+            if name not in self:
+                self._start(name, rows.schema)
+        for folder in self._write(_new_load(family), rows, layout):
+            self._listed(unquote_plus(_partition_values(folder)["table"])).append(folder)
+
+    def read_own(self, name: str) -> DataFrame:
+        """The rows in those folders of a table that this release has written."""
+        return self._scan(sorted(set(self._listed(name)) & set(self._own_folders)), self.schema(name))
 
     def export_folder(self, name: str) -> str:
         """A new path for files in another format. They replace the earlier export of that name."""
@@ -152,14 +193,37 @@ class Release(Store):
             self._schemas.pop(name, None)
             del self._folders[name]
 
+    def remove_own_retired_folders(self) -> int:
+        """After later releases of the same run: remove what this one wrote and the latest no longer lists.
+
+        Only a published release can retire a folder, so a stop at any moment loses no row. Returns
+        the number of folders removed.
+        """
+        latest = Store(self.spark, self.path)
+        retired = set(self._own_folders) - {folder for name in latest.names() for folder in latest._listed(name)}
+        remove_own_folders(self.spark, [self._folder / folder for folder in retired])
+        self._own_folders = [folder for folder in self._own_folders if folder not in retired]
+        return len(retired)
+
     def _start(self, name: str, schema: StructType) -> None:
         self.drop(name)
         self._schemas[name], self._folders[name] = schema.jsonValue(), []
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> list[str]:
-        load = _new_load(name)
+    def _take_full_tiers(self, name: str) -> tuple[int, list[str]]:
+        """The lowest tier that has room for one more load, and the folders of those below it, now unlisted."""
+        taken = []
+        for tier in count():
+            folders = {folder for folder in self._listed(name) if f"/load=tier{tier}-" in folder}
+            if len({folder.split("/")[1] for folder in folders}) + 1 < self._merge_every:
+                return tier, taken
+            taken += sorted(folders)
+            self._folders[name] = [folder for folder in self._folders[name] if folder not in folders]
+
+    def _write(self, load: str, rows: DataFrame, layout: Layout) -> list[str]:
         rows.write.parquet(self._folder / load, partitionBy=list(layout.partition_by), compression="zstd")
-        return self._folder.glob(load + "/*=*" * len(layout.partition_by)) if layout.partition_by else [load]
+        folders = self._folder.glob(load + "/*=*" * len(layout.partition_by)) if layout.partition_by else [load]
+        self._own_folders.extend(folders)
+        return folders
 
     def _listed(self, name: str) -> list[str]:
         folders, writes = super()._listed(name), self._writes.get(name, [])
@@ -174,12 +238,20 @@ class Release(Store):
         return json.dumps(listing, sort_keys=True)
 
 
-def _folder_name(table: str) -> str:
-    return quote(table, safe="")
+def _listing_name(number: int) -> str:
+    return f"_releases/{number:08d}.json"
+
+
+def _latest_number(folder: Folder) -> int:
+    """Releases count from 1 without gaps, so a few probes find the last one without listing them all."""
+    beyond = 1
+    while _listing_name(beyond) in folder:
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: _listing_name(number) not in folder) - 1
 
 
-def _new_load(table: str) -> str:
-    return f"{_folder_name(table)}/load={uuid.uuid4()}"
+def _new_load(table: str, prefix: str = "") -> str:
+    return f"{quote(table, safe='')}/load={prefix}{uuid.uuid4()}"
 
 
 def _partition_values(folder: str) -> dict[str, str]:
