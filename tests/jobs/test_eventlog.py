@@ -68,7 +68,7 @@ def test_sync_survives_a_stop_and_a_second_run_changes_nothing(spark, data_dir,
         raise InterruptedError
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(replicas, "confirm_same_rows", stop)
+        stopped.setattr(replicas, "confirm_same_copies", stop)
         eventlog.sync_replicas(spark, data_dir, output)
     assert len(stored_rows(Store(spark, output), "events_of_r3")) == len(events_of(data_dir, "r3"))
 
@@ -83,6 +83,20 @@ def test_sync_survives_a_stop_and_a_second_run_changes_nothing(spark, data_dir,
     assert Store(spark, output).number == store.number
 
 
+def test_more_than_a_thousand_copies_are_compared_and_repaired(spark, data_dir, tmp_path, output):
+    first = events_of(data_dir, "r1")[0]
+    source = [first, {**first, "payload": "batch=second"}]
+    names = ["", "a/b=c %41+*", "копия", *(f"copy {number}" for number in range(998))]
+    held = [source, source, source[:1], [*source, first]]
+    events = source + [{**row, "replica_name": name} for at, name in enumerate(names) for row in held[at % 50 % 4]]
+    folder = write_tables(tmp_path, replica_events=events)
+    assert_matches_sql(eventlog.replica_backlog(spark, folder), sql.BATCH_BACKLOG, folder)
+    assert_matches_sql(eventlog.sync_replicas(spark, folder, output), sql.REPAIRS, folder)
+    store = Store(spark, output)
+    assert store.names() == sorted(f"events_of_{name}" for name in [*names, "r1", "r2", "r3"])
+    assert [store.read(f"events_of_{name}").count() for name in names[:4]] == [2] * 4
+
+
 def test_even_identical_events_are_spread(spark, data_dir, tmp_path):
     folder = write_tables(tmp_path, replica_events=events_of(data_dir, "r1")[:1] * 900 + events_of(data_dir, "r2"))
     assert sorted(rows_of(eventlog.spread_events_evenly(spark, folder))) == [

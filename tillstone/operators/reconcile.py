@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import IntegrityError
 from tillstone.functions.hashing import checksum, row_hash
+from tillstone.functions.sqltext import array_of
+from tillstone.operators.joins import join_many, lookup
 from tillstone.operators.relational import union_tagged
+from tillstone.runtime.scratch import materialize
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -18,58 +21,47 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 def confirm_same_rows(columns: Sequence[str], copies: dict[str, DataFrame]) -> int:
     """The row count that all named copies share; an `IntegrityError` if their fingerprints differ."""
     rows = union_tagged({name: copy.select(*columns) for name, copy in copies.items()}, "_copy")
-    per_copy = rows.groupBy("_copy").agg(*fingerprint(columns)).collect()
+    return confirm_same_copies(rows, "_copy", list(copies), columns)
+
+
+def confirm_same_copies(rows: DataFrame, name_column: str, names: Sequence[str], columns: Sequence[str]) -> int:
+    """Like `confirm_same_rows`, for copies that lie in one table and are told apart by `name_column`."""
+    per_copy = rows.groupBy(name_column).agg(*fingerprint(columns)).collect()
     found = {name: (count, int(total)) for name, count, total in per_copy}
-    fingerprints = {name: found.get(name, (0, 0)) for name in copies}
+    fingerprints = {name: found.get(name, (0, 0)) for name in names}
     if len(set(fingerprints.values())) > 1:
         raise IntegrityError(f"row counts and checksums differ: {fingerprints}")
     return next(iter(fingerprints.values()))[0]
 
 
-def beside_source(
-    rows: DataFrame,
-    name_column: str,
-    source: str,
-    copies: Sequence[str],
-    keys: Sequence[str],
-    measures: dict[str, Column],
-) -> DataFrame:
-    """One row per key and copy, with `source_<measure>` and `copy_<measure>` side by side.
-
-    `rows` holds all copies, told apart by `name_column`. A measure is summed over the key's rows in
-    one copy, and is 0 if it has none. All copies are compared in one aggregation, without a join.
-    """
-    names = [source, *copies]
-    sums = [
-        F.coalesce(F.sum(F.when(F.col(name_column) == name, value)), F.lit(0)).alias(f"_{measure}_{number}")
-        for number, name in enumerate(names)
-        for measure, value in measures.items()
-    ]
-    sides = [
-        F.struct(
-            F.lit(name).alias(name_column),
-            *(F.col(f"_{measure}_0").alias(f"source_{measure}") for measure in measures),
-            *(F.col(f"_{measure}_{number}").alias(f"copy_{measure}") for measure in measures),
-        )
-        for number, name in enumerate(copies, 1)
-    ]
-    return rows.groupBy(*keys).agg(*sums).select(*keys, F.inline(F.array(*sides)))
-
-
 def differing_groups(
     rows: DataFrame, name_column: str, source: str, copies: Sequence[str], group: str, columns: Sequence[str]
 ) -> DataFrame:
-    """The groups whose fingerprint in a copy is not the source's, with `source_rows` and `copy_rows`."""
-    hashed = rows.select(name_column, group, row_hash(*columns).alias("_hash"))
-    measures = {"rows": F.lit(1), "hashes": F.col("_hash").cast("decimal(20,0)")}
-    compared = beside_source(hashed, name_column, source, copies, [group], measures)
-    differing = compared.where("source_rows != copy_rows OR source_hashes != copy_hashes")
+    """The pairs of copy and group whose fingerprint is not the source's, with `source_rows` and `copy_rows`.
+
+    `rows` holds the source and all copies, told apart by `name_column`. Only fingerprints are shuffled.
+    """
+    prints = materialize(rows.groupBy(name_column, group).agg(*fingerprint(columns)))
+    is_source = F.col(name_column) == source
+    wanted = prints.where(is_source).withColumn(name_column, F.expr(f"explode({array_of(copies)})"))
+    compared = wanted.toDF(name_column, group, "source_rows", "source_checksum").join(
+        prints.where(~is_source).toDF(name_column, group, "copy_rows", "copy_checksum"), [name_column, group], "full"
+    )
+    differing = compared.fillna(0).where("source_rows != copy_rows OR source_checksum != copy_checksum")
     return differing.select(name_column, group, "source_rows", "copy_rows")
 
 
 def differing_rows(
-    rows: DataFrame, name_column: str, source: str, copies: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, name_column: str, source: str, suspects: DataFrame, group: str, columns: Sequence[str]
 ) -> DataFrame:
-    """The distinct rows that a copy holds `copy_rows` times and the source another number, `source_rows`."""
-    compared = beside_source(rows, name_column, source, copies, columns, {"rows": F.lit(1)})
-    return compared.where("source_rows != copy_rows")
+    """The distinct rows that a copy holds `copy_rows` times and the source another number, `source_rows`.
+
+    Only the `suspects`, pairs of copy and group, are looked into, so a sound copy adds no work.
+    """
+    pairs, is_source = suspects.select(name_column, group), F.col(name_column) == source
+    wanted = join_many(rows.where(is_source).drop(name_column), pairs, group)
+    held = lookup(rows.where(~is_source), pairs, [name_column, group], "left_semi")
+    counted = union_tagged({"source": wanted, "copy": held}, "_side").groupBy(name_column, *columns).agg(
+        F.expr("count_if(_side = 'source') AS source_rows"), F.expr("count_if(_side = 'copy') AS copy_rows")
+    )
+    return counted.where("source_rows != copy_rows")

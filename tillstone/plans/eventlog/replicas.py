@@ -5,21 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstone.operators.reconcile import confirm_same_rows, differing_groups, differing_rows
-from tillstone.operators.relational import repeat_rows, union_tagged
+from tillstone.operators.joins import join_many, lookup
+from tillstone.operators.reconcile import confirm_same_copies, differing_groups, differing_rows
+from tillstone.operators.relational import repeat_rows
 from tillstone.plans.eventlog.log import BATCH_NAME, EVENT_COLUMNS, EVENT_MONTH, LOG_LAYOUT, SOURCE, summary
 from tillstone.runtime.constants import values_table
 from tillstone.runtime.scratch import materialize
-from tillstone.runtime.sizing import can_broadcast
 from tillstone.sources.delimited import publish_summary
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
 
 # Copies that are reported even if they have lost every row.
 EXPECTED_COPIES = ("r2", "r3")
-# Each copy becomes a column of a comparison. Far more names than this are no list of copies.
-MAX_COPIES = 1000
 
+_FAMILY = "replicas"
 _TABLE_PREFIX = "events_of_"
 
 
@@ -79,10 +78,9 @@ def sync_replicas(
     """
     events = read_table(spark, data_dir, "replica_events")
     with Release(spark, output) as stored:
-        for name in (source, *_copy_names(events, source, copies)):
-            if _TABLE_PREFIX + name not in stored:
-                own_events = events.where(F.col("replica_name") == name).select(*EVENT_COLUMNS)
-                stored.replace(_TABLE_PREFIX + name, own_events, LOG_LAYOUT)
+        known = _stored_names(stored)
+        if new := sorted({source, *_copy_names(events, source, copies)} - set(known)):
+            _append(stored, new, events.where(~F.col("replica_name").isin(known)))
     with Release(spark, stored.path) as release:
         repairs = repair_copies(release, source)
     return repairs
@@ -94,9 +92,8 @@ def repair_copies(release: Release, source: str) -> DataFrame:
     Missing events are appended. A month in which a copy has too many is taken whole from the source,
     since its files must be rewritten anyway and a plain copy needs no shuffle.
     """
-    tables = _stored_replicas(release)
-    copies = [name for name in tables if name != source]
-    _, differences = _differences(union_tagged(tables, "replica_name"), source, copies)
+    names, events = _stored_names(release), _stored_events(release)
+    _, differences = _differences(events, source, [name for name in names if name != source])
     repairs = materialize(
         differences.selectExpr(
             "replica_name",
@@ -105,42 +102,51 @@ def repair_copies(release: Release, source: str) -> DataFrame:
             "abs(source_rows - copy_rows) AS copies",
         )
     )
-    to_rewrite = F.expr(f"collect_set(string({EVENT_MONTH})) FILTER (WHERE repair = 'remove')")
-    for name, months in repairs.groupBy("replica_name").agg(to_rewrite).collect():
-        _repair(release, _TABLE_PREFIX + name, tables[source], repairs.where(F.col("replica_name") == name), months)
-    confirm_same_rows(EVENT_COLUMNS, _stored_replicas(release))
+    if not repairs.isEmpty():
+        _repair(release, events.where(F.col("replica_name") == source), repairs)
+    confirm_same_copies(_stored_events(release), "replica_name", names, EVENT_COLUMNS)
     return repairs
 
 
-def _repair(release: Release, table: str, source: DataFrame, repairs: DataFrame, months: list[str]) -> None:
-    """Take the given months of one copy from the source, and append what the other months lack."""
-    refetched = source.where(F.col("event_month").cast("string").isin(months)).select(*EVENT_COLUMNS)
-    missing = repairs.where(~F.expr(EVENT_MONTH).cast("string").isin(months)).select(*EVENT_COLUMNS, "copies")
-    release.drop_partitions(table, "event_month", lambda month: month in months)
-    release.append(table, refetched.union(repeat_rows(missing, "copies")), LOG_LAYOUT)
+def _repair(release: Release, source: DataFrame, repairs: DataFrame) -> None:
+    """Repair all copies in one write."""
+    folder = ["replica_name", "event_month"]
+    repairs = repairs.withColumn("event_month", F.expr(EVENT_MONTH))
+    spoilt = materialize(repairs.where("repair = 'remove'").select(folder).distinct())
+    refetched = join_many(source.drop("replica_name"), spoilt, "event_month").drop("event_month")
+    missing = lookup(repairs, spoilt, folder, "left_anti").select("replica_name", *EVENT_COLUMNS, "copies")
+    for name, months in spoilt.groupBy("replica_name").agg(F.expr("collect_set(string(event_month))")).collect():
+        release.drop_partitions(_TABLE_PREFIX + name, "event_month", months.__contains__)
+    _append(release, _stored_names(release), refetched.unionByName(repeat_rows(missing, "copies")))
 
 
-def _stored_replicas(release: Release) -> dict[str, DataFrame]:
-    tables = [table for table in release.names() if table.startswith(_TABLE_PREFIX)]
-    return {table.removeprefix(_TABLE_PREFIX): release.read(table) for table in tables}
+def _append(release: Release, names: Sequence[str], events: DataFrame) -> None:
+    routed = events.selectExpr(f"'{_TABLE_PREFIX}' || replica_name AS table", *EVENT_COLUMNS)
+    release.append_each(_FAMILY, [_TABLE_PREFIX + name for name in names], routed, LOG_LAYOUT)
+
+
+def _stored_names(release: Release) -> list[str]:
+    return [table.removeprefix(_TABLE_PREFIX) for table in release.names() if table.startswith(_TABLE_PREFIX)]
+
+
+def _stored_events(release: Release) -> DataFrame:
+    """The events of all stored copies, in one scan."""
+    events = release.read(*(_TABLE_PREFIX + name for name in _stored_names(release)))
+    name = f"substr(url_decode(table), {len(_TABLE_PREFIX) + 1})"
+    return events.selectExpr(f"{name} AS replica_name", *EVENT_COLUMNS, "event_month")
 
 
 def _copy_names(events: DataFrame, source: str, expected: Sequence[str]) -> list[str]:
-    found = events.select("replica_name").distinct().limit(MAX_COPIES + 1).collect()
-    if len(found) > MAX_COPIES:
-        raise ValueError(f"cannot compare more than {MAX_COPIES} copies at once")
+    found = events.select("replica_name").distinct().collect()
     return sorted({*expected, *(name for (name,) in found)} - {source})
 
 
 def _differences(events: DataFrame, source: str, copies: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The batches, and the distinct events, in which a copy differs from the source.
 
-    Batches are compared by fingerprint, which shuffles no event. While the list of differing batches
-    can be broadcast, only their events are shuffled for the exact comparison; beyond that, all are.
+    Batches are compared by fingerprint, which shuffles no event. Events are then counted only for
+    the pairs of copy and batch that differ.
     """
     events = events.selectExpr("replica_name", *EVENT_COLUMNS, f"{BATCH_NAME} AS batch_name")
     batches = materialize(differing_groups(events, "replica_name", source, copies, "batch_name", EVENT_COLUMNS))
-    suspect = batches.select("batch_name")
-    if can_broadcast(suspect):
-        events = events.join(suspect, "batch_name", "left_semi")
-    return batches, differing_rows(events, "replica_name", source, copies, EVENT_COLUMNS)
+    return batches, differing_rows(events, "replica_name", source, batches, "batch_name", EVENT_COLUMNS)
