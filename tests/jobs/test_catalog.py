@@ -1,13 +1,14 @@
 import json
+import re
 
 import pytest
 
 from tests.support.awkward_rows import CHANGE_CASES, product
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of, scans_of
 from tests.support.plain_catalog import check, in_order, parse_json, replay
 from tests.support.random_feed import random_feed
 from tests.support.tables import data_files, read_rows, stored_rows, write_tables
-from tillstone.plans import catalog
+from tillstone.plans import catalog, search, upkeep
 from tillstone.plans.catalog import sql
 from tillstone.plans.catalog.exchange import load_bulk_lines, with_attributes
 from tillstone.sources.store import Release, Store
@@ -29,7 +30,7 @@ def test_bulk_lines_load_back_intact(spark, data_dir, output):
         row["id"]: {**row, "tags": parse_json(row["tags"]), "created_at": row["created_at"].replace(microsecond=0)}
         for row in products
     }
-    batches = [file.read_bytes().splitlines() for file in data_files(Store(spark, output), "bulk_lines", "json")]
+    batches = [file.read_bytes().splitlines() for file in data_files(Store(spark, output), "bulk_lines", "txt")]
     assert max(map(len, batches)) == 25
     inserts = {line["id"]: line for line in (json.loads(line)["insert"] for batch in batches for line in batch)}
     assert inserts[-2]["index"] == "products" and list(inserts[-2]["doc"]) == list(products[0])[1:]
@@ -101,6 +102,23 @@ def test_changes_take_effect_as_if_applied_one_by_one(spark, data_dir, tmp_path,
     assert by_id(merged) == {row["id"]: row for row in replay(products, changes)}
 
 
+def test_products_are_fetched_by_id_before_and_after_their_changes(spark, data_dir, output):
+    def answer(row: dict | None) -> tuple:
+        return (False, None, None, None) if row is None else (True, row["title"], row["price"], row["rating"])
+
+    products, changes = read_rows(data_dir, "products"), read_rows(data_dir, "product_changes")
+    before, after = ({row["id"]: row for row in rows} for rows in (products, replay(products, changes)))
+    wanted = {change["product_id"] for change in changes} - {None}
+    expected = [(key, *answer(before.get(key)), *answer(after.get(key))) for key in wanted]
+    assert_rows(catalog.lookup_products_by_id(spark, data_dir, output), expected)
+
+    key = max(wanted & set(after))
+    fetched = upkeep.fetch_products(spark, output, ids=[key])
+    [scan] = scans_of("products_by_id", plan_of(fetched))
+    assert re.search(rf"PartitionFilters: .*bucket.*\nPushedFilters: .*EqualTo\(id,{key}\)", scan)
+    assert_rows(fetched.select("id", "title"), [(key, after[key]["title"])])
+
+
 def test_categories_are_predicted_well_and_repeatably(spark, samples):
     first, second = (
         sorted(catalog.learn_product_categories(spark, str(samples / "sf0.01")).collect()) for _ in range(2)
@@ -123,3 +141,33 @@ def test_a_products_own_label_does_not_help_to_predict_it(spark, tmp_path):
     assert predictions[0][99].predicted_category == predictions[1][99].predicted_category == "mice"
     assert predictions[0][99].confidence == pytest.approx(predictions[1][99].confidence)
     assert predictions[0][11].predicted_category == "cables"
+
+
+def test_thousands_of_categories_are_learnt(spark, tmp_path):
+    products = [product(n, f"kind{n // 2} aisle{n // 40}", category=f"c{n // 2}") for n in range(4002)]
+    predictions = catalog.learn_product_categories(spark, write_tables(tmp_path, products=products))
+    assert rows_of(predictions.selectExpr("count_if(agrees)", "count(DISTINCT predicted_category)")) == [(4002, 2001)]
+
+
+def test_json_numbers_keep_their_exact_value(spark, data_dir, tmp_path):
+    numbers = ["1e400", "1e-400", "1234567" * 6 + "1", "12.0000000000000001e0", "1200E-2", "0.12e+2", "-12", "-0.0"]
+    template = '{"warranty_months": "x", "in": [N, "1: \\" 2"],\n"warranty_months": N}'
+    tags = [template.replace("N", number) for number in numbers]
+    products = [product(n, "Old", tags=text) for n, text in enumerate(tags)]
+    some_change = read_rows(data_dir, "product_changes")[0]
+    changes = [
+        {**some_change, "change_id": n, "op": "replace", "product_id": n, "doc": f'{{"title": "New", "tags": {text}}}'}
+        for n, text in enumerate(tags)
+    ]
+    folder = write_tables(tmp_path, products=products, product_changes=changes)
+    results = [
+        catalog.bulk_load_catalog(spark, folder).select("id", "tags"),
+        catalog.apply_product_changes(spark, folder).where("title = 'New'").select("id", "tags"),
+        catalog.add_product_attributes(spark, folder).select("id", "attributes"),
+    ]
+    for result in results:
+        assert [parse_json(text) for _, text in sorted(result.collect())] == list(map(parse_json, tags))
+    for fragment, ids in {"12": {4, 5}, "10e399": {0}, "0": {7}, numbers[3]: {3}}.items():
+        found = search.json_containment_search(spark, folder, fragment=f'{{"warranty_months": {fragment}}}')
+        assert {row.id for row in found.collect()} == ids
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

@@ -1,49 +1,96 @@
-"""Strict JSON parsing that keeps each value's type, so that 12 and "12" stay apart."""
+"""Strict JSON handling that keeps each value's type, and each number's own digits.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's parsers round numbers through a double, and give 12 and "12" as the same text. So before
+parsing, every string and number is turned into a tagged string: "abc" into ":abc", and 12 into
+"12:". Values are handed on as JSON text. The helpers without a DataFrame take and return SQL text.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.sqltext import identifier
+from tillstone.functions.sqltext import identifier, let, literal
 from tillstone.operators.relational import with_column_once
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_NEITHER = r'[^-"\d]'
+# Tagging stops at the first token that is malformed, or is a number in a key's place. The parser then refuses the text.
+_NEXT_TOKEN = rf'\G({_NEITHER}*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
+_TAGGED_TOKEN = rf'"([^":]++):"|("):({_CHARACTERS}")'
 
-def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Make Spark read {"a": 1, "a": 2} as {"a": 2}. By default it takes the text for invalid."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def with_json(rows: DataFrame, column: str, name: str, as_type: str = "variant") -> DataFrame:
-    """Add the parsed text of `column`; null unless it is exactly one JSON value that fits the type.
+def valid_json(text: str) -> str:
+    """The text if it is exactly one JSON value, else null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array
     with its own hash after it, and counts only if that hash comes out as the second element.
     """
-    keep_last_of_repeated_keys(rows.sparkSession)
-    text, parsed = identifier(column), "_wrapped_json"
-    wrapped = with_column_once(rows, parsed, F.expr(f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"))
-    is_whole = f"try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})"
-    value = F.expr(f"if({is_whole}, try_variant_get({parsed}, '$[0]', '{as_type}'), NULL)")
-    return with_column_once(wrapped, name, value).drop(parsed)
+    elements = f"from_json('[' || {_tagged(text)} || ',' || xxhash64({text}) || ']', 'array<string>', {_STRICT})"
+    return f"if(get({elements}, 1) = string(xxhash64({text})), {text}, NULL)"
+
+
+def json_members(text: str) -> str:
+    """A map from each top-level key of a JSON object to its last value; null for any other text."""
+    parsed = f"from_json({_tagged(valid_json(text))}, 'map<string, string>')"
+    value = let("value", "values[array_position(keys, key) - 1]", _restored("value"))
+    entries = f"transform(array_distinct(keys), key -> struct(substr(key, 2), {value}))"
+    from_last = let("keys", "reverse(map_keys(object))", let("values", "reverse(map_values(object))", entries))
+    return f"map_from_entries({let('object', parsed, from_last)})"
 
 
 def with_json_members(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the top-level members of a JSON object as a map of variants; null for any other text."""
-    return with_json(rows, column, name, "map<string, variant>")
+    """Add the `json_members` of a column, parsed once however often they are used."""
+    return with_column_once(rows, name, F.expr(json_members(identifier(column))))
 
 
-def json_text(value: Column) -> Column:
-    """A variant as JSON text; null if it is missing or JSON null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+def json_at(text: str, *keys: str) -> str:
+    """The value under a chain of keys in valid JSON; null if it is missing or JSON null."""
+    fields = [identifier(f":{key}") for key in keys]
+    schema = "".join(f"struct<{field}: " for field in fields) + "string" + ">" * len(fields)
+    parsed = f"from_json({_tagged(text)}, {literal(schema)}).{'.'.join(fields)}"
+    return let("value", parsed, f"if(value IS NULL, NULL, {_restored('value')})")
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: str) -> str:
     """The text of a JSON string; null for a value of any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"""if(startswith({value}, '"'), get_json_object('[' || {value} || ']', '$[0]'), NULL)"""
+
+
+def canonical_json(value: str) -> str:
+    """JSON text that is the same for equal values: keys are sorted, and 12, 12.0 and 1.2e1 all give 12e0."""
+    in_key_order = f"coalesce({_untagged(f'to_json(try_parse_json({_tagged(value)}))')}, {value})"
+    pieces = f"regexp_extract_all({in_key_order}, {literal(f'"{_CHARACTERS}"|{_NUMBER}|{_NEITHER}++')}, 0)"
+    spelt_alike = f"if(piece RLIKE '^[-0-9]', {canonical_number('piece')}, piece)"
+    return f"array_join(transform({pieces}, piece -> {spelt_alike}), '')"
+
+
+def canonical_number(number: str) -> str:
+    """A JSON number as its digits without outer zeros and a power of ten, or as 0."""
+    whole, fraction, power = (
+        f"regexp_extract({number}, {literal(pattern)})" for pattern in (r"(\d+)", r"\.(\d+)", r"[eE](.+)")
+    )
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    significant = "trim(TRAILING '0' FROM digits)"
+    stated_power = f"try_cast(coalesce(nullif({power}, ''), '0') AS decimal(30,0))"
+    exponent = f"{stated_power} - length({fraction}) + length(digits) - length({significant})"
+    spelt = f"if(startswith({number}, '-'), '-', '') || {significant} || 'e' || ({exponent})"
+    return let("digits", digits, f"if(digits = '', '0', coalesce({spelt}, {number}))")
+
+
+def _tagged(text: str) -> str:
+    return f"""regexp_replace({text}, {literal(_NEXT_TOKEN)}, '$1"$3:$2"')"""
+
+
+def _untagged(text: str) -> str:
+    return f"regexp_replace({text}, {literal(_TAGGED_TOKEN)}, '$1$2$3')"
 
 
-def canonical_json(value: Column) -> Column:
-    """JSON text that is the same for equal values: 12, 12.0 and 1.2e1 all give 12."""
-    as_decimal = F.to_json(value).try_cast("decimal(38,15)")
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    is_exact = has_exponent & (as_decimal.cast("double") == value.try_cast("double"))
-    return F.to_json(F.when(is_exact, as_decimal.cast("variant")).otherwise(value))
+def _restored(parsed: str) -> str:
+    """The JSON text of a tagged value that Spark has read as a string."""
+    return f"""CASE
+        WHEN {parsed} IS NULL THEN 'null'
+        WHEN startswith({parsed}, ':') THEN to_json(CAST(substr({parsed}, 2) AS variant))
+        WHEN endswith({parsed}, ':') THEN substring_index({parsed}, ':', 1)
+        ELSE {_untagged(parsed)} END"""

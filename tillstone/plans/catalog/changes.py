@@ -12,7 +12,7 @@ from tillstone.functions.sqltext import let
 from tillstone.functions.times import from_epoch_seconds
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
-from tillstone.operators.json_values import with_json_members
+from tillstone.operators.json_values import canonical_number, json_string, with_json_members
 from tillstone.operators.relational import top_k_per_key
 from tillstone.runtime.scratch import materialize
 from tillstone.sources.layout import Layout
@@ -24,22 +24,23 @@ UPDATABLE = ("price", "rating", "reviews_count", "in_stock")
 
 
 def _whole_number(greatest: int) -> str:
-    in_range = f"if(number BETWEEN 0 AND {greatest} AND number = floor(number), bigint(number), NULL)"
-    return let("number", "try_cast(to_json(value) AS decimal(38,27))", in_range)
+    is_whole = f"NOT contains({canonical_number('value')}, 'e-')"
+    in_range = f"if(number BETWEEN 0 AND {greatest} AND {is_whole}, bigint(number), NULL)"
+    return let("number", "try_cast(value AS decimal(10,0))", in_range)
 
 
-# For each column of a document, SQL that reads it from the JSON `value`; null if the value is unfit.
-_STRING = "if(schema_of_variant(value) = 'STRING', string(value), NULL)"
+# For each column of a document, SQL that reads it from the JSON text `value`; null if the value is unfit.
+_STRING = json_string("value")
 _READERS = {
     "title": _STRING,
     "description": _STRING,
     "category": _STRING,
     "brand": _STRING,
-    "price": f"try_cast(to_json(value) AS {MONEY})",
-    "rating": "try_cast(to_json(value) AS decimal(3,2))",
+    "price": f"try_cast(value AS {MONEY})",
+    "rating": "try_cast(value AS decimal(3,2))",
     "reviews_count": f"int({_whole_number(2**31 - 1)})",
-    "in_stock": f"if(schema_of_variant(value) = 'BOOLEAN', boolean(value), {_whole_number(1)} = 1)",
-    "tags": let("text", "to_json(value)", "if(left(text, 1) IN ('{', '['), text, NULL)"),
+    "in_stock": f"if(value IN ('true', 'false'), value = 'true', {_whole_number(1)} = 1)",
+    "tags": "if(left(value, 1) IN ('{', '['), value, NULL)",
     "created_at": _whole_number(2**32 - 1),
 }
 DOCUMENT_COLUMNS = tuple(_READERS)
@@ -77,9 +78,7 @@ def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = parsed.selectExpr(
         "*", *(f"{let('value', value, _READERS[name])} AS {name}" for name, value in values.items())
     )
-    unfit = (
-        f"({name} IS NULL AND {value} IS NOT NULL AND NOT is_variant_null({value}))" for name, value in values.items()
-    )
+    unfit = (f"({name} IS NULL AND coalesce({value}, 'null') != 'null')" for name, value in values.items())
     reason = first_failure({
         "bad_op": "(op IN ('insert', 'replace', 'update', 'delete')) IS NOT TRUE",
         "no_id": "product_id IS NULL",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import literal
 from tillstone.functions.times import epoch_seconds, from_epoch_seconds
 from tillstone.operators.constraints import Unique, enforce
-from tillstone.operators.json_values import json_text, with_json, with_json_members
+from tillstone.operators.json_values import with_json_members
 from tillstone.operators.profile import table_counts
 from tillstone.operators.reconcile import confirm_same_rows
 from tillstone.runtime.sizing import use_all_cores
@@ -18,7 +18,7 @@ from tillstone.sources.tables import read_as_stored, read_table
 
 BULK_DOCUMENT = """
     title string, description string, category string, brand string, price decimal(12,2), rating decimal(3,2),
-    reviews_count int, in_stock boolean, tags variant, created_at bigint"""
+    reviews_count int, in_stock boolean, tags string, created_at bigint"""
 
 # The attributes of a product whose tags give none.
 DEFAULT_ATTRIBUTES = '{"warranty_months": 12}'
@@ -34,17 +34,15 @@ def bulk_load_catalog(
     products = use_all_cores(read_table(spark, data_dir, "products"), "id")
     with Release(spark, output) as release:
         folder = release.export_folder("bulk_lines")
-        write_bulk_json(with_json(_with_epoch_time(products), "tags", "tags"), folder, "products", batch_size)
+        write_bulk_json(_with_epoch_time(products), folder, "products", batch_size, embedded=["tags"])
         documents = load_bulk_lines(release, folder)
     return documents
 
 
 def load_bulk_lines(release: Release, path: str) -> DataFrame:
     """Create `documents` anew from bulk JSON lines. A malformed line or a repeated id is an error."""
-    loaded = read_bulk_json(release.spark, path, "products", BULK_DOCUMENT)
-    typed = loaded.withColumns(
-        {"tags": json_text(F.col("tags")), "created_at": from_epoch_seconds(F.col("created_at"))}
-    )
+    loaded = read_bulk_json(release.spark, path, "products", BULK_DOCUMENT, embedded=["tags"])
+    typed = loaded.withColumn("created_at", from_epoch_seconds(F.col("created_at")))
     release.create("documents", SCHEMAS["products"])
     release.append("documents", typed)
     stored = {"documents": release.read("documents")}
@@ -87,7 +85,8 @@ def with_attributes(products: DataFrame) -> DataFrame:
     """
     if "attributes" in products.columns:
         return products
-    own = "if(size(json_object_keys(tags)) = size(_members), tags, to_json(_members))"
+    members = "transform(map_entries(_members), member -> to_json(CAST(member.key AS variant)) || ':' || member.value)"
+    own = f"if(size(json_object_keys(tags)) = size(_members), tags, '{{' || array_join({members}, ',') || '}}')"
     attributes = F.expr(f"if(size(_members) > 0, {own}, {literal(DEFAULT_ATTRIBUTES)})")
     return with_json_members(products, "tags", "_members").withColumn("attributes", attributes).drop("_members")
 

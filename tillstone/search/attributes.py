@@ -1,33 +1,34 @@
 """Search in the top-level members of JSON objects, by scan or through a stored index.
 
 An object contains a fragment if it has each of the fragment's keys with an equal value of the same
-JSON type. Text that is no valid JSON object contains nothing.
+JSON type. Text that is no valid JSON object contains nothing. A fragment is a mapping or JSON text.
 """
 
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.operators.json_values import canonical_json, with_json_members
+from tillstone.functions.sqltext import literal
+from tillstone.operators.json_values import canonical_json, json_members, with_json_members
 from tillstone.runtime.constants import evaluate
 from tillstone.runtime.sizing import use_all_cores
-from tillstone.search.buckets import bucket_count, bucket_layout, ids_with_all
+from tillstone.search.buckets import bucket_layout, ids_with_all
+from tillstone.sources.keyed import bucket_count
 from tillstone.sources.store import Release, Store
 
 
-def containing(rows: DataFrame, column: str, fragment: Mapping) -> DataFrame:
+def containing(rows: DataFrame, column: str, fragment: Mapping | str) -> DataFrame:
     """The rows whose JSON text in `column` contains the fragment."""
-    members = F.col("_members")
-    condition = members.isNotNull()
-    for key, value in fragment.items():
-        condition &= canonical_json(members[key]) == canonical_json(_constant(value))
+    conditions = ["_members IS NOT NULL"]
+    for key, value in _canonical_members(rows.sparkSession, fragment).items():
+        conditions.append(f"{canonical_json(f'_members[{literal(key)}]')} = {literal(value)}")
         # JSON without escapes spells each string out, so text that lacks one need not be parsed.
-        spelt_out = F.col(column).contains(value if isinstance(value, str) else key)
+        spelt_out = F.col(column).contains(json.loads(value) if value.startswith('"') else key)
         rows = rows.where(spelt_out | F.col(column).contains("\\"))
-    return with_json_members(rows, column, "_members").where(condition).drop("_members")
+    return with_json_members(rows, column, "_members").where(" AND ".join(conditions)).drop("_members")
 
 
 @dataclass(frozen=True)
@@ -42,27 +43,22 @@ class AttributeIndex:
         """Index all rows, replacing the earlier index."""
         parsed = with_json_members(use_all_cores(rows.select(self.key, self.column), self.key), self.column, "_members")
         members = parsed.select(F.col(self.key).alias("id"), F.explode("_members"))
-        entries = members.select(_member_text(F.col("key"), F.col("value")).alias("member"), "id")
+        entries = members.selectExpr(f"length(key) || ':' || key || {canonical_json('value')} AS member", "id")
         buckets = release.notes[f"{self.name}_buckets"] = bucket_count(rows)
         release.replace(self.name, entries, bucket_layout("member", buckets))
 
-    def search(self, store: Store, rows: DataFrame, fragment: Mapping) -> DataFrame:
+    def search(self, store: Store, rows: DataFrame, fragment: Mapping | str) -> DataFrame:
         """The rows that contain the fragment, found without parsing their JSON."""
-        if not fragment:
+        members = [f"{len(key)}:{key}{value}" for key, value in _canonical_members(store.spark, fragment).items()]
+        if not members:
             return containing(rows, self.column, fragment)
-        members = _member_texts(store.spark, fragment)
         found = ids_with_all(store.read(self.name), "member", members, store.notes[f"{self.name}_buckets"])
         return rows.join(found.toDF(self.key), self.key, "left_semi").select(rows.columns)
 
 
-def _constant(value) -> Column:
-    return F.parse_json(F.lit(json.dumps(value)))
-
-
-def _member_text(key: Column, value: Column) -> Column:
-    """A member as it stands in canonical JSON, such as `"warranty_months":12`."""
-    return F.concat(F.to_json(key.cast("variant")), F.lit(":"), canonical_json(value))
-
-
-def _member_texts(spark: SparkSession, fragment: Mapping) -> list[str]:
-    return evaluate(spark, F.array(*(_member_text(F.lit(key), _constant(value)) for key, value in fragment.items())))
+def _canonical_members(spark: SparkSession, fragment: Mapping | str) -> dict[str, str]:
+    text = fragment if isinstance(fragment, str) else json.dumps(fragment)
+    canonical = f"transform_values({json_members(literal(text))}, (key, value) -> {canonical_json('value')})"
+    if (members := evaluate(spark, canonical)) is None:
+        raise ValueError(f"a fragment must be a JSON object, not {text!r}")
+    return members

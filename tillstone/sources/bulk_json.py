@@ -1,26 +1,49 @@
-"""Bulk JSON lines, the load format of search servers: {"insert": {"index": ..., "id": ..., "doc": {...}}}."""
+"""Bulk JSON lines, the load format of search servers: {"insert": {"index": ..., "id": ..., "doc": {...}}}.
+
+The columns named as `embedded` hold JSON text, which stands in a line as JSON and not as a string.
+"""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstone.functions.sqltext import literal
-from tillstone.operators.json_values import keep_last_of_repeated_keys
+from tillstone.functions.sqltext import identifier, let, literal
+from tillstone.operators.json_values import json_at, valid_json
+from tillstone.operators.relational import with_column_once
 
 
-def write_bulk_json(documents: DataFrame, path: str, index: str, batch_size: int) -> None:
-    """Write rows with an `id` to a new folder, as UTF-8 files of at most `batch_size` lines."""
+def write_bulk_json(documents: DataFrame, path: str, index: str, batch_size: int, embedded: Sequence[str] = ()) -> None:
+    """Write rows with an `id` to a new folder, as UTF-8 files of at most `batch_size` lines. Invalid JSON is null."""
     if batch_size < 1:
         raise ValueError(f"a batch holds at least one document, not {batch_size}")
-    doc = F.struct(*(name for name in documents.columns if name != "id"))
-    lines = documents.select(F.struct(F.lit(index).alias("index"), "id", doc.alias("doc")).alias("insert"))
-    lines.write.options(maxRecordsPerFile=batch_size, ignoreNullFields=False).json(path)
+
+    def member(name: str) -> str:
+        if name in embedded:
+            value = f"coalesce(translate({valid_json(identifier(name))}, '\\r\\n', '  '), 'null')"
+        else:
+            value = let("listed", f"to_json(array({identifier(name)}))", "substr(listed, 2, length(listed) - 2)")
+        return f"{literal(json.dumps(name) + ':')} || {value}"
+
+    members = ", ".join(member(name) for name in documents.columns if name != "id")
+    opening = literal(f'{{"insert":{{"index":{json.dumps(index)},')
+    line = f"""{opening} || {member("id")} || ',"doc":{{' || concat_ws(',', {members}) || '}}}}}}'"""
+    documents.selectExpr(line).write.option("maxRecordsPerFile", batch_size).text(path)
 
 
-def read_bulk_json(spark: SparkSession, path: str, index: str, doc_schema: str) -> DataFrame:
+def read_bulk_json(
+    spark: SparkSession, path: str, index: str, doc_schema: str, embedded: Sequence[str] = ()
+) -> DataFrame:
     """Read such files as `id` and the columns of `doc_schema`. Any other kind of line is an error."""
-    keep_last_of_repeated_keys(spark)
     line_schema = f"insert struct<index string, id bigint, doc struct<{doc_schema}>>"
-    lines = spark.read.json(path, line_schema, mode="FAILFAST")
+    lines = spark.read.text(path).toDF("line").where("trim(line) != ''")
+    parsed = with_column_once(lines, "insert", F.from_json("line", line_schema, {"mode": "FAILFAST"})["insert"])
     is_insert = f"insert.index = {literal(index)} AND insert.id IS NOT NULL AND insert.doc IS NOT NULL"
     complaint = literal(f"a line is no insert of a document into {index}")
-    return lines.selectExpr(f"if({is_insert}, insert.id, raise_error({complaint})) AS id", "insert.doc.*")
+    columns = [
+        (F.expr(json_at("line", "insert", "doc", name)) if name in embedded else F.col("insert.doc")[name]).alias(name)
+        for name in StructType.fromDDL(doc_schema).names
+    ]
+    return parsed.select(F.expr(f"if({is_insert}, insert.id, raise_error({complaint})) AS id"), *columns)
