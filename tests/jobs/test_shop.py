@@ -1,19 +1,20 @@
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from tests.support.awkward_rows import PLACE_CASES
-from tests.support.compare import assert_matches_sql, assert_rows, duck, rows_of, sql_rows
+from tests.support.compare import assert_matches_sql, assert_rows, duck, plan_of, rows_of, scans_of, sql_rows
 from tests.support.tables import read_rows, stored_rows, write_tables
 from tillstone.plans import shop
 from tillstone.plans.export.validation import unpack
-from tillstone.plans.shop import sql
-from tillstone.plans.shop.placement import write_placed_orders
+from tillstone.plans.shop import requests, sql
 from tillstone.plans.shop.reports import pack
+from tillstone.plans.shop.requests import whole_shop
 from tillstone.plans.shop.tables import TABLE_NAMES, read_shop
-from tillstone.sources.store import Release, Store
-from tillstone.sources.tables import read_table
+from tillstone.sources.schemas import SCHEMAS
+from tillstone.sources.store import Store
 
 
 @pytest.mark.parametrize(
@@ -77,11 +78,53 @@ def test_orders_are_placed_whole_and_only_once(spark, data_dir, output):
     new_items = [tuple(row.values()) for row in stored_rows(store, "order_items") if row["order_id"] < -100]
     assert sorted(new_items) == [(-113, -3, 2**32 - 2, 0, "Free"), (-101, -3, 5, 0, "Free"), (-101, -2, 3, 10, "Twin")]
 
-    with Release(spark, output) as again:
-        after = read_shop(spark, data_dir)._replace(orders=again.read("shop_orders"), items=again.read("order_items"))
-        write_placed_orders(again, after, read_table(spark, data_dir, "order_requests"))
+    declared = spark.read.schema(SCHEMAS["order_items"]).parquet(*store.folders("order_items"))
+    assert_rows(declared.where("order_id < -100"), new_items)
+
+    assert shop.place_orders(spark, data_dir, output).where("outcome = 'placed'").isEmpty()
     for table in ("shop_orders", "order_items"):
-        assert len(stored_rows(again, table)) == len(stored_rows(store, table))
+        assert len(stored_rows(Store(spark, output), table)) == len(stored_rows(store, table))
+
+
+def test_jobs_on_one_folder_build_on_each_other(spark, data_dir, output):
+    shop.place_orders(spark, data_dir, output)
+    shop.update_order_status(spark, data_dir, output)
+    shop.backfill_name_snapshots(spark, data_dir, output)
+    shop.delete_orders_and_customers(spark, data_dir, output)
+    assert_matches_sql(whole_shop(read_shop(spark, data_dir, output)), sql.WHOLE_SHOP_AFTER_REQUESTS, data_dir)
+    details = shop.order_details(spark, data_dir, order_ids=[-101, -113], store=output)
+    assert_rows(details.select("order_id", "quantity"), [(-101, 5), (-101, 3), (-113, 2**32 - 2)])
+    orphans = {row[:2] for row in rows_of(shop.orphan_audit(spark, data_dir, output))}
+    assert orphans <= {row[:2] for row in sql_rows(data_dir, sql.MISSING_PARENTS)}
+
+
+def test_all_requests_apply_together_and_displace_stray_items(spark, data_dir, tmp_path, output, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    tables = {name: read_rows(data_dir, name) for name in (*TABLE_NAMES, "order_requests")}
+    stray = {**tables["order_items"][0], "order_id": -101}
+    folder = write_tables(tmp_path, **{**tables, "order_items": [*tables["order_items"], stray]})
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(requests, "write_status_changes", stop)
+        shop.apply_order_requests(spark, folder, output)
+    assert_matches_sql(shop.apply_order_requests(spark, folder, output), sql.WHOLE_SHOP_AFTER_REQUESTS, folder)
+    assert stored_rows(Store(spark, output), "displaced_items") == [stray]
+
+
+def test_lookups_read_a_part_of_an_existing_copy_and_write_nothing(spark, data_dir, output):
+    shop.latest_active_orders(spark, data_dir, output)
+    shop.lookup_customers_by_email(spark, data_dir, output)
+    store, customer = Store(spark, output), read_rows(data_dir, "shop_customers")[3]
+
+    newest = shop.latest_active_orders(spark, "nowhere", k=1, index=output)
+    assert rows_of(newest) == sorted(sql_rows(data_dir, sql.LATEST_ACTIVE_ORDERS))[:1]
+    assert re.search(r"PartitionFilters: .*\(month_no#\d+ = \d+\)", *scans_of("active_orders", plan_of(newest)))
+
+    found = shop.lookup_customers_by_email(spark, "nowhere", emails=[customer["email"], "nobody"], index=output)
+    assert_rows(found.select("email", "customer_id"), [(customer["email"], customer["customer_id"]), ("nobody", None)])
+    assert re.search(r"PushedFilters: .*In\(email", *scans_of("customers_by_email", plan_of(found)))
+    assert Store(spark, output).number == store.number
 
 
 def test_the_latest_valid_status_wins(spark, data_dir, output):
@@ -98,9 +141,8 @@ def test_the_latest_valid_status_wins(spark, data_dir, output):
     assert {row["order_id"] for row in stored_rows(store, "changed_orders")} == {
         key for key, row in expected.items() if row[4]
     }
-    reasons = {
-        row["request_id"]: row["reason"] for row in stored_rows(store, "rejected_requests") if row["request_id"] < 100
-    }
+    rejected = stored_rows(store, "rejected_status_requests")
+    reasons = {row["request_id"]: row["reason"] for row in rejected if row["request_id"] < 100}
     assert reasons == {22: "bad_status", 24: "unknown_order", 25: "unknown_order", 26: "bad_status"}
 
 

@@ -12,9 +12,11 @@ from tillstone.errors import ConcurrentReleaseError
 from tillstone.runtime.scratch import materialize, scratch_folder, scratch_scope
 from tillstone.runtime.threads import side_by_side
 from tillstone.sources.delimited import read_csv, read_csv_by_header, write_csv
+from tillstone.sources.keyed import Keys
 from tillstone.sources.layout import Layout
+from tillstone.sources.revisions import RecordTable
 from tillstone.sources.store import Release, Store
-from tillstone.sources.tables import read_in_blocks
+from tillstone.sources.tables import in_blocks, read_table
 
 BY_PARITY = Layout(("parity",), ("id",), {"parity": "int(id % 2)"})
 
@@ -74,6 +76,28 @@ def test_life_of_a_table(spark, output):
     assert ids(release, "numbers") == [0, 1, 2, 2, 3]
 
 
+def test_a_run_frees_only_the_retired_folders_that_it_wrote(spark, output):
+    releases = []
+    for start in (0, 10, 20):
+        with Release(spark, output) as release:
+            release.replace("numbers", spark.range(start, start + 2), BY_PARITY)
+        releases.append(release)
+    other_run, own, latest = releases
+    assert [release.remove_own_retired_folders() for release in (own, own, latest)] == [2, 0, 0]
+    assert [ids(release, "numbers") for release in (other_run, own, latest)] == [[0, 1], [], [20, 21]]
+
+
+@pytest.mark.parametrize("count", [0, 3, 500])
+def test_few_and_many_keys_fetch_the_rows_that_count(spark, output, count):
+    table = RecordTable("squares", "id")
+    with Release(spark, output) as release:
+        table.rewrite(release, spark.range(400).selectExpr("id", "id * id AS square"))
+    with Release(spark, output) as release:
+        table.revise(release, spark.range(2), spark.range(1).selectExpr("id", "-1L AS square"))
+    keys = Keys(spark.range(count).selectExpr("explode(array(id, id, NULL)) AS wanted"))
+    assert_rows(table.fetch(release, keys), [(n, n * n or -1) for n in range(min(count, 400)) if n != 1])
+
+
 def test_a_table_with_a_missing_partition_cannot_be_read(spark, output):
     with Release(spark, output) as release:
         release.replace("numbers", spark.range(4), BY_PARITY)
@@ -152,5 +176,5 @@ def test_blocks_are_sets_of_files_that_hold_each_row_once(spark, data_dir, tmp_p
     searches = read_rows(data_dir, "saved_searches")
     for number in range(7):
         write_file(tmp_path / "saved_searches.parquet" / f"{number}.parquet", "saved_searches", searches[number::7])
-    blocks = read_in_blocks(spark, str(tmp_path), "saved_searches", 3, "id")
+    blocks = in_blocks(read_table(spark, str(tmp_path), "saved_searches"), 3, "id")
     assert_rows([row for block in blocks for row in rows_of(block)], [row.values() for row in searches])

@@ -10,6 +10,7 @@ from tillstone.plans.shop.audits import (
 )
 from tillstone.plans.shop.placement import place_orders
 from tillstone.plans.shop.reports import extract_addresses, order_details, pack_orders, top_products_from_items
+from tillstone.plans.shop.requests import apply_order_requests
 from tillstone.plans.shop.snapshots import backfill_name_snapshots, items_by_name_pattern, propagate_product_renames
 from tillstone.plans.shop.updates import delete_orders_and_customers, update_order_status
 from tillstone.plans.shop.views import (
@@ -20,6 +21,7 @@ from tillstone.plans.shop.views import (
 )
 
 __all__ = [
+    "apply_order_requests",
     "backfill_name_snapshots",
     "delete_orders_and_customers",
     "duplicate_key_audit",

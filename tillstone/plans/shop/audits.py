@@ -15,7 +15,7 @@ from tillstone.operators.constraints import (
 )
 from tillstone.operators.profile import column_statistics, table_counts
 from tillstone.operators.relational import union_tagged
-from tillstone.plans.shop.tables import KNOWN_STATUS, read_shop
+from tillstone.plans.shop.tables import KNOWN_STATUS, current_shop, read_shop
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_tables
 
@@ -46,15 +46,15 @@ CONSTRAINTS: list[Constraint] = [
 ]
 
 
-def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_constraint_audit(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count, for every constraint that a database would put on the shop, the rows that break it."""
-    return violation_counts(read_shop(spark, data_dir).by_name(), CONSTRAINTS)
+    return violation_counts(read_shop(spark, data_dir, store).by_name(), CONSTRAINTS)
 
 
 def orphan_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the shop's rows whose foreign key has no parent, and count them per missing id."""
-    tables = read_shop(spark, data_dir).by_name()
     with Release(spark, output) as release:
+        tables = current_shop(release, data_dir).by_name()
         for link, key in FOREIGN_KEYS.items():
             release.replace(f"orphans_{link}", orphans(tables, key))
     missing = {
@@ -101,6 +101,6 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({name: column_statistics(rows) for name, rows in tables.items()}, "table_name")
 
 
-def shop_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_table_counts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count the rows of each of the shop's tables, as a quick check after a load."""
-    return table_counts(read_shop(spark, data_dir).by_name())
+    return table_counts(read_shop(spark, data_dir, store).by_name())

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.operators.changes import delete_keys
 from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import first_per_key
-from tillstone.plans.shop.tables import Shop, by_title, read_shop
+from tillstone.plans.shop.tables import Shop, by_title, current_shop
 from tillstone.runtime.scratch import materialize
 from tillstone.runtime.threads import side_by_side
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT
@@ -26,12 +27,13 @@ _REFUSALS = {
 def place_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn order requests into new orders at current prices, each accepted whole or not at all.
 
-    Stores the next `shop_orders` and `order_items`, and `rejected_requests`. Returns each request's
-    outcome. An order id can be used only once, so requests that are applied again place nothing.
+    Stores the next `shop_orders` and `order_items`, the `rejected_requests`, and as `displaced_items`
+    the stray items that already bore a new order's id. Returns each request's outcome. An order id
+    that is in use is refused, so requests that are applied again place nothing twice.
     """
     requests = read_table(spark, data_dir, "order_requests")
     with Release(spark, output) as release:
-        outcomes, _ = write_placed_orders(release, read_shop(spark, data_dir), requests)
+        outcomes, _ = write_placed_orders(release, current_shop(release, data_dir), requests)
     return outcomes
 
 
@@ -48,7 +50,8 @@ def write_placed_orders(release: Release, shop: Shop, requests: DataFrame) -> tu
     new_orders = placed.withColumn("status", F.lit("new")).select(shop.orders.columns)
     new_items = lookup(entries, placed.select("request_id", "order_id"), "request_id").select(shop.items.columns)
     release.replace("shop_orders", shop.orders.union(new_orders))
-    release.replace("order_items", shop.items.union(new_items))
+    release.replace("order_items", delete_keys(shop.items, placed, "order_id").union(new_items))
+    release.append("displaced_items", lookup(shop.items, placed.select("order_id"), "order_id", "left_semi"))
     rejected = outcomes.where("outcome != 'placed'").select("request_id", "outcome")
     release.replace("rejected_requests", requests.distinct().join(rejected, "request_id"))
     return outcomes, new_items

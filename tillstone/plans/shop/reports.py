@@ -1,5 +1,7 @@
 """Reports and reshapings of the shop's tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,16 @@ from tillstone.sources.store import Release
 from tillstone.sources.tables import read_tables
 
 
-def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_details(
+    spark: SparkSession, data_dir: str, *, order_ids: Sequence[int] = (), store: str | None = None
+) -> DataFrame:
     """List every order item with its order, its customer and the product's current name.
 
-    A filter on `order_id` that the caller adds reaches the scans of both orders and items.
+    Given `order_ids`, the scans of orders and items skip to those. A `store` shows the shop as its
+    jobs have left it, where a quantity is a sum and so keeps its 64 bits.
     """
-    return read_shop(spark, data_dir).detailed_items().select(
+    items = read_shop(spark, data_dir, store).detailed_items()
+    return (items.where(F.col("order_id").isin(*order_ids)) if order_ids else items).selectExpr(
         "order_id",
         "product_id",
         "order_date",
@@ -24,14 +30,14 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_name",
         "email",
         "product_name",
-        "quantity",
+        "quantity" if store else "int(quantity) AS quantity",
         "price_at_order",
     )
 
 
-def top_products_from_items(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_products_from_items(spark: SparkSession, data_dir: str, *, k: int = 10, store: str | None = None) -> DataFrame:
     """Rank the catalogue's products by the revenue of their order items."""
-    items, products = read_tables(spark, data_dir, "order_items", "products")
+    _, _, items, products = read_shop(spark, data_dir, store)
     sold = items.groupBy("product_id").agg(
         F.expr("sum(quantity) AS sold_qty"),
         F.expr("CAST(sum(quantity * price_at_order) AS decimal(22,2)) AS revenue"),
@@ -40,9 +46,9 @@ def top_products_from_items(spark: SparkSession, data_dir: str, *, k: int = 10)
     return top_k(named, k, F.desc("revenue"), "product_id")
 
 
-def pack_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_orders(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Fold the shop's orders and items into the packed export format, one row per order."""
-    return pack(read_shop(spark, data_dir))
+    return pack(read_shop(spark, data_dir, store))
 
 
 def pack(shop: Shop) -> DataFrame:

@@ -7,10 +7,11 @@ from tillstone.operators.changes import update_from
 from tillstone.operators.joins import lookup
 from tillstone.operators.json_values import json_string, with_json_members
 from tillstone.operators.relational import add_column_if_absent
+from tillstone.plans.shop.tables import current_table
 from tillstone.runtime.scratch import materialize
 from tillstone.search.substring import matches_pattern
 from tillstone.sources.store import Release
-from tillstone.sources.tables import read_as_stored, read_table, read_tables
+from tillstone.sources.tables import read_as_stored, read_table
 
 SNAPSHOT = "product_name_snapshot"
 
@@ -20,23 +21,30 @@ def backfill_name_snapshots(spark: SparkSession, data_dir: str, output: str | No
 
     Stores the next `order_items`, and in `items_without_name` those that still have none.
     """
-    items = add_column_if_absent(read_as_stored(spark, data_dir, "order_items"), SNAPSHOT, F.lit(None).cast("string"))
-    titles = read_table(spark, data_dir, "products").selectExpr("id AS product_id", f"title AS {SNAPSHOT}")
-    filled = update_from(items, titles, "product_id", SNAPSHOT)
     with Release(spark, output) as release:
-        release.replace("order_items", filled.select(items.columns))
-        release.replace("items_without_name", release.read("order_items").where(f"{SNAPSHOT} IS NULL"))
+        is_stored = "order_items" in release
+        items = release.read("order_items") if is_stored else read_as_stored(spark, data_dir, "order_items")
+        filled = write_snapshots(release, items, current_table(release, data_dir, "products"))
     return filled.selectExpr("order_id", "product_id", "quantity", "price_at_order", SNAPSHOT, "changed AS updated")
 
 
+def write_snapshots(release: Release, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Write the next items, adding the copied name if they lack the column. Returns them with `changed`."""
+    items = add_column_if_absent(items, SNAPSHOT, F.lit(None).cast("string"))
+    filled = update_from(items, products.selectExpr("id AS product_id", f"title AS {SNAPSHOT}"), "product_id", SNAPSHOT)
+    release.replace("order_items", filled.withColumn("quantity", F.expr("bigint(quantity)")).select(items.columns))
+    release.replace("items_without_name", release.read("order_items").where(f"{SNAPSHOT} IS NULL"))
+    return filled
+
+
 def propagate_product_renames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry the new titles of replaced products into the copied name on all their order items.
 
     Stores the next `products` and `order_items`. Returns the items of the renamed products.
     """
-    changes, products, items = read_tables(spark, data_dir, "product_changes", "products", "order_items")
-    renamed = materialize(renames(products, changes))
     with Release(spark, output) as release:
+        products, items = (current_table(release, data_dir, name) for name in ("products", "order_items"))
+        renamed = materialize(renames(products, read_table(spark, data_dir, "product_changes")))
         release.replace("products", update_from(products, renamed, "id", "title").select(products.columns))
         copied = update_from(items, renamed.toDF("product_id", SNAPSHOT), "product_id", SNAPSHOT)
         release.replace("order_items", copied.select(items.columns))
@@ -49,7 +57,7 @@ def renames(products: DataFrame, changes: DataFrame) -> DataFrame:
     """`id` and new `title` of the products whose latest replacement with a title gives another one."""
     distinct = changes.where("op = 'replace'").select("change_id", "product_id", "doc").distinct()
     replacements = with_json_members(distinct, "doc", "members")
-    titled = replacements.select("change_id", "product_id", json_string(F.col("members")["title"]).alias("title"))
+    titled = replacements.withColumn("title", F.expr(json_string("members['title']")))
     latest = titled.where("title IS NOT NULL").groupBy("product_id").agg(F.max_by("title", "change_id"))
     compared = latest.toDF("id", "new_title").join(products, "id")
     return compared.where("new_title IS DISTINCT FROM title").selectExpr("id", "new_title AS title")
@@ -58,4 +66,4 @@ def renames(products: DataFrame, changes: DataFrame) -> DataFrame:
 def items_by_name_pattern(spark: SparkSession, data_dir: str, *, pattern: str = "%Mouse%") -> DataFrame:
     """Find order items by a wildcard pattern on their copied product name, in any case."""
     items = read_table(spark, data_dir, "order_items").where(matches_pattern(SNAPSHOT, pattern))
-    return items.select("order_id", "product_id", SNAPSHOT, "quantity", "price_at_order")
+    return items.selectExpr("order_id", "product_id", SNAPSHOT, "int(quantity) AS quantity", "price_at_order")

@@ -50,6 +50,32 @@ SELECT 'customer', customer_id, if(count(order_id) = 0, 'deleted', 'blocked'), c
 FROM shop_customers LEFT JOIN (FROM shop_orders ANTI JOIN doomed USING (order_id)) USING (customer_id)
 WHERE email IN (SELECT customer_email FROM order_requests WHERE op = 'delete_customer') GROUP BY customer_id"""
 
+SHOP_AFTER_REQUESTS = f"""{_PLACED},
+wishes AS (
+    SELECT order_id, arg_max(new_status, request_id) AS wish
+    FROM order_requests WHERE op = 'set_status' AND new_status IN {_STATUSES} GROUP BY order_id),
+all_orders AS (
+    SELECT * EXCLUDE (wish) REPLACE (coalesce(wish, status) AS status)
+    FROM (FROM shop_orders
+          UNION ALL SELECT order_id, customer_id, order_date, address, 'new', total::DECIMAL(12,2) FROM placed)
+    LEFT JOIN wishes USING (order_id)),
+doomed AS (SELECT order_id FROM all_orders SEMI JOIN (FROM order_requests WHERE op = 'delete_order') USING (order_id)),
+next_orders AS (FROM all_orders ANTI JOIN doomed USING (order_id)),
+next_items AS (
+    SELECT i.* REPLACE (quantity::BIGINT AS quantity, coalesce(title, product_name_snapshot) AS product_name_snapshot)
+    FROM (FROM order_items ANTI JOIN placed USING (order_id)
+          UNION ALL SELECT order_id, product_id, sum(quantity), price, NULL
+          FROM placed JOIN entries USING (request_id) GROUP BY order_id, product_id, price) i
+    LEFT JOIN products ON id = product_id ANTI JOIN doomed USING (order_id)),
+next_customers AS (
+    FROM shop_customers WHERE customer_id IN (SELECT customer_id FROM next_orders)
+    OR NOT EXISTS (FROM order_requests WHERE op = 'delete_customer' AND customer_email = email))"""
+
+WHOLE_SHOP_AFTER_REQUESTS = f"""WITH {SHOP_AFTER_REQUESTS}
+SELECT customer_id, customer_name, email, order_id, order_date, status, total_amount, product_id,
+       product_name_snapshot, quantity, price_at_order
+FROM next_items FULL JOIN next_orders USING (order_id) FULL JOIN next_customers USING (customer_id)"""
+
 MONTHLY_PRODUCT_SALES = """
 SELECT date_trunc('month', order_date)::DATE AS sales_month, title AS product_name, category,
        sum(quantity)::BIGINT AS total_qty, sum(quantity::BIGINT * price_at_order)::DECIMAL(22,2) AS total_revenue

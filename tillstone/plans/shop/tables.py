@@ -8,7 +8,8 @@ from tillstone.functions.sqltext import literal
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import first_per_key
 from tillstone.sources.schemas import ORDER_STATUSES
-from tillstone.sources.tables import read_tables
+from tillstone.sources.store import Release, Store
+from tillstone.sources.tables import read_table, read_tables
 
 TABLE_NAMES = ("shop_customers", "shop_orders", "order_items", "products")
 KNOWN_STATUS = f"status IN ({', '.join(map(literal, ORDER_STATUSES))})"
@@ -40,9 +41,27 @@ class Shop(NamedTuple):
         return lookup(ordered, self.product_names(), "product_id", keys_as_in=self.items)
 
 
-def read_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """Read the four tables from a data folder."""
-    return Shop(*read_tables(spark, data_dir, *TABLE_NAMES))
+def read_shop(spark: SparkSession, data_dir: str, store: str | None = None) -> Shop:
+    """Read the four tables from a data folder, or as the jobs on the output folder `store` have left them."""
+    return current_shop(Store(spark, store), data_dir) if store else Shop(*read_tables(spark, data_dir, *TABLE_NAMES))
+
+
+def current_shop(store: Store, data_dir: str) -> Shop:
+    """The shop as it is now, so that every job builds on those before it."""
+    return Shop(*(current_table(store, data_dir, name) for name in TABLE_NAMES))
+
+
+def current_table(store: Store, data_dir: str, name: str) -> DataFrame:
+    """A table from the store once a job has stored it there, and until then from the data folder."""
+    return store.read(name) if name in store else read_table(store.spark, data_dir, name)
+
+
+def store_shop(release: Release, data_dir: str) -> Shop:
+    """Store those of the four tables that the output folder lacks, and return the stored shop."""
+    for name in TABLE_NAMES:
+        if name not in release:
+            release.replace(name, read_table(release.spark, data_dir, name))
+    return current_shop(release, data_dir)
 
 
 def by_title(products: DataFrame) -> DataFrame:

@@ -9,20 +9,20 @@ from tillstone.operators.constraints import first_failure
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
 from tillstone.plans.shop.audits import FOREIGN_KEYS
-from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, read_shop
+from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, current_shop, current_table
 from tillstone.runtime.scratch import materialize
 from tillstone.sources.store import Release
-from tillstone.sources.tables import read_table, read_tables
+from tillstone.sources.tables import read_table
 
 
 def update_order_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge status requests into the orders, the latest valid one winning, and show what changed.
 
-    Stores the next `shop_orders`, the `changed_orders` and the `rejected_requests`.
+    Stores the next `shop_orders`, the `changed_orders` and the `rejected_status_requests`.
     """
-    orders, requests = read_tables(spark, data_dir, "shop_orders", "order_requests")
+    requests = read_table(spark, data_dir, "order_requests")
     with Release(spark, output) as release:
-        merged = write_status_changes(release, orders, requests)
+        merged = write_status_changes(release, current_table(release, data_dir, "shop_orders"), requests)
     return merged.select("order_id", "old_status", "status", "request_id", "changed")
 
 
@@ -40,7 +40,7 @@ def write_status_changes(release: Release, orders: DataFrame, requests: DataFram
     rejected = judged.selectExpr(*wishes.columns, f"{reason} AS reason").where("reason IS NOT NULL")
     release.replace("shop_orders", merged.select(orders.columns))
     release.replace("changed_orders", named.where("status != old_status"))
-    release.replace("rejected_requests", rejected)
+    release.replace("rejected_status_requests", rejected)
     return merged
 
 
@@ -49,8 +49,9 @@ def delete_orders_and_customers(spark: SparkSession, data_dir: str, output: str
 
     Stores the next `shop_orders`, `order_items` and `shop_customers`. Returns each target's outcome.
     """
+    requests = read_table(spark, data_dir, "order_requests")
     with Release(spark, output) as release:
-        outcomes = write_deletions(release, read_shop(spark, data_dir), read_table(spark, data_dir, "order_requests"))
+        outcomes = write_deletions(release, current_shop(release, data_dir), requests)
     return outcomes
 
 

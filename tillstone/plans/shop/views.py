@@ -1,5 +1,7 @@
 """Stored results that spare readers a join or a scan: the monthly sales view and two lookup copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,35 +9,39 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.relational import first_per_key, top_k
 from tillstone.operators.rollup import Rollup
 from tillstone.plans.shop.placement import write_placed_orders
-from tillstone.plans.shop.tables import Shop, read_shop
-from tillstone.sources.layout import ordered_by
+from tillstone.plans.shop.tables import Shop, current_shop, current_table
+from tillstone.runtime.constants import values_table
+from tillstone.sources.keyed import Keys
+from tillstone.sources.layout import Layout, ordered_by
 from tillstone.sources.schemas import ACTIVE_STATUSES
-from tillstone.sources.store import Release
-from tillstone.sources.tables import read_table, read_tables
+from tillstone.sources.store import Release, Store
+from tillstone.sources.tables import read_table
 
 VIEW = "monthly_product_sales"
 _SUMS = {"total_qty": "bigint", "total_revenue": "decimal(22,2)"}
 _PER_PRODUCT = Rollup(("sales_month", "product_id"), _SUMS)
 _PER_NAME = Rollup(("sales_month", "product_name", "category"), _SUMS)
 
+_MONTH_NO = "year(order_date) * 100 + month(order_date)"
+_ACTIVE_LAYOUT = Layout(("month_no",), ("order_date", "order_id"), {"month_no": _MONTH_NO}, exchange="ranges")
+
 
 def monthly_product_sales_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored view of monthly sales by product name and category, and read it."""
     with Release(spark, output) as release:
-        refresh_view(release, read_shop(spark, data_dir))
+        refresh_view(release, current_shop(release, data_dir))
     return release.read(VIEW)
 
 
 def refresh_view_after_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Place the requested orders, refresh the now stale monthly sales view, and show what changed."""
-    shop = read_shop(spark, data_dir)
     with Release(spark, output) as ordered:
+        shop = current_shop(ordered, data_dir)
         refresh_view(ordered, shop)
         outcomes, new_items = write_placed_orders(ordered, shop, read_table(spark, data_dir, "order_requests"))
     stale = ordered.read(VIEW).toDF(*_PER_NAME.keys, "stale_qty", "stale_revenue")
     with Release(spark, ordered.path) as refreshed:
-        orders, items = refreshed.read("shop_orders"), refreshed.read("order_items")
-        refresh_view(refreshed, shop._replace(orders=orders, items=items))
+        refresh_view(refreshed, current_shop(refreshed, data_dir))
     fresh = refreshed.read(VIEW).toDF(*_PER_NAME.keys, "fresh_qty", "fresh_revenue")
     keys = list(_PER_NAME.keys)
     touched = monthly_product_sales(shop._replace(orders=outcomes.where("outcome = 'placed'"), items=new_items))
@@ -60,20 +66,54 @@ def monthly_product_sales(shop: Shop) -> DataFrame:
     return _PER_NAME.add_up(per_product.join(shop.product_names(), "product_id"))
 
 
-def latest_active_orders(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 20) -> DataFrame:
-    """Store a copy of the new, paid and shipped orders by date, and read the newest from it."""
-    active = read_table(spark, data_dir, "shop_orders").where(F.col("status").isin(*ACTIVE_STATUSES))
+def latest_active_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 20, index: str | None = None
+) -> DataFrame:
+    """Store a copy of the new, paid and shipped orders by date, and read the newest from it.
+
+    Given the folder of such a copy as `index`, nothing is stored. Only the latest months are opened.
+    """
+    store = Store(spark, index) if index else _store_active_orders(spark, data_dir, output)
+    active = store.read("active_orders")
+    months, count = sorted(map(int, store.partitions("active_orders", "month_no")), reverse=True), 1
+    while count < len(months) and active.where(F.col("month_no").isin(months[:count])).limit(k).count() < k:
+        count *= 2
+    newest = active.where(F.col("month_no").isin(months[:count]))
+    shown = newest.select("order_id", "order_date", "status", "total_amount")
+    return top_k(shown, k, F.desc("order_date"), F.desc("order_id"))
+
+
+def lookup_customers_by_email(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    emails: Sequence[str] = (),
+    index: str | None = None,
+) -> DataFrame:
+    """Store a copy of the customers by email, and look up in it the `emails`, or all that a request names.
+
+    Given the folder of such a copy as `index`, nothing is stored. The scan skips to the wanted emails.
+    """
+    store = Store(spark, index) if index else _store_customers_by_email(spark, data_dir, output)
+    if emails:
+        named = values_table(spark, zip(emails), "email string")
+    else:
+        named = read_table(spark, data_dir, "order_requests").selectExpr("customer_email AS email")
+    wanted = Keys(named)
+    found = wanted.among(store.read("customers_by_email").select("email", "customer_id", "customer_name", "phone"))
+    return wanted.table.join(first_per_key(found, "email", "customer_id"), "email", "left")
+
+
+def _store_active_orders(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     with Release(spark, output) as release:
-        release.replace("active_orders", active, ordered_by("order_date", "order_id"))
-    stored = release.read("active_orders").select("order_id", "order_date", "status", "total_amount")
-    return top_k(stored, k, F.desc("order_date"), F.desc("order_id"))
+        orders = current_table(release, data_dir, "shop_orders")
+        release.replace("active_orders", orders.where(F.col("status").isin(*ACTIVE_STATUSES)), _ACTIVE_LAYOUT)
+    return release
 
 
-def lookup_customers_by_email(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a copy of the customers by email, and look up in it every email that a request names."""
-    customers, requests = read_tables(spark, data_dir, "shop_customers", "order_requests")
+def _store_customers_by_email(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     with Release(spark, output) as release:
+        customers = current_table(release, data_dir, "shop_customers")
         release.replace("customers_by_email", customers, ordered_by("email", "customer_id"))
-    wanted = requests.selectExpr("customer_email AS email").dropna().distinct()
-    stored = release.read("customers_by_email").select("email", "customer_id", "customer_name", "phone")
-    return first_per_key(wanted.join(stored, "email", "left"), "email", "customer_id")
+    return release

@@ -1,4 +1,7 @@
-"""Declared schemas of the shop's input tables. Nothing is inferred; times mean UTC."""
+"""Declared schemas of the shop's input tables.
+
+Nothing is inferred, files may hold narrower integers, and times mean UTC.
+"""
 
 MONEY = "decimal(12,2)"
 MONEY_LIMIT = 10**10
@@ -22,7 +25,7 @@ SCHEMAS = {
         order_id bigint, customer_id bigint, order_date date, delivery_address string, status string,
         total_amount decimal(12,2)""",
     "order_items": """
-        order_id bigint, product_id bigint, quantity int, price_at_order decimal(12,2),
+        order_id bigint, product_id bigint, quantity bigint, price_at_order decimal(12,2),
         product_name_snapshot string""",
     "order_requests": """
         request_id bigint, requested_at timestamp_ntz, op string, order_id bigint, customer_email string,

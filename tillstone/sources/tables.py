@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
+from tillstone.sources.store import Store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,20 +23,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_input_or_stored(spark: SparkSession, data_dir: str, name: str, store: str | None, stored_as: str) -> DataFrame:
+    """Read an input table, or, given an output folder as `store`, the table that a load made of it."""
+    return Store(spark, store).read(stored_as) if store else read_table(spark, data_dir, name)
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, for jobs that evolve its schema."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_in_blocks(spark: SparkSession, data_dir: str, name: str, blocks: int, key: str) -> list[DataFrame]:
-    """Cut a table into blocks that together hold each of its rows once.
+def in_blocks(table: DataFrame, blocks: int, key: str) -> list[DataFrame]:
+    """Cut a table that was read from files into blocks that together hold each of its rows once.
 
     Blocks are sets of files, so every file is read once. A table with fewer files than blocks is
     cut by a hash of `key`.
     """
     if blocks < 1:
         raise ValueError(f"a table is cut into at least one block, not {blocks}")
-    table = read_table(spark, data_dir, name)
     cut_by = "_metadata.file_path" if file_count(table) >= blocks else key
     block_no = F.pmod(F.xxhash64(cut_by), F.lit(blocks))
     return [table.where(block_no == block) for block in range(blocks)]
