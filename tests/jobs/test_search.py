@@ -4,17 +4,19 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import plain_search
-from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of, scans_of
 from tests.support.plain_catalog import parse_json, replay
 from tests.support.plain_search import FIELDS, PlainIndex, stem
 from tests.support.plain_text import strip_html, words_of
 from tests.support.tables import assert_files_sorted, read_rows, stored_rows
-from tillstone.plans import search
+from tillstone.plans import search, upkeep
 from tillstone.plans.search import sql
+from tillstone.plans.search.collection import update_collection
 from tillstone.plans.search.lookups import NAME_INDEX, TAG_INDEX
 from tillstone.search import lexemes
 from tillstone.search.analysis import postings_by_field
 from tillstone.search.index import SearchIndex, compact_index
+from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 
@@ -89,12 +91,21 @@ def test_ranked_search(spark, data_dir, plain, index, text):
     )
 
 
-def test_a_search_of_the_stored_index_reads_only_its_terms(spark, data_dir, plain):
-    found = search.search_stored_index(spark, data_dir, text="игровой")
-    assert re.search(r"PartitionFilters: .*bucket.*\nPushedFilters: .*term,игров", plan_of(found))
+def test_a_search_of_the_stored_index_reads_only_its_terms_and_its_hits(spark, data_dir, plain, output):
+    found = search.search_stored_index(spark, data_dir, output, text="игровой")
+    index = SearchIndex(Store(spark, output))
+    [postings] = scans_of("postings", plan_of(index.find(["игров"], index.documents)))
+    [documents] = scans_of("live_documents", plan_of(found))
+    assert re.search(r"PartitionFilters: .*bucket.*\nPushedFilters: .*term,игров", postings)
+    assert re.search(r"PartitionFilters: .*bucket.*\nPushedFilters: .*In\(id", documents)
     assert_rows(found, page(plain, plain.ranked("игровой"), "title"))
 
 
+def test_a_search_without_an_index_reads_the_text_once(spark, data_dir, written_plans):
+    found = search.search_phrase(spark, data_dir)
+    assert [len(scans_of("products", plan)) for plan in (*written_plans, plan_of(found))] == [1, 0]
+
+
 @pytest.mark.parametrize("text", ["noise cancelling", "phone phone phone"])
 def test_phrase_search(spark, data_dir, plain, index, text):
     expected = page(plain, plain.ranked(text, phrase=True), "title", k=50)
@@ -235,6 +246,38 @@ def test_an_updated_index_equals_a_rebuilt_one(spark, data_dir, plain, output):
     )
 
 
+def test_a_rebuild_forgets_all_updates(spark, data_dir, plain, output):
+    search.update_search_index(spark, data_dir, output)
+    search.build_search_index(spark, data_dir, output)
+    found = search.search_ranked(spark, data_dir, text="with", k=1000, index=output)
+    assert_rows(found, page(plain, plain.ranked("with"), "title", k=1000))
+    assert Store(spark, output).names() == ["document_terms", "live_documents", "postings", "terms"]
+
+
+def test_a_compacted_index_is_unchanged_and_takes_a_small_update_cheaply(spark, data_dir, output, written_plans):
+    products = replay(read_rows(data_dir, "products"), read_rows(data_dir, "product_changes"))
+    after = PlainIndex(products)
+    expected = [(*posting, *after.counts(posting[0]), len(products)) for posting in after.postings()]
+    assert_rows(search.compact_search_index(spark, data_dir, output), expected)
+    report = stored_rows(Store(spark, output), "compaction_report")
+    terms = {row["stage"]: row["row_count"] for row in report if row["table_name"] == "terms"}
+    assert terms["before"] > terms["after"] == len(after.positions)
+    upkeep.compact_table(spark, output, table="postings")
+
+    written_plans.clear()
+    change = (10**9, None, "replace", products[0]["id"], '{"title": "Gaming Teapot"}')
+    with Release(spark, output) as release:
+        [compacted] = {folder.rsplit("/", 1)[0] for folder in release.folders("postings")}
+        update_collection(release, spark.createDataFrame([change], SCHEMAS["product_changes"]))
+    plans = "\n\n".join(written_plans)
+    assert compacted not in plans
+    for table in ("live_documents", "document_terms", "applied_changes"):
+        scans, pruned = scans_of(table, plans), re.compile(r"PartitionFilters: .*bucket.*\nPushedFilters: .*EqualTo")
+        assert scans and all(map(pruned.search, scans))
+    final = PlainIndex([{**products[0], "title": "Gaming Teapot", "description": None}, *products[1:]])
+    assert_rows(SearchIndex(release).terms, [(term, *final.counts(term)) for term in final.positions])
+
+
 def test_percolation(spark, data_dir, plain, as_if_large):
     notifications, searches = search.percolate_products(spark, data_dir), read_rows(data_dir, "saved_searches")
     assert_matches_sql(notifications, sql.NOTIFICATIONS, data_dir)
@@ -246,17 +289,21 @@ def test_percolation(spark, data_dir, plain, as_if_large):
     assert_rows(notifications, expected)
 
 
-def test_saved_searches_rank_like_single_ones(spark, data_dir, plain, as_if_large):
+def test_saved_searches_rank_like_single_ones(spark, data_dir, plain, built, as_if_large, written_plans):
     expected = [
         (saved["id"], *hit)
         for saved in read_rows(data_dir, "saved_searches")
         for hit in page(plain, plain.ranked(saved["query_text"]))
     ]
-    assert_rows(search.rank_saved_searches(spark, data_dir), expected)
+    ranked = search.rank_saved_searches(spark, data_dir, index=built[0])
+    assert_rows(ranked, expected)
+    assert sum(len(scans_of("postings", plan)) for plan in (*written_plans, plan_of(ranked))) == 1
 
 
 def test_trigram_search_equals_checking_every_name(spark, data_dir, output):
     assert_matches_sql(search.customer_name_search(spark, data_dir, output), sql.CUSTOMERS_BY_NAME_PART, data_dir)
+    again = search.customer_name_search(spark, "nowhere", index=output)
+    assert_matches_sql(again, sql.CUSTOMERS_BY_NAME_PART, data_dir)
     customers = read_table(spark, data_dir, "shop_customers")
     for text in ("ЁЖ 😀", 'SLASH\\" \r\n', "12", "", "%"):
         found = NAME_INDEX.search(Store(spark, output), customers, text)
@@ -273,6 +320,7 @@ def test_trigram_search_equals_checking_every_name(spark, data_dir, output):
 def test_json_index_compares_values_with_their_types(spark, data_dir, output):
     found = search.json_containment_search(spark, data_dir, output)
     assert_matches_sql(found, sql.PRODUCTS_WITH_FRAGMENT, data_dir)
+    assert_rows(search.json_containment_search(spark, "nowhere", index=output), rows_of(found))
     products = read_table(spark, data_dir, "products").where("id < 0")
     for fragment, ids in [
         ({"warranty_months": 12.0}, {-5, -6}),

@@ -2,6 +2,7 @@
 
 from tillstone.plans.search.indexing import (
     build_search_index,
+    compact_search_index,
     lexeme_vectors,
     stem_vocabulary,
     strip_product_html,
@@ -28,6 +29,7 @@ from tillstone.plans.search.subscriptions import percolate_products, rank_saved_
 
 __all__ = [
     "build_search_index",
+    "compact_search_index",
     "customer_name_search",
     "json_containment_search",
     "keyword_stats",

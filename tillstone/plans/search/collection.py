@@ -2,23 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from tillstone.operators.joins import lookup
 from tillstone.plans.catalog.changes import changed_products, new_valid_changes
 from tillstone.runtime.scratch import materialize
-from tillstone.search.index import SearchIndex, build_index, update_index
-from tillstone.sources.layout import Layout
-from tillstone.sources.revisions import RevisedTable
-from tillstone.sources.store import Release, Store
+from tillstone.search.index import DOCUMENTS, build_index, update_index
+from tillstone.sources.keyed import KeyedTable, Keys, bucket_count
+from tillstone.sources.store import Release
 
-DOCUMENTS = RevisedTable("live_documents", "id", Layout(sort_by=("id",)))
+HISTORY = KeyedTable("applied_changes", "product_id")
 
 
 def start_collection(release: Release, products: DataFrame) -> None:
     """Store the starting documents and their index, and forget the changes of any earlier collection."""
-    for table in ("applied_changes", "index_seen_changes", "index_rejected_changes"):
+    for table in ("index_seen_changes", "index_rejected_changes"):
         release.drop(table)
-    DOCUMENTS.rewrite(release, products.selectExpr("*", "bigint(NULL) AS last_change_id", "bigint(NULL) AS written_by"))
-    build_index(release, products)
+    HISTORY.start(release, bucket_count(products))
+    build_index(release, products.selectExpr("*", "bigint(NULL) AS last_change_id", "bigint(NULL) AS written_by"))
 
 
 def update_collection(release: Release, changes: DataFrame) -> None:
@@ -26,18 +24,11 @@ def update_collection(release: Release, changes: DataFrame) -> None:
 
     A late change can undo what a later one seemed to do, so each product that the batch names is
     worked out anew from all its changes so far. A starting document can stand in for itself even
-    after updates, because these are applied again anyway.
+    after updates, because these are applied again anyway. Only the folders of those products are read.
     """
     fresh = new_valid_changes(release, changes, "index")
-    touched = fresh.select("product_id").distinct()
-    release.append("applied_changes", fresh, Layout(sort_by=("product_id",)))
-    before = materialize(DOCUMENTS.read(release).join(touched.toDF("id"), "id", "left_semi"))
-    history = lookup(release.read("applied_changes"), touched, "product_id", "left_semi")
-    after = materialize(changed_products(before.where("written_by IS NULL"), history))
-    DOCUMENTS.revise(release, before, after)
+    touched = Keys(fresh.select("product_id"))
+    HISTORY.append(release, fresh)
+    before = materialize(DOCUMENTS.fetch(release, touched))
+    after = materialize(changed_products(before.where("written_by IS NULL"), HISTORY.fetch(release, touched)))
     update_index(release, before, after)
-
-
-def open_index(store: Store, products: DataFrame) -> SearchIndex:
-    """A store's index, with the store's own documents if it keeps them, else with the given products."""
-    return SearchIndex(store, DOCUMENTS.read(store) if DOCUMENTS.name in store else products)

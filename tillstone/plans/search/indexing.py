@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.text import plain_text
 from tillstone.operators.joins import lookup
+from tillstone.operators.profile import files_and_rows
+from tillstone.operators.relational import union_tagged
 from tillstone.plans.search.collection import start_collection, update_collection
 from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS, postings_by_field, tokenize, vocabulary
-from tillstone.search.index import SearchIndex, build_index
+from tillstone.search.index import SearchIndex, compact_index
 from tillstone.search.lexemes import with_lexemes
-from tillstone.sources.store import Release
+from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table, read_tables
 
 
@@ -31,19 +33,14 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the catalogue's stored full-text index, and return its postings with their term's statistics."""
-    index = index_catalog(spark, data_dir, output)
-    described = lookup(index.postings, index.terms.toDF("term", "term_docs", "term_hits"), "term")
-    return postings_by_field(described).selectExpr(
-        "term", "id AS product_id", "field", "tf", "positions", "term_docs", "term_hits"
-    )
+    return _described_postings(index_catalog(spark, data_dir, output))
 
 
 def index_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> SearchIndex:
-    """Build the catalogue's index in the output folder, and open it."""
-    products = read_table(spark, data_dir, "products")
+    """Build the catalogue's index in the output folder, in place of any earlier one and its updates, and open it."""
     with Release(spark, output) as release:
-        build_index(release, products)
-    return SearchIndex(release, products)
+        start_collection(release, read_table(spark, data_dir, "products"))
+    return SearchIndex(release)
 
 
 def update_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,15 +48,31 @@ def update_search_index(spark: SparkSession, data_dir: str, output: str | None =
 
     Only documents whose text changed are analysed again. The documents are stored and updated too.
     """
-    products, changes = read_tables(spark, data_dir, "products", "product_changes")
-    with Release(spark, output) as started:
-        start_collection(started, products)
-    with Release(spark, started.path) as release:
-        update_collection(release, changes)
+    started, release = _build_and_update(spark, data_dir, output)
     counts = SearchIndex(started).terms.toDF("term", "docs_before", "hits_before")
     return counts.join(SearchIndex(release).terms.toDF("term", "docs_after", "hits_after"), "term", "full").fillna(0)
 
 
+def compact_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the catalogue, apply the change feed, compact the index, and return all that it then holds."""
+    _, updated = _build_and_update(spark, data_dir, output)
+    with Release(spark, updated.path) as release:
+        compact_and_report(release)
+    index = SearchIndex(release)
+    return _described_postings(index).selectExpr("*", f"{index.document_count}L AS total_docs")
+
+
+def compact_and_report(release: Release) -> None:
+    """Compact a stored index, and store its files and rows before and after as `compaction_report`."""
+
+    def sizes() -> DataFrame:
+        return files_and_rows({name: release.read(name) for name in ("postings", "terms")}, "table_name")
+
+    before = sizes()
+    compact_index(release)
+    release.replace("compaction_report", union_tagged({"before": before, "after": sizes()}, "stage"))
+
+
 def lexeme_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the next `products` with a vector of each one's stems and positions, without stop words."""
     stored = store_lexemes(spark, data_dir, output)
@@ -73,5 +86,21 @@ def store_lexemes(spark: SparkSession, data_dir: str, output: str | None) -> Dat
     return release.read("products")
 
 
+def _build_and_update(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Store, Store]:
+    products, changes = read_tables(spark, data_dir, "products", "product_changes")
+    with Release(spark, output) as started:
+        start_collection(started, products)
+    with Release(spark, started.path) as updated:
+        update_collection(updated, changes)
+    return started, updated
+
+
+def _described_postings(index: SearchIndex) -> DataFrame:
+    described = lookup(index.postings, index.terms.toDF("term", "term_docs", "term_hits"), "term")
+    return postings_by_field(described).selectExpr(
+        "term", "id AS product_id", "field", "tf", "positions", "term_docs", "term_hits"
+    )
+
+
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "products"), "id")

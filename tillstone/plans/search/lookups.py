@@ -1,12 +1,15 @@
-"""Substring and JSON searches that are answered from a stored index."""
+"""Substring and JSON searches that are answered from a stored index.
 
-import json
+Each builds its index in the output folder, unless `index` names a folder in which it was built before.
+The indexed rows are stored with it, so the two always agree.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.search.attributes import AttributeIndex
 from tillstone.search.substring import TrigramIndex
-from tillstone.sources.store import Release
+from tillstone.sources.layout import Layout
+from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
 
 NAME_INDEX = TrigramIndex("name_trigrams", key="customer_id", column="customer_name")
@@ -14,20 +17,40 @@ TAG_INDEX = AttributeIndex("tag_members", key="id", column="tags")
 
 
 def customer_name_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, text: str = "Customer 12"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    text: str = "Customer 12",
+    index: str | None = None,
 ) -> DataFrame:
     """Build a trigram index of the customers' names, and find in it those that contain a text."""
-    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_name", "email")
-    with Release(spark, output) as release:
-        NAME_INDEX.build(release, customers)
-    return NAME_INDEX.search(release, customers, text)
+    if index is None:
+        customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "customer_name", "email")
+        index = _build(NAME_INDEX, customers, output)
+    return _search(NAME_INDEX, Store(spark, index), text)
 
 
 def json_containment_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, fragment: str = '{"warranty_months": 12}'
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    fragment: str = '{"warranty_months": 12}',
+    index: str | None = None,
 ) -> DataFrame:
     """Build an index of the products' JSON tags, and find in it those that contain a fragment."""
-    products = read_table(spark, data_dir, "products").select("id", "title", "tags")
-    with Release(spark, output) as release:
-        TAG_INDEX.build(release, products)
-    return TAG_INDEX.search(release, products, json.loads(fragment))
+    if index is None:
+        index = _build(TAG_INDEX, read_table(spark, data_dir, "products").select("id", "title", "tags"), output)
+    return _search(TAG_INDEX, Store(spark, index), fragment)
+
+
+def _build(index: TrigramIndex | AttributeIndex, rows: DataFrame, output: str | None) -> str:
+    with Release(rows.sparkSession, output) as release:
+        release.replace(f"{index.name}_rows", rows, Layout(sort_by=(index.key,)))
+        index.build(release, rows)
+    return release.path
+
+
+def _search(index: TrigramIndex | AttributeIndex, store: Store, wanted: str) -> DataFrame:
+    return index.search(store, store.read(f"{index.name}_rows"), wanted)

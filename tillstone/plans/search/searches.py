@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
-from tillstone.plans.search.collection import open_index
 from tillstone.plans.search.indexing import index_catalog, store_lexemes
 from tillstone.runtime.scratch import materialize
 from tillstone.search import lexemes, retrieval
 from tillstone.search.attributes import containing
 from tillstone.search.corpus import Corpus, DocumentScan
+from tillstone.search.index import SearchIndex
 from tillstone.search.query import Query
 from tillstone.sources.store import Release, Store
 from tillstone.sources.tables import read_table
@@ -169,8 +169,7 @@ def lexeme_category_stats(
 
 
 def _corpus(spark: SparkSession, data_dir: str, index: str | None) -> Corpus:
-    products = read_table(spark, data_dir, "products")
-    return open_index(Store(spark, index), products) if index else DocumentScan(products)
+    return SearchIndex(Store(spark, index)) if index else DocumentScan(read_table(spark, data_dir, "products"))
 
 
 def _ranked(corpus: Corpus, query: Query, k: int) -> DataFrame:

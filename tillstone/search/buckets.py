@@ -9,28 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstone.functions.sqltext import literal
-from tillstone.runtime.sizing import task_count
+from tillstone.sources.keyed import bucket_of
 from tillstone.sources.layout import Layout
 
-_MAX_BUCKETS = 1024
 _SALTS = 32
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """A number of folders that suits an index over these rows."""
-    return min(task_count(rows) // 4 + 2, _MAX_BUCKETS)
-
-
 def bucket_layout(key: str, buckets: int) -> Layout:
     """The layout of an index with the columns `key` and `id`."""
     salt = f"pmod(hash(id), {_SALTS})"
-    return Layout(("bucket",), (key, "id"), {"bucket": _bucket(key, buckets)}, exchange="balanced", salt=(salt,))
+    return Layout(("bucket",), (key, "id"), {"bucket": bucket_of(key, buckets)}, exchange="balanced", salt=(salt,))
 
 
 def entries_of(index: DataFrame, key: str, values: Sequence[str], buckets: int) -> DataFrame:
     """The rows of an index whose key is one of at least one `values`."""
     constants = [literal(value) for value in values]
-    folders = ", ".join(_bucket(constant, buckets) for constant in constants)
+    folders = ", ".join(bucket_of(constant, buckets) for constant in constants)
     return index.where(f"bucket IN ({folders}) AND {key} IN ({', '.join(constants)})").drop("bucket")
 
 
@@ -38,7 +32,3 @@ def ids_with_all(index: DataFrame, key: str, values: Sequence[str], buckets: int
     """The `id`s that have an entry for each value, in an index with one row per key and id."""
     wanted = sorted(set(values))
     return entries_of(index, key, wanted, buckets).groupBy("id").count().where(f"count = {len(wanted)}").select("id")
-
-
-def _bucket(key: str, buckets: int) -> str:
-    return f"int(pmod(xxhash64({key}), {buckets}))"

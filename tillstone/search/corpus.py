@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import array_of, let, literal
 from tillstone.functions.stemming import form_prefix, stem
 from tillstone.functions.text import WORD_CHARACTERS, html_words, is_searchable, without_markup
 from tillstone.operators.relational import with_column_once
+from tillstone.runtime.scratch import materialize
 from tillstone.runtime.sizing import use_all_cores
 from tillstone.search.analysis import FIELDS
 from tillstone.search.scoring import occurrences
@@ -23,6 +24,9 @@ class Corpus(Protocol):
 
     documents: DataFrame
 
+    def focused_on(self, terms: Sequence[str]) -> "Corpus":
+        """A corpus that gives both the statistics and the matches of these terms for one reading of the text."""
+
     def term_statistics(self, terms: Sequence[str]) -> DataFrame:
         """For distinct terms: the `docs` that hold each `term`, its `hits`, and the count of all `documents`.
 
@@ -38,6 +42,9 @@ class Corpus(Protocol):
     def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
         """The rows of `found` that are in `among`, with its columns."""
 
+    def describe_page(self, page: DataFrame) -> DataFrame:
+        """Like `describe`, for one page of results. Only the documents on it are read."""
+
 
 class DocumentScan:
     """Search by reading the documents, which for a few searches is far cheaper than indexing them.
@@ -49,10 +56,12 @@ class DocumentScan:
     def __init__(self, documents: DataFrame):
         self.documents = documents
 
+    def focused_on(self, terms: Sequence[str]) -> Corpus:
+        candidate = F.when(F.expr(_may_hold_all(terms)), F.struct(*self.documents.columns)).alias("candidate")
+        return _FocusedScan(materialize(self._form_counts(terms, candidate)))
+
     def term_statistics(self, terms: Sequence[str]) -> DataFrame:
-        # Documents with the same word forms are counted together, so their forms are stemmed once.
-        forms = F.expr(f"sort_array(concat({', '.join(_likely_forms(field, terms) for field in FIELDS)})) AS forms")
-        alike = use_all_cores(self.documents, "id").groupBy(forms).agg(F.expr("count(*) AS documents"))
+        alike = self._form_counts(terms)
         stemmed = alike.selectExpr("documents", f"transform(forms, word -> {stem('word')}) AS found")
         per_term = stemmed.selectExpr("*", f"explode({array_of(terms)}) AS term")
         return per_term.groupBy("term").agg(
@@ -62,14 +71,37 @@ class DocumentScan:
         )
 
     def find(self, terms: Sequence[str], among: DataFrame) -> DataFrame:
-        in_any_field = (" OR ".join(_may_hold(field, term) for field in FIELDS) for term in terms)
-        candidates = use_all_cores(among.where(f"({') AND ('.join(in_any_field)})"), "id")
+        candidates = use_all_cores(among.where(_may_hold_all(terms)), "id")
         found = with_column_once(candidates, "hits", F.expr(_hits(terms)))
         return found.where(f"forall(hits, hit -> {occurrences('hit')} > 0)")
 
     def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
         return found
 
+    def describe_page(self, page: DataFrame) -> DataFrame:
+        return page
+
+    def _form_counts(self, terms: Sequence[str], *kept_apart: Column) -> DataFrame:
+        """Documents with the same word `forms` are counted together, so their forms are stemmed once."""
+        forms = F.expr(f"sort_array(concat({', '.join(_likely_forms(field, terms) for field in FIELDS)})) AS forms")
+        return use_all_cores(self.documents, "id").groupBy(forms, *kept_apart).agg(F.expr("count(*) AS documents"))
+
+
+class _FocusedScan(DocumentScan):
+    """What one pass keeps for a search: the counts of word forms, and each document that may hold all terms."""
+
+    def __init__(self, counts: DataFrame):
+        super().__init__(counts.where("candidate IS NOT NULL").select("candidate.*"))
+        self._counts = counts
+
+    def _form_counts(self, terms: Sequence[str], *kept_apart: Column) -> DataFrame:
+        return self._counts.groupBy("forms").agg(F.expr("sum(documents) AS documents"))
+
+
+def _may_hold_all(terms: Sequence[str]) -> str:
+    in_any_field = (" OR ".join(_may_hold(field, term) for field in FIELDS) for term in terms)
+    return f"({') AND ('.join(in_any_field)})"
+
 
 def _compare(function: str, text: str, term: str) -> str:
     """SQL for `contains` or `startswith` of a lower-case text and the beginning of a term's words."""

@@ -1,4 +1,7 @@
-"""The stored full-text index: positional postings, term statistics and the number of documents."""
+"""The stored full-text index: the documents, positional postings, and term statistics.
+
+Each document's own terms are stored by id as well, so taking it out of the statistics reads no postings.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -7,28 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.sqltext import literal
+from tillstone.operators.reconcile import confirm_same_rows
 from tillstone.operators.rollup import Rollup
 from tillstone.runtime.scratch import materialize
 from tillstone.runtime.sizing import task_count
 from tillstone.search import analysis
 from tillstone.search.analysis import FIELDS
-from tillstone.search.buckets import bucket_count, bucket_layout, entries_of
+from tillstone.search.buckets import bucket_layout, entries_of
+from tillstone.sources.keyed import Keys, bucket_count
 from tillstone.sources.layout import Layout
-from tillstone.sources.revisions import RevisedTable
+from tillstone.sources.revisions import RecordTable, RevisedTable
 from tillstone.sources.store import Release, Store
 
+DOCUMENTS = RecordTable("live_documents", "id")
+_DOCUMENT_TERMS = RecordTable("document_terms", "id")
 _TERMS = Rollup(("term",), {"docs": "bigint", "hits": "bigint"})
 _TERMS_LAYOUT = Layout(sort_by=("term",))
 
 
 class SearchIndex:
-    """The index in a store. Searching it also takes the `documents`, for their other columns."""
+    """The index in a store."""
 
-    def __init__(self, store: Store, documents: DataFrame | None = None):
+    def __init__(self, store: Store):
         self._store = store
         self._buckets: int = store.notes["term_buckets"]
         self.document_count: int = store.notes["indexed_documents"]
-        self.documents = documents
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The indexed documents, with all their columns."""
+        return DOCUMENTS.read(self._store)
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -40,6 +51,13 @@ class SearchIndex:
         """One row per `term`, with the `docs` that hold it and its `hits` in them."""
         return _TERMS.add_up(self._store.read("terms")).where("docs > 0")
 
+    def postings_of(self, terms: Keys) -> DataFrame:
+        """The postings of any number of terms. Only their folders are opened."""
+        return terms.among(self.postings.where(F.col("bucket").isin(terms.buckets(self._buckets))).drop("bucket"))
+
+    def focused_on(self, terms: Sequence[str]) -> "SearchIndex":
+        return self
+
     def term_statistics(self, terms: Sequence[str]) -> DataFrame:
         # A term has at most one row from the build and one from each update since.
         rows = self._store.read("terms").where(F.col("term").isin(list(terms)))
@@ -57,9 +75,14 @@ class SearchIndex:
     def describe(self, found: DataFrame, among: DataFrame) -> DataFrame:
         return among.join(found, "id")
 
+    def describe_page(self, page: DataFrame) -> DataFrame:
+        page = page.sparkSession.createDataFrame(page.toArrow())
+        return DOCUMENTS.fetch(self._store, Keys(page.select("id"))).join(F.broadcast(page), "id")
+
 
 def build_index(release: Release, documents: DataFrame) -> None:
-    """Index all documents, replacing any earlier index in the store."""
+    """Store and index all documents, replacing any earlier index in the store."""
+    DOCUMENTS.rewrite(release, documents)
     _write_whole(release, analysis.postings(documents), bucket_count(documents))
     release.notes["indexed_documents"] = documents.count()
 
@@ -76,24 +99,37 @@ def update_index(release: Release, before: DataFrame, after: DataFrame) -> None:
     differing = versions.where("old IS DISTINCT FROM new")
     changed = materialize(differing.selectExpr("id", "old IS NULL AS is_new", "new IS NULL AS is_gone", "new.*"))
     removed = changed.where("NOT is_new").select("id")
+    outdated = _DOCUMENT_TERMS.fetch(release, Keys(removed)).selectExpr("inline(terms)")
 
+    DOCUMENTS.revise(release, before, after)
     table = _postings_table(release.notes["term_buckets"])
-    outdated = table.read(release).join(removed, "id", "left_semi")
     table.revise(release, removed, analysis.postings(changed.where("NOT is_gone")))
     release.notes["indexed_documents"] += changed.selectExpr("count_if(is_new) - count_if(is_gone)").first()[0]
-    differences = _term_rows(table.added_by(release), 1).union(_term_rows(outdated, -1))
+    added = table.added_by(release)
+    _DOCUMENT_TERMS.revise(release, removed, _terms_per_document(added))
+    differences = _term_rows(added).drop("id").union(outdated.selectExpr("term", "-1 AS docs", "-hits AS hits"))
     release.append("terms", _TERMS.add_up(differences), _TERMS_LAYOUT)
 
 
 def compact_index(release: Release) -> None:
-    """Rewrite an index that has taken many updates, so that searches read only what still counts."""
-    _write_whole(release, SearchIndex(release).postings.drop("bucket"), release.notes["term_buckets"])
+    """Rewrite an index that has taken many updates, so that searches read only what still counts.
+
+    No text is analysed, and the old files stay in use unless the live content has the same checksums.
+    """
+    before = SearchIndex(release)
+    postings, terms = before.postings.drop("bucket"), before.terms
+    DOCUMENTS.rewrite(release, before.documents)
+    _write_whole(release, postings, release.notes["term_buckets"])
+    confirm_same_rows(postings.columns, {"before": postings, "after": release.read("postings")})
+    confirm_same_rows(terms.columns, {"before": terms, "after": release.read("terms")})
 
 
 def _write_whole(release: Release, postings: DataFrame, buckets: int) -> None:
     table = _postings_table(buckets)
     table.rewrite(release, postings)
-    release.replace("terms", _TERMS.add_up(_term_rows(table.read(release), 1)), _TERMS_LAYOUT)
+    stored = table.read(release)
+    release.replace("terms", _TERMS.add_up(_term_rows(stored)), _TERMS_LAYOUT)
+    _DOCUMENT_TERMS.rewrite(release, _terms_per_document(stored))
     release.notes["term_buckets"] = buckets
 
 
@@ -101,6 +137,9 @@ def _postings_table(buckets: int) -> RevisedTable:
     return RevisedTable("postings", "id", bucket_layout("term", buckets))
 
 
-def _term_rows(postings: DataFrame, sign: int) -> DataFrame:
-    hits = " + ".join(f"size({field})" for field in FIELDS)
-    return postings.selectExpr("term", f"{sign} AS docs", f"{sign} * ({hits}) AS hits")
+def _term_rows(postings: DataFrame) -> DataFrame:
+    return postings.selectExpr("id", "term", "1 AS docs", f"{' + '.join(f'size({field})' for field in FIELDS)} AS hits")
+
+
+def _terms_per_document(postings: DataFrame) -> DataFrame:
+    return _term_rows(postings).groupBy("id").agg(F.expr("sort_array(collect_list(struct(term, hits))) AS terms"))

@@ -30,12 +30,14 @@ def matches(corpus: Corpus, query: Query, where: Column | None = None) -> DataFr
 
 def weighted_matches(corpus: Corpus, query: Query) -> DataFrame:
     """All matching documents, with their `hits` and their relevance in `weight`."""
+    corpus = _focused(corpus, query)
     return corpus.describe(_weighted(corpus, query), corpus.documents)
 
 
 def best_matches(corpus: Corpus, query: Query, k: int) -> DataFrame:
     """The `k` matches of highest weight, numbered in `rank_no`. An index fetches only their documents."""
-    return corpus.describe(top_k(_weighted(corpus, query), k, *by_relevance()), corpus.documents)
+    corpus = _focused(corpus, query)
+    return corpus.describe_page(top_k(_weighted(corpus, query), k, *by_relevance()))
 
 
 def by_relevance() -> list[Column]:
@@ -81,6 +83,10 @@ def keyword_statistics(corpus: Corpus, text: str) -> DataFrame:
     )
 
 
+def _focused(corpus: Corpus, query: Query) -> Corpus:
+    return corpus.focused_on(sorted(set(query.terms))) if query.words else corpus
+
+
 def _weighted(corpus: Corpus, query: Query) -> DataFrame:
     return _matching(corpus, query, corpus.documents, _rarities(corpus, query) if query.words else {})
 

@@ -21,6 +21,7 @@ from tillstone.search.analysis import FIELDS
 from tillstone.search.index import SearchIndex
 from tillstone.search.query import first_of_each_term, query_words
 from tillstone.search.retrieval import by_relevance
+from tillstone.sources.keyed import Keys
 
 
 class Percolator:
@@ -40,11 +41,11 @@ class Percolator:
         documents = materialize(use_all_cores(documents, key).withColumns(word_sets))
         held = documents.select(key, F.explode(F.array_distinct(F.concat(*FIELDS))).alias("term"))
         anchored = _with_rarest_term(self._searches, held.groupBy("term").agg(F.count("*").alias("docs")), "word")
-        candidates = join_many(held, anchored, "term").drop("term")
+        candidates = materialize(join_many(held, anchored, "term").drop("term"))
         is_held = " OR ".join(
             f"(coalesce(word.field, '{field}') = '{field}' AND array_contains({field}, word.term))" for field in FIELDS
         )
-        found = candidates.join(documents, key).where(f"forall(wanted, word -> {is_held})")
+        found = lookup(candidates, documents, key).where(f"forall(wanted, word -> {is_held})")
         return _for_each_search(found.drop("wanted", *FIELDS), self._searches)
 
 
@@ -55,9 +56,11 @@ def best_per_search(index: SearchIndex, searches: DataFrame, k: int) -> DataFram
     searches = _analysed(searches, f"transform({words}, word -> {essentials})")
     idf = scoring.idf(f"{index.document_count}L", "docs")
     anchored = _with_rarest_term(searches, index.terms, f"struct(word.*, {idf} AS idf)")
-    candidates = join_many(index.postings.select("term", "id"), anchored, "term")
+    searched_terms = Keys(anchored.selectExpr("explode(wanted.term) AS term"))
+    postings = materialize(index.postings_of(searched_terms))
+    candidates = join_many(postings.select("term", "id"), anchored, "term")
     needed = candidates.selectExpr("question", "id", "size(wanted) AS word_count", "explode(wanted) AS word")
-    pairs = needed.withColumn("term", F.col("word.term")).join(index.postings, ["id", "term"])
+    pairs = needed.withColumn("term", F.col("word.term")).join(postings, ["id", "term"])
     gathered = pairs.groupBy("question", "id", "word_count").agg(
         F.expr(f"sort_array(collect_list(struct(word, struct({', '.join(FIELDS)}) AS hit))) AS found")
     )
