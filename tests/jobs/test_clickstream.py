@@ -1,7 +1,10 @@
+import random
+from datetime import timedelta
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
-from tests.support.tables import assert_files_sorted, data_files, read_rows, stored_rows
+from tests.support.tables import assert_files_sorted, data_files, read_rows, stored_rows, write_tables
 from tillstone.errors import IntegrityError
 from tillstone.functions.hashing import shard_of
 from tillstone.plans import clickstream
@@ -81,3 +84,21 @@ def test_events_and_users_move_together_or_not_at_all(spark, data_dir, output, m
     for table in ("events", "users"):
         rows = release.read(table)
         assert rows.where(rows.shard != shard_of(3, "user_id")).isEmpty()
+
+
+def test_sessions_with_ties_and_every_order_of_the_funnel(spark, data_dir, tmp_path, output, as_if_large):
+    events, chance = read_rows(data_dir, "clickstream"), random.Random(1)
+    events += [
+        {
+            **events[0],
+            "session_id": f"made-up {chance.randrange(150)}",
+            "event_time": events[0]["event_time"] + timedelta(seconds=chance.randrange(3)),
+            "event_type": chance.choice(["product_view", "add_to_cart", "checkout"]),
+            "page_url": chance.choice(["", "/a", "/B"]),
+        }
+        for _ in range(600)
+    ]
+    folder = write_tables(tmp_path, clickstream=events)
+    assert_matches_sql(clickstream.build_user_sessions(spark, folder, output), sql.SESSIONS, folder)
+    assert_matches_sql(clickstream.build_user_sessions(spark, "nowhere", output, store=output), sql.SESSIONS, folder)
+    assert {row["funnel_stage"] for row in stored_rows(Store(spark, output), "sessions")} == {0, 1, 2, 3}

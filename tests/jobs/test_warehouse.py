@@ -1,5 +1,7 @@
+from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
@@ -8,9 +10,12 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of, sql_
 from tests.support.tables import assert_files_sorted, data_files, read_rows, stored_rows
 from tillstone.errors import IntegrityError
 from tillstone.operators.rollup import Rollup
-from tillstone.plans import warehouse
+from tillstone.plans import publishing, warehouse
+from tillstone.plans.clickstream import sql as clickstream_sql
+from tillstone.plans.shop.tables import read_shop
 from tillstone.plans.warehouse import sql
 from tillstone.plans.warehouse.maintenance import compact_rollup, expire
+from tillstone.plans.warehouse.sync import sync_facts
 from tillstone.plans.warehouse.tables import read_rollup
 from tillstone.sources.store import Release, Store
 
@@ -62,6 +67,7 @@ def test_retention_rewrites_only_the_boundary_month(spark, data_dir, output):
     assert min(loads) == "2026-03-01"
     assert loads["2026-04-01"] == loads["2026-05-01"] != loads["2026-03-01"]
     assert min(row["order_date"] for row in stored_rows(store, "facts")) == date(2026, 3, 4)
+    assert sorted(Path(output).rglob("*.parquet")) == data_files(store, "facts")
 
     with Release(spark, output) as again:
         expire(again, "facts", date(2026, 6, 1), 90)
@@ -85,12 +91,64 @@ def test_rollup_equals_the_facts_before_and_after_compaction(spark, data_dir, ou
     assert Store(spark, output).folders("rollup") == fed.folders("rollup")
 
     with Release(spark, output) as release:
-        compact_rollup(release)
+        compacted = compact_rollup(release)
+    partials = Counter((row["sales_month"], row["category"], row["region_name"]) for row in stored_rows(fed, "rollup"))
+    assert {row[:3]: row.partials_merged for row in compacted.collect()} == partials
     assert_matches_sql(read_rollup(release), sql.REGIONAL_SALES, data_dir)
     rows = {row["stage"]: row["row_count"] for row in stored_rows(release, "compaction_report")}
     assert rows == {"before": len(stored_rows(fed, "rollup")), "after": len(sql_rows(data_dir, sql.REGIONAL_SALES))}
 
 
+def test_freed_storage_holds_only_live_rows_and_what_others_wrote(spark, data_dir, output):
+    foreign = Path(output, "recent", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("kept")
+    report = warehouse.reclaim_warehouse_storage(spark, data_dir, output).collect()
+    expected = {(table, month): rows for table, month, rows, *_ in sql_rows(data_dir, sql.WAREHOUSE_CONTENTS)}
+    assert len(report) == 3 * len({month for _, month in expected})
+    for table, month, before, after, in_files, bytes_before, bytes_after in report:
+        assert before == expected[table.replace("recent", "facts"), month] and bytes_before > 0
+        assert after == in_files == expected.get((table, month), 0)
+        files = Path(output, table).glob(f"*/sales_month={month}/*.parquet")
+        assert bytes_after == sum(file.stat().st_size for file in files)
+    assert foreign.exists() and Store(spark, output).unused_folders() == []
+
+
+def test_a_synced_warehouse_equals_a_fresh_transfer(spark, data_dir, output):
+    assert_matches_sql(warehouse.sync_warehouse_with_shop(spark, data_dir, output), sql.SYNCED_LINES, data_dir)
+    store = Store(spark, output)
+    assert_matches_sql(store.read("facts").drop("sales_month"), sql.FLATTENED_SHOP_AFTER_REQUESTS, data_dir)
+    with Release(spark, output) as again:
+        assert sync_facts(again, read_shop(spark, data_dir, output)).isEmpty()
+    assert Store(spark, output).number == store.number
+
+
+def test_reports_are_published_from_the_stored_tables_alone(spark, data_dir, output):
+    def listed(name: str, statement: str, columns: str, number: str = "rank_no") -> list[tuple]:
+        return sql_rows(data_dir, f"SELECT '{name}', {number}, {columns} FROM ({statement})")
+
+    def in_key_order(name: str, statement: str, one: str, other: str, columns: str) -> list[tuple]:
+        return listed(name, statement, f"{one} || '|' || {other}, {columns}", f"rank() OVER (ORDER BY {one}, {other})")
+
+    pair = "segment || '|' || event_type"
+    categories, customers = ("sales_month", "category"), ("customer_id", "customer_email")
+    expected = [
+        *listed("top_products", sql.BEST_SELLERS, "product_id || '|' || product_name, sold_qty, revenue"),
+        *in_key_order("monthly_category_sales", sql.CATEGORY_SALES, *categories, "sold_qty, revenue"),
+        *in_key_order("customer_email_summary", sql.CUSTOMERS_BY_EMAIL_PART, *customers, "orders_count, revenue"),
+        *listed("order_value_quantiles", sql.ORDER_VALUE_QUANTILES, "'p99', order_count, p99_order_value", "1"),
+        *listed("top_users", clickstream_sql.BUSIEST_USERS, "user_id::VARCHAR, event_count, NULL"),
+        *listed("top_pages", clickstream_sql.BUSIEST_PAGES, "page_url, visits, NULL"),
+        *listed("segment_activity", clickstream_sql.SEGMENT_ACTIVITY, f"{pair}, event_count, NULL"),
+    ]
+    assert_rows(publishing.publish_stored_reports(spark, data_dir, output), expected)
+    assert_rows(publishing.publish_stored_reports(spark, "nowhere", output, store=output), expected)
+    [file] = data_files(Store(spark, output), "top_pages", "csv")
+    assert file.read_text().startswith("rank_no\tpage_url\tvisits\n")
+    with pytest.raises(KeyError, match="no table"):
+        publishing.publish_stored_reports(spark, data_dir, output, store=f"{output}/empty")
+
+
 def test_compacted_fact_files_do_not_overlap(spark, data_dir, output):
     report = {stage: sizes for stage, *sizes in rows_of(warehouse.compact_sales_facts(spark, data_dir, output))}
     assert report["after"][0] < report["before"][0]

@@ -2,6 +2,7 @@
 
 from tillstone.plans.clickstream.reports import segment_activity, top_pages, top_users, vip_event_count
 from tillstone.plans.clickstream.resharding import reshard_clickstream, reshard_plan, users_split_by_new_shard
+from tillstone.plans.clickstream.sessions import build_user_sessions
 from tillstone.plans.clickstream.shards import (
     colocated_user_activity,
     load_sharded_clickstream,
@@ -11,6 +12,7 @@ from tillstone.plans.clickstream.shards import (
 )
 
 __all__ = [
+    "build_user_sessions",
     "colocated_user_activity",
     "load_sharded_clickstream",
     "load_user_dictionary",

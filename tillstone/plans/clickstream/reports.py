@@ -1,41 +1,43 @@
 """Who uses the site and what they visit.
 
 One user can hold a large share of all events, so events are counted per user before any join.
+Each report reads the input, or, given an output folder as `store`, the shards that were loaded there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.relational import top_k
-from tillstone.sources.tables import read_table, read_tables
+from tillstone.sources.store import Store
+from tillstone.sources.tables import read_input_or_stored, read_table
 
 
-def top_users(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_users(spark: SparkSession, data_dir: str, *, k: int = 10, store: str | None = None) -> DataFrame:
     """Rank the site's users by their number of events."""
-    per_user = event_counts(read_table(spark, data_dir, "clickstream"), "user_id")
+    per_user = event_counts(_events(spark, data_dir, store), "user_id")
     return top_k(per_user, k, F.desc("event_count"), "user_id")
 
 
-def top_pages(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_pages(spark: SparkSession, data_dir: str, *, k: int = 10, store: str | None = None) -> DataFrame:
     """Rank the site's pages by their number of visits."""
-    visits = read_table(spark, data_dir, "clickstream").groupBy("page_url").agg(F.expr("count(*) AS visits"))
+    visits = _events(spark, data_dir, store).groupBy("page_url").agg(F.expr("count(*) AS visits"))
     return top_k(visits, k, F.desc("visits"), "page_url")
 
 
-def segment_activity(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
+def segment_activity(spark: SparkSession, data_dir: str, *, k: int = 20, store: str | None = None) -> DataFrame:
     """Count events and distinct users for the busiest pairs of user segment and event type."""
-    events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
-    per_user = event_counts(events, "user_id", "event_type").join(user_dictionary(customers), "user_id")
+    events, users = _events(spark, data_dir, store), _users(spark, data_dir, store)
+    per_user = event_counts(events, "user_id", "event_type").join(users, "user_id")
     pairs = per_user.groupBy("segment", "event_type").agg(
         F.expr("sum(event_count) AS event_count"), F.expr("count(*) AS user_count")
     )
     return top_k(pairs, k, F.desc("event_count"), "segment", "event_type")
 
 
-def vip_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def vip_event_count(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count the site events of VIP users."""
-    events, customers = read_tables(spark, data_dir, "clickstream", "shop_customers")
-    vips = user_dictionary(customers).where("segment = 'vip'")
+    events, users = _events(spark, data_dir, store), _users(spark, data_dir, store)
+    vips = users.where("segment = 'vip'")
     per_vip = event_counts(events, "user_id").join(vips, "user_id")
     return per_vip.selectExpr("coalesce(sum(event_count), 0) AS vip_events")
 
@@ -50,3 +52,13 @@ def user_dictionary(customers: DataFrame) -> DataFrame:
     return customers.where("segment IS NOT NULL").selectExpr(
         "customer_id AS user_id", "customer_name AS name", "segment"
     )
+
+
+def _events(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return read_input_or_stored(spark, data_dir, "clickstream", store, "events")
+
+
+def _users(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    if store:
+        return Store(spark, store).read("users").where("segment IS NOT NULL")
+    return user_dictionary(read_table(spark, data_dir, "shop_customers"))

@@ -90,3 +90,17 @@ SELECT user_id, list_sort(list(DISTINCT place)) AS shards, count(*) AS row_count
        count(*) FILTER (place != new_shard) AS misplaced_rows
 FROM (SELECT *, if(event_time < TIMESTAMP '2026-05-01', shard, new_shard) AS place FROM {ROUTED_EVENTS})
 GROUP BY user_id HAVING len(shards) > 1"""
+
+SESSIONS = """
+WITH stages AS (
+    SELECT v.user_id, v.session_id, max(1 + (c.user_id IS NOT NULL)::INT + (o.user_id IS NOT NULL)::INT) AS stage
+    FROM clickstream v
+    LEFT JOIN clickstream c ON c.user_id = v.user_id AND c.session_id = v.session_id
+        AND c.event_type = 'add_to_cart' AND c.event_time >= v.event_time
+    LEFT JOIN clickstream o ON o.user_id = c.user_id AND o.session_id = c.session_id
+        AND o.event_type = 'checkout' AND o.event_time >= c.event_time
+    WHERE v.event_type = 'product_view' GROUP BY ALL)
+SELECT user_id, session_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,
+       sum(duration_ms)::BIGINT AS duration_total, first(page_url ORDER BY event_time, page_url) AS entry_page,
+       first(page_url ORDER BY event_time DESC, page_url) AS exit_page, coalesce(max(stage), 0) AS funnel_stage
+FROM clickstream LEFT JOIN stages USING (user_id, session_id) WHERE session_id != '' GROUP BY user_id, session_id"""

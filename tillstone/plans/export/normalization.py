@@ -9,7 +9,7 @@ from tillstone.operators.numbering import extract_dimension
 from tillstone.operators.profile import table_counts
 from tillstone.plans.export.validation import write_unpacked
 from tillstone.plans.shop.tables import KNOWN_STATUS, Shop, by_title
-from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, sales_rows
+from tillstone.plans.warehouse.tables import GATHERED_FACTS_LAYOUT, SALES, sales_rows
 from tillstone.plans.warehouse.transfer import flatten
 from tillstone.runtime.scratch import materialize, scratch_scope
 from tillstone.runtime.threads import side_by_side
@@ -110,7 +110,7 @@ def export_to_sales_report(spark: SparkSession, data_dir: str, output: str | Non
         write_normalized(release, write_unpacked(release, raw), catalog)
         # The lines of one product are merged, so an item can be worth more than any line may be.
         facts = flatten(_as_shop(release)).withColumn("line_total", F.col("line_total").cast("decimal(18,2)"))
-        release.replace("facts", facts, FACTS_LAYOUT)
+        release.replace("facts", facts, GATHERED_FACTS_LAYOUT)
         release.replace("rollup", SALES.add_up(sales_rows(release.read("facts")), F.expr("count(*) AS item_count")))
     return release.read("rollup").withColumn("total_sales", F.col("total_sales").cast("decimal(18,2)"))
 

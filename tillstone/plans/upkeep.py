@@ -1,26 +1,36 @@
 """Jobs that look after an existing output folder. They read no input tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.plans.catalog.lookups import PRODUCTS_BY_ID
 from tillstone.plans.clickstream.resharding import reshard
 from tillstone.plans.defaults import RETENTION_DAYS
-from tillstone.plans.search.collection import DOCUMENTS
+from tillstone.plans.search.indexing import compact_and_report
 from tillstone.plans.warehouse.maintenance import compact_facts, compact_rollup, expire
 from tillstone.plans.warehouse.storage import table_sizes
 from tillstone.runtime.constants import values_table
-from tillstone.search.index import compact_index
+from tillstone.sources.keyed import Keys
 from tillstone.sources.store import Release, Store
 
-__all__ = ["compact_table", "expire_table", "list_tables", "list_unused_folders", "reshard_tables", "show_table"]
+__all__ = [
+    "compact_table",
+    "expire_table",
+    "fetch_products",
+    "list_tables",
+    "list_unused_folders",
+    "reshard_tables",
+    "show_table",
+]
 
 _COMPACTIONS = {
     "facts": lambda release: compact_facts(release, "facts"),
     "recent": lambda release: compact_facts(release, "recent"),
     "rollup": compact_rollup,
-    "postings": compact_index,
-    DOCUMENTS.name: lambda release: DOCUMENTS.rewrite(release, DOCUMENTS.read(release)),
+    "postings": compact_and_report,
+    PRODUCTS_BY_ID.name: lambda release: PRODUCTS_BY_ID.rewrite(release, PRODUCTS_BY_ID.read(release)),
 }
 
 
@@ -37,6 +47,11 @@ def show_table(spark: SparkSession, output: str, *, table: str) -> DataFrame:
     return Store(spark, output).read(table)
 
 
+def fetch_products(spark: SparkSession, output: str, *, ids: Sequence[int]) -> DataFrame:
+    """Fetch products from a catalogue that is stored by id, reading only the part that can hold them."""
+    return PRODUCTS_BY_ID.fetch(Store(spark, output), Keys(values_table(spark, zip(ids), "id bigint")))
+
+
 def expire_table(
     spark: SparkSession, output: str, *, as_of: date, table: str = "recent", days: int = RETENTION_DAYS
 ) -> DataFrame:
@@ -47,7 +62,7 @@ def expire_table(
 
 
 def compact_table(spark: SparkSession, output: str, *, table: str) -> DataFrame:
-    """Rewrite the facts, the rollup, the postings or the documents after many small changes."""
+    """Rewrite the facts, the rollup, the search index or the catalogue by id after many small changes."""
     if table not in _COMPACTIONS:
         raise ValueError(f"only {', '.join(_COMPACTIONS)} can be compacted, not {table!r}")
     with Release(spark, output) as release:

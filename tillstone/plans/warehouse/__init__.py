@@ -1,6 +1,6 @@
 """The sales warehouse: loading, reports, retention, compaction and storage figures."""
 
-from tillstone.plans.warehouse.maintenance import compact_sales_facts, expire_old_order_lines
+from tillstone.plans.warehouse.maintenance import compact_sales_facts, expire_old_order_lines, reclaim_warehouse_storage
 from tillstone.plans.warehouse.reports import (
     customer_email_summary,
     monthly_category_sales,
@@ -10,6 +10,7 @@ from tillstone.plans.warehouse.reports import (
     top_products,
 )
 from tillstone.plans.warehouse.storage import column_compression_report, partition_expiry_report, table_size_report
+from tillstone.plans.warehouse.sync import sync_warehouse_with_shop
 from tillstone.plans.warehouse.tables import load_sales_warehouse
 from tillstone.plans.warehouse.transfer import shop_to_flat_transfer
 
@@ -23,8 +24,10 @@ __all__ = [
     "monthly_region_sales",
     "order_value_quantiles",
     "partition_expiry_report",
+    "reclaim_warehouse_storage",
     "regional_sales",
     "shop_to_flat_transfer",
+    "sync_warehouse_with_shop",
     "table_size_report",
     "top_products",
 ]

@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import IntegrityError
 from tillstone.operators.changes import delete_where
+from tillstone.operators.profile import files_and_rows
 from tillstone.operators.reconcile import confirm_same_rows
 from tillstone.operators.relational import union_tagged
 from tillstone.plans.defaults import AS_OF_DATE, RETENTION_DAYS
-from tillstone.plans.warehouse.tables import FACTS_LAYOUT, SALES, last_expired_date
-from tillstone.runtime.sizing import file_count
+from tillstone.plans.warehouse.tables import (
+    FACTS_LAYOUT,
+    SALES,
+    TABLE_NAMES,
+    last_expired_date,
+    note_loaded_files,
+    sales_rows,
+)
+from tillstone.runtime.scratch import materialize
 from tillstone.sources.layout import Layout
 from tillstone.sources.store import Release, Store
-from tillstone.sources.tables import read_in_blocks, read_table
+from tillstone.sources.tables import in_blocks, read_table
 
 _COMPACT_ROLLUP = Layout(("sales_month",), ("category", "region_name"), exchange="balanced")
 # A row's place in its old file lets even identical rows be cut into several ranges.
 _COMPACT_FACTS = replace(FACTS_LAYOUT, exchange="ranges", salt=("_metadata.row_index",))
 
 
-def store_facts(spark: SparkSession, data_dir: str, output: str | None) -> Store:
+def store_facts(spark: SparkSession, data_dir: str, output: str | None) -> Release:
     """Store all order lines as the table `facts`."""
     with Release(spark, output) as release:
         release.replace("facts", read_table(spark, data_dir, "orders_flat"), FACTS_LAYOUT)
@@ -37,11 +45,15 @@ def expire_old_order_lines(
     as_of: date = AS_OF_DATE,
     days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Store the facts by month, enforce their retention, and report each month's rows before and after."""
-    with Release(spark, store_facts(spark, data_dir, output).path) as release:
-        before = release.read("facts")
+    """Store the facts by month, enforce their retention, and report each month's rows before and after.
+
+    The files of the expired rows, which this run has written itself, are removed.
+    """
+    stored = store_facts(spark, data_dir, output)
+    counts = materialize(stored.read("facts").groupBy("sales_month").agg(F.expr("count(*) AS rows_before")))
+    with Release(spark, stored.path) as release:
         expire(release, "facts", as_of, days)
-    counts = before.groupBy("sales_month").agg(F.expr("count(*) AS rows_before"))
+    stored.remove_own_retired_folders()
     kept = release.read("facts").groupBy("sales_month").agg(
         F.expr("count(*) AS kept"), F.expr("min(order_date) AS first_kept_date")
     )
@@ -50,6 +62,48 @@ def expire_old_order_lines(
     )
 
 
+def reclaim_warehouse_storage(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Store the warehouse by month, expire `recent`, free its retired files, and account for rows and bytes.
+
+    Only files that this run wrote are removed. `list_unused_folders` names those of earlier runs.
+    """
+    lines = read_table(spark, data_dir, "orders_flat")
+    with Release(spark, output) as loaded:
+        loaded.replace("facts", lines, FACTS_LAYOUT)
+        loaded.replace("recent", lines, FACTS_LAYOUT)
+        loaded.replace("rollup", SALES.add_up(sales_rows(lines)), _COMPACT_ROLLUP)
+        note_loaded_files(loaded, lines)
+    keys = ["table_name", "sales_month"]
+    before = storage_by_month(loaded).where("live_rows > 0")
+    before = materialize(before.selectExpr(*keys, "live_rows AS rows_before", "bytes AS bytes_before"))
+    with Release(spark, loaded.path) as release:
+        expire(release, "recent", as_of, days)
+    loaded.remove_own_retired_folders()
+    return before.join(storage_by_month(release), keys, "left").fillna(0).selectExpr(
+        *keys, "rows_before", "live_rows AS rows_after", "rows_in_files", "bytes_before", "bytes AS bytes_after"
+    )
+
+
+def storage_by_month(store: Store) -> DataFrame:
+    """Per table and month: the `live_rows` that readers get, and the `rows_in_files` and `bytes` that exist."""
+    keys = ["table_name", "sales_month"]
+    live = union_tagged({name: store.read(name).select("sales_month") for name in TABLE_NAMES}, "table_name")
+    located = {
+        name: store.read_all_files(name).select("sales_month", "_metadata.file_path", "_metadata.file_size")
+        for name in TABLE_NAMES
+    }
+    files = union_tagged(located, "table_name").groupBy(*keys, "file_path", "file_size").count()
+    existing = files.groupBy(keys).agg(F.expr("sum(count) AS rows_in_files"), F.expr("sum(file_size) AS bytes"))
+    return existing.join(live.groupBy(keys).agg(F.expr("count(*) AS live_rows")), keys, "left").fillna(0)
+
+
 def expire(release: Release, table: str, as_of: date, days: int) -> None:
     """Take the expired rows out of a stored fact table.
 
@@ -70,7 +124,7 @@ def compact_sales_facts(spark: SparkSession, data_dir: str, output: str | None =
     """Load the facts block by block, then merge the blocks' files. Reports files and rows before and after."""
     with Release(spark, output) as loaded:
         loaded.drop("facts")
-        for block in read_in_blocks(spark, data_dir, "orders_flat", blocks, "order_id"):
+        for block in in_blocks(read_table(spark, data_dir, "orders_flat"), blocks, "order_id"):
             loaded.append("facts", block, FACTS_LAYOUT)
     with Release(spark, loaded.path) as release:
         compact_facts(release, "facts")
@@ -102,8 +156,4 @@ def compact_rollup(release: Release) -> DataFrame:
 
 
 def _report_compaction(release: Release, before: DataFrame, after: DataFrame) -> None:
-    sizes = {
-        stage: rows.selectExpr(f"{file_count(rows)}L AS file_count", "count(*) AS row_count")
-        for stage, rows in {"before": before, "after": after}.items()
-    }
-    release.replace("compaction_report", union_tagged(sizes, "stage"))
+    release.replace("compaction_report", files_and_rows({"before": before, "after": after}, "stage"))

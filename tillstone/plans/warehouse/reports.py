@@ -1,20 +1,31 @@
-"""Sales reports over the flat facts. Every line counts, whatever its order's status."""
+"""Sales reports over the flat facts. Every line counts, whatever its order's status.
+
+Each reads the input, or, given the output folder of a load as `store`, the stored facts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.quantiles import exact_quantiles
 from tillstone.operators.relational import top_k
-from tillstone.plans.warehouse.tables import ROLLUP_SCHEMA, SALES, feed_rollup, read_rollup, sales_rows, sales_totals
+from tillstone.plans.warehouse.tables import (
+    ROLLUP_SCHEMA,
+    SALES,
+    feed_rollup,
+    note_loaded_files,
+    read_rollup,
+    sales_rows,
+    sales_totals,
+)
 from tillstone.runtime.scratch import materialize
 from tillstone.search.substring import contains_ascii_text
 from tillstone.sources.store import Release
-from tillstone.sources.tables import read_in_blocks, read_table
+from tillstone.sources.tables import in_blocks, read_input_or_stored, read_table
 
 
-def top_products(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, *, k: int = 10, store: str | None = None) -> DataFrame:
     """Rank products by revenue."""
-    return best_sellers(read_table(spark, data_dir, "orders_flat"), k)
+    return best_sellers(_lines(spark, data_dir, store), k)
 
 
 def best_sellers(lines: DataFrame, k: int) -> DataFrame:
@@ -23,15 +34,15 @@ def best_sellers(lines: DataFrame, k: int) -> DataFrame:
     return top_k(sold, k, F.desc("revenue"), "product_id", "product_name")
 
 
-def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_sales(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Add up units and revenue by month and category."""
-    lines = read_table(spark, data_dir, "orders_flat")
+    lines = _lines(spark, data_dir, store)
     return _units_and_revenue(lines, F.trunc("order_date", "month").alias("sales_month"), "category")
 
 
-def regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_sales(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Add up units and sales by month, category and region, straight from the facts."""
-    return sales_totals(sales_rows(read_table(spark, data_dir, "orders_flat")))
+    return sales_totals(sales_rows(_lines(spark, data_dir, store)))
 
 
 def monthly_region_sales(
@@ -40,24 +51,28 @@ def monthly_region_sales(
     """Rebuild the `rollup` block by block, and show its sums beside those taken from the facts."""
     with Release(spark, output) as release:
         release.create("rollup", ROLLUP_SCHEMA)
-        for block in read_in_blocks(spark, data_dir, "orders_flat", blocks, "order_id"):
+        lines = read_table(spark, data_dir, "orders_flat")
+        note_loaded_files(release, lines)
+        for block in in_blocks(lines, blocks, "order_id"):
             feed_rollup(release, block)
     stored = read_rollup(release).toDF(*SALES.keys, "rollup_qty", "rollup_sales")
     return regional_sales(spark, data_dir).join(stored, list(SALES.keys), "full")
 
 
-def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_quantiles(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Give the exact 95th and 99th percentile and the mean of order value."""
-    lines = read_table(spark, data_dir, "orders_flat")
+    lines = _lines(spark, data_dir, store)
     orders = lines.groupBy("order_id").agg(F.sum("line_total").alias("order_value"))
     levels = {"p95_order_value": 0.95, "p99_order_value": 0.99}
     summary = exact_quantiles(materialize(orders.select("order_value")), "order_value", levels)
     return summary.selectExpr("value_count AS order_count", *levels, "mean AS avg_order_value")
 
 
-def customer_email_summary(spark: SparkSession, data_dir: str, *, text: str = "customer120") -> DataFrame:
+def customer_email_summary(
+    spark: SparkSession, data_dir: str, *, text: str = "customer120", store: str | None = None
+) -> DataFrame:
     """Count the orders and revenue of the customers whose email contains a text."""
-    lines = read_table(spark, data_dir, "orders_flat").where(contains_ascii_text("customer_email", text))
+    lines = _lines(spark, data_dir, store).where(contains_ascii_text("customer_email", text))
     return lines.groupBy("customer_id", "customer_email").agg(
         F.expr("min(customer_name) AS customer_name"),
         F.expr("count(DISTINCT order_id) AS orders_count"),
@@ -65,5 +80,9 @@ def customer_email_summary(spark: SparkSession, data_dir: str, *, text: str = "c
     )
 
 
+def _lines(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return read_input_or_stored(spark, data_dir, "orders_flat", store, "facts")
+
+
 def _units_and_revenue(lines: DataFrame, *keys) -> DataFrame:
     return lines.groupBy(*keys).agg(F.expr("sum(quantity) AS sold_qty"), F.expr("sum(line_total) AS revenue"))

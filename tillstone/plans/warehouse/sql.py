@@ -1,5 +1,7 @@
 """The warehouse jobs with their default parameters, restated in DuckDB's SQL."""
 
+from tillstone.plans.shop.sql import SHOP_AFTER_REQUESTS
+
 _MONTH = "date_trunc('month', order_date)::DATE AS sales_month"
 _IS_KEPT = "order_date + 90 > DATE '2026-06-01'"
 
@@ -45,12 +47,32 @@ SELECT {_MONTH}, count(*) AS rows_before, count(*) FILTER (NOT {_IS_KEPT}) AS ro
        count(*) FILTER ({_IS_KEPT}) AS rows_after, min(order_date) FILTER ({_IS_KEPT}) AS first_kept_date
 FROM orders_flat GROUP BY ALL"""
 
-FLATTENED_SHOP = """
+_FLATTENED = """
 SELECT order_date, order_date::TIMESTAMP AS order_datetime, order_id, customer_id, customer_name,
        email AS customer_email,
        split_part(delivery_address, ',', 1) AS region_name, product_id, title AS product_name, category,
        quantity::BIGINT AS quantity, price_at_order AS price,
        try_cast(quantity::BIGINT * price_at_order AS DECIMAL(12,2)) AS line_total, status AS order_status
-FROM order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+FROM {items} JOIN {orders} USING (order_id) JOIN {customers} USING (customer_id)
 JOIN products ON id = product_id
 WHERE line_total IS NOT NULL"""
+
+FLATTENED_SHOP = _FLATTENED.format(items="order_items", orders="shop_orders", customers="shop_customers")
+
+FLATTENED_SHOP_AFTER_REQUESTS = f"""WITH {SHOP_AFTER_REQUESTS}
+{_FLATTENED.format(items="next_items", orders="next_orders", customers="next_customers")}"""
+
+SYNCED_LINES = f"""
+WITH earlier AS (SELECT *, {_MONTH}, line AS old FROM ({FLATTENED_SHOP}) line),
+     later AS (SELECT *, {_MONTH}, line AS new FROM ({FLATTENED_SHOP_AFTER_REQUESTS}) line)
+SELECT sales_month, category, region_name, count(*) FILTER (old IS NULL) AS lines_added,
+       count(*) FILTER (new IS NULL) AS lines_removed, count(*) FILTER (old != new) AS lines_changed,
+       count(new) AS lines_after, coalesce(sum(new.quantity), 0)::BIGINT AS total_qty,
+       coalesce(sum(new.line_total), 0)::DECIMAL(22,2) AS total_sales
+FROM earlier FULL JOIN later USING (sales_month, category, region_name, order_id, product_id) GROUP BY ALL"""
+
+WAREHOUSE_TOTALS = f"""
+SELECT {_MONTH}, category, region_name, count(*) AS fact_rows, sum(quantity)::BIGINT AS fact_qty,
+       sum(line_total)::DECIMAL(22,2) AS fact_sales, count(*) FILTER ({_IS_KEPT}) AS recent_rows,
+       fact_qty AS rollup_qty, fact_sales AS rollup_sales
+FROM orders_flat GROUP BY 1, 2, 3"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.numbers import readable_size, safe_ratio
 from tillstone.plans.defaults import AS_OF_DATE, RETENTION_DAYS
 from tillstone.plans.warehouse.maintenance import store_facts
-from tillstone.plans.warehouse.tables import FACTS_LAYOUT, TABLE_NAMES, create_warehouse, insert_lines
+from tillstone.plans.warehouse.tables import FACTS_LAYOUT, TABLE_NAMES, load_warehouse
 from tillstone.runtime.constants import values_table
 from tillstone.sources.footers import column_chunks
 from tillstone.sources.store import Release, Store
@@ -39,8 +39,7 @@ def table_size_report(
 ) -> DataFrame:
     """Load the warehouse, and report the rows, files and bytes of each of its tables."""
     with Release(spark, output) as release:
-        create_warehouse(release)
-        insert_lines(release, read_table(spark, data_dir, "orders_flat"), as_of, days)
+        load_warehouse(release, read_table(spark, data_dir, "orders_flat"), as_of, days)
     return table_sizes(release, TABLE_NAMES)
 
 

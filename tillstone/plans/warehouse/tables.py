@@ -1,5 +1,6 @@
 """The sales warehouse: the fact table, its copy of recent rows, and the monthly rollup."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,15 @@ FACTS_LAYOUT = Layout(
     sort_by=("category", "date(order_datetime)", "hour(order_datetime)", "order_status"),
     derived={"sales_month": _SALES_MONTH},
 )
+# For lines that come out of a shuffle, where every task holds a little of every month.
+GATHERED_FACTS_LAYOUT = replace(FACTS_LAYOUT, exchange="balanced")
 
 SALES = Rollup(("sales_month", "category", "region_name"), {"total_qty": "bigint", "total_sales": "decimal(22,2)"})
 ROLLUP_SCHEMA = "sales_month date, category string, region_name string, total_qty bigint, total_sales decimal(22,2)"
 ROLLUP_LAYOUT = Layout(sort_by=SALES.keys)
 
 TABLE_NAMES = ("facts", "recent", "rollup")
+LOADED_FILES = "loaded_files"
 
 
 def load_sales_warehouse(
@@ -38,18 +42,40 @@ def load_sales_warehouse(
 ) -> DataFrame:
     """Load order lines into `facts`, `recent` and `rollup`, and report each table's contents per month."""
     with Release(spark, output) as release:
-        create_warehouse(release)
-        insert_lines(release, read_table(spark, data_dir, "orders_flat"), as_of, days)
+        load_warehouse(release, read_table(spark, data_dir, "orders_flat"), as_of, days)
     stored = {name: release.read(name) if name == "rollup" else sales_rows(release.read(name)) for name in TABLE_NAMES}
     per_month = Rollup(("table_name", "sales_month"), SALES.sums)
     return per_month.add_up(union_tagged(stored, "table_name"), F.expr("count(*) AS row_count"))
 
 
+def load_warehouse(release: Release, lines: DataFrame, as_of: date, days: int) -> None:
+    """Make the order lines of a set of files the whole warehouse."""
+    create_warehouse(release)
+    insert_lines(release, lines, as_of, days)
+    note_loaded_files(release, lines)
+
+
+def note_loaded_files(release: Release, lines: DataFrame) -> None:
+    """Record the files that a load took its lines from, so that a stream of the same folder passes them by."""
+    release.replace(LOADED_FILES, lines.select("_metadata.file_path").distinct())
+
+
+def warehouse_totals(store: Store) -> DataFrame:
+    """Per month, category and region: what `facts`, `recent` and `rollup` each hold."""
+    keys = list(SALES.keys)
+    facts = SALES.add_up(sales_rows(store.read("facts")), F.count("*"))
+    recent = store.read("recent").groupBy(keys).agg(F.expr("count(*) AS recent_rows"))
+    rollup = SALES.add_up(store.read("rollup")).toDF(*keys, "rollup_qty", "rollup_sales")
+    named = facts.toDF(*keys, "fact_rows", "fact_qty", "fact_sales")
+    return named.join(recent, keys, "full").join(rollup, keys, "full").fillna(0)
+
+
 def create_warehouse(release: Release) -> None:
     """Start the three tables anew, empty."""
     release.create("facts", SCHEMAS["orders_flat"], FACTS_LAYOUT)
     release.create("recent", SCHEMAS["orders_flat"], FACTS_LAYOUT)
     release.create("rollup", ROLLUP_SCHEMA)
+    release.drop(LOADED_FILES)
 
 
 def insert_lines(release: Release, lines: DataFrame, as_of: date, days: int) -> None:

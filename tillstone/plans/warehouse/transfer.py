@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.plans.shop.tables import Shop, read_shop
-from tillstone.plans.warehouse.tables import FACTS_LAYOUT
+from tillstone.plans.warehouse.tables import FACTS_LAYOUT, GATHERED_FACTS_LAYOUT
 from tillstone.sources.delimited import read_csv_by_header, write_csv
 from tillstone.sources.schemas import MONEY, MONEY_LIMIT, SCHEMAS
 from tillstone.sources.store import Release
 
+_FITS = f"abs(quantity * price_at_order) < {MONEY_LIMIT}"
+
 
 def shop_to_flat_transfer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the shop's tables, export them as CSV and load those files into a new fact table.
@@ -17,17 +19,21 @@ def shop_to_flat_transfer(spark: SparkSession, data_dir: str, output: str | None
     large for it.
     """
     shop = read_shop(spark, data_dir)
-    fits = F.expr(f"abs(quantity * price_at_order) < {MONEY_LIMIT}")
-    lines = flatten(shop._replace(items=shop.items.where(fits)))
     with Release(spark, output) as release:
-        release.replace("oversized_items", shop.items.where(~fits))
+        release.replace("oversized_items", shop.items.where(f"NOT {_FITS}"))
         folder = release.export_folder("facts_csv")
-        write_csv(lines.withColumn("line_total", F.col("line_total").cast(MONEY)), folder)
+        write_csv(storable_facts(shop), folder)
         release.create("facts", SCHEMAS["orders_flat"], FACTS_LAYOUT)
-        release.append("facts", read_csv_by_header(spark, folder, SCHEMAS["orders_flat"]), FACTS_LAYOUT)
+        release.append("facts", read_csv_by_header(spark, folder, SCHEMAS["orders_flat"]), GATHERED_FACTS_LAYOUT)
     return release.read("facts").drop(*FACTS_LAYOUT.derived)
 
 
+def storable_facts(shop: Shop) -> DataFrame:
+    """The flat facts whose total fits the fact table, in its types."""
+    lines = flatten(shop._replace(items=shop.items.where(_FITS)))
+    return lines.withColumn("line_total", F.col("line_total").cast(MONEY))
+
+
 def flatten(shop: Shop) -> DataFrame:
     """One flat fact per item whose order, customer and product exist. The region is the address's first part."""
     return shop.detailed_items().selectExpr(
