@@ -9,13 +9,13 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.plain_catalog import check, in_order, parse_json, replay
 from tests.support.plain_search import PlainIndex
 from tests.support.random_feed import random_feed
-from tests.support.tables import read_rows, stored_rows, write_file, write_tables
+from tests.support.tables import assert_files_sorted, read_rows, stored_rows, write_file, write_tables
 from tillstone import streaming
-from tillstone.plans.search.collection import DOCUMENTS
+from tillstone.plans import warehouse
 from tillstone.plans.warehouse.maintenance import compact_rollup
-from tillstone.plans.warehouse.sql import REGIONAL_SALES
+from tillstone.plans.warehouse.sql import REGIONAL_SALES, WAREHOUSE_TOTALS
 from tillstone.plans.warehouse.tables import feed_rollup, read_rollup
-from tillstone.search.index import SearchIndex
+from tillstone.search.index import DOCUMENTS, SearchIndex
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release, Store
 from tillstone.streaming import batches, sql
@@ -28,6 +28,13 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> str:
     return str(folder)
 
 
+def deliver_in_parts(folder: Path, name: str, rows: list[dict], parts: int) -> str:
+    """Deliver the rows in their order, in several files."""
+    for part in range(parts):
+        deliver(folder, name, rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
+    return str(folder)
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Run a stream so that it stops in its first batch, just before or just after publishing it."""
@@ -50,15 +57,52 @@ def crash(monkeypatch):
     return run
 
 
-def test_rollup_counts_each_batch_once_across_stops_and_compaction(spark, data_dir, output, crash):
-    crash(streaming.stream_sales_rollup, spark, data_dir, output, published=False)
-    crash(streaming.stream_sales_rollup, spark, data_dir, output, published=True)
+def test_rollup_counts_each_batch_once_across_stops_and_compaction(spark, data_dir, output, tmp_path, crash):
+    folder = deliver_in_parts(tmp_path, "orders_flat", read_rows(data_dir, "orders_flat"), 3)
+    crash(streaming.stream_sales_rollup, spark, folder, output, published=False, batch_files=1)
+    crash(streaming.stream_sales_rollup, spark, folder, output, published=True, batch_files=1)
     with Release(spark, output) as release:
         compact_rollup(release)
-    assert_matches_sql(streaming.stream_sales_rollup(spark, data_dir, output), REGIONAL_SALES, data_dir)
+    assert_matches_sql(streaming.stream_sales_rollup(spark, folder, output, batch_files=1), REGIONAL_SALES, data_dir)
     assert Store(spark, output).notes["rollup_batch"] == 2
 
 
+def test_a_single_file_is_refused_because_its_growth_would_go_unseen(spark, data_dir):
+    with pytest.raises(ValueError, match="watches a folder"):
+        streaming.stream_sales_rollup(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("load", "loaded_lines"),
+    [
+        (warehouse.load_sales_warehouse, 200),
+        (warehouse.load_sales_warehouse, None),
+        (warehouse.monthly_region_sales, 200),
+    ],
+    ids=["part", "everything", "rollup_alone"],
+)
+def test_a_stream_after_a_load_counts_no_line_twice(spark, data_dir, output, tmp_path, load, loaded_lines):
+    lines = read_rows(data_dir, "orders_flat")
+    folder = deliver_in_parts(tmp_path / "the inbox", "orders_flat", lines[:loaded_lines], 2)
+    load(spark, folder, output)
+    if loaded_lines:
+        deliver(tmp_path / "the inbox", "orders_flat", lines[loaded_lines - 10 :])
+    assert_matches_sql(streaming.stream_sales_rollup(spark, folder, output), REGIONAL_SALES, folder)
+    if load is warehouse.load_sales_warehouse:
+        assert_matches_sql(streaming.stream_sales_warehouse(spark, folder, output), WAREHOUSE_TOTALS, folder)
+
+
+def test_a_long_stream_merges_its_loads(spark, data_dir, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 3)
+    folder = deliver_in_parts(tmp_path, "clickstream", read_rows(data_dir, "clickstream"), 13)
+    stored = streaming.stream_clickstream_ingest(spark, folder, output, batch_files=1)
+    assert_matches_sql(stored, sql.EVENTS_PER_SHARD_AND_DAY, data_dir)
+    store = Store(spark, output)
+    loads = {path.split("/load=")[1].split("/")[0] for path in store.folders("events")}
+    assert (store.number, sorted(load.split("-")[0] for load in loads)) == (14, ["tier0", "tier1", "tier2"])
+    assert_files_sorted(store, "events", lambda row: (row["user_id"], row["event_time"]))
+
+
 def test_ingest_resumes_with_the_files_that_arrived_meanwhile(spark, data_dir, output, tmp_path, crash):
     events = read_rows(data_dir, "clickstream")
     folder = deliver(tmp_path, "clickstream", events[500:])
@@ -85,9 +129,10 @@ def test_a_running_stream_publishes_each_arrival(spark, data_dir, output, tmp_pa
     assert_matches_sql(read_rollup(Store(spark, output)), REGIONAL_SALES, data_dir)
 
 
-def test_windows_take_late_samples_and_ignore_a_replay(spark, data_dir, output, crash):
-    crash(streaming.stream_metric_windows, spark, data_dir, output, published=True, batches=2)
-    assert_matches_sql(streaming.stream_metric_windows(spark, data_dir, output, batches=2), sql.SLIDING_HOURS, data_dir)
+def test_windows_take_late_samples_and_ignore_a_replay(spark, data_dir, output, tmp_path, crash):
+    folder = deliver_in_parts(tmp_path, "host_metrics", read_rows(data_dir, "host_metrics"), 2)
+    crash(streaming.stream_metric_windows, spark, folder, output, published=True, batch_files=1)
+    assert_matches_sql(streaming.stream_metric_windows(spark, folder, output), sql.SLIDING_HOURS, data_dir)
 
 
 def test_a_change_that_is_delivered_again_notifies_nobody_twice(spark, data_dir, output, tmp_path):
@@ -102,19 +147,21 @@ def test_a_change_that_is_delivered_again_notifies_nobody_twice(spark, data_dir,
         for hit in plain_search.percolate(searches, document)
     ]
     assert expected
-    assert_rows(streaming.stream_product_alerts(spark, folder, output), expected)
+    assert_rows(streaming.stream_product_alerts(spark, folder, output, batch_files=1), expected)
     rejected = sorted(row["change_id"] for row in stored_rows(Store(spark, output), "alerts_rejected_changes"))
     assert rejected == [change["change_id"] for change in in_order(changes) if check(change)[0]]
 
 
-def test_index_follows_changes_that_come_late_and_twice(spark, data_dir, output, tmp_path, crash):
+def test_index_follows_changes_that_come_late_and_twice(spark, data_dir, output, tmp_path, crash, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
     more_products, more_changes = random_feed(seed=2)
     products, changes = read_rows(data_dir, "products") + more_products, read_rows(
         data_dir, "product_changes"
     ) + more_changes
-    folder = write_tables(tmp_path, products=products, product_changes=changes)
-    crash(streaming.stream_index_updates, spark, folder, output, published=True)
-    postings = streaming.stream_index_updates(spark, folder, output)
+    folder = write_tables(tmp_path, products=products)
+    deliver_in_parts(tmp_path, "product_changes", changes, 3)
+    crash(streaming.stream_index_updates, spark, folder, output, published=True, batch_files=1)
+    postings = streaming.stream_index_updates(spark, folder, output, batch_files=1)
 
     expected, store = PlainIndex(replay(products, changes)), Store(spark, output)
     assert_rows(postings, expected.postings())

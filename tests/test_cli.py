@@ -27,7 +27,7 @@ def test_options_follow_the_jobs_parameters():
     "command",
     [
         "monthly_region_sales --blocks 0",
-        "stream_sales_rollup --batches 0",
+        "stream_sales_rollup --batch-files 0",
         "stream_metric_windows --minutes 0",
         "load_user_dictionary --shards 0",
         "bulk_load_catalog --batch-size 0",

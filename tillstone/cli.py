@@ -3,23 +3,48 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from tillstone import streaming
-from tillstone.plans import catalog, clickstream, eventlog, export, loadtest, search, shop, telemetry, upkeep, warehouse
+from tillstone.plans import (
+    catalog,
+    clickstream,
+    eventlog,
+    export,
+    loadtest,
+    publishing,
+    search,
+    shop,
+    telemetry,
+    upkeep,
+    warehouse,
+)
 from tillstone.runtime.session import build_session, size_shuffles
 
-SUBJECTS = (export, shop, warehouse, eventlog, clickstream, telemetry, catalog, search, streaming, loadtest, upkeep)
+SUBJECTS = (
+    export,
+    shop,
+    warehouse,
+    eventlog,
+    clickstream,
+    publishing,
+    telemetry,
+    catalog,
+    search,
+    streaming,
+    loadtest,
+    upkeep,
+)
 JOBS: dict[str, Callable] = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to, shown = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to, shown = jobs[options.pop("job")], options.pop("save_to"), options.pop("show")
     spark = build_session()
     size_shuffles(spark, options.get("data_dir") or options["output"])
     result = job(spark, **options)
@@ -29,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser("tillstone", description="Spark jobs for the data of an online shop.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

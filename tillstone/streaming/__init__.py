@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each resumes where it stopped, and applies every batch once."""
 
 from tillstone.streaming.catalog import stream_index_updates, stream_product_alerts
-from tillstone.streaming.ingest import stream_clickstream_ingest, stream_sales_rollup
+from tillstone.streaming.ingest import stream_clickstream_ingest, stream_sales_rollup, stream_sales_warehouse
 from tillstone.streaming.windows import stream_metric_windows
 
 __all__ = [
@@ -10,4 +10,5 @@ __all__ = [
     "stream_metric_windows",
     "stream_product_alerts",
     "stream_sales_rollup",
+    "stream_sales_warehouse",
 ]

@@ -1,6 +1,5 @@
 """Running a stream into an output folder so that every batch takes effect exactly once."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,13 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.runtime.files import Folder
 from tillstone.runtime.scratch import scratch_scope
-from tillstone.runtime.sizing import file_count
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.store import Release, Store
-from tillstone.sources.tables import read_table, table_path
+from tillstone.sources.tables import table_path
 
 BatchStep = Callable[[Release, DataFrame], None]
 
+# The most files in one batch, unless a job is told otherwise.
+BATCH_FILES = 1000
+# This many of a stream's appends to a table are merged into one.
+MERGE_EVERY = 16
+
 
 def start_stream(stream: DataFrame, path: str, name: str, step: BatchStep, every: str | None = None) -> StreamingQuery:
     """Apply `step` to each batch of a stream. It ends when caught up, or runs on at the interval `every`.
@@ -27,7 +30,7 @@ def start_stream(stream: DataFrame, path: str, name: str, step: BatchStep, every
     spark, progress = stream.sparkSession, f"{name}_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
-        with scratch_scope(spark), Release(spark, path) as release:
+        with scratch_scope(spark), Release(spark, path, MERGE_EVERY) as release:
             if number > release.notes.get(progress, -1):
                 step(release, batch)
                 release.notes[progress] = number
@@ -50,32 +53,22 @@ class TableStream:
     step: BatchStep
     columns: tuple[str, ...] = ("*",)
 
-    def run(self, spark: SparkSession, data_dir: str, output: str | None, batches: int, every: str | None) -> Store:
-        """Catch up in at most about `batches` batches, or run on and take all new files at each interval."""
-        if batches < 1:
-            raise ValueError(f"a stream takes at least one batch, not {batches}")
+    def run(
+        self, spark: SparkSession, data_dir: str, output: str | None, watch: str | None, files: int, every: str | None
+    ) -> Store:
+        """Catch up in batches of at most `files` files, or run on and take a batch at each interval.
+
+        The stream watches the table's folder in the data folder, unless `watch` names another. A file
+        must not change once it is there, so a table that is one growing file is refused.
+        """
+        if files < 1:
+            raise ValueError(f"a batch takes at least one file, not {files}")
+        folder = watch or table_path(data_dir, self.source)
+        if not Folder(spark, folder).exists():
+            raise ValueError(f"a stream watches a folder in which files arrive, and {folder} is none")
         with Release(spark, output) as release:
-            folder = self._watched_folder(release, data_dir, batches)
             if self.target not in release:
                 self.create(release)
-        reader = spark.readStream.schema(SCHEMAS[self.source])
-        if every is None:
-            files = file_count(spark.read.schema(SCHEMAS[self.source]).parquet(folder))
-            reader = reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
-        rows = reader.parquet(folder).select(*self.columns)
-        start_stream(rows, release.path, self.target, self.step, every).awaitTermination()
+        rows = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files).parquet(folder)
+        start_stream(rows.select(*self.columns), release.path, self.target, self.step, every).awaitTermination()
         return Store(spark, release.path)
-
-    def _watched_folder(self, release: Release, data_dir: str, batches: int) -> str:
-        """A table that is a folder is watched as it is, so files that arrive later are picked up.
-
-        A single file is cut into pieces in the output folder, so that a stop loses one batch and not all.
-        """
-        if Folder(release.spark, data_dir).is_folder(f"{self.source}.parquet"):
-            return table_path(data_dir, self.source)
-        pieces = f"{self.source}_pieces"
-        if pieces not in release:
-            table = read_table(release.spark, data_dir, self.source)
-            rows_per_file = max(math.ceil(table.count() / batches), 1)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(release.export_folder(pieces))
-        return release.folders(pieces)[0]

@@ -5,20 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.plans.catalog.changes import new_valid_changes
-from tillstone.plans.search.collection import DOCUMENTS, start_collection, update_collection
+from tillstone.plans.search.collection import start_collection, update_collection
 from tillstone.plans.search.subscriptions import read_searches
 from tillstone.search.analysis import FIELDS, postings_by_field
-from tillstone.search.index import SearchIndex
+from tillstone.search.index import DOCUMENTS, SearchIndex
 from tillstone.search.saved import Percolator
 from tillstone.sources.store import Release
 from tillstone.sources.tables import read_table
-from tillstone.streaming.batches import TableStream
+from tillstone.streaming.batches import BATCH_FILES, TableStream
 
 _NOTIFICATION_SCHEMA = "change_id bigint, search_id bigint, product_id bigint, user_id bigint, channel string"
 
 
 def stream_product_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
+    every: str | None = None,
 ) -> DataFrame:
     """Append to `notifications` the saved searches that each arriving product document matches."""
     job = TableStream(
@@ -27,7 +33,7 @@ def stream_product_alerts(
         create=lambda release: release.create("notifications", _NOTIFICATION_SCHEMA),
         step=partial(notify, percolator=Percolator(read_searches(spark, data_dir))),
     )
-    return job.run(spark, data_dir, output, batches, every).read("notifications")
+    return job.run(spark, data_dir, output, watch, batch_files, every).read("notifications")
 
 
 def notify(release: Release, changes: DataFrame, percolator: Percolator) -> None:
@@ -37,7 +43,13 @@ def notify(release: Release, changes: DataFrame, percolator: Percolator) -> None
 
 
 def stream_index_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the stored documents and their search index current from the change feed, and return the postings."""
     job = TableStream(
@@ -46,5 +58,5 @@ def stream_index_updates(
         create=lambda release: start_collection(release, read_table(spark, data_dir, "products")),
         step=update_collection,
     )
-    postings = SearchIndex(job.run(spark, data_dir, output, batches, every)).postings
+    postings = SearchIndex(job.run(spark, data_dir, output, watch, batch_files, every)).postings
     return postings_by_field(postings).selectExpr("term", "id AS product_id", "field", "tf", "positions")

@@ -1,29 +1,78 @@
-"""Streams that append: order lines to the sales rollup, and site events to their shards.
+"""Streams that append: order lines to the sales warehouse, and site events to their shards.
 
-Neither holds state or sets a watermark, so a row counts however late it comes.
+None holds state or sets a watermark, so a row counts however late it comes.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.operators.changes import delete_keys
 from tillstone.plans.clickstream.shards import append_sharded, create_sharded
-from tillstone.plans.defaults import SHARDS
-from tillstone.plans.warehouse.tables import ROLLUP_SCHEMA, feed_rollup, read_rollup
-from tillstone.streaming.batches import TableStream
+from tillstone.plans.defaults import AS_OF_DATE, RETENTION_DAYS, SHARDS
+from tillstone.plans.warehouse.tables import (
+    LOADED_FILES,
+    ROLLUP_SCHEMA,
+    create_warehouse,
+    feed_rollup,
+    insert_lines,
+    read_rollup,
+    warehouse_totals,
+)
+from tillstone.sources.store import Release, Store
+from tillstone.streaming.batches import BATCH_FILES, TableStream
 
 
 def stream_sales_rollup(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep the monthly sales `rollup` current as order lines arrive, and read it when caught up."""
+    """Keep the monthly sales `rollup` current as order lines arrive, and read it when caught up.
+
+    In the folder of a whole warehouse, its other tables are fed too, so that they keep agreeing.
+    """
+    if output and "recent" in Store(spark, output):
+        stream_sales_warehouse(spark, data_dir, output, watch=watch, batch_files=batch_files, every=every)
+        return read_rollup(Store(spark, output))
     job = TableStream(
         source="orders_flat",
         target="rollup",
         create=lambda release: release.create("rollup", ROLLUP_SCHEMA),
-        step=feed_rollup,
-        columns=("order_date", "category", "region_name", "quantity", "line_total"),
+        step=lambda release, lines: feed_rollup(release, _not_loaded(release, lines)),
+        columns=("order_date", "category", "region_name", "quantity", "line_total", "_metadata.file_path"),
+    )
+    return read_rollup(job.run(spark, data_dir, output, watch, batch_files, every))
+
+
+def stream_sales_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF_DATE,
+    days: int = RETENTION_DAYS,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
+    every: str | None = None,
+) -> DataFrame:
+    """Add arriving order lines to `facts`, `recent` and `rollup`, and show the three side by side.
+
+    It can take over from a load of the same folder: the files which that load took add nothing.
+    """
+    job = TableStream(
+        source="orders_flat",
+        target="rollup",
+        create=create_warehouse,
+        step=lambda release, lines: insert_lines(release, _not_loaded(release, lines), as_of, days),
+        columns=("*", "_metadata.file_path"),
     )
-    return read_rollup(job.run(spark, data_dir, output, batches, every))
+    return warehouse_totals(job.run(spark, data_dir, output, watch, batch_files, every))
 
 
 def stream_clickstream_ingest(
@@ -32,7 +81,8 @@ def stream_clickstream_ingest(
     output: str | None = None,
     *,
     shards: int = SHARDS,
-    batches: int = 3,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
     every: str | None = None,
 ) -> DataFrame:
     """Append arriving site events to the sharded table `events`, and report it per shard and day.
@@ -45,8 +95,15 @@ def stream_clickstream_ingest(
         create=lambda release: create_sharded(release, "events", shards),
         step=lambda release, events: append_sharded(release, "events", events),
     )
-    return job.run(spark, data_dir, output, batches, every).read("events").groupBy("shard", "event_date").agg(
+    events = job.run(spark, data_dir, output, watch, batch_files, every).read("events")
+    return events.groupBy("shard", "event_date").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT user_id) AS user_count"),
         F.expr("sum(duration_ms) AS duration_total"),
     )
+
+
+def _not_loaded(release: Release, lines: DataFrame) -> DataFrame:
+    if LOADED_FILES in release:
+        lines = delete_keys(lines, release.read(LOADED_FILES), "file_path")
+    return lines.drop("file_path")

@@ -12,7 +12,7 @@ from tillstone.plans.telemetry.summaries import finite
 from tillstone.runtime.scratch import materialize
 from tillstone.sources.layout import Layout
 from tillstone.sources.store import Release
-from tillstone.streaming.batches import TableStream
+from tillstone.streaming.batches import BATCH_FILES, TableStream
 
 TABLE = "metric_windows"
 _SCHEMA = """
@@ -27,7 +27,8 @@ def stream_metric_windows(
     output: str | None = None,
     *,
     minutes: int = 60,
-    batches: int = 3,
+    watch: str | None = None,
+    batch_files: int = BATCH_FILES,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each metric's mean and latest time current, for an hour's window starting at every minute."""
@@ -40,7 +41,7 @@ def stream_metric_windows(
         step=lambda release, samples: add_to_windows(release, finite(samples), minutes),
         columns=("metric_name", "sampled_at", "metric_value"),
     )
-    stored = job.run(spark, data_dir, output, batches, every).read(TABLE)
+    stored = job.run(spark, data_dir, output, watch, batch_files, every).read(TABLE)
     return stored.selectExpr("* EXCEPT (value_sum, window_date)", "value_sum / sample_count AS avg_value")
 
 
