@@ -1,24 +1,6 @@
-from collections.abc import Iterator
-
 import pytest
 
-from tests.support.compare import plan_of
-
 
 @pytest.fixture(scope="session")
 def corpus_dir(samples) -> str:
     return str(samples / "sf0.01")
-
-
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> Iterator[list[str]]:
-    """The plans of all the intermediate tables that a test's operators write."""
-    plans, writer = [], type(spark.range(0).write)
-    write = writer.parquet
-
-    def recording_write(self, *arguments, **options):
-        plans.append(plan_of(self._df))
-        return write(self, *arguments, **options)
-
-    monkeypatch.setattr(writer, "parquet", recording_write)
-    yield plans

@@ -49,7 +49,7 @@ def test_every_role_sequence_gets_a_legal_repair_of_least_cost(spark, costs, par
         parts = result[conv_id]
         assert re.fullmatch(LEGAL, "".join(part.text for part in parts))
         assert sum(part.cost for part in parts) == cheapest_by_brute_force(roles, costs)
-        spoken = [(span.role, text) for part in parts for span in part.spans if (text := part.text[span.start : span.end])]
+        spoken = [(role, part.text[start:end]) for part in parts for role, start, end in part.spans if start < end]
         assert [text for _, text in spoken] == [f"é{turn}" for turn in range(len(roles))]
         assert sum(part.n_relabelled for part in parts) == sum(new != old for (new, _), old in zip(spoken, roles))
 

@@ -56,7 +56,8 @@ def skewed_rows():
     sources = generator.choices(["hot", "Z", "a", "", "😀", "￿", None], [40, 3, 20, 10, 9, 2, 16], k=600)
     rows = [(n, "word " * generator.randrange(60), source) for n, source in enumerate(sources)]
     rows += [(1000 + n, text, "a") for n, text in enumerate(ODD_TEXTS)]
-    return rows + [(2000, None, "wordless"), (2001, "long " * 30_000, "single"), (None, "no id", "a"), (7, "twice", "a")]
+    rows += [(2000, None, "wordless"), (2001, "long " * 30_000, "single")]
+    return rows + [(None, "no id", "a"), (7, "twice", "a")]
 
 
 def test_sources_reach_their_water_filled_targets(spark, as_if_large, written_plans):
