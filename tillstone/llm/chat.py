@@ -7,17 +7,18 @@ before or to insert an empty message. No text is ever dropped.
 
 A conversation that is too long for one row is cut into parts. Each part is summed up as the least
 cost from every state to every state. The same dynamic programming over these summaries then tells
-each part in which states to begin and end, so the repair is still the cheapest for the whole.
+each part in which states to begin and end, so the repair is still the cheapest for the whole. Where
+even the summaries are too many for one row, they are summed up in turn.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -114,7 +115,7 @@ def format_chats(
     long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
 
     short_turns = lookup(turns, long_ones, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    parts = _parts(short_turns).withColumns({"first_state": F.lit(START), "last_state": F.lit(None).cast("int")})
+    parts = _parts(short_turns).withColumns(_from_start_to_end())
     if not long_ones.isEmpty():
         parts = parts.unionByName(_long_parts(lookup(turns, long_ones, "conv_id", "left_semi"), costs, part_turns))
 
@@ -147,29 +148,57 @@ def _parts(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 
 
+def _from_start_to_end() -> dict[str, Column]:
+    return {"first_state": F.lit(START), "last_state": F.lit(None).cast("int")}
+
+
 def _long_parts(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
     """The parts of long conversations, each with the state before it and, but for the last, that after it."""
 
     @F.arrow_udf("array<double>")
     def summary(role_lists: pa.Array) -> pa.Array:
-        products = (reduce(_chained, map(costs.step, roles.as_py())) for roles in role_lists)
-        return pa.array([product.ravel() for product in products], pa.list_(pa.float64()))
-
-    @F.arrow_udf("array<int>")
-    def borders(summary_lists: pa.Array) -> pa.Array:
-        steps = (own.values.flatten().to_numpy().reshape(-1, len(STATES), len(STATES)) for own in summary_lists)
-        return pa.array([[START, *cheapest_path(own, START, None, costs)[:-1]] for own in steps], pa.list_(pa.int32()))
+        return _summaries(map(costs.step, roles.as_py()) for roles in role_lists)
 
     numbered = dense_ids_per_group(turns.distinct(), "conv_id", ["turn"], "number")
     parts = materialize(_parts(numbered.withColumn("part", F.expr(f"(number - 1) div {part_turns}"))))
-    summaries = parts.select("conv_id", F.struct("part", summary("turns.role").alias("costs")).alias("summary"))
-    in_order = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list("summary"))["costs"].alias("summaries"))
-    states = in_order.select("conv_id", borders("summaries").alias("borders")).selectExpr(
+    summaries = parts.select("conv_id", "part", summary("turns.role").alias("summary"))
+    return parts.join(_border_states(summaries, costs, max(part_turns, 2)), ["conv_id", "part"])
+
+
+def _border_states(summaries: DataFrame, costs: RepairCosts, group_size: int) -> DataFrame:
+    """The `first_state` and `last_state` of each part. A group of parts is itself a part, one level up."""
+
+    def steps_of(own: pa.ListScalar) -> np.ndarray:
+        return own.values.flatten().to_numpy().reshape(-1, len(STATES), len(STATES))
+
+    @F.arrow_udf("array<double>")
+    def summary(step_lists: pa.Array) -> pa.Array:
+        return _summaries(map(steps_of, step_lists))
+
+    @F.arrow_udf("array<int>")
+    def borders(step_lists: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        groups = zip(map(steps_of, step_lists), firsts.to_pylist(), lasts.to_pylist())
+        paths = [[first, *cheapest_path(steps, first, last, costs)[:-1], last] for steps, first, last in groups]
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    grouped = summaries.groupBy("conv_id", F.expr(f"part div {group_size}")).agg(
+        F.expr("sort_array(collect_list(struct(part, summary))).summary")
+    )
+    grouped = materialize(grouped.toDF("conv_id", "part", "steps"))
+    if grouped.where("part > 0").isEmpty():
+        bounded = grouped.withColumns(_from_start_to_end())
+    else:
+        above = grouped.select("conv_id", "part", summary("steps").alias("summary"))
+        bounded = grouped.join(_border_states(above, costs, group_size), ["conv_id", "part"])
+    return bounded.withColumn("borders", borders("steps", "first_state", "last_state")).selectExpr(
         "conv_id",
-        """inline(transform(borders, (state, n) ->
-            struct(bigint(n) AS part, state AS first_state, get(borders, n + 1) AS last_state)))""",
+        f"""inline(transform(steps, (step, n) ->
+            struct(part * {group_size} + n AS part, borders[n] AS first_state, borders[n + 1] AS last_state)))""",
     )
-    return parts.join(states, ["conv_id", "part"])
+
+
+def _summaries(step_lists: Iterable[Iterable[np.ndarray]]) -> pa.Array:
+    return pa.array([reduce(_chained, steps).ravel() for steps in step_lists], pa.list_(pa.float64()))
 
 
 def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
