@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillstone.llm import arrays
 from tillstone.llm.frames import bounded_sample
 from tillstone.llm.vectors import as_matrix, inner_products, is_usable, longest
+from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
 
 _ROWS_PER_CELL = 16
@@ -122,9 +123,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     queries = materialize(_usable(queries))
     visits = _visits_for_recall(index, bounded_sample(queries, "vec_id", test_queries, seed=1).toArrow(), k, recall)
-    groups = max(math.ceil(queries.count() / _QUERIES_PER_TASK), 1)
-    probes = _probes(index, queries, visits, block_rows).withColumn("group", F.pmod(F.hash("query_id"), F.lit(groups)))
-    entries = _blocks(index, block_rows).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    probes, entries = _in_groups(materialize(_probes(index, queries, visits, block_rows)), _blocks(index, block_rows))
     dimensions = index.quantizer.dimensions
 
     def rerank(own_probes: pa.Table, block: pa.Table) -> pa.Table:
@@ -228,6 +227,14 @@ def _probes(index: MultiIndex, queries: DataFrame, visits: int, block_rows: int)
     return queries.select(F.col("vec_id").alias("query_id"), "embedding", F.inline(route("embedding")))
 
 
+def _in_groups(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each block's queries into groups that fit a task, and copy its entries once per `group`."""
+    groups = materialize(probes.groupBy("block").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("groups")))
+    dealt = lookup(probes, groups, "block").withColumn("group", F.pmod(F.xxhash64("query_id"), "groups"))
+    copied = lookup(entries, groups, "block").withColumn("group", F.expr("explode(sequence(0L, groups - 1))"))
+    return dealt.drop("groups"), copied.drop("groups")
+
+
 def _rerank(probes: pa.Table, block: pa.Table, dimensions: int, k: int) -> Iterator[pa.Table]:
     """Score each cell of a block against the queries that visit it, and keep every query's best."""
     if not len(block):
