@@ -22,6 +22,8 @@ from tillstone.sources.store import Release, Store
 
 SCANS = "scans"
 FINDINGS = "findings"
+# What this many runs have added to the ledger is merged, so that its files stay few.
+_RUNS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def scan_secrets(
         whole_text().alias("text"),
     )
     paths = materialize(addressed.drop("text"))
-    with Release(versions.sparkSession, ledger) as release:
+    with Release(versions.sparkSession, ledger, _RUNS_PER_MERGE) as release:
         if SCANS not in release:
             release.create(SCANS, "blob binary, rules array<string>")
             release.create(FINDINGS, "blob binary, rule string, start bigint, end bigint")
