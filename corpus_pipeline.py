@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.sqltext import identifier
 from tillstone.llm import jobs, lines, mixing, simhash
 from tillstone.llm.frames import unpacked
-from tillstone.runtime.scratch import materialize
+from tillstone.runtime.scratch import scratch_folder, scratch_scope
 from tillstone.runtime.session import prompt_shuffle_cleanup
 from tillstone.sources.tables import read_as_stored
 
@@ -58,11 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each is written as Parquet and read back for the next."""
+    """Apply all stages to the folder's `documents`. Each is written as Parquet and read back for the next.
+
+    A stage's working tables and shuffle files are freed as soon as its result is written.
+    """
     docs = read_as_stored(spark, sf_dir, "documents")
-    with prompt_shuffle_cleanup(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    for _, stage in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope(spark), prompt_shuffle_cleanup(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
