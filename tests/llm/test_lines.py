@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
-from tillstone.llm import arrays, jobs
-from tillstone.llm.edit_distance import parity_sketches, substring_keys, within_edits
+from tillstone.llm import arrays, jobs, lines
+from tillstone.llm.edit_distance import parity_sketches, within_edits
 from tillstone.llm.lines import dedup_lines
+from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 
 
 def edit_distance(one, other, beyond=None):
@@ -58,8 +59,7 @@ def answers(cleaned):
 @settings(max_examples=2000, deadline=None)
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12), st.integers(0, 6))
 def test_the_banded_distance_agrees_with_the_whole_matrix(one, other, limit):
-    codes = [np.array(list(map(ord, text)), np.uint32) for text in (one, other)]
-    assert within_edits(*codes, limit) == (edit_distance(one, other) <= limit)
+    assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
 @pytest.mark.parametrize("max_edits", range(5))
@@ -67,11 +67,15 @@ def test_near_lines_share_a_key_and_pass_the_sketches(max_edits):
     generator = random.Random(max_edits)
     for _ in range(500):
         line = "".join(generator.choices("abcdefghij", k=generator.randint(3 * max_edits + 1, 40)))
-        lines = pa.array(sorted([line, misspelt(generator, line, max_edits)], key=len))
-        shorter, longer = substring_keys(lines, max_edits)
+        texts = sorted([line, misspelt(generator, line, max_edits)], key=len)
+        pair = pa.array(texts)
+        shorter, longer = substring_keys(pair, max_edits)
         assert set(shorter[: max_edits + 1]) & set(longer)
+        any_cuts = [0, *sorted(generator.sample(range(1, len(texts[0])), max_edits)), len(texts[0])]
+        rows, keys, is_unshifted = keys_at_cuts(pair, np.array([any_cuts] * 2), max_edits)
+        assert set(keys[(rows == 0) & is_unshifted]) & set(keys[rows == 1])
         for width in (1, 2):
-            one, other = parity_sketches(*arrays.code_points(lines), width)
+            one, other = parity_sketches(*arrays.code_points(pair), width)
             assert np.bitwise_count(one ^ other) <= 2 * width * max_edits
 
 
@@ -92,6 +96,31 @@ def test_removals_equal_those_of_all_pairs(spark, as_if_large, max_edits, min_ch
     assert_rows(cleaned.select("row", "lines", "content").distinct(), [("untouched",) * 3])
 
 
+def test_cuts_fall_where_lines_differ():
+    generator = random.Random(3)
+    counted = [f"you are visitor {generator.randrange(10**6):06} of this page" for _ in range(300)]
+    assert telling_cuts(pa.array([*counted, "x" * len(counted[0])]), 2) == [0, 18, 20, 35]
+    assert telling_cuts(pa.array([line[:18] for line in counted]), 2) is None
+
+
+def test_lines_of_one_template_are_divided_without_losing_a_repeat(spark, monkeypatch):
+    generator, tiled = random.Random(4), []
+    in_tiles = lines.in_tiles
+
+    def counted_tiles(*arguments, **options):
+        tiled.append(in_tiles(*arguments, **options))
+        return tiled[-1]
+
+    monkeypatch.setattr(lines, "in_tiles", counted_tiles)
+    codes = ["".join(generator.choices("0123456789abcdef", k=9)) for _ in range(500)]
+    codes += [misspelt(generator, code, generator.randint(1, 3)) for code in codes[:150]]
+    generator.shuffle(codes)
+    docs = documents(spark, enumerate(f"This page was served for the request {code}." for code in codes))
+    expected = [(row[0], row[5]) for row in brute_force(list(enumerate(codes)), min_chars=0)]
+    assert_rows(dedup_lines(docs, slice_rows=16).select("doc_id", "removed_lines"), expected)
+    assert tiled[0].count() < 25 * len(codes)
+
+
 def test_very_long_lines_and_texts_are_compared_whole(spark):
     line = prose(random.Random(2), 20_000)
     many = "\n".join(["again"] * 20_000 + ["the end"])

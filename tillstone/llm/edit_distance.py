@@ -1,43 +1,10 @@
-"""The two halves of an edit-distance join that work on single lines: substring keys and verification."""
+"""Whether two lines lie within a few edits: a quick sketch that rules most pairs out, and the exact test."""
 
 import numpy as np
-import pyarrow as pa
 
 from tillstone.llm import arrays
 
 
-def substring_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
-    """One row of keys per line: first its own `max_edits + 1` segments, then the substrings it probes with.
-
-    If two lines lie within `max_edits`, the longer one has a key that is a segment of the other (Li,
-    Deng, Wang and Feng, "Pass-Join", 2011). A key stands for a line length, a segment number and the
-    characters. Lines must be longer than twice `max_edits`.
-    """
-    codes, offsets = arrays.code_points(lines)
-    shorter_by, segment, shift = np.array(_probe_plan(max_edits)).T
-    length = np.diff(offsets)[:, None] - shorter_by
-    origin = offsets[:-1, None] + shift
-    starts, ends = (origin + length * number // (max_edits + 1) for number in (segment, segment + 1))
-    index_no = (length * (max_edits + 1) + segment).astype(np.uint64)
-    return arrays.scrambled(arrays.SubstringHashes(codes).between(starts, ends) + index_no).view(np.int64)
-
-
-def _probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
-    """How much shorter the other line is, which of its segments is meant, and how far that has moved.
-
-    Some intact segment has no more edits before it than there are segments before it, and likewise
-    after it. That limits the shift from both sides.
-    """
-    plan = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= max_edits - segment
-    ]
-    return sorted(plan, key=lambda probe: (probe[0], probe[2] != 0))
-
-
 def parity_sketches(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """Per non-empty line, the parities of its n-gram counts, for a `width` of 1 or 2, folded into 64 bits.
 
@@ -51,11 +18,11 @@ def parity_sketches(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.nd
     return np.bitwise_xor.reduceat(np.uint64(1) << (grams & 63), offsets[:-1])
 
 
-def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and substitutions turn one sequence into the other."""
-    longer, shorter = (one, other) if len(one) >= len(other) else (other, one)
-    if len(longer) - len(shorter) > limit:
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether at most `limit` insertions, deletions and substitutions turn one text into the other."""
+    if abs(len(one) - len(other)) > limit:
         return False
+    shorter, longer = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in sorted((one, other), key=len))
     # Equal ends cost nothing. Each of the two turns strips a beginning and reverses the rest.
     for _ in range(2):
         differences = np.flatnonzero(longer[: len(shorter)] != shorter)

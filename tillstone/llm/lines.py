@@ -6,6 +6,10 @@ share a substring key can be near. The join takes two steps, since nearly all ke
 
 1. Keys alone are shuffled, packed in arrays, to learn which are shared by different lines.
 2. Only those lines meet, with their text, and are verified by edit distance.
+
+Lines from one template, such as a footer with a counter, all share a key. Such a bucket is divided
+again, by segments that are cut where a sample shows its lines to differ. Any cuts find the same
+pairs, so the sample affects only speed. What no cuts can divide is compared in tiles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,15 +17,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.functions.hashing import uniform
 from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
-from tillstone.llm.edit_distance import parity_sketches, substring_keys, within_edits
+from tillstone.llm.edit_distance import parity_sketches, within_edits
 from tillstone.llm.frames import packed, unpacked, whole_text, wide_digest
+from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
 from tillstone.operators.joins import lookup
+from tillstone.operators.relational import union_all
 from tillstone.runtime.scratch import materialize
 from tillstone.runtime.session import prompt_shuffle_cleanup
 from tillstone.runtime.sizing import shuffle_partitions
@@ -34,6 +42,9 @@ _DIGEST = ["digest", "digest_2"]
 _ENTRY = np.dtype([("bucket", "<i8"), ("digest", "<i8"), ("is_segment", "?"), ("is_shared", "?")])
 # The keys of about this many lines are matched by one task at a time.
 _LINES_PER_BIN = 2**15
+# Where lines are gathered, a long one counts as several, which bounds the bytes as well as the rows.
+_WEIGHT = "octet_length(line) DIV 8192 + 1"
+_SAMPLED_LINES = 512
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_rows: int = 1024) -> DataFrame:
@@ -58,7 +69,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_
         originals = places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"))
         originals = materialize(originals)
         shared = _shared_keys(lines.where(F.length("line") >= min_chars), places.count(), max_edits)
-        near = _near_repeats(_candidates(lines, originals, shared), max_edits, slice_rows)
+        candidates = _with_hot_buckets_divided(_candidates(lines, originals, shared), max_edits, slice_rows)
+        near = _near_repeats(candidates, max_edits, slice_rows)
         removals = materialize(_per_document(_exact_repeats(places, originals), near))
     return _cleaned(docs, removals)
 
@@ -136,20 +148,55 @@ def _candidates(lines: DataFrame, originals: DataFrame, shared: DataFrame) -> Da
     keys = shared.groupBy("digest").agg(F.collect_set(F.struct("bucket", "is_segment")).alias("keys"))
     wanted = keys.join(originals, "digest").select("first.*", "keys")
     fetched = materialize(lines.select(*_PLACE, "line").join(wanted, _PLACE))
-    entries = fetched.select(*_PLACE, "line", F.inline("keys"))
-    return entries.groupBy("bucket", *_PLACE, "line").agg(F.max("is_segment").alias("is_segment"))
+    return _once_per_bucket(fetched.select(*_PLACE, "line", F.inline("keys")))
+
+
+def _once_per_bucket(entries: DataFrame) -> DataFrame:
+    return materialize(entries.groupBy("bucket", *_PLACE, "line").agg(F.max("is_segment").alias("is_segment")))
+
+
+def _with_hot_buckets_divided(entries: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
+    """Replace large buckets by smaller ones, for as long as that saves comparisons."""
+    settled = []
+    while not (cuts := materialize(_cuts_of_hot_buckets(entries, max_edits, slice_rows))).isEmpty():
+        settled.append(lookup(entries, cuts, "bucket", "left_anti"))
+        schema = "bucket long, doc long, content long, line_no int, line string, key long, is_segment boolean"
+        keyed = lookup(entries, cuts, "bucket").mapInArrow(partial(_key_anew, max_edits=max_edits), schema)
+        entries = _once_per_bucket(keyed.withColumn("bucket", F.xxhash64("bucket", "key")))
+    return union_all([entries, *settled])
+
+
+def _cuts_of_hot_buckets(entries: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def cuts(samples: pa.Array) -> pa.Array:
+        return pa.array([telling_cuts(sample.values, max_edits) for sample in samples], pa.list_(pa.int32()))
+
+    indexed = entries.where("is_segment").withColumn("draw", uniform(0, "bucket", *_PLACE))
+    hot = indexed.groupBy("bucket").agg(F.expr(f"sum({_WEIGHT}) AS weight")).where(F.col("weight") > slice_rows)
+    sample = lookup(indexed, materialize(hot), "bucket").where(F.col("draw") * F.col("weight") < _SAMPLED_LINES)
+    samples = sample.groupBy("bucket").agg(F.expr("sort_array(collect_list(struct(draw, line))).line AS sample"))
+    return samples.select("bucket", cuts("sample").alias("cuts")).where("cuts IS NOT NULL")
+
+
+def _key_anew(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in arrays.cuts(pc.binary_length(batch["line"]).to_numpy(), arrays.SLICE_BYTES):
+            some = batch[start:end]
+            cuts = some["cuts"].flatten().to_numpy().reshape(len(some), -1)
+            rows, keys, is_unshifted = keys_at_cuts(some["line"], cuts, max_edits)
+            keyed = some.select(["bucket", *_PLACE, "line"]).take(rows).append_column("key", pa.array(keys))
+            yield keyed.append_column("is_segment", pc.and_(some["is_segment"].take(rows), is_unshifted))
 
 
 def _near_repeats(candidates: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
-    tiles = in_tiles(candidates, _PLACE, slice_rows)
+    tiles = in_tiles(candidates, _PLACE, slice_rows, _WEIGHT, is_host="is_segment")
     return tiles.mapInArrow(partial(_verify, max_edits=max_edits), "doc long, content long, line_no int")
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     """The places of the lines that have an earlier near line in a tile. The first one found settles a line."""
     for batch in whole_tiles(batches):
-        codes, offsets = arrays.code_points(batch["line"])
-        lines = np.split(codes, offsets[1:-1])
+        lines = batch["line"].to_numpy(zero_copy_only=False)
         sketches = {width: _sketches(batch["line"], width) for width in (1, 2)}
         is_segment = batch["is_segment"].to_numpy(zero_copy_only=False)
         is_repeat = np.zeros(len(batch), bool)

@@ -20,14 +20,29 @@ TILE = ("bucket", "low_slice", "high_slice")
 _PAIRS_AT_ONCE = 2**19
 
 
-def in_tiles(rows: DataFrame, key: Sequence[str], slice_rows: int) -> DataFrame:
-    """Partition rows, which have a long `bucket`, by tile, and sort each tile by the rows' unique key."""
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("slices"))
-    sliced = lookup(rows, materialize(sizes.where("slices > 1")), "bucket", "left").fillna({"slices": 1})
-    meetings = sliced.select(
+def in_tiles(
+    rows: DataFrame, key: Sequence[str], slice_rows: int, weight: str = "1", is_host: str = "true"
+) -> DataFrame:
+    """Partition rows, which have a long `bucket`, by tile, and sort each tile by the rows' unique key.
+
+    `weight` is SQL for the number of rows that a large row counts as. `is_host` is SQL for whether a
+    row must meet all others; those that need not, the guests, get slices that meet only the hosts'.
+    """
+    sizes = rows.groupBy("bucket").agg(
+        F.expr(f"sum({weight}) AS total"), F.expr(f"sum(if({is_host}, {weight}, 0)) AS hosts")
+    )
+    large = sizes.where(F.col("total") > slice_rows).selectExpr(
+        "bucket",
+        f"int(ceil(hosts / {slice_rows})) AS host_slices",
+        f"int(ceil((total - hosts) / {slice_rows})) AS guest_slices",
+    )
+    draw = f"xxhash64({', '.join(key)})"
+    own_slice = f"if({is_host}, pmod({draw}, host_slices), host_slices + pmod({draw}, guest_slices))"
+    partners = f"host_slices + if({is_host}, guest_slices, 0)"
+    meetings = lookup(rows, materialize(large), "bucket", "left").selectExpr(
         *rows.columns,
-        F.pmod(F.xxhash64(*key), "slices").cast("int").alias("slice"),
-        F.expr("explode(sequence(0, slices - 1)) AS partner"),
+        f"int(coalesce({own_slice}, 0)) AS slice",
+        f"explode(sequence(0, coalesce({partners}, 1) - 1)) AS partner",
     )
     tiled = meetings.selectExpr("*", "least(slice, partner) AS low_slice", "greatest(slice, partner) AS high_slice")
     return tiled.drop("partner").repartition(*TILE).sortWithinPartitions(*TILE, *key)
