@@ -14,10 +14,10 @@ from tillstone.llm.embedding_dedup import Coder, choose_bands, embedding_classes
 
 
 def planted_rows(dimensions):
-    """Clouds whose cosines straddle the threshold, a chain, a mass of copies, and one vector under two labels."""
+    """Clouds whose cosines straddle the threshold, a chain, and a mass of copies under two labels."""
     generator = np.random.default_rng(1)
     centres = generator.normal(size=(40, dimensions))
-    clouds = centres[generator.integers(40, size=300)] + 0.27 * generator.normal(size=(300, dimensions))
+    clouds = centres[generator.integers(60, size=300).clip(max=39)] + 0.27 * generator.normal(size=(300, dimensions))
     chain = [math.cos(step / 4) * centres[0] + math.sin(step / 4) * centres[1] for step in range(12)]
     points = [*(clouds * generator.uniform(0.1, 9, size=(300, 1))), *chain, *[centres[2]] * 60]
     generator.shuffle(points)

@@ -31,6 +31,9 @@ from tillstone.runtime.scratch import materialize
 
 _MAX_BAND_BITS = 30
 _QUERIES_AT_ONCE = 256
+_DENSE_SHARE = 0.1
+# More than the rounding error of any cosine that is computed here.
+_ROUNDING = 1e-7
 
 
 @dataclass(frozen=True)
@@ -129,8 +132,7 @@ def lowest_estimates(factors: np.ndarray, dimensions: int, threshold: float, mis
     """
     largest_cosine = min(math.sqrt(2 * math.log(1 / miss_chance) / (dimensions - 1)), 1)
     across_code = np.sqrt(np.maximum(1 - factors**2, 0)) / factors
-    rounding = 1e-7
-    return threshold - across_code * math.sqrt(1 - threshold**2) * largest_cosine - rounding
+    return threshold - across_code * math.sqrt(1 - threshold**2) * largest_cosine - _ROUNDING
 
 
 def _links(distinct: DataFrame, threshold: float, miss_chance: float, slice_rows: int, seed: int) -> DataFrame:
@@ -187,5 +189,21 @@ def _near_pairs(
         for keys in earlier_keys.T:
             is_due &= keys[one] != keys[other]
         one, other = one[is_due], other[is_due]
-        is_near = inner_products(vectors, one, vectors, other) / (norms[one] * norms[other]) >= threshold
+        is_near = _reaches(vectors, norms, one, other, threshold)
         yield one[is_near], other[is_near]
+
+
+def _reaches(vectors: np.ndarray, norms: np.ndarray, one: np.ndarray, other: np.ndarray, limit: float) -> np.ndarray:
+    """Whether the exact cosine of each pair reaches the limit.
+
+    The pairs of a tight cloud are most of a small matrix, and one matrix product computes them far faster.
+    Those that its rounding could decide are still computed one by one, so the answer is the same.
+    """
+    in_rows, in_columns = (np.bincount(ends, minlength=len(vectors)) > 0 for ends in (one, other))
+    scale, cosines = norms[one] * norms[other], np.full(len(one), limit)
+    if len(one) >= _DENSE_SHARE * in_rows.sum() * in_columns.sum():
+        products = vectors[in_rows] @ vectors[in_columns].T
+        cosines = products[(np.cumsum(in_rows) - 1)[one], (np.cumsum(in_columns) - 1)[other]] / scale
+    unsure = np.flatnonzero(np.abs(cosines - limit) < _ROUNDING)
+    cosines[unsure] = inner_products(vectors, one[unsure], vectors, other[unsure]) / scale[unsure]
+    return cosines >= limit
