@@ -98,7 +98,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
                     fields.append(vocabulary.decode(ids, offsets))
                 yield pa.StructArray.from_arrays(fields, list(kinds))
 
-    encoded = packed(use_all_cores(docs, "text"), tokens=tokens(whole_text()))
+    encoded = packed(use_all_cores(docs), tokens=tokens(whole_text()))
     return unpacked(encoded, **{name: F.col("tokens")[name] for name in kinds})
 
 
