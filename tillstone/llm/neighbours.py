@@ -123,6 +123,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     queries = materialize(_usable(queries))
     visits = _visits_for_recall(index, bounded_sample(queries, "vec_id", test_queries, seed=1).toArrow(), k, recall)
+    block_rows = _even_block_rows(index, block_rows)
     probes, entries = _in_groups(materialize(_probes(index, queries, visits, block_rows)), _blocks(index, block_rows))
     dimensions = index.quantizer.dimensions
 
@@ -185,6 +186,12 @@ def _visits_for_recall(index: MultiIndex, tests: pa.Table, k: int, recall: float
     return max(int(np.quantile(needed or [0], recall, method="higher")), k + 1)
 
 
+def _even_block_rows(index: MultiIndex, at_most: int) -> int:
+    """A block size that leaves no block much smaller than the others, and no core without one."""
+    rows = max(int(index.cell_sizes.sum()), 1)
+    return math.ceil(rows / max(math.ceil(rows / at_most), index.entries.sparkSession.sparkContext.defaultParallelism))
+
+
 def _blocks(index: MultiIndex, block_rows: int) -> DataFrame:
     """Give each entry a place within its cell's stretch, by a hash of its id, and so a `block`."""
     sizes, starts = index.cell_sizes, arrays.offsets_of(index.cell_sizes)
