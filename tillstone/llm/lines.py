@@ -94,9 +94,9 @@ def _exact_repeats(places: DataFrame, originals: DataFrame) -> DataFrame:
 def _shared_keys(lines: DataFrame, line_count: int, max_edits: int) -> DataFrame:
     """The entries (`bucket`, `digest`, `is_segment`) of keys that are a segment of one line and a key of another."""
     bins = max(line_count // _LINES_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
-    parcels = lines.select("digest", "line").mapInArrow(
-        partial(_pack_entries, max_edits=max_edits, bins=bins), "bin long, entries binary"
-    )
+    # Where an entry goes depends on its batch. Sorted, a task that is run again forms the same batches.
+    in_order = lines.select("digest", "line").sortWithinPartitions("digest")
+    parcels = in_order.mapInArrow(partial(_pack_entries, max_edits=max_edits, bins=bins), "bin long, entries binary")
     shared = parcels.groupBy("bin").applyInArrow(_keep_shared, "bucket long, digest long, is_segment boolean")
     shared = materialize(shared)
     return lookup(shared, shared.where("is_segment").select("bucket").distinct(), "bucket", "left_semi")
