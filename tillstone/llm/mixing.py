@@ -25,7 +25,8 @@ def word_count() -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each `source`, in code point order with null last, the next `weight` of a repeating list."""
-    numbered = dense_ids(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
+    sources = docs.selectExpr("string(source) AS source").distinct()
+    numbered = dense_ids(sources, [F.asc_nulls_last("source")], "number")
     weights = F.lit([float(weight) for weight in cycle])
     return numbered.select("source", weights[(F.col("number") - 1) % len(cycle)].alias("weight"))
 

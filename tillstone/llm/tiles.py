@@ -39,7 +39,8 @@ def in_tiles(
     draw = f"xxhash64({', '.join(key)})"
     own_slice = f"if({is_host}, pmod({draw}, host_slices), host_slices + pmod({draw}, guest_slices))"
     partners = f"host_slices + if({is_host}, guest_slices, 0)"
-    meetings = lookup(rows, materialize(large), "bucket", "left").selectExpr(
+    hosted = lookup(rows, materialize(large), "bucket", "left").where("host_slices IS DISTINCT FROM 0")
+    meetings = hosted.selectExpr(
         *rows.columns,
         f"int(coalesce({own_slice}, 0)) AS slice",
         f"explode(sequence(0, coalesce({partners}, 1) - 1)) AS partner",
