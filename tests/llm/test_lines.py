@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
-from tillstone.llm import arrays, jobs, lines
-from tillstone.llm.edit_distance import parity_sketches, within_edits
+from tillstone.llm import jobs, lines
+from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.lines import dedup_lines
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 
@@ -56,14 +56,18 @@ def answers(cleaned):
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near", "removed_lines")
 
 
-@settings(max_examples=2000, deadline=None)
-@given(st.text("abc", max_size=12), st.text("abc", max_size=12), st.integers(0, 6))
-def test_the_banded_distance_agrees_with_the_whole_matrix(one, other, limit):
-    assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
+@settings(max_examples=200, deadline=None)
+@given(st.text("abc", min_size=8, max_size=45), st.integers(0, 6), st.integers())
+def test_the_banded_distance_agrees_with_the_whole_matrix(text, limit, seed):
+    generator = random.Random(seed)
+    texts = [misspelt(generator, text, generator.randrange(6), "abc") for _ in range(8)] + ["a", "bc"]
+    one, other = np.tril_indices(len(texts))
+    expected = [pair for pair, (a, b) in enumerate(zip(one, other)) if edit_distance(texts[a], texts[b]) <= limit]
+    assert EditTest(pa.array(texts), limit).near(one, other).tolist() == expected
 
 
 @pytest.mark.parametrize("max_edits", range(5))
-def test_near_lines_share_a_key_and_pass_the_sketches(max_edits):
+def test_near_lines_share_a_key_wherever_they_are_cut(max_edits):
     generator = random.Random(max_edits)
     for _ in range(500):
         line = "".join(generator.choices("abcdefghij", k=generator.randint(3 * max_edits + 1, 40)))
@@ -74,9 +78,6 @@ def test_near_lines_share_a_key_and_pass_the_sketches(max_edits):
         any_cuts = [0, *sorted(generator.sample(range(1, len(texts[0])), max_edits)), len(texts[0])]
         rows, keys, is_unshifted = keys_at_cuts(pair, np.array([any_cuts] * 2), max_edits)
         assert set(keys[(rows == 0) & is_unshifted]) & set(keys[rows == 1])
-        for width in (1, 2):
-            one, other = parity_sketches(*arrays.code_points(pair), width)
-            assert np.bitwise_count(one ^ other) <= 2 * width * max_edits
 
 
 @pytest.mark.parametrize(("max_edits", "min_chars", "slice_rows"), [(2, 20, 8), (3, 7, 1024)])

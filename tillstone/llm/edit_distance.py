@@ -1,12 +1,87 @@
-"""Whether two lines lie within a few edits: a quick sketch that rules most pairs out, and the exact test."""
+"""Which of many pairs of lines lie within a few edits of each other."""
+
+from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
 from tillstone.llm import arrays
 
+# This many columns of the distance matrix are computed for all pairs at once, which decides nearly all of them.
+_SHARED_COLUMNS = 16
+_CHARACTERS_AT_ONCE = 2**20
+
+Bits = int | np.ndarray
+
+
+class EditTest:
+    """Tests pairs of non-empty lines, given by their numbers, for at most `limit` edits of code points."""
+
+    def __init__(self, lines: pa.Array, limit: int):
+        slices = [arrays.code_points(some) for some in arrays.text_slices(lines)]
+        self._codes = np.concatenate([codes for codes, _ in slices])
+        self._lengths = np.concatenate([np.diff(offsets) for _, offsets in slices])
+        self._starts = arrays.offsets_of(self._lengths)
+        self._sketches = {width: np.concatenate([_parities(*some, width) for some in slices]) for width in (2, 1)}
+        self._limit = limit
+
+    def near(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The positions of the pairs that lie within the limit."""
+        pairs = np.flatnonzero(np.abs(self._lengths[one] - self._lengths[other]) <= self._limit)
+        for width, sketch in self._sketches.items():
+            pairs = pairs[np.bitwise_count(sketch[one[pairs]] ^ sketch[other[pairs]]) <= 2 * width * self._limit]
+        one, other = one[pairs], other[pairs]
+        longer = np.where(self._lengths[one] >= self._lengths[other], one, other)
+        return pairs[self._within_band(longer, one + other - longer)]
+
+    def _within_band(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Equal beginnings and ends cost nothing, so only the cores between them are aligned."""
+        length = self._lengths[shorter]
+        gap = self._lengths[longer] - length
+        head = self._equal_run(self._starts[longer], self._starts[shorter], length, 1)
+        tail = self._equal_run(self._starts[longer + 1] - 1, self._starts[shorter + 1] - 1, length - head, -1)
+        down, across, core = self._starts[longer] + head, self._starts[shorter] + head, length - head - tail
 
-def parity_sketches(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Per non-empty line, the parities of its n-gram counts, for a `width` of 1 or 2, folded into 64 bits.
+        width = min(core.max(initial=0), _SHARED_COLUMNS)
+        is_column = np.arange(width)[:, None] < core
+        is_near = _band_distance(self._matches(down, across, width), is_column, gap, self._limit) <= self._limit
+        for pair in np.flatnonzero(is_near & (core > width)):
+            matches = self._matches(down[[pair]], across[[pair]], core[pair])[:, 0].tolist()
+            is_near[pair] = _band_distance(matches, repeat(True), int(gap[pair]), self._limit) <= self._limit
+        return is_near
+
+    def _equal_run(self, one: np.ndarray, other: np.ndarray, at_most: np.ndarray, direction: int) -> np.ndarray:
+        """How many characters are equal from each two positions on, found in windows that keep doubling."""
+        run, pairs, width = np.zeros(len(one), np.int64), np.arange(len(one)), 8
+        while len(pairs):
+            width = min(2 * width, _CHARACTERS_AT_ONCE // len(pairs) + 1)
+            steps = direction * (run[pairs[0]] + np.arange(width))
+            differs = self._at(one[pairs, None] + steps) != self._at(other[pairs, None] + steps)
+            has_ended = differs.any(axis=1)
+            run[pairs] += np.where(has_ended, differs.argmax(axis=1), width)
+            pairs = pairs[~has_ended & (run[pairs] < at_most[pairs])]
+        return np.minimum(run, at_most)
+
+    def _matches(self, down: np.ndarray, across: np.ndarray, width: int) -> np.ndarray:
+        """For each column and pair, a bit for every row of the band whose character equals the column's."""
+        row_codes = self._at(down + np.arange(width + self._limit)[:, None])
+        column_codes = self._at(across + np.arange(width)[:, None])
+        matches = np.zeros(column_codes.shape, np.int64)
+        for bit in range(2 * self._limit + 1):
+            # The band's upper diagonals begin above the matrix, and enter it only in a later column.
+            first_column, first_row = max(self._limit - bit, 0), max(bit - self._limit, 0)
+            columns = column_codes[first_column:]
+            matches[first_column:] |= (row_codes[first_row : first_row + len(columns)] == columns) * (1 << bit)
+        return matches
+
+    def _at(self, positions: np.ndarray) -> np.ndarray:
+        """Positions beyond a line read its neighbours, which never decides a result."""
+        return self._codes.take(positions, mode="clip")
+
+
+def _parities(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Per line, the parities of its n-gram counts, for a `width` of 1 or 2, folded into 64 bits.
 
     An edit removes and adds at most `width` n-grams, so it flips at most `2 * width` bits.
     """
@@ -18,47 +93,19 @@ def parity_sketches(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.nd
     return np.bitwise_xor.reduceat(np.uint64(1) << (grams & 63), offsets[:-1])
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and substitutions turn one text into the other."""
-    if abs(len(one) - len(other)) > limit:
-        return False
-    shorter, longer = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in sorted((one, other), key=len))
-    # Equal ends cost nothing. Each of the two turns strips a beginning and reverses the rest.
-    for _ in range(2):
-        differences = np.flatnonzero(longer[: len(shorter)] != shorter)
-        if not len(differences):
-            return True
-        longer, shorter = longer[differences[0] :][::-1], shorter[differences[0] :][::-1]
-    return _within_band(longer.tolist(), shorter.tolist(), limit)
-
-
-def _within_band(longer: list[int], shorter: list[int], limit: int) -> bool:
+def _band_distance(matches: Iterable[Bits], is_column: Iterable, gap: Bits, limit: int) -> Bits:
     """Hyyrö's bit-vector algorithm (2003) on the `2 * limit + 1` diagonals that a good alignment can use.
 
     A bit stands for a row of the distance matrix, and the band slides down one row per column. The
-    distance is followed along the diagonal of the last cell, on which it never falls.
+    distance is followed along the diagonal of the last cell, and is exact up to the limit. The values
+    are integers for one pair, or arrays for many.
     """
-    newest_row = 1 << (2 * limit)
-    band = 2 * newest_row - 1
-    distance = len(longer) - len(shorter)
-    last_diagonal = 1 << (limit + distance)
+    band = (1 << (2 * limit + 1)) - 1
+    distance, last_diagonal = gap, 1 << (limit + gap)
     rises_down, falls_down = band >> limit << limit, 0
-    rows_with: dict[int, tuple[int, int]] = {}
-
-    def rows_in_band(character: int, row: int) -> int:
-        last_row, rows = rows_with.get(character, (row, 0))
-        return rows >> (row - last_row)
-
-    for row in range(len(shorter) + limit):
-        if row < len(longer):
-            rows_with[longer[row]] = row, rows_in_band(longer[row], row) | newest_row
-        if row < limit:
-            continue
-        equal = rows_in_band(shorter[row - limit], row)
+    for equal, counts in zip(matches, is_column):
         free = ((((equal & rises_down) + rises_down) ^ rises_down) | equal | falls_down) & band
-        distance += not free & last_diagonal
-        if distance > limit:
-            return False
+        distance = distance + (counts & (free & last_diagonal == 0))
         rises_across, falls_across = falls_down | ~(free | rises_down), free & rises_down
         rises_down, falls_down = (falls_across | ~((free >> 1) | rises_across)) & band, (free >> 1) & rises_across
-    return True
+    return distance

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.hashing import uniform
 from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
-from tillstone.llm.edit_distance import parity_sketches, within_edits
+from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.frames import packed, unpacked, whole_text, wide_digest
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
@@ -61,8 +61,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_
     any length are read whole. A null id comes last. Rows with the same id and text are one document
     and get the same answer; other rows that share an id are ordered by a hash of their text.
     """
-    if max_edits < 0 or min_chars <= 2 * max_edits:
-        raise ValueError("edits cannot be negative, and apply only to lines of more than twice as many characters")
+    if not 0 <= max_edits <= 30 or min_chars <= 2 * max_edits:
+        raise ValueError("edits number from 0 to 30, and apply only to lines of more than twice as many characters")
     lines = _lines(docs)
     with prompt_shuffle_cleanup(docs.sparkSession):
         places = materialize(lines.drop("line"))
@@ -196,23 +196,15 @@ def _near_repeats(candidates: DataFrame, max_edits: int, slice_rows: int) -> Dat
 def _verify(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     """The places of the lines that have an earlier near line in a tile. The first one found settles a line."""
     for batch in whole_tiles(batches):
-        lines = batch["line"].to_numpy(zero_copy_only=False)
-        sketches = {width: _sketches(batch["line"], width) for width in (1, 2)}
-        is_segment = batch["is_segment"].to_numpy(zero_copy_only=False)
+        test, is_segment = EditTest(batch["line"], max_edits), batch["is_segment"].to_numpy(zero_copy_only=False)
         is_repeat = np.zeros(len(batch), bool)
-        for later, earlier in meeting_rows(batch):
-            hopeful = (is_segment[later] | is_segment[earlier]) & ~is_repeat[later]
-            for width, sketch in sketches.items():
-                hopeful &= np.bitwise_count(sketch[later] ^ sketch[earlier]) <= 2 * width * max_edits
-            for line, other in zip(later[hopeful].tolist(), earlier[hopeful].tolist()):
-                is_repeat[line] = is_repeat[line] or within_edits(lines[line], lines[other], max_edits)
+        for later, earlier in meeting_rows(batch, is_done=is_repeat):
+            is_due = is_segment[later] | is_segment[earlier]
+            later, earlier = later[is_due], earlier[is_due]
+            is_repeat[later[test.near(later, earlier)]] = True
         yield batch.select(_PLACE).filter(is_repeat)
 
 
-def _sketches(lines: pa.Array, width: int) -> np.ndarray:
-    return np.concatenate([parity_sketches(*arrays.code_points(some), width) for some in arrays.text_slices(lines)])
-
-
 def _per_document(exact: DataFrame, near: DataFrame) -> DataFrame:
     repeats = exact.withColumn("is_near", F.lit(False)).unionByName(near.withColumn("is_near", F.lit(True)))
     return repeats.groupBy(*_DOCUMENT).agg(

@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.llm.arrays import cuts, ranges, run_offsets
+from tillstone.llm.arrays import cuts, offsets_of, ranges, run_offsets
 from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
 
 TILE = ("bucket", "low_slice", "high_slice")
-_PAIRS_AT_ONCE = 2**19
+_PAIRS_AT_ONCE = 2**16
+_FIRST_PARTNERS = 8
+# A prime larger than any tile. Steps of this size visit each of a row's partners once, in a scattered order.
+_STRIDE = 2**31 - 1
 
 
 def in_tiles(
@@ -66,18 +69,29 @@ def tile_offsets(batch: pa.RecordBatch) -> np.ndarray:
     return run_offsets(*(batch[name].to_numpy() for name in TILE))
 
 
-def meeting_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers (later, earlier) that meet in the batch's tiles, ascending, in bounded portions."""
+def meeting_rows(batch: pa.RecordBatch, is_done: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers (later, earlier) that meet in the batch's tiles, each pair once, in bounded portions.
+
+    A row meets a few of its earlier partners, then more and more. One that the caller marks in
+    `is_done` meanwhile meets no further ones, so in a dense tile the search for one match ends early.
+    """
     offsets = tile_offsets(batch)
-    tile_start = np.repeat(offsets[:-1], np.diff(offsets))
-    before = np.arange(len(batch)) - tile_start
-    slices = batch["slice"].to_numpy()
-    is_one_slice = batch["low_slice"].to_numpy() == batch["high_slice"].to_numpy()
-    for start, end in cuts(before, _PAIRS_AT_ONCE):
-        later = np.repeat(np.arange(start, end), before[start:end])
-        earlier = ranges(tile_start[start:end], before[start:end])
-        meet_here = is_one_slice[later] | (slices[later] != slices[earlier])
-        yield later[meet_here], earlier[meet_here]
+    tile_start, rows = np.repeat(offsets[:-1], np.diff(offsets)), np.arange(len(batch))
+    is_low, is_high = (batch["slice"].to_numpy() == batch[side].to_numpy() for side in TILE[1:])
+    # All high rows and then all low ones, so that each row's earlier partners are one stretch of this list.
+    partners, places = np.flatnonzero(np.r_[is_high, is_low]) % len(batch), offsets_of(np.r_[is_high, is_low])
+    other_side = np.where(is_low, 0, len(batch))
+    first = places[other_side + tile_start]
+    count = places[other_side + rows] - first
+
+    met = 0
+    while len(rows := rows[(count[rows] > met) & (True if is_done is None else ~is_done[rows])]):
+        now = np.minimum(count[rows] - met, met + _FIRST_PARTNERS)
+        for start, end in cuts(now, _PAIRS_AT_ONCE):
+            later = np.repeat(rows[start:end], now[start:end])
+            turn = ranges(np.full(end - start, met), now[start:end])
+            yield later, partners[first[later] + turn * _STRIDE % count[later]]
+        met = 2 * met + _FIRST_PARTNERS
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
