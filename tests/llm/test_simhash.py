@@ -7,11 +7,11 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable
+from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, table
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
-from tillstone.llm import jobs
-from tillstone.llm.simhash import bucket_masks, drop_near_duplicates, simhash_classes
+from tillstone.llm import clouds, jobs
+from tillstone.llm.simhash import bucket_masks, drop_near_duplicates, fingerprint_links, simhash_classes
 
 
 def plain_fingerprint(text):
@@ -51,6 +51,34 @@ def test_classes_equal_those_of_all_pairs(spark, max_distance, slice_rows):
     assert_rows([(doc_id, bits % 2**64, first) for doc_id, bits, first in classes], expected)
 
 
+@pytest.mark.parametrize(("max_distance", "radius"), [(4, 7), (3, 12)])
+def test_a_cloud_is_connected_like_all_its_pairs_also_across_its_rim(spark, monkeypatch, max_distance, radius):
+    monkeypatch.setattr(clouds, "cloud_radius", lambda _: radius)
+    generator, cloud = random.Random(2), set()
+
+    def flipped(bits, count):
+        return bits ^ sum(1 << bit for bit in generator.sample(range(13, 64), count))
+
+    for centre in [generator.getrandbits(64)] * 400:
+        member = flipped(centre, generator.randint(1, 16))
+        cloud |= {member, flipped(member, generator.randint(1, 5))}
+    rows = table(spark, [(bits - (bits >> 63 << 64),) for bits in cloud], "fingerprint long")
+    links = [(one % 2**64, other % 2**64) for one, other in fingerprint_links(rows, max_distance, 8, 8).collect()]
+    near = [(one, other) for one, other in combinations(cloud, 2) if (one ^ other).bit_count() <= max_distance]
+    assert smallest_reachable(cloud, links) == smallest_reachable(cloud, near)
+
+
+@pytest.mark.parametrize("max_distance", [0, 3, 4])
+def test_waypoints_alone_connect_all_near_members(spark, max_distance):
+    generator, centre = random.Random(3), -0x123456789ABCDEF
+    flips = {sum(1 << bit for bit in generator.sample(range(40, 64), generator.randint(0, 9))) for _ in range(300)}
+    cloud = [centre ^ (bits - (bits >> 63 << 64)) for bits in flips]
+    members = table(spark, [(bits, centre) for bits in cloud], "fingerprint long, centre long")
+    near = [pair for pair in combinations(cloud, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance]
+    links = clouds.links_within(members, max_distance).collect()
+    assert smallest_reachable(cloud, links) == smallest_reachable(cloud, near)
+
+
 @pytest.mark.parametrize("fingerprints", [0, 10**7, 10**10, 10**13])
 @given(flipped=st.sets(st.integers(0, 63), max_size=4))
 def test_near_fingerprints_share_a_bucket_at_every_corpus_size(fingerprints, flipped):

@@ -7,6 +7,8 @@ column, and counts the differing bits of the survivors.
 
 Which fingerprints share a task is settled without losing a pair: cut into `r + m` bit blocks, two
 fingerprints within `r` bits agree in `m` of them, so each choice of `m` blocks gives a bucket.
+A mass of near copies overfills some buckets. Each of those gets its centre as a further pivot, and
+only the fingerprints far from it are compared pair by pair; see `clouds` for the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.llm import clouds
 from tillstone.llm.arrays import text_slices
 from tillstone.llm.frames import packed, unpacked, whole_text
 from tillstone.llm.tiles import in_tiles, meeting_rows, unite, whole_tiles
@@ -31,6 +34,8 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 # More and longer bucket keys are used once unrelated fingerprints would fill a bucket with this many rows.
 _ROWS_PER_BUCKET = 256
+# Beyond this many slices, comparing a bucket's pairs costs more than connecting it as a cloud.
+_SLICES_PER_CLOUD = 8
 
 
 def simhash_classes(
@@ -85,20 +90,35 @@ def bucket_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _classified(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, slice_rows: int) -> DataFrame:
-    if shingle_words < 1 or not 0 <= max_distance < 32:
-        raise ValueError("a shingle has at least one word, and a distance lies between 0 and 31 bits")
-    printed = materialize(_fingerprints(docs, shingle_words))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-
+def fingerprint_links(distinct: DataFrame, max_distance: int, pivots: int, slice_rows: int) -> DataFrame:
+    """Links (`one`, `other`) under which the distinct values of `fingerprint` connect as all near pairs do."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(max_distance, distinct.count())))
     bucketed = distinct.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket"
     )
     references = np.random.default_rng(_HASH_SEED).integers(2**64, size=pivots, dtype=np.uint64)
-    links = in_tiles(bucketed, ["fingerprint"], slice_rows).mapInArrow(
-        partial(_spanning_links, pivots=references, max_distance=max_distance), "one long, other long"
-    )
+
+    def compared(rows: DataFrame, is_host: str = "true") -> DataFrame:
+        link = partial(_spanning_links, pivots=references, max_distance=max_distance)
+        return in_tiles(rows, ["fingerprint"], slice_rows, is_host=is_host).mapInArrow(link, "one long, other long")
+
+    overfull = materialize(bucketed.groupBy("bucket").count().where(F.col("count") > _SLICES_PER_CLOUD * slice_rows))
+    if overfull.isEmpty():
+        return compared(bucketed)
+    centres = materialize(clouds.centres(lookup(bucketed, overfull, "bucket", "left_semi")))
+    depth = F.expr(f"coalesce({clouds.cloud_radius(max_distance)} - bit_count(fingerprint ^ centre), -1)")
+    placed = lookup(bucketed, centres, "bucket", "left").withColumn("depth", depth)
+    # Only the members at the rim of a cloud can be near a fingerprint outside it.
+    outward = compared(placed.where(F.col("depth") < max_distance), is_host="depth < 0")
+    return outward.unionByName(clouds.links_within(placed.where("depth >= 0"), max_distance))
+
+
+def _classified(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, slice_rows: int) -> DataFrame:
+    if shingle_words < 1 or not 0 <= max_distance < 32:
+        raise ValueError("a shingle has at least one word, and a distance lies between 0 and 31 bits")
+    printed = materialize(_fingerprints(docs, shingle_words))
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = fingerprint_links(distinct, max_distance, pivots, slice_rows)
 
     members = materialize(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
