@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import as_stored, dot, embeddings, odd_vectors, smallest_reachable
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import write_tables
-from tillstone.llm import jobs, sql
+from tillstone.llm import embedding_dedup, jobs, sql
 from tillstone.llm.embedding_dedup import Coder, choose_bands, embedding_classes, lowest_estimates
 
 
@@ -49,6 +49,22 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, dimensions, slice_row
     assert_rows(embedding_classes(vectors, slice_rows=slice_rows), brute_force(rows, odd))
 
 
+def test_cores_are_counted_without_comparing_and_keep_their_links_to_the_outside(spark, monkeypatch):
+    generator, in_cores = np.random.default_rng(2), []
+    counted = embedding_dedup._links_within_cores
+
+    def recording(coded):
+        in_cores.extend(coded.where("core > 0").select("core", "label").collect())
+        return counted(coded)
+
+    monkeypatch.setattr(embedding_dedup, "_links_within_cores", recording)
+    centres = generator.normal(size=(2, 32))[generator.integers(2, size=400)]
+    points = centres + generator.uniform(0, 0.45, size=(400, 1)) * generator.normal(size=(400, 32))
+    rows = [(n, as_stored(point), int(n % 5 == 0)) for n, point in enumerate([*points, *points[:30]])]
+    assert_rows(embedding_classes(embeddings(spark, rows), slice_rows=48), brute_force(rows, []))
+    assert len(set(in_cores)) == 4 and 100 < len(in_cores) < 300
+
+
 def test_the_estimate_is_unbiased_and_stays_above_its_bound():
     dimensions, cosine = 48, 0.93
     stored, query = np.eye(dimensions)[0], np.r_[cosine, math.sqrt(1 - cosine**2), np.zeros(dimensions - 2)]

@@ -8,6 +8,10 @@ threshold are recomputed exactly.
 
 Vectors of one label meet in tiles. Where a label is so large that this would copy each vector more
 often than bands of random hyperplanes do, the label is first divided by those bands.
+
+No band divides a mass of near copies. Its centre is found in a sample, and all vectors within half
+of the threshold's angle of it form a core. They are certainly linked with each other, so they are
+counted and meet only the vectors outside. Any centres give the same links; the sample affects only speed.
 """
 
 import math
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm import arrays
-from tillstone.llm.frames import wide_digest
+from tillstone.llm.frames import bounded_sample, wide_digest
 from tillstone.llm.tiles import in_tiles, tile_offsets, unite, whole_tiles
 from tillstone.llm.vectors import as_matrix, inner_products, is_usable, longest
 from tillstone.operators.components import connected_components
@@ -32,6 +36,7 @@ from tillstone.runtime.scratch import materialize
 _MAX_BAND_BITS = 30
 _QUERIES_AT_ONCE = 256
 _DENSE_SHARE = 0.1
+_SAMPLED_VECTORS = 2048
 # More than the rounding error of any cosine that is computed here.
 _ROUNDING = 1e-7
 
@@ -57,6 +62,11 @@ class Coder:
         rows = np.arange(len(vectors))
         return vectors, np.sqrt(inner_products(vectors, rows, vectors, rows))
 
+    def directions(self, embeddings: pa.Array) -> np.ndarray:
+        """The vectors at unit length."""
+        vectors, norms = self.scaled(embeddings)
+        return vectors / norms[:, None]
+
     def encode(self, embeddings: pa.Array) -> pa.Array:
         """Each vector's `code`, correction `factor` and band `keys`."""
         vectors, norms = self.scaled(embeddings)
@@ -135,22 +145,50 @@ def lowest_estimates(factors: np.ndarray, dimensions: int, threshold: float, mis
     return threshold - across_code * math.sqrt(1 - threshold**2) * largest_cosine - _ROUNDING
 
 
+def core_centres(directions: np.ndarray, threshold: float, min_members: float) -> np.ndarray:
+    """The means of the crowds of at least `min_members` unit vectors, so far apart that no link joins two cores."""
+    is_near = directions @ directions.T >= threshold
+    members, centres = is_near.sum(axis=1), directions[:0]
+    for row in np.argsort(-members, kind="stable")[: np.count_nonzero(members >= min_members)]:
+        total = is_near[row] @ directions
+        centre = total / np.linalg.norm(total)
+        if (centres @ centre < math.cos(2 * math.acos(threshold)) - _ROUNDING).all():
+            centres = np.vstack([centres, centre])
+    return centres
+
+
 def _links(distinct: DataFrame, threshold: float, miss_chance: float, slice_rows: int, seed: int) -> DataFrame:
-    """Per tile and linked `node`: the number of vectors that it `links` to there, and the `root` of its group."""
-    largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    """Per tile or core and `node`: the number of vectors that it `links` to there, and the `root` of its group."""
+    largest_label, total = distinct.groupBy("label").count().agg(F.max("count"), F.sum("count")).fillna(1).first()
     # The bands and the confidence bound may each miss a pair, so each gets half of the chance.
     coder = Coder.random(longest(distinct), *choose_bands(largest_label, threshold, miss_chance / 2, slice_rows), seed)
+    sample = coder.directions(bounded_sample(distinct, "node", _SAMPLED_VECTORS, seed).toArrow()["embedding"])
+    centres = core_centres(sample, threshold, max(slice_rows * len(sample) / total, 2))
+
+    @F.arrow_udf("long")
+    def core_of(embeddings: pa.Array) -> pa.Array:
+        """Cores are numbered from 1 and do not overlap. A vector outside them gets 0."""
+        is_inside = coder.directions(embeddings) @ centres.T >= math.cos(math.acos(threshold) / 2) + _ROUNDING
+        return pa.array(is_inside @ np.arange(1, len(centres) + 1))
 
     @F.arrow_udf("code binary, factor double, keys array<int>")
     def encode(embeddings: pa.Array) -> pa.Array:
         return coder.encode(embeddings)
 
     coded = distinct.withColumns({"label": F.xxhash64("label"), "coded": encode("embedding")})
-    coded = materialize(coded.select("node", "copies", "label", "embedding", "coded.*"))
+    coded = coded.select("node", "copies", "label", "embedding", "coded.*")
+    coded = materialize(coded.withColumn("core", core_of("embedding")))
     banded = coded.select("*", F.posexplode("keys").alias("band", "key"))
     bucketed = banded.withColumn("bucket", F.xxhash64("label", "band", "key")).drop("key")
     link_tiles = partial(_link_tiles, coder=coder, threshold=threshold, miss_chance=miss_chance / 2)
-    return in_tiles(bucketed, ["node"], slice_rows).mapInArrow(link_tiles, "node long, root long, links long")
+    tiles = in_tiles(bucketed, ["node"], slice_rows, is_host="core = 0")
+    return tiles.mapInArrow(link_tiles, "node long, root long, links long").unionByName(_links_within_cores(coded))
+
+
+def _links_within_cores(coded: DataFrame) -> DataFrame:
+    members = coded.where("core > 0").select("label", "core", "node", "copies")
+    cores = members.groupBy("label", "core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return lookup(members, materialize(cores), ["label", "core"]).selectExpr("node", "root", "size - copies AS links")
 
 
 def _link_tiles(
@@ -170,11 +208,11 @@ def _link_tiles(
 def _near_pairs(
     tile: pa.RecordBatch, coder: Coder, threshold: float, miss_chance: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The near pairs that this tile answers for: those of its two slices that share no earlier band."""
+    """The near pairs that this tile answers for: those of its two slices that share no earlier band or core."""
     if len(tile) < 2:
         return
     vectors, norms = coder.scaled(tile["embedding"])
-    factors, slices, labels = (tile[name].to_numpy() for name in ("factor", "slice", "label"))
+    factors, slices, labels, cores = (tile[name].to_numpy() for name in ("factor", "slice", "label", "core"))
     low, high, band = (tile[name][0].as_py() for name in ("low_slice", "high_slice", "band"))
     earlier_keys = tile["keys"].flatten().to_numpy().reshape(len(tile), -1)[:, :band]
     coded, queries = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
@@ -186,6 +224,7 @@ def _near_pairs(
         rows, columns = np.nonzero(vectors[some] / norms[some, None] @ estimators.T >= lowest)
         one, other = some[rows], coded[columns]
         is_due = ((low != high) | (one > other)) & (labels[one] == labels[other])
+        is_due &= (cores[one] == 0) | (cores[other] == 0)
         for keys in earlier_keys.T:
             is_due &= keys[one] != keys[other]
         one, other = one[is_due], other[is_due]
