@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.hashing import uniform
 
+# A bitmap of this many 64-bit words is broadcast. It still sheds most rows with ten million hashes in it.
+_BITMAP_WORDS = 2**20
+
 
 def whole_text() -> Column:
     """The `text` column as valid UTF-8, with null read as empty."""
@@ -27,6 +30,13 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns, *(value.alias(name) for name, value in results.items()))
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling them, keep the rows whose `key`, a long hash, is in `wanted`, and as few others as possible."""
+    word_no, bit = f"pmod(shiftright({key}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({key} & 63))"
+    bitmap = wanted.groupBy(F.expr(word_no).alias("word_no")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (bits & {bit}) != 0"), "left_semi")
+
+
 def bounded_sample(rows: DataFrame, key: str, bound: int, seed: int) -> DataFrame:
     """At most `bound` rows, chosen by a hash of their unique key, so the same in any partitioning."""
     draw = uniform(seed, key)

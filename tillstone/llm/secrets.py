@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.hashing import row_hash
 from tillstone.functions.sqltext import identifier
-from tillstone.llm.frames import unpacked, whole_text
+from tillstone.llm.frames import maybe_among, unpacked, whole_text
 from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
 from tillstone.sources.store import Release, Store
@@ -85,13 +85,15 @@ def scan_secrets(
     )
     paths = materialize(addressed.drop("text"))
     with Release(versions.sparkSession, ledger, _RUNS_PER_MERGE) as release:
-        if SCANS not in release:
+        if is_first_run := SCANS not in release:
             release.create(SCANS, "blob binary, rules array<string>")
             release.create(FINDINGS, "blob binary, rule string, start bigint, end bigint")
         due = materialize(_due_scans(paths, release, rules))
         if not due.isEmpty():
+            # After the first run few texts are due, and the others need not be shuffled.
+            texts = addressed if is_first_run else maybe_among(addressed, due, "path_hash")
             # Joining on one chosen path per blob reads each text once, and leaves its copies spread out.
-            release.append(FINDINGS, _scan(addressed.join(due, ["blob", "path_hash"]), rules))
+            release.append(FINDINGS, _scan(texts.join(due, ["blob", "path_hash"]), rules))
             release.append(SCANS, due.select("blob", "rules"))
     found = lookup(paths, _spans_per_blob(release, rules), "blob", "left")
     return unpacked(found, blob=F.lower(F.hex("blob")), spans=F.coalesce("spans", F.array()))
