@@ -28,6 +28,7 @@ from tillstone.llm.frames import bounded_sample
 from tillstone.llm.vectors import as_matrix, inner_products, is_usable, longest
 from tillstone.operators.joins import lookup
 from tillstone.runtime.scratch import materialize
+from tillstone.runtime.sizing import use_all_cores
 
 _ROWS_PER_CELL = 16
 _KMEANS_PASSES = 12
@@ -231,7 +232,8 @@ def _probes(index: MultiIndex, queries: DataFrame, visits: int, block_rows: int)
                 some_queries = as_matrix(batch[start : start + _ROWS_AT_ONCE], quantizer.dimensions)
                 yield pa.array([by_block(query) for query in some_queries], kind)
 
-    return queries.select(F.col("vec_id").alias("query_id"), "embedding", F.inline(route("embedding")))
+    spread = use_all_cores(queries, "vec_id")
+    return spread.select(F.col("vec_id").alias("query_id"), "embedding", F.inline(route("embedding")))
 
 
 def _in_groups(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
