@@ -31,14 +31,21 @@ def recall_of(found, vectors, query_ids, k):
     return sum((query_id, vec_id) in true_pairs for query_id, _, vec_id, _ in found) / len(true_pairs)
 
 
-def test_the_heap_yields_every_cell_once_by_summed_distance():
+@pytest.mark.parametrize(("centroids", "scale"), [(9, 1), (1, 1), (256, 1e-40), (57, 1e38)])
+def test_the_heap_yields_every_cell_once_by_summed_distance(centroids, scale):
     generator = np.random.default_rng(1)
-    quantizer = Quantizer(generator.normal(size=(9, 3)), generator.normal(size=(9, 4)))
-    query = generator.normal(size=7)
+    quantizer = Quantizer(generator.normal(size=(centroids, 3)), generator.normal(size=(centroids, 4)))
+    query = generator.normal(size=7) * scale
     distances = -np.add.outer(quantizer.first @ query[:3], quantizer.second @ query[3:]).ravel()
     assert list(quantizer.traverse(query)) == np.argsort(distances).tolist()
 
 
+def test_cells_at_the_same_distance_come_by_their_number():
+    quantizer = Quantizer(np.array([[1.0], [2.0]]), np.array([[1.0], [2.0]]))
+    assert list(quantizer.traverse(np.ones(2))) == [3, 1, 2, 0]
+    assert list(quantizer.traverse(np.zeros(2))) == [0, 1, 2, 3]
+
+
 def test_recall_with_clusters_uneven_norms_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 40)
     generator = np.random.default_rng(2)

@@ -35,6 +35,8 @@ _KMEANS_PASSES = 12
 # Matrices are multiplied this many rows at a time, and a task gets about this many queries with its block.
 _ROWS_AT_ONCE = 256
 _QUERIES_PER_TASK = 4096
+# The bound on a distance as an integer. Several of them add up within 64 bits.
+_FARTHEST = 2**60
 
 _HITS = "query_id long, vec_id long, cell int, score double"
 
@@ -60,18 +62,22 @@ class Quantizer:
         return (_closest(one, self.first) * len(self.second) + _closest(other, self.second)).astype(np.int32)
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The distance to a centroid is the negated inner product with it."""
+        """All cells, nearest first. The distance to a centroid is the negated inner product with it.
+
+        The heap pairs each first centroid with the nearest second one that it has not had yet. An entry
+        is one integer, the summed distance followed by the cell, so the next pair is one addition away.
+        """
         one, other = np.split(query, [self.first.shape[1]])
-        rows = sorted(zip((-self.first @ one).tolist(), range(len(self.first))))
-        columns = sorted(zip((-self.second @ other).tolist(), range(len(self.second))))
-        frontier = [(rows[0][0] + columns[0][0], 0, 0)]
-        while frontier:
-            _, row, column = heapq.heappop(frontier)
-            yield rows[row][1] * len(columns) + columns[column][1]
-            if column == 0 and row + 1 < len(rows):
-                heapq.heappush(frontier, (rows[row + 1][0] + columns[0][0], row + 1, 0))
-            if column + 1 < len(columns):
-                heapq.heappush(frontier, (rows[row][0] + columns[column + 1][0], row, column + 1))
+        width, cells = len(self.second), len(self.first) * len(self.second)
+        distances = _fixed_point(-np.concatenate([self.first @ one, self.second @ other]), _FARTHEST // cells) * cells
+        rows = distances[:-width] + np.arange(0, cells, width)
+        columns = np.sort(distances[-width:] + np.arange(width))
+        step_after = np.diff(columns, append=4 * _FARTHEST)[np.argsort(columns % width)].tolist()
+        frontier = np.sort(rows + columns[0]).tolist()
+        for _ in range(cells):
+            nearest = frontier[0]
+            yield nearest % cells
+            heapq.heapreplace(frontier, nearest + step_after[nearest % width])
 
 
 @dataclass(frozen=True)
@@ -147,6 +153,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return kept.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _fixed_point(values: np.ndarray, bound: int) -> np.ndarray:
+    """Integers in the proportions of the values, and at most `bound` away from zero."""
+    values = np.nan_to_num(values)
+    return (values / (np.abs(values).max() or 1) * bound).astype(np.int64)
+
+
 def _closest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmin(np.square(centroids).sum(axis=1) - 2 * vectors @ centroids.T, axis=1)
 
