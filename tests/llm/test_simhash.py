@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import read_rows
 from tillstone.llm import clouds, jobs
 from tillstone.llm.simhash import bucket_masks, drop_near_duplicates, fingerprint_links, simhash_classes
@@ -94,6 +94,12 @@ def test_one_row_of_each_class_stays_with_its_columns(spark, as_if_large):
     assert_rows(kept.select("doc_id", "text", "content"), expected)
 
 
+def test_texts_are_not_grouped_unless_a_row_is_repeated(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b c d e"), (2, "A b c d e"), (3, "other words")]))
+    assert "Aggregate" not in plan_of(kept)
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash_classes(documents(spark, [])).collect() == []
 

@@ -59,9 +59,14 @@ def drop_near_duplicates(
     """Keep of each class of `simhash_classes` the row with the smallest id, once and with all its columns."""
     classes = _classified(docs, shingle_words, max_distance, pivots, slice_rows)
     key = ["doc_id", "content"]
-    firsts = classes.where("doc_id = component_id").select(key)
-    rows = packed(docs, doc_id=F.col("doc_id"), content=F.xxhash64(whole_text())).dropDuplicates(key)
-    return unpacked(rows.join(firsts, key, "left_semi"))
+    counted = classes.groupBy(*key, F.expr("doc_id = component_id AS is_first")).count()
+    surplus = materialize(counted.where("NOT is_first OR count > 1").drop("count"))
+    rows = packed(docs.where(F.isnotnull("doc_id")), doc_id=F.col("doc_id"), content=F.xxhash64(whole_text()))
+    kept = rows.join(surplus, key, "left_anti")
+    # Reducing repeated rows to one sorts their texts, so it is done to no others.
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        kept = kept.unionByName(rows.join(repeated, key, "left_semi").dropDuplicates(key))
+    return unpacked(kept)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
