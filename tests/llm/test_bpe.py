@@ -65,6 +65,28 @@ def test_every_code_point_has_the_class_that_the_library_gives_it(splitter, lead
     assert codes[continues].tobytes().decode("utf-32-le") == members
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=4).map(str.encode), unique=True, max_size=30),
+    pieces=st.lists(st.text("abc", min_size=1, max_size=80).map(str.encode), max_size=8),
+)
+def test_both_ways_of_merging_agree_with_the_library_under_any_ranks(tokens, pieces):
+    ranks = {token: rank for rank, token in enumerate([*tokens, *(bytes([byte]) for byte in range(256))])}
+    plain = tiktoken.Encoding("any", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    expected, own = [plain.encode_ordinary(piece.decode()) for piece in pieces], bpe.Vocabulary(ranks)
+    assert own.merge_all(pa.array(pieces, pa.binary())).to_pylist() == expected
+    assert [list(own.merge(piece)) for piece in pieces] == expected
+
+
+def test_a_full_cache_gives_the_same_tokens(monkeypatch, vocabulary):
+    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
+    generator, cache = random.Random(2), bpe._MergeCache(vocabulary)
+    for _ in range(20):
+        pieces = [*prose(generator, 30).encode().split(), b"long" * 20]
+        expected = [token for piece in pieces for token in vocabulary.merge(piece)]
+        assert cache.tokens_of(pa.array(pieces)).tolist() == expected
+
+
 def test_ids_offsets_and_round_trip_of_odd_and_long_texts(spark, vocabulary, library):
     generator = random.Random(1)
     texts = ODD_TEXTS + ["".join(generator.choices(TRICKY, k=80)) for _ in range(200)]

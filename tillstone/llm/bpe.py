@@ -1,17 +1,19 @@
 """Byte-level BPE encoding and decoding by a given table of ranks, within the tasks that read the texts.
 
-A task splits a slice of texts into pieces with `pretokenize`, merges each distinct piece once, and
-spreads the results back over the slice with array operations.
+A task splits a slice of texts into pieces with `pretokenize`. The distinct pieces that its cache lacks
+are merged side by side, and the results are spread back over the slice, both with array operations.
 """
 
 import base64
 import heapq
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from tillstone.llm.frames import packed, unpacked, whole_text
 from tillstone.llm.pretokenize import PieceSplitter
 from tillstone.runtime.sizing import use_all_cores
 
-# A task remembers the tokens of this many pieces, of up to this many bytes each.
-_CACHED_PIECES = 2**18
-_CACHED_PIECE_BYTES = 64
+# Pieces of up to this many bytes are merged side by side, and a task remembers this many of them.
+_SHORT_PIECE_BYTES = 64
+_CACHED_PIECES = 2**15
 
 
 class Vocabulary:
@@ -36,6 +38,15 @@ class Vocabulary:
         self._ranks = dict(ranks)
         self._bytes, self._offsets = arrays.flat_bytes(pa.array(sorted(ranks, key=ranks.get), pa.binary()))
         self.lengths = np.diff(self._offsets)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        joined = {
+            ranks[token[:cut]] * len(ranks) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        # A pair that is not listed is found at -1, where a rank beyond all tokens stands.
+        self._pairs, self._pair_ranks = pd.Index(list(joined), np.int64), np.array([*joined.values(), len(ranks)])
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -70,6 +81,34 @@ class Vocabulary:
                 heapq.heappush(pairs, (rank, start, end_of[end]))
         return tuple([rank_of(piece[start:end]) for start, end in enumerate(end_of) if end])
 
+    def merge_all(self, pieces: pa.Array) -> pa.Array:
+        """The list of tokens that `merge` gives for each of many pieces, none of them empty.
+
+        Short pieces are merged side by side: a pass joins the best pair of every one that still has a pair.
+        """
+        data, offsets = arrays.flat_bytes(pieces)
+        starts, sizes, texts = offsets[:-1], np.diff(offsets), pieces.to_numpy(zero_copy_only=False)
+        # A piece's ids stand in order among its bytes, and -1 in the places that are left over.
+        ids = np.full(len(data), -1)
+        ids[starts] = whole = np.fromiter(map(self._ranks.get, texts, repeat(-1)), np.int64, len(texts))
+        is_long = sizes > _SHORT_PIECE_BYTES
+        for start, merged in zip(starts[is_long], map(self.merge, texts[is_long])):
+            ids[start : start + len(merged)] = merged
+
+        is_open = (whole < 0) & ~is_long
+        parts, counts = arrays.ranges(starts[is_open], sizes[is_open]), sizes[is_open]
+        ids[parts] = self._byte_ids[data[parts]]
+        while len(parts):
+            tokens, ends = ids[parts], np.cumsum(counts)
+            ranks = self._pair_ranks[self._pairs.get_indexer(tokens * len(self) + np.roll(tokens, -1))]
+            ranks[ends - 1] = len(self)
+            best = np.minimum.reduceat(ranks * len(parts) + np.arange(len(parts)), ends - counts) % len(parts)
+            has_pair = ranks[best] < len(self)
+            best, goes_on = best[has_pair], np.repeat(has_pair, counts)
+            ids[parts[best]], ids[parts[best + 1]], goes_on[best + 1] = ranks[best], -1, False
+            parts, counts = parts[goes_on], counts[has_pair] - 1
+        return arrays.list_array(ids[ids >= 0].astype(np.int32), arrays.offsets_of(ids >= 0)[offsets])
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each run of ids between neighbouring offsets."""
         lengths = self.lengths[ids]
@@ -77,6 +116,29 @@ class Vocabulary:
         return arrays.binary_array(data, arrays.offsets_of(lengths)[offsets])
 
 
+class _MergeCache:
+    """The tokens of the short pieces that a task has met most often."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._pieces, self._uses = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        self._tokens = vocabulary.merge_all(self._pieces)
+
+    def tokens_of(self, pieces: pa.Array) -> np.ndarray:
+        """The ids of all the pieces, one after the other."""
+        # Pieces are numbered as they first appear, so the known ones keep their numbers and the new ones follow.
+        numbered, known = pa.concat_arrays([self._pieces, pieces]).dictionary_encode(), len(self._pieces)
+        distinct, numbers = numbered.dictionary, numbered.indices[known:].to_numpy()
+        tokens = pa.concat_arrays([self._tokens, self._vocabulary.merge_all(distinct[known:])])
+
+        uses = np.bincount(numbers, minlength=len(distinct))
+        uses[:known] += self._uses
+        kept = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= _SHORT_PIECE_BYTES)
+        kept = kept[np.argsort(uses[kept], kind="stable")[-_CACHED_PIECES:]]
+        self._pieces, self._tokens, self._uses = distinct.take(kept), tokens.take(kept), uses[kept]
+        return tokens.take(numbers).flatten().to_numpy()
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add the `token_ids` of each row's `text`, and the `token_offsets` at which they begin in its UTF-8 bytes.
 
@@ -89,10 +151,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached = lru_cache(_CACHED_PIECES)(vocabulary.merge)
+        cache = _MergeCache(vocabulary)
         for batch in batches:
             for texts in arrays.text_slices(batch):
-                ids, starts, offsets = _encode_slice(texts, splitter, vocabulary, cached)
+                ids, starts, offsets = _encode_slice(texts, splitter, vocabulary, cache)
                 fields = [arrays.list_array(ids, offsets), arrays.list_array(starts, offsets)]
                 if round_trip:
                     fields.append(vocabulary.decode(ids, offsets))
@@ -118,18 +180,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode_slice(
-    texts: pa.Array, splitter: PieceSplitter, vocabulary: Vocabulary, cached: Callable[[bytes], tuple[int, ...]]
+    texts: pa.Array, splitter: PieceSplitter, vocabulary: Vocabulary, cache: _MergeCache
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All token ids, each token's first byte within its text, and the offsets of the texts among the tokens."""
     data, text_offsets = arrays.flat_bytes(texts)
     # Every byte but a UTF-8 continuation byte, 10xxxxxx, begins a character.
     piece_starts = np.flatnonzero(data >> 6 != 0b10)[splitter.starts(*arrays.code_points(texts))]
-    pieces = arrays.binary_array(data, np.append(piece_starts, len(data))).dictionary_encode()
-    merged = [
-        cached(piece) if len(piece) <= _CACHED_PIECE_BYTES else vocabulary.merge(piece)
-        for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-    ]
-    ids = pa.array(merged, pa.list_(pa.int32())).take(pieces.indices).flatten().to_numpy()
+    ids = cache.tokens_of(arrays.binary_array(data, np.append(piece_starts, len(data))))
     starts = arrays.offsets_of(vocabulary.lengths[ids])
     offsets = np.searchsorted(starts, text_offsets)
     return ids, (starts[:-1] - np.repeat(text_offsets[:-1], np.diff(offsets))).astype(np.int32), offsets
