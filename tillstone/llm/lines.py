@@ -25,7 +25,7 @@ from tillstone.functions.hashing import uniform
 from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
 from tillstone.llm.edit_distance import EditTest
-from tillstone.llm.frames import packed, unpacked, whole_text, wide_digest
+from tillstone.llm.frames import maybe_among, packed, unpacked, whole_text, wide_digest
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
 from tillstone.operators.joins import lookup
@@ -146,8 +146,10 @@ def _sorted_and_marked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _candidates(lines: DataFrame, originals: DataFrame, shared: DataFrame) -> DataFrame:
     """The shared entries with their line. It is fetched from its first place, which no other row has."""
     keys = shared.groupBy("digest").agg(F.collect_set(F.struct("bucket", "is_segment")).alias("keys"))
-    wanted = keys.join(originals, "digest").select("first.*", "keys")
-    fetched = materialize(lines.select(*_PLACE, "line").join(wanted, _PLACE))
+    wanted = materialize(keys.join(originals, "digest").select("first.*", "digest", "keys"))
+    # Most lines share no key, and are shed before their text is shuffled.
+    likely = maybe_among(lines, wanted, "digest").select(*_PLACE, "line")
+    fetched = materialize(likely.join(wanted.drop("digest"), _PLACE))
     return _once_per_bucket(fetched.select(*_PLACE, "line", F.inline("keys")))
 
 
