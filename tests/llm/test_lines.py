@@ -11,18 +11,20 @@ from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
 from tillstone.llm import jobs, lines
 from tillstone.llm.edit_distance import EditTest
+from tillstone.llm.grams import gram_keys, shortest_line
 from tillstone.llm.lines import dedup_lines
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 
 
 def edit_distance(one, other, beyond=None):
     """By the whole matrix. It gives up once a row lies entirely beyond a limit."""
-    row = list(range(len(other) + 1))
+    row = columns = np.arange(len(other) + 1)
+    other_letters = np.fromiter(map(ord, other), int)
     for letter in one:
-        above, row = row, [row[0] + 1]
-        for column, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter)))
-        if beyond is not None and min(row) > beyond:
+        above, row = row, row + 1
+        row[1:] = np.minimum(row[1:], above[:-1] + (other_letters != ord(letter)))
+        row = np.minimum.accumulate(row - columns) + columns
+        if beyond is not None and row.min() > beyond:
             break
     return row[-1]
 
@@ -36,15 +38,19 @@ def misspelt(generator, text, edits, alphabet="abé😀 "):
 
 
 def brute_force(rows, max_edits=2, min_chars=20):
+    def is_near(line, old):
+        limit = max(max_edits, max(len(line), len(old)) // 20)
+        return abs(len(old) - len(line)) <= limit and edit_distance(line, old, limit) <= limit
+
     seen, answers = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, exact, near = [] if text is None else text.split("\n"), [], []
         for number, line in enumerate(lines):
-            rivals = (old for old in seen if abs(len(old) - len(line)) <= max_edits and len(old) >= min_chars)
+            rivals = (old for old in seen if len(old) >= min_chars)
             if line in seen:
                 exact.append(number)
             elif line.strip(" \t\v\f\r"):
-                if len(line) >= min_chars and any(edit_distance(line, old, max_edits) <= max_edits for old in rivals):
+                if len(line) >= min_chars and any(is_near(line, old) for old in rivals):
                     near.append(number)
                 seen.add(line)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in exact + near)
@@ -97,6 +103,55 @@ def test_removals_equal_those_of_all_pairs(spark, as_if_large, max_edits, min_ch
     assert_rows(cleaned.select("row", "lines", "content").distinct(), [("untouched",) * 3])
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.text("abc", min_size=30, max_size=150), st.integers(0, 3), st.integers(1, 25), st.integers())
+def test_a_limit_by_length_agrees_with_the_whole_matrix(text, limit, percent, seed):
+    generator = random.Random(seed)
+    texts = [misspelt(generator, text, generator.randrange(percent + 2), "abc") for _ in range(6)] + ["a", "bc"]
+    one, other = np.tril_indices(len(texts))
+    limits = [max(limit, len(text) * percent // 100) for text in texts]
+    is_near = [edit_distance(texts[a], texts[b]) <= max(limits[a], limits[b]) for a, b in zip(one, other)]
+    assert EditTest(pa.array(texts), limit, percent).near(one, other).tolist() == np.flatnonzero(is_near).tolist()
+
+
+@pytest.mark.parametrize(("max_edits", "percent"), [(2, 5), (0, 5), (3, 12), (0, 25)])
+def test_long_lines_share_a_key_at_the_most_edits_allowed(max_edits, percent):
+    generator = random.Random(percent)
+    for _ in range(300):
+        length = shortest_line(max_edits, percent) + max_edits + 1 + generator.randrange(generator.choice([3, 900]))
+        line = generator.choices(generator.choice(["a", "ab", "abcdefghij"]), k=length)
+        edits, copy = length * percent // 100, list(line)
+        kinds = generator.choice([[""], ["#"], ["#{}"], ["", "#", "#{}"]])
+        evenly = [(2 * number + 1) * length // (2 * edits) for number in range(edits)]
+        for at in generator.choice([evenly, range(edits), generator.sample(range(length), edits)]):
+            copy[at] = generator.choice(kinds).format(line[at])
+        rows, keys, is_segment = gram_keys(pa.array(["".join(line), "".join(copy)]), max_edits, percent)
+        assert set(keys[rows == 0]) & set(keys[rows == 1]) & set(keys[is_segment])
+
+
+@pytest.mark.parametrize("in_passes", [False, True])
+def test_long_lines_with_replaced_words_are_removed(spark, monkeypatch, in_passes):
+    if in_passes:
+        monkeypatch.setattr(lines, "_CHARS_IN_ONE_PASS", 0)
+    generator = random.Random(5)
+
+    def reworded(line, count):
+        words = line.split()
+        for at in generator.sample(range(len(words)), count):
+            words[at] = "other"
+        return " ".join(words)
+
+    # Made up for the test: lines, their copies with one word replaced, and copies on both sides of the limit.
+    long, short = ([prose(generator, words) for words in sizes] for sizes in ((50, 87, 150), (8, 9, 10, 20)))
+    texts = long + [reworded(line, 1) for line in long]
+    texts += [reworded(line, generator.randint(2, 10)) for line in long * 12]
+    texts += [misspelt(generator, line, generator.randrange(6)) for line in short * 12]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert [row[4] for row in expected[:6]] == [0, 0, 0, 1, 1, 1] and {row[4] for row in expected[6:42]} == {0, 1}
+    assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=8)), expected)
+
+
 def test_cuts_fall_where_lines_differ():
     generator = random.Random(3)
     counted = [f"you are visitor {generator.randrange(10**6):06} of this page" for _ in range(300)]
@@ -126,7 +181,10 @@ def test_very_long_lines_and_texts_are_compared_whole(spark):
     line = prose(random.Random(2), 20_000)
     many = "\n".join(["again"] * 20_000 + ["the end"])
     rows = [(1, line), (2, f"#{line[1:-1]}#"), (3, f"{line[:-3]}###"), (4, many)]
-    expected = [(1, len(line), 0, 0), (2, 0, 0, 1), (3, len(line), 0, 0), (4, len("again\nthe end"), 19_999, 0)]
+    expected = [(1, len(line), 0, 0), (2, 0, 0, 1), (3, 0, 0, 1), (4, len("again\nthe end"), 19_999, 0)]
+    limit = len(line) // 20
+    rows += [(5, "%" * limit + line[limit:]), (6, line[: -limit - 1] + "&" * (limit + 1))]
+    expected += [(5, 0, 0, 1), (6, len(line), 0, 0)]
     assert_rows(dedup_lines(documents(spark, rows)).selectExpr("doc_id", "length(text)", "n_exact", "n_near"), expected)
 
 

@@ -89,3 +89,7 @@ class SubstringHashes:
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal substrings have equal hashes, wherever they stand."""
         return scrambled((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+
+    def of_width(self, width: int) -> np.ndarray:
+        """The hashes of all substrings of one width, by where they begin."""
+        return scrambled((self._sums[width:] - self._sums[:-width]) * self._inverse_powers[:-width])

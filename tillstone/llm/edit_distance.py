@@ -1,6 +1,7 @@
-"""Which of many pairs of lines lie within a few edits of each other."""
+"""Which of many pairs of lines lie within some edits of each other."""
 
 from collections.abc import Iterable
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -11,29 +12,88 @@ from tillstone.llm import arrays
 # This many columns of the distance matrix are computed for all pairs at once, which decides nearly all of them.
 _SHARED_COLUMNS = 16
 _CHARACTERS_AT_ONCE = 2**20
+_DIAGONALS_AT_ONCE = 2**16
+_GRAM_WIDTH = 4
+_GRAM_HASH_BITS = 12
 
 Bits = int | np.ndarray
 
 
 class EditTest:
-    """Tests pairs of non-empty lines, given by their numbers, for at most `limit` edits of code points."""
+    """Tests pairs of non-empty lines, given by their numbers, for at most `limit` edits of code points.
 
-    def __init__(self, lines: pa.Array, limit: int):
+    Where `percent` of the longer line's length is more than that, it is the pair's limit instead.
+    """
+
+    def __init__(self, lines: pa.Array, limit: int, percent: int = 0):
         slices = [arrays.code_points(some) for some in arrays.text_slices(lines)]
         self._codes = np.concatenate([codes for codes, _ in slices])
         self._lengths = np.concatenate([np.diff(offsets) for _, offsets in slices])
         self._starts = arrays.offsets_of(self._lengths)
         self._sketches = {width: np.concatenate([_parities(*some, width) for some in slices]) for width in (2, 1)}
-        self._limit = limit
+        self._limit, self._percent = limit, percent
 
     def near(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The positions of the pairs that lie within the limit."""
-        pairs = np.flatnonzero(np.abs(self._lengths[one] - self._lengths[other]) <= self._limit)
+        """The positions of the pairs that lie within their limit."""
+        longer = np.where(self._lengths[one] >= self._lengths[other], one, other)
+        shorter = one + other - longer
+        limits = np.maximum(self._lengths[longer] * self._percent // 100, self._limit)
+        fits, is_near = self._lengths[longer] - self._lengths[shorter] <= limits, np.zeros(len(one), bool)
+
+        pairs = np.flatnonzero(fits & (limits == self._limit))
         for width, sketch in self._sketches.items():
             pairs = pairs[np.bitwise_count(sketch[one[pairs]] ^ sketch[other[pairs]]) <= 2 * width * self._limit]
-        one, other = one[pairs], other[pairs]
-        longer = np.where(self._lengths[one] >= self._lengths[other], one, other)
-        return pairs[self._within_band(longer, one + other - longer)]
+        is_near[pairs] = self._within_band(longer[pairs], shorter[pairs])
+
+        if len(pairs := np.flatnonzero(fits & (limits > self._limit))):
+            lost = np.bitwise_count(self._gram_sets[longer[pairs]] & ~self._gram_sets[shorter[pairs]])
+            pairs = pairs[lost.sum(axis=1, dtype=np.int64) <= _GRAM_WIDTH * limits[pairs]]
+            for start, end in arrays.cuts(2 * limits[pairs] + 1, _DIAGONALS_AT_ONCE):
+                some = pairs[start:end]
+                is_near[some] = self._within_limits(longer[some], shorter[some], limits[some])
+        return np.flatnonzero(is_near)
+
+    @cached_property
+    def _gram_sets(self) -> np.ndarray:
+        """Per line, a bitmap of its n-grams' hashes. An edit clears at most as many bits as an n-gram is wide."""
+        bitmaps = []
+        for start, end in arrays.cuts(self._lengths + 2**_GRAM_HASH_BITS, _CHARACTERS_AT_ONCE):
+            codes = self._codes[self._starts[start] : self._starts[end]]
+            hashes = np.zeros(len(codes), np.uint32)
+            for shift in range(_GRAM_WIDTH):
+                hashes = (hashes + np.roll(codes, -shift)) * np.uint32(0x9E3779B1)
+            counts = np.maximum(self._lengths[start:end] - _GRAM_WIDTH + 1, 0)
+            hashes = hashes[arrays.ranges(self._starts[start:end] - self._starts[start], counts)]
+            has_gram = np.zeros((end - start, 2**_GRAM_HASH_BITS), bool)
+            has_gram[np.repeat(np.arange(end - start), counts), hashes >> (32 - _GRAM_HASH_BITS)] = True
+            bitmaps.append(np.packbits(has_gram, axis=1).view(np.uint64))
+        return np.concatenate(bitmaps)
+
+    def _within_limits(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Ukkonen's algorithm (1985), for limits of any size: how far each diagonal gets with one more edit.
+
+        `reach` counts characters of the shorter line. A pair leaves as soon as it is decided.
+        """
+        is_near, pairs = np.zeros(len(limits), bool), np.arange(len(limits))
+        reach, edits = np.zeros((len(pairs), 1), np.int64), 0
+        while len(pairs):
+            diagonals, length = np.arange(-edits, edits + 1), self._lengths[shorter[pairs], None]
+            off_course = diagonals - (self._lengths[longer[pairs], None] - length)
+            ends = length - np.maximum(off_course, 0)
+            reach = np.minimum(reach, ends)
+            across = self._starts[shorter[pairs], None] + reach
+            down = self._starts[longer[pairs], None] + reach + diagonals
+            can_arrive = np.abs(off_course) <= limits[pairs, None] - edits
+            runs = np.nonzero(can_arrive & (self._at(across) == self._at(down)))
+            reach[runs] += self._equal_run(across[runs], down[runs], ends[runs] - reach[runs], 1)
+            is_near[pairs] = ((off_course == 0) & (reach == length)).any(axis=1)
+
+            goes_on = ~is_near[pairs] & (edits < limits[pairs])
+            pairs, edits = pairs[goes_on], edits + 1
+            before = np.full((len(pairs), 2 * edits + 3), -1)
+            before[:, 2:-2] = reach[goes_on]
+            reach = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+        return is_near
 
     def _within_band(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Equal beginnings and ends cost nothing, so only the cores between them are aligned."""

@@ -85,7 +85,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the lines that repeat an earlier one, exactly or within two edits."""
+    """Remove from every document the lines that repeat an earlier one, exactly or within 5% in edits, two at least."""
     cleaned = lines.dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near", "removed_lines")
 

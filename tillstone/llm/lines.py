@@ -1,19 +1,24 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Remove lines that repeat an earlier line of the corpus, exactly or within edits that grow with their length.
 
-Exact repeats are found by digest. The others are found by a segment-partition join: cut into
-`max_edits + 1` segments, a line keeps one of them intact under that many edits, so only lines that
-share a substring key can be near. The join takes two steps, since nearly all keys are unique:
+Exact repeats are found by digest. The others are found by a segment-partition join: with one segment
+more than there are edits, a line keeps one of them intact, so only lines that share a substring key
+can be near. Short lines take their keys from `segments`, and long ones, which are allowed more edits,
+from `grams`. The join takes two steps, since nearly all keys are unique:
 
 1. Keys alone are shuffled, packed in arrays, to learn which are shared by different lines.
 2. Only those lines meet, with their text, and are verified by edit distance.
 
-Lines from one template, such as a footer with a counter, all share a key. Such a bucket is divided
+A long line shares many keys with its near copy. To spare them a meeting under each, a line is first
+compared with its likeliest original alone, and keys that the same lines share become one.
+
+Short lines from one template, such as a footer with a counter, all share a key. Such a bucket is divided
 again, by segments that are cut where a sample shows its lines to differ. Any cuts find the same
 pairs, so the sample affects only speed. What no cuts can divide is compared in tiles.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,7 @@ from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
 from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.frames import maybe_among, packed, unpacked, whole_text, wide_digest
+from tillstone.llm.grams import gram_keys, shortest_line
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
 from tillstone.operators.joins import lookup
@@ -37,18 +43,31 @@ from tillstone.runtime.sizing import shuffle_partitions
 # A line's place, in the order that decides which is earlier. `content` tells apart texts that share an id.
 _DOCUMENT = ["doc", "content"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_PLACE_SCHEMA = "doc long, content long, line_no int"
 _DIGEST = ["digest", "digest_2"]
 
 _ENTRY = np.dtype([("bucket", "<i8"), ("digest", "<i8"), ("is_segment", "?"), ("is_shared", "?")])
-# The keys of about this many lines are matched by one task at a time.
-_LINES_PER_BIN = 2**15
+# The sign bit of a bucket is set for the keys of long lines.
+_LONG = -(2**63)
+# The keys of about this many characters are matched by one task at a time.
+_CHARS_PER_BIN = 2**21
+# Beyond this many characters, the two largest shuffles run in passes, so that only a part is on disk at a time.
+_CHARS_IN_ONE_PASS = 2**26
+_PASSES = 3
+# Lines that share this many keys are compared ahead of the others.
+_LIKELY_KEYS = 5
 # Where lines are gathered, a long one counts as several, which bounds the bytes as well as the rows.
 _WEIGHT = "octet_length(line) DIV 8192 + 1"
 _SAMPLED_LINES = 512
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_rows: int = 1024) -> DataFrame:
-    """Remove from each `text` the lines that an earlier line equals, or lies within `max_edits` of.
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_rows: int = 1024, edit_percent: int = 5
+) -> DataFrame:
+    """Remove from each `text` the lines that an earlier line equals or is near.
+
+    Two lines are near within `max_edits`, or within `edit_percent` of the longer one's length,
+    rounded down, if that is more.
 
     Lines end at a line feed, and are ordered by the integer `doc_id` and then within their text. The
     earlier line need not stay itself. Edits count code points, and apply only between lines of at
@@ -63,14 +82,23 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_
     """
     if not 0 <= max_edits <= 30 or min_chars <= 2 * max_edits:
         raise ValueError("edits number from 0 to 30, and apply only to lines of more than twice as many characters")
-    lines = _lines(docs)
+    if edit_percent not in range(26):
+        raise ValueError("the share of edits is a whole percentage from 0 to 25")
+    lines, limits = _lines(docs), {"max_edits": max_edits, "percent": int(edit_percent)}
     with prompt_shuffle_cleanup(docs.sparkSession):
-        places = materialize(lines.drop("line"))
+        places = materialize(lines.withColumn("chars", F.length("line")).drop("line"))
         originals = places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"))
         originals = materialize(originals)
-        shared = _shared_keys(lines.where(F.length("line") >= min_chars), places.count(), max_edits)
-        candidates = _with_hot_buckets_divided(_candidates(lines, originals, shared), max_edits, slice_rows)
-        near = _near_repeats(candidates, max_edits, slice_rows)
+        chars = places.agg(F.sum("chars")).first()[0] or 0
+        passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
+        parts = _by_length(lines.where(F.length("line") >= min_chars), places, passes, **limits)
+        entries = _placed(union_all([_shared_keys(part, chars // passes, **limits) for part in parts]), originals)
+        settled = _near_likeliest_original(lines, entries, **limits)
+        candidates = _candidates(lines, _still_open(entries, settled))
+        short = _with_hot_buckets_divided(_once_per_bucket(candidates.where("bucket >= 0")), max_edits, slice_rows)
+        candidates = candidates.where("bucket < 0").unionByName(short.withColumn("is_settled", F.lit(False)))
+        parts = [candidates.where(F.pmod("bucket", F.lit(passes)) == number) for number in range(passes)]
+        near = union_all([settled, *(materialize(_near_repeats(part, slice_rows, **limits)) for part in parts)])
         removals = materialize(_per_document(_exact_repeats(places, originals), near))
     return _cleaned(docs, removals)
 
@@ -91,31 +119,61 @@ def _exact_repeats(places: DataFrame, originals: DataFrame) -> DataFrame:
     return repeated.where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
 
 
-def _shared_keys(lines: DataFrame, line_count: int, max_edits: int) -> DataFrame:
+def _by_length(lines: DataFrame, places: DataFrame, parts: int, max_edits: int, percent: int) -> list[DataFrame]:
+    """Parts with about equally many characters. They overlap, so that any two near lines lie together in one."""
+    if parts == 1:
+        return [lines]
+    shares = [number / parts for number in range(1, parts + 1)]
+    borders = places.agg(F.percentile("chars", shares, F.col("chars").cast("long"))).first()[0]
+    return [
+        lines.where(F.length("line").between(low - max(low * percent // 100, max_edits), high))
+        for low, high in pairwise(sorted({0, *map(int, borders)}))
+    ]
+
+
+def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) -> DataFrame:
     """The entries (`bucket`, `digest`, `is_segment`) of keys that are a segment of one line and a key of another."""
-    bins = max(line_count // _LINES_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
+    bins = max(chars // _CHARS_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
     # Where an entry goes depends on its batch. Sorted, a task that is run again forms the same batches.
     in_order = lines.select("digest", "line").sortWithinPartitions("digest")
-    parcels = in_order.mapInArrow(partial(_pack_entries, max_edits=max_edits, bins=bins), "bin long, entries binary")
+    pack = partial(_pack_entries, max_edits=max_edits, percent=percent, bins=bins)
+    parcels = in_order.mapInArrow(pack, "bin long, entries binary")
     shared = parcels.groupBy("bin").applyInArrow(_keep_shared, "bucket long, digest long, is_segment boolean")
     shared = materialize(shared)
     return lookup(shared, shared.where("is_segment").select("bucket").distinct(), "bucket", "left_semi")
 
 
-def _pack_entries(batches: Iterable[pa.RecordBatch], max_edits: int, bins: int) -> Iterator[pa.RecordBatch]:
+def _entries(batch: pa.RecordBatch, max_edits: int, percent: int) -> Iterator[np.ndarray]:
+    """The entries of a batch's distinct lines. One that can be near both short and long lines has both kinds."""
+    digests, firsts = np.unique(batch["digest"].to_numpy(), return_index=True)
+    lengths = pc.utf8_length(batch["line"]).to_numpy()[firsts]
+    long_from = shortest_line(max_edits, percent) if percent else np.inf
+    by_length = np.argsort(lengths, kind="stable")
+    for start, end in arrays.cuts(lengths[by_length], arrays.SLICE_BYTES):
+        some = by_length[start:end]
+        if len(short := some[lengths[some] <= long_from + max_edits]):
+            keys = substring_keys(batch["line"].take(firsts[short]), max_edits)
+            entries = np.zeros(keys.shape, _ENTRY)
+            entries["bucket"], entries["digest"] = keys & ~_LONG, digests[short, None]
+            entries["is_segment"][:, : max_edits + 1] = True
+            yield entries.ravel()
+        if len(long := some[lengths[some] >= long_from]):
+            rows, keys, is_segment = gram_keys(batch["line"].take(firsts[long]), max_edits, percent)
+            entries = np.zeros(keys.shape, _ENTRY)
+            entries["bucket"], entries["digest"], entries["is_segment"] = keys | _LONG, digests[long][rows], is_segment
+            yield entries
+
+
+def _pack_entries(
+    batches: Iterable[pa.RecordBatch], max_edits: int, percent: int, bins: int
+) -> Iterator[pa.RecordBatch]:
     """Send each entry to the bin of its key.
 
     A key that is shared within the batch needs to send only one entry there. The others are known
     to be shared and go to the bins of their lines, so a hot key does not fill a bin.
     """
     for batch in filter(len, batches):
-        digests, firsts = np.unique(batch["digest"].to_numpy(), return_index=True)
-        slices = arrays.text_slices(batch["line"].take(firsts))
-        keys = np.concatenate([substring_keys(lines, max_edits) for lines in slices])
-        entries = np.zeros(keys.shape, _ENTRY)
-        entries["bucket"], entries["digest"] = keys, digests[:, None]
-        entries["is_segment"][:, : max_edits + 1] = True
-        entries, key_starts = _sorted_and_marked(entries.ravel())
+        entries, key_starts = _sorted_and_marked(np.concatenate(list(_entries(batch, max_edits, percent))))
 
         is_settled = entries["is_shared"].copy()
         is_settled[key_starts] = False
@@ -143,14 +201,65 @@ def _sorted_and_marked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, offsets[:-1]
 
 
-def _candidates(lines: DataFrame, originals: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared entries with their line. It is fetched from its first place, which no other row has."""
-    keys = shared.groupBy("digest").agg(F.collect_set(F.struct("bucket", "is_segment")).alias("keys"))
-    wanted = materialize(keys.join(originals, "digest").select("first.*", "digest", "keys"))
-    # Most lines share no key, and are shed before their text is shuffled.
+def _placed(shared: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each shared entry once, with the `first` place of its line."""
+    once = shared.repartition("digest").groupBy("digest", "bucket").agg(F.max("is_segment").alias("is_segment"))
+    return materialize(once.join(originals.select("digest", "first"), "digest"))
+
+
+def _with_text(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the `line` to rows that name one each, by its digest and its `first` place."""
+    wanted = materialize(wanted.select("first.*", "*").drop("first"))
+    # The other lines are shed before their text is shuffled.
     likely = maybe_among(lines, wanted, "digest").select(*_PLACE, "line")
-    fetched = materialize(likely.join(wanted.drop("digest"), _PLACE))
-    return _once_per_bucket(fetched.select(*_PLACE, "line", F.inline("keys")))
+    return materialize(likely.join(wanted.drop("digest"), _PLACE).dropDuplicates(_PLACE))
+
+
+def _near_likeliest_original(lines: DataFrame, entries: DataFrame, max_edits: int, percent: int) -> DataFrame:
+    """The places of the long lines that are near the line that comes first in most of their buckets."""
+    members = entries.where("bucket < 0").select("bucket", F.struct("first", "digest").alias("own"))
+    leaders = materialize(members.groupBy("bucket").agg(F.min("own").alias("leader")))
+    votes = lookup(members, leaders, "bucket").where("own != leader").groupBy("own", "leader").count()
+    likeliest = F.max(F.struct("count", "leader"))["leader"].alias("leader")
+    pairs = materialize(votes.where(F.col("count") >= _LIKELY_KEYS).groupBy("own").agg(likeliest))
+
+    texts = _with_text(lines, pairs.select(F.inline(F.array("own", "leader"))).distinct())
+    with_leader = lookup(pairs.select("own", "leader.first.*"), texts, _PLACE)
+    both = with_leader.select("own.first.*", F.col("line").alias("earlier")).join(texts, _PLACE)
+    return materialize(both.mapInArrow(partial(_verify_pairs, max_edits=max_edits, percent=percent), _PLACE_SCHEMA))
+
+
+def _verify_pairs(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        test = EditTest(pa.concat_arrays([batch["line"], batch["earlier"]]), max_edits, percent)
+        rows = np.arange(len(batch))
+        yield batch.select(_PLACE).take(test.near(rows, rows + len(batch)))
+
+
+def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
+    """The entries that can reveal another repeat. A settled line stays where it precedes one that is not.
+
+    Buckets of the same long lines get the same number. If others do by chance, more lines meet, never fewer.
+    """
+    known = settled.select(F.struct(*_PLACE).alias("first"), F.lit(True).alias("is_settled"))
+    marked = materialize(entries.join(known, "first", "left").fillna({"is_settled": False}))
+    buckets = marked.groupBy("bucket").agg(
+        F.min("first").alias("earliest"),
+        F.max(F.when(~F.col("is_settled"), F.col("first"))).alias("last_open"),
+        F.bit_xor("digest").bitwiseOR(_LONG).alias("members"),
+    )
+    buckets = materialize(buckets.where("last_open > earliest").drop("earliest"))
+    needed = lookup(marked, buckets, "bucket").where(F.col("first") <= F.col("last_open"))
+    return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(marked.columns)
+
+
+def _candidates(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries with their line, which each bucket gets once."""
+    by_line = entries.repartition("digest").groupBy("digest", "first", "is_settled", "bucket")
+    once = by_line.agg(F.max("is_segment").alias("is_segment"))
+    keys = F.collect_list(F.struct("bucket", "is_segment")).alias("keys")
+    fetched = _with_text(lines, once.groupBy("digest", "first", "is_settled").agg(keys))
+    return fetched.select(*_PLACE, "line", "is_settled", F.inline("keys"))
 
 
 def _once_per_bucket(entries: DataFrame) -> DataFrame:
@@ -190,21 +299,22 @@ def _key_anew(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.
             yield keyed.append_column("is_segment", pc.and_(some["is_segment"].take(rows), is_unshifted))
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
+def _near_repeats(candidates: DataFrame, slice_rows: int, max_edits: int, percent: int) -> DataFrame:
     tiles = in_tiles(candidates, _PLACE, slice_rows, _WEIGHT, is_host="is_segment")
-    return tiles.mapInArrow(partial(_verify, max_edits=max_edits), "doc long, content long, line_no int")
+    return tiles.mapInArrow(partial(_verify, max_edits=max_edits, percent=percent), _PLACE_SCHEMA)
 
 
-def _verify(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The places of the lines that have an earlier near line in a tile. The first one found settles a line."""
     for batch in whole_tiles(batches):
-        test, is_segment = EditTest(batch["line"], max_edits), batch["is_segment"].to_numpy(zero_copy_only=False)
-        is_repeat = np.zeros(len(batch), bool)
+        test = EditTest(batch["line"], max_edits, percent)
+        is_segment, is_settled = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_segment", "is_settled"))
+        is_repeat = is_settled.copy()
         for later, earlier in meeting_rows(batch, is_done=is_repeat):
             is_due = is_segment[later] | is_segment[earlier]
             later, earlier = later[is_due], earlier[is_due]
             is_repeat[later[test.near(later, earlier)]] = True
-        yield batch.select(_PLACE).filter(is_repeat)
+        yield batch.select(_PLACE).filter(is_repeat & ~is_settled)
 
 
 def _per_document(exact: DataFrame, near: DataFrame) -> DataFrame:
