@@ -23,7 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones, correct `n_chars`, and drop documents that lost all their text."""
+    """Remove the lines that repeat earlier ones, correct `n_chars`, and drop documents that lost all their text.
+
+    The edits allowed grow with a line's length, so a copy's long lines go even where a word was replaced.
+    Left behind, they would be too small a part of the original for SimHash to recognise.
+    """
     cleaned = lines.dedup_lines(_shielded(docs, "doc_id", "text"))
     is_untouched = F.size("removed_lines") == 0
     remaining = cleaned.where(is_untouched | F.col("text").rlike(r"\S"))

@@ -3,7 +3,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, table, with_clashes
+from tests.llm.support import ODD_TEXTS, prose, table, with_clashes
 from tests.support.tables import read_rows, write_tables
 from tillstone.runtime.scratch import materialize
 
@@ -16,14 +16,17 @@ def test_each_stage_acts_on_planted_cases_and_keeps_the_columns(spark, samples):
     good = {row["doc_id"] for row in read_rows(folder, "labels") if row["quality"] == 1}
     words = [word for doc_id, text, *_ in rows if doc_id in good for word in text.split()]
     clean, other, passage, long_text = (" ".join(generator.choices(words, k=n)) for n in (4000, 200, 60, 60_000))
-    # Made up for the test: junk, an exact copy, a near copy, and a passage that returns with a typing error.
+    middle = clean.index(" ", len(clean) // 2)
+    # Made up for the test: junk, an exact copy, a near copy with other line breaks, a passage that returns with a
+    # typing error, and a near copy on one line.
     planted = {
         1000: f"{clean}\n{passage}",
         1001: "BUY!! NOW!! " * 100,
         1002: f"{clean}\n{passage}",
-        1003: f"{clean} {passage} and the",
+        1003: f"{clean[:middle]}\n{clean[middle + 1 :]} {passage} and the",
         1004: f"{other}\nx{passage}",
         1005: long_text,
+        1006: f"{clean} {passage} and the",
         **dict(enumerate(ODD_TEXTS, 2000)),
     }
     rows += [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in planted.items()]
@@ -39,6 +42,7 @@ def test_each_stage_acts_on_planted_cases_and_keeps_the_columns(spark, samples):
 
     assert 1001 not in filtered and good | {1000, 1002, 1003, 1004, 1005} <= set(filtered)
     assert 1002 not in cleaned and (cleaned[1004].text, cleaned[1004].n_chars) == (other, len(other))
+    assert 1006 in filtered and 1006 not in cleaned
     assert all(cleaned[doc_id] == filtered[doc_id] for doc_id in (1000, 1003, 1005))
     assert 1003 not in distinct and {1000, 1004, 1005} <= set(distinct) and len(distinct) == len(after[2])
     assert all(row == distinct[row.doc_id] and set(row[5:]) == {"untouched"} for row in mixed)
@@ -48,5 +52,21 @@ def test_each_stage_acts_on_planted_cases_and_keeps_the_columns(spark, samples):
     )
 
 
+def test_a_copy_with_replaced_words_leaves_no_fragment(spark, tmp_path):
+    generator = random.Random(2)
+    # Made up for the test: a document, its copy with a word replaced in three long lines, and one that adds a line.
+    *original, own = (prose(generator, words) for words in (30, 55, 90, 40, 200, 60))
+    copy = [line.split() for line in original]
+    for number in (1, 2, 4):
+        copy[number][generator.randrange(50)] = "whichever"
+    copy = [" ".join(words) for words in copy]
+    texts = ["\n".join(lines) for lines in (original, copy, [*original, own])]
+    docs = table(spark, [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)], SCHEMA)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    kept = sorted(docs.select("doc_id", "text", "n_chars").collect())
+    assert kept == [(0, texts[0], len(texts[0])), (2, own, len(own))]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[])).collect() == []
