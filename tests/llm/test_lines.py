@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,10 @@ from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
 from tillstone.llm import jobs, lines
 from tillstone.llm.edit_distance import EditTest
-from tillstone.llm.grams import gram_keys, shortest_line
+from tillstone.llm.grams import gram_keys, gram_keys_in_context, shortest_line
 from tillstone.llm.lines import dedup_lines
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
+from tillstone.runtime.scratch import scratch_folder
 
 
 def edit_distance(one, other, beyond=None):
@@ -152,6 +155,57 @@ def test_long_lines_with_replaced_words_are_removed(spark, monkeypatch, in_passe
     assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=8)), expected)
 
 
+@pytest.mark.parametrize(("max_edits", "percent"), [(2, 5), (1, 5), (0, 5), (3, 12), (1, 25)])
+def test_near_lines_share_a_segment_in_a_like_context(max_edits, percent):
+    generator = random.Random(percent)
+    for _ in range(400):
+        length = shortest_line(max_edits, percent) + max_edits + 1 + generator.randrange(generator.choice([30, 400]))
+        line = generator.choices("abcdefghijklmnopqrstuvwxyz", k=length)
+        edits, copy = length * percent // 100, list(line)
+        step = generator.randint(1, length // edits)
+        spaced = range(generator.randrange(step), length, step)
+        for at in generator.choice([spaced[:edits], spaced[-edits:], generator.sample(range(length), edits)]):
+            copy[at] = generator.choice(["", "~", "|{}"]).format(line[at])
+        pair = pa.array(["".join(line), "".join(copy)])
+        rows, keys, is_segment, contexts, *_ = gram_keys_in_context(pair, max_edits, percent)
+        one, other = np.nonzero((keys[:, None] == keys) & (rows[:, None] != rows) & is_segment)
+        assert np.bitwise_count(contexts[one] ^ contexts[other]).min() <= 2 * max_edits
+
+
+@pytest.mark.parametrize("limit", ["_HOT_WHEN_PACKED", "_HOT_WHEN_MATCHED"])
+def test_hot_keys_lose_no_repeat(spark, limit):
+    generator = random.Random(6)
+    # Made up for the test: more near copies of one line than a key may have entries before it counts as hot.
+    line, count = prose(generator, 20), getattr(lines, limit) + 50
+    docs = documents(spark, ((number, f"{line} {number:04}") for number in range(count)))
+    assert_rows(dedup_lines(docs).select("doc_id", "n_near"), [(number, min(number, 1)) for number in range(count)])
+
+
+def test_lines_that_share_only_a_phrase_do_not_meet(spark, monkeypatch):
+    generator, met, placed = random.Random(7), [], lines._placed
+
+    def counted(shared, originals):
+        met.append(shared.count())
+        return placed(shared, originals)
+
+    def letters(count):
+        return "".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    monkeypatch.setattr(lines, "_placed", counted)
+    texts = [letters(40) + phrase + letters(140) for phrase in [letters(20) for _ in range(100)] * 4]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("n_near > 0").isEmpty()
+    assert met[0] < len(texts) / 10
+
+
+def test_working_tables_do_not_stay_on_disk(spark):
+    generator, scratch = random.Random(8), Path(urlparse(scratch_folder(spark)).path).parent
+    before, originals = set(scratch.rglob("*.parquet")), [prose(generator, 300) for _ in range(200)]
+    texts = originals + [f"{line} again" for line in originals]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert sum(file.stat().st_size for file in set(scratch.rglob("*.parquet")) - before) < sum(map(len, texts)) / 10
+    assert_rows(cleaned.select("doc_id", "n_near"), [(number, number // 200) for number in range(400)])
+
+
 def test_cuts_fall_where_lines_differ():
     generator = random.Random(3)
     counted = [f"you are visitor {generator.randrange(10**6):06} of this page" for _ in range(300)]

@@ -72,6 +72,21 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(changes) + 1, [len(columns[0])]))
 
 
+def order_by_high_bits(values: np.ndarray) -> np.ndarray:
+    """Like `argsort` for unsigned 64-bit values, but far quicker, since positions take the place of the lowest bits."""
+    low_bits = np.uint64(2 ** len(values).bit_length() - 1)
+    numbered = values & ~low_bits | np.arange(len(values), dtype=np.uint64)
+    numbered.sort()
+    return (numbered & low_bits).view(np.int64)
+
+
+def parities_between(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per substring, the parities of its characters' counts, folded into 32 bits. An edit flips at most two."""
+    parities = np.zeros(len(codes) + 1, np.uint32)
+    np.bitwise_xor.accumulate(np.uint32(1) << (codes & 31), out=parities[1:])
+    return parities[starts] ^ parities[ends]
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """Let every bit of a 64-bit value affect all others."""
     hashes = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)

@@ -6,6 +6,10 @@ probes with its grams below some rank, which it raises until they include more d
 can be edits away from another line. Those are its segments. Of two near lines, the one that stopped
 at the lower rank has a segment that is intact in the other, and the other probes with it. So no pair
 is missed (the prefix filter of Xiao, Wang and Lin, "Ed-Join", 2008), and keys grow only with the length.
+
+With fewer edits than segments, there is even an intact segment after which the edits never catch up:
+the next `n` segments, with the gaps behind them, hold at most `n` edits (Qin and Xiao, "Pigeonring",
+2018). So a shared key counts only if its context, the `n` widths of text after it, is that close too.
 """
 
 import numpy as np
@@ -26,7 +30,12 @@ def shortest_line(max_edits: int, percent: int) -> int:
 
 
 def gram_keys(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every key the number of its line, the key, and whether it is a segment. No line is below `shortest_line`.
+    """For every key the number of its line, the key, and whether it is a segment. No line is below `shortest_line`."""
+    return gram_keys_in_context(lines, max_edits, percent)[:3]
+
+
+def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray, ...]:
+    """`gram_keys`, and a sketch of each context. Near lines share a segment at `2 * max_edits` differing bits at most.
 
     A key stands for the characters, the length class of the probing line, and the zone of that line
     in which they stand. A segment has a key for every class and zone that edits can take it to.
@@ -53,7 +62,9 @@ def gram_keys(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray
 
     rows, starts, classes, zones = map(np.concatenate, zip(probing, indexed))
     keys = arrays.scrambled(hashes[starts] + (zones * len(_CLASSES) + classes).astype(np.uint64))
-    return rows, keys.view(np.int64), np.arange(len(rows)) >= len(probes)
+    ends = np.minimum(starts + (max_edits + 1) * width, offsets[1:][rows])
+    contexts = arrays.parities_between(codes, starts + width, ends)
+    return rows, keys.view(np.int64), np.arange(len(rows)) >= len(probes), contexts
 
 
 def _chosen_grams(

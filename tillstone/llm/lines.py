@@ -5,8 +5,11 @@ more than there are edits, a line keeps one of them intact, so only lines that s
 can be near. Short lines take their keys from `segments`, and long ones, which are allowed more edits,
 from `grams`. The join takes two steps, since nearly all keys are unique:
 
-1. Keys alone are shuffled, packed in arrays, to learn which are shared by different lines.
-2. Only those lines meet, with their text, and are verified by edit distance.
+1. The keys of the distinct lines are shuffled, packed in arrays, each with a sketch of its context.
+2. Only lines that share a key in a like context meet, with their text, and are verified by edit distance.
+
+The larger a corpus, the more of its keys are shared by chance. The contexts keep those out of the
+second step, and never part two lines that are near.
 
 A long line shares many keys with its near copy. To spare them a meeting under each, a line is first
 compared with its likeliest original alone, and keys that the same lines share become one.
@@ -31,12 +34,12 @@ from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
 from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.frames import maybe_among, packed, unpacked, whole_text, wide_digest
-from tillstone.llm.grams import gram_keys, shortest_line
+from tillstone.llm.grams import gram_keys_in_context, shortest_line
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
 from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
-from tillstone.runtime.scratch import materialize
+from tillstone.runtime.scratch import materialize, materialize_alone, scratch_step
 from tillstone.runtime.session import prompt_shuffle_cleanup
 from tillstone.runtime.sizing import shuffle_partitions
 
@@ -46,11 +49,18 @@ _PLACE = [*_DOCUMENT, "line_no"]
 _PLACE_SCHEMA = "doc long, content long, line_no int"
 _DIGEST = ["digest", "digest_2"]
 
-_ENTRY = np.dtype([("bucket", "<i8"), ("digest", "<i8"), ("is_segment", "?"), ("is_shared", "?")])
+# Lines are numbered in blocks. A parcel names the block, and an entry's `mark` the line and whether it is a segment.
+_BLOCK_BITS = 15
+_ENTRY = np.dtype([("tag", "<u4"), ("context", "<u4"), ("mark", "<u2")])
+_PARCEL_SCHEMA = "route long, bin long, block long, is_hot boolean, entries binary"
 # The sign bit of a bucket is set for the keys of long lines.
 _LONG = -(2**63)
-# The keys of about this many characters are matched by one task at a time.
-_CHARS_PER_BIN = 2**21
+# The keys of about this many characters are packed, and later matched, by one task at a time.
+_CHARS_PER_BIN = 2**22
+# A key with more entries than this where it is packed, or where it is matched, goes on whatever its contexts.
+_HOT_WHEN_PACKED = 16
+_HOT_WHEN_MATCHED = 4096
+_CONTEXTS_AT_ONCE = 2**16
 # Beyond this many characters, the two largest shuffles run in passes, so that only a part is on disk at a time.
 _CHARS_IN_ONE_PASS = 2**26
 _PASSES = 3
@@ -86,23 +96,34 @@ def dedup_lines(
         raise ValueError("the share of edits is a whole percentage from 0 to 25")
     lines, limits = _lines(docs), {"max_edits": max_edits, "percent": int(edit_percent)}
     with prompt_shuffle_cleanup(docs.sparkSession):
-        places = materialize(lines.withColumn("chars", F.length("line")).drop("line"))
-        originals = places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"))
-        originals = materialize(originals)
-        chars = places.agg(F.sum("chars")).first()[0] or 0
-        passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
-        parts = _by_length(lines.where(F.length("line") >= min_chars), places, passes, **limits)
-        entries = _placed(union_all([_shared_keys(part, chars // passes, **limits) for part in parts]), originals)
-        settled = _near_likeliest_original(lines, entries, **limits)
-        candidates = _candidates(lines, _still_open(entries, settled))
+        known, fetched, chars = _screened(lines, min_chars, **limits)
+        candidates = fetched.select(*_PLACE, "line", "is_settled", F.inline("keys"))
         short = _with_hot_buckets_divided(_once_per_bucket(candidates.where("bucket >= 0")), max_edits, slice_rows)
         candidates = candidates.where("bucket < 0").unionByName(short.withColumn("is_settled", F.lit(False)))
-        parts = [candidates.where(F.pmod("bucket", F.lit(passes)) == number) for number in range(passes)]
-        near = union_all([settled, *(materialize(_near_repeats(part, slice_rows, **limits)) for part in parts)])
-        removals = materialize(_per_document(_exact_repeats(places, originals), near))
+        near = [materialize(_near_repeats(part, slice_rows, **limits)) for part in _by_bucket(candidates, chars)]
+        removals = materialize(_per_document(known[0], union_all([known[1], *near])))
     return _cleaned(docs, removals)
 
 
+def _screened(
+    lines: DataFrame, min_chars: int, max_edits: int, percent: int
+) -> tuple[tuple[DataFrame, DataFrame], DataFrame, int]:
+    """The exact and the first near repeats, the lines that must still meet, and the characters of one pass."""
+    step, limits = partial(materialize_alone, lines.sparkSession), {"max_edits": max_edits, "percent": percent}
+    with scratch_step(lines.sparkSession) as keep:
+        originals = materialize(_originals(lines), compression="zstd")
+        compared = originals.where(F.col("chars") >= min_chars)
+        chars = compared.agg(F.sum("chars")).first()[0] or 0
+        passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
+        found = (_shared_keys(part, chars // passes, **limits) for part in _by_length(compared, passes, **limits))
+        entries = step(lambda: _placed(union_all(list(found)), compared))
+
+        texts = compared.select("first.*", "digest", "line")
+        settled = step(lambda: _near_likeliest_original(texts, entries, **limits))
+        fetched = keep(_candidates(texts, _still_open(entries, settled)))
+        return (keep(_exact_repeats(lines, originals)), keep(settled)), fetched, chars // passes
+
+
 def _document_key() -> dict[str, Column]:
     return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "content": F.xxhash64("text")}
 
@@ -114,97 +135,165 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").select("*", *wide_digest("line"))
 
 
-def _exact_repeats(places: DataFrame, originals: DataFrame) -> DataFrame:
-    repeated = lookup(places, originals.where("uses > 1"), _DIGEST)
-    return repeated.where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
+def _originals(lines: DataFrame) -> DataFrame:
+    """Every distinct line, with its `first` place, its `uses`, its `chars` and a `number` of its own."""
+    distinct = lines.groupBy(*_DIGEST).agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"), F.first("line").alias("line")
+    )
+    return distinct.withColumns({"chars": F.length("line"), "number": F.monotonically_increasing_id()})
+
+
+def _exact_repeats(lines: DataFrame, originals: DataFrame) -> DataFrame:
+    repeated = materialize(originals.where("uses > 1").select(*_DIGEST, "first"))
+    places = materialize(maybe_among(lines.drop("line"), repeated, "digest"))
+    return lookup(places, repeated, _DIGEST).where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
 
 
-def _by_length(lines: DataFrame, places: DataFrame, parts: int, max_edits: int, percent: int) -> list[DataFrame]:
+def _by_length(lines: DataFrame, parts: int, max_edits: int, percent: int) -> list[DataFrame]:
     """Parts with about equally many characters. They overlap, so that any two near lines lie together in one."""
     if parts == 1:
         return [lines]
     shares = [number / parts for number in range(1, parts + 1)]
-    borders = places.agg(F.percentile("chars", shares, F.col("chars").cast("long"))).first()[0]
+    borders = lines.agg(F.percentile("chars", shares, F.col("chars").cast("long"))).first()[0]
     return [
-        lines.where(F.length("line").between(low - max(low * percent // 100, max_edits), high))
+        lines.where(F.col("chars").between(low - max(low * percent // 100, max_edits), high))
         for low, high in pairwise(sorted({0, *map(int, borders)}))
     ]
 
 
+def _by_bucket(candidates: DataFrame, chars: int) -> list[DataFrame]:
+    """Parts of about `chars` characters, however many buckets the lines are in."""
+    total = candidates.agg(F.sum(F.length("line"))).first()[0] or 0
+    parts = total // max(chars, _CHARS_IN_ONE_PASS, 1) + 1
+    return [candidates.where(F.pmod("bucket", F.lit(parts)) == number) for number in range(parts)]
+
+
 def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) -> DataFrame:
-    """The entries (`bucket`, `digest`, `is_segment`) of keys that are a segment of one line and a key of another."""
+    """The entries (`bucket`, `number`, `is_segment`) of keys that may be an intact segment of one line in another."""
     bins = max(chars // _CHARS_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
-    # Where an entry goes depends on its batch. Sorted, a task that is run again forms the same batches.
-    in_order = lines.select("digest", "line").sortWithinPartitions("digest")
     pack = partial(_pack_entries, max_edits=max_edits, percent=percent, bins=bins)
-    parcels = in_order.mapInArrow(pack, "bin long, entries binary")
-    shared = parcels.groupBy("bin").applyInArrow(_keep_shared, "bucket long, digest long, is_segment boolean")
-    shared = materialize(shared)
-    return lookup(shared, shared.where("is_segment").select("bucket").distinct(), "bucket", "left_semi")
+    # Where an entry goes depends on its batch. The lines are stored, so a task that is run again forms the same ones.
+    parcels = lines.select("number", "chars", "line").mapInArrow(pack, _PARCEL_SCHEMA)
 
+    def keep_shared(some: pa.Table) -> pa.Table:
+        return _keep_shared(some, max_edits)
 
-def _entries(batch: pa.RecordBatch, max_edits: int, percent: int) -> Iterator[np.ndarray]:
-    """The entries of a batch's distinct lines. One that can be near both short and long lines has both kinds."""
-    digests, firsts = np.unique(batch["digest"].to_numpy(), return_index=True)
-    lengths = pc.utf8_length(batch["line"]).to_numpy()[firsts]
+    schema = "bucket long, number long, is_segment boolean"
+    return materialize(parcels.groupBy("route").applyInArrow(keep_shared, schema))
+
+
+def _keys(lines: pa.Array, lengths: np.ndarray, max_edits: int, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every key its line, the key, whether it is a segment, and its context, which for a short line is all of it.
+
+    A line that can be near both short and long ones has both kinds. The lowest bit of a long line's key is set.
+    """
     long_from = shortest_line(max_edits, percent) if percent else np.inf
     by_length = np.argsort(lengths, kind="stable")
     for start, end in arrays.cuts(lengths[by_length], arrays.SLICE_BYTES):
         some = by_length[start:end]
         if len(short := some[lengths[some] <= long_from + max_edits]):
-            keys = substring_keys(batch["line"].take(firsts[short]), max_edits)
-            entries = np.zeros(keys.shape, _ENTRY)
-            entries["bucket"], entries["digest"] = keys & ~_LONG, digests[short, None]
-            entries["is_segment"][:, : max_edits + 1] = True
-            yield entries.ravel()
+            texts = lines.take(short)
+            keys, (codes, offsets) = substring_keys(texts, max_edits), arrays.code_points(texts)
+            rows, key_no = np.indices(keys.shape).reshape(2, -1)
+            contexts = arrays.parities_between(codes, offsets[:-1], offsets[1:])
+            yield short[rows], keys.ravel() & ~1, key_no <= max_edits, contexts[rows]
         if len(long := some[lengths[some] >= long_from]):
-            rows, keys, is_segment = gram_keys(batch["line"].take(firsts[long]), max_edits, percent)
-            entries = np.zeros(keys.shape, _ENTRY)
-            entries["bucket"], entries["digest"], entries["is_segment"] = keys | _LONG, digests[long][rows], is_segment
-            yield entries
+            rows, keys, is_segment, contexts = gram_keys_in_context(lines.take(long), max_edits, percent)
+            yield long[rows], keys | 1, is_segment, contexts
 
 
 def _pack_entries(
     batches: Iterable[pa.RecordBatch], max_edits: int, percent: int, bins: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each entry to the bin of its key.
-
-    A key that is shared within the batch needs to send only one entry there. The others are known
-    to be shared and go to the bins of their lines, so a hot key does not fill a bin.
-    """
     for batch in filter(len, batches):
-        entries, key_starts = _sorted_and_marked(np.concatenate(list(_entries(batch, max_edits, percent))))
-
-        is_settled = entries["is_shared"].copy()
-        is_settled[key_starts] = False
-        bin_of = np.where(is_settled, entries["digest"], entries["bucket"]) % bins
-        order = np.argsort(bin_of)
-        offsets = arrays.run_offsets(bin_of[order])
-        parcels = arrays.binary_array(entries.take(order).view(np.uint8), offsets * _ENTRY.itemsize)
-        yield pa.record_batch([bin_of[order[offsets[:-1]]], parcels], ["bin", "entries"])
-
+        for first, last in pairwise(arrays.run_offsets(batch["number"].to_numpy() >> _BLOCK_BITS)):
+            block = batch[first:last]
+            for start, end in arrays.cuts(block["chars"].to_numpy(), _CHARS_PER_BIN):
+                yield from _parcels(block[start:end], max_edits, percent, bins)
 
-def _keep_shared(parcels: pa.Table) -> pa.Table:
-    data, _ = arrays.flat_bytes(parcels["entries"].combine_chunks())
-    entries, _ = _sorted_and_marked(data.view(_ENTRY))
-    return pa.table({name: entries[name][entries["is_shared"]] for name in ("bucket", "digest", "is_segment")})
 
+def _parcels(lines: pa.RecordBatch, max_edits: int, percent: int, bins: int) -> Iterator[pa.RecordBatch]:
+    """Send the entries of some lines of one block to the bins of their keys, within which a `tag` names the key.
 
-def _sorted_and_marked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries by key, marked where different lines share it, and the first entry of every key."""
-    entries = entries.take(np.argsort(entries["bucket"]))
-    offsets = arrays.run_offsets(entries["bucket"])
-    key_no = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    has_other_line = np.zeros(len(offsets), bool)
-    has_other_line[key_no[entries["digest"] != entries["digest"][offsets[key_no]]]] = True
-    entries["is_shared"] |= has_other_line[key_no]
-    return entries, offsets[:-1]
+    A hot key needs to send only one entry there, a segment if it has one. All its entries count as
+    shared and take a route that depends on their lines, so a hot key does not fill a bin.
+    """
+    numbers, found = lines["number"].to_numpy(), _keys(lines["line"], lines["chars"].to_numpy(), max_edits, percent)
+    rows, keys, is_segment, contexts = map(np.concatenate, zip(*found))
+    keys, entries = keys.view(np.uint64), np.empty(len(keys), _ENTRY)
+    entries["tag"], entries["context"] = keys, contexts
+    entries["mark"] = (numbers << 1).astype(np.uint16)[rows] | is_segment
+    order = arrays.order_by_high_bits(keys)
+    keys, entries = keys[order], entries.take(order)
+    bin_of = ((keys >> 32) * bins >> 32).view(np.int64)
+
+    def parcels(chosen: np.ndarray, is_hot: bool, detour: int = 0) -> Iterator[pa.RecordBatch]:
+        if len(chosen):
+            offsets = arrays.run_offsets(bin_of[chosen])
+            own = bin_of[chosen[offsets[:-1]]]
+            facts = {"block": np.full(len(own), numbers[0] >> _BLOCK_BITS), "is_hot": np.full(len(own), is_hot)}
+            data = arrays.binary_array(entries.take(chosen).view(np.uint8), offsets * _ENTRY.itemsize)
+            yield pa.record_batch({"route": (own + detour) % bins, "bin": own, **facts, "entries": data})
+
+    is_hot, run_begins = np.zeros(len(keys), bool), keys[_HOT_WHEN_PACKED:] == keys[:-_HOT_WHEN_PACKED]
+    for step in range(_HOT_WHEN_PACKED + 1):
+        is_hot[step : step + len(run_begins)] |= run_begins
+    yield from parcels(np.flatnonzero(~is_hot), False)
+    if len(hot := np.flatnonzero(is_hot)):
+        segments_last = hot[np.lexsort((entries["mark"][hot] & 1, keys[hot]))]
+        yield from parcels(segments_last[arrays.run_offsets(keys[segments_last])[1:] - 1], True)
+        yield from parcels(hot, True, int(arrays.scrambled(numbers[:1].view(np.uint64))[0]) % bins)
+
+
+def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
+    """The entries of hot keys, and those that match an entry of another line."""
+    data, offsets = arrays.flat_bytes(parcels["entries"].combine_chunks())
+    entries, parcel_of = data.view(_ENTRY), np.repeat(np.arange(len(parcels)), np.diff(offsets) // _ENTRY.itemsize)
+    bins, blocks, is_hot = (parcels[name].to_numpy() for name in ("bin", "block", "is_hot"))
+    order = arrays.order_by_high_bits(entries["tag"].astype(np.uint64) << 32)
+    is_same = np.diff(entries["tag"][order]) == 0
+    order = order[np.r_[is_same, False] | np.r_[False, is_same] | is_hot[parcel_of][order]]
+
+    entries, parcel_of = entries.take(order), parcel_of[order]
+    tags, is_segment = entries["tag"].astype(np.int64), entries["mark"] & 1 == 1
+    numbers = blocks[parcel_of] << _BLOCK_BITS | entries["mark"] >> 1
+    is_shared = _has_match(tags, numbers, is_segment, entries["context"].copy(), is_hot[parcel_of], max_edits)
+    buckets = bins[parcel_of] << 31 | tags >> 1 | (tags & 1) * _LONG
+    return pa.table({"bucket": buckets, "number": numbers, "is_segment": is_segment}).filter(is_shared)
+
+
+def _has_match(
+    tags: np.ndarray, numbers: np.ndarray, is_segment: np.ndarray, contexts: np.ndarray, is_hot: np.ndarray, edits: int
+) -> np.ndarray:
+    """Which entries, sorted by tag, have a hot key, or share it with another line in a context within `edits`.
+
+    One of the two must be a segment. An entry looks no further than its first match.
+    """
+    offsets = arrays.run_offsets(tags)
+    sizes = np.diff(offsets)
+    segments, hot = (np.diff(arrays.offsets_of(flags)[offsets]) for flags in (is_segment, is_hot))
+    has_match = np.repeat((hot > 0) | (sizes > _HOT_WHEN_MATCHED) & (segments > 0), sizes)
+    rows = np.flatnonzero(np.repeat(segments > 0, sizes) & ~has_match)
+    # With a key's segments first, each entry's partners are one stretch of this list.
+    first, counts = np.repeat(offsets[:-1], sizes), np.where(is_segment, *np.repeat([sizes, segments], sizes, axis=1))
+    partners = np.argsort(2 * first + ~is_segment, kind="stable")
+    their_contexts, met = contexts[partners], 0
+    while len(rows := rows[(counts[rows] > met) & ~has_match[rows]]):
+        now = np.minimum(counts[rows] - met, met + 4)
+        for start, end in arrays.cuts(now, _CONTEXTS_AT_ONCE):
+            some, turns = rows[start:end], now[start:end]
+            one, other = np.repeat(some, turns), arrays.ranges(first[some] + met, turns)
+            alike = np.flatnonzero(np.bitwise_count(contexts[one] ^ their_contexts[other]) <= 2 * edits)
+            one, other = one[alike], partners[other[alike]]
+            has_match[one[numbers[one] != numbers[other]]] = True
+        met = 2 * met + 4
+    return has_match
 
 
 def _placed(shared: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each shared entry once, with the `first` place of its line."""
-    once = shared.repartition("digest").groupBy("digest", "bucket").agg(F.max("is_segment").alias("is_segment"))
-    return materialize(once.join(originals.select("digest", "first"), "digest"))
+    """Each shared entry once, with the `digest` and the `first` place of its line."""
+    once = shared.repartition("number").groupBy("number", "bucket").agg(F.max("is_segment").alias("is_segment"))
+    return once.join(originals.select("number", "digest", "first"), "number").drop("number")
 
 
 def _with_text(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -212,7 +301,7 @@ def _with_text(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = materialize(wanted.select("first.*", "*").drop("first"))
     # The other lines are shed before their text is shuffled.
     likely = maybe_among(lines, wanted, "digest").select(*_PLACE, "line")
-    return materialize(likely.join(wanted.drop("digest"), _PLACE).dropDuplicates(_PLACE))
+    return likely.join(wanted.drop("digest"), _PLACE)
 
 
 def _near_likeliest_original(lines: DataFrame, entries: DataFrame, max_edits: int, percent: int) -> DataFrame:
@@ -223,10 +312,10 @@ def _near_likeliest_original(lines: DataFrame, entries: DataFrame, max_edits: in
     likeliest = F.max(F.struct("count", "leader"))["leader"].alias("leader")
     pairs = materialize(votes.where(F.col("count") >= _LIKELY_KEYS).groupBy("own").agg(likeliest))
 
-    texts = _with_text(lines, pairs.select(F.inline(F.array("own", "leader"))).distinct())
+    texts = materialize(_with_text(lines, pairs.select(F.inline(F.array("own", "leader"))).distinct()))
     with_leader = lookup(pairs.select("own", "leader.first.*"), texts, _PLACE)
     both = with_leader.select("own.first.*", F.col("line").alias("earlier")).join(texts, _PLACE)
-    return materialize(both.mapInArrow(partial(_verify_pairs, max_edits=max_edits, percent=percent), _PLACE_SCHEMA))
+    return both.mapInArrow(partial(_verify_pairs, max_edits=max_edits, percent=percent), _PLACE_SCHEMA)
 
 
 def _verify_pairs(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -247,19 +336,19 @@ def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
         F.min("first").alias("earliest"),
         F.max(F.when(~F.col("is_settled"), F.col("first"))).alias("last_open"),
         F.bit_xor("digest").bitwiseOR(_LONG).alias("members"),
+        F.max("is_segment").alias("has_segment"),
     )
-    buckets = materialize(buckets.where("last_open > earliest").drop("earliest"))
+    buckets = materialize(buckets.where("has_segment AND last_open > earliest").drop("earliest", "has_segment"))
     needed = lookup(marked, buckets, "bucket").where(F.col("first") <= F.col("last_open"))
     return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(marked.columns)
 
 
 def _candidates(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries with their line, which each bucket gets once."""
+    """The entries' lines, each with its `keys`, one for every bucket."""
     by_line = entries.repartition("digest").groupBy("digest", "first", "is_settled", "bucket")
     once = by_line.agg(F.max("is_segment").alias("is_segment"))
     keys = F.collect_list(F.struct("bucket", "is_segment")).alias("keys")
-    fetched = _with_text(lines, once.groupBy("digest", "first", "is_settled").agg(keys))
-    return fetched.select(*_PLACE, "line", "is_settled", F.inline("keys"))
+    return _with_text(lines, once.groupBy("digest", "first", "is_settled").agg(keys))
 
 
 def _once_per_bucket(entries: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,18 +30,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tillstone-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage, and later joins are planned from the table's real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the rows that `build` returns, and then remove the tables that it made on the way."""
+    with scratch_step(spark) as keep:
+        return keep(build())
+
+
 def materialize_small(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for plain values that are usually a handful of rows and then need no files."""
     first_rows = rows.limit(_HANDFUL + 1).collect()
@@ -63,6 +69,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         remove_own_folders(spark, made)
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` that gives a second `materialize`, for the step's results, which outlive the block."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield lambda rows: outside.run(materialize, rows)
+
+
 def remove_own_folders(spark: SparkSession, made: list[str]) -> None:
     """Remove folders that the caller has itself written in this run, under names that it made up."""
     for own_folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
