@@ -13,8 +13,9 @@ from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
 from tillstone.llm import jobs, lines
 from tillstone.llm.edit_distance import EditTest
-from tillstone.llm.grams import gram_keys, gram_keys_in_context, shortest_line
+from tillstone.llm.grams import CONTEXT_BITS, gram_keys, gram_keys_in_context, shortest_line
 from tillstone.llm.lines import dedup_lines
+from tillstone.llm.profiles import ProfileTest, profiles_of
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.runtime.scratch import scratch_folder
 
@@ -167,9 +168,9 @@ def test_near_lines_share_a_segment_in_a_like_context(max_edits, percent):
         for at in generator.choice([spaced[:edits], spaced[-edits:], generator.sample(range(length), edits)]):
             copy[at] = generator.choice(["", "~", "|{}"]).format(line[at])
         pair = pa.array(["".join(line), "".join(copy)])
-        rows, keys, is_segment, contexts, *_ = gram_keys_in_context(pair, max_edits, percent)
-        one, other = np.nonzero((keys[:, None] == keys) & (rows[:, None] != rows) & is_segment)
-        assert np.bitwise_count(contexts[one] ^ contexts[other]).min() <= 2 * max_edits
+        rows, keys, is_segment, contexts, is_probe = gram_keys_in_context(pair, max_edits, percent)
+        one, other = np.nonzero((keys[:, None] == keys) & (rows[:, None] != rows) & is_probe[:, None] & is_segment)
+        assert np.bitwise_count(contexts[one] ^ contexts[other]).min() <= CONTEXT_BITS
 
 
 @pytest.mark.parametrize("limit", ["_HOT_WHEN_PACKED", "_HOT_WHEN_MATCHED"])
@@ -206,6 +207,46 @@ def test_working_tables_do_not_stay_on_disk(spark):
     assert_rows(cleaned.select("doc_id", "n_near"), [(number, number // 200) for number in range(400)])
 
 
+def test_lines_that_share_a_passage_are_told_apart_without_their_text(spark, monkeypatch):
+    generator, sent, near_repeats = random.Random(9), [], lines._near_repeats
+
+    def counted(candidates, *arguments, **options):
+        sent.append(candidates.count())
+        return near_repeats(candidates, *arguments, **options)
+
+    monkeypatch.setattr(lines, "_near_repeats", counted)
+    # Made up for the test: different lines around one passage, and copies of ten of them with typing errors.
+    passage = prose(generator, 15)
+    texts = [f"{prose(generator, 20)} {passage} {prose(generator, 20)}" for _ in range(100)]
+    rows = list(enumerate(texts + [misspelt(generator, line, 9) + "!" for line in texts[-10:]]))
+    assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=8)), brute_force(rows))
+    assert sum(sent) == 0
+
+
+def test_a_crowd_of_look_alikes_loses_no_repeat(spark, as_if_large):
+    generator = random.Random(10)
+    # Made up for the test: variants of two lines with so many typing errors that only some are near another.
+    stock = [prose(generator, words) for words in (25, 40)]
+    rows = list(enumerate(misspelt(generator, line, len(line) // 25 + generator.randrange(3)) for line in stock * 60))
+    expected = brute_force(rows)
+    assert 10 < sum(row[4] for row in expected) < 110
+    assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=16)), expected)
+
+
+@pytest.mark.parametrize("length", [60, 700, 1030, 2000, 2100, 6000])
+def test_no_filter_parts_lines_at_the_most_edits_allowed(length):
+    generator, edits = random.Random(length), length // 20
+    for line in (prose(generator, length)[:length], "a" * length, ("again " * length)[:length]):
+        for kinds in ([""], ["#"], ["#{}"], ["", "#", "#{}"]):
+            for places in (range(edits), range(10, 20 * edits, 20), generator.sample(range(length), edits)):
+                copy = list(line)
+                for at in places:
+                    copy[at] = generator.choice(kinds).format(line[at])
+                texts, pair = [line, "".join(copy)], (np.array([0]), np.array([1]))
+                assert len(ProfileTest(profiles_of(pa.array(texts)), np.array([*map(len, texts)]), 2, 5).alike(*pair))
+                assert len(EditTest(pa.array(texts), 2, 5).near(*pair))
+
+
 def test_cuts_fall_where_lines_differ():
     generator = random.Random(3)
     counted = [f"you are visitor {generator.randrange(10**6):06} of this page" for _ in range(300)]

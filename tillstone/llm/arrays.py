@@ -80,8 +80,19 @@ def order_by_high_bits(values: np.ndarray) -> np.ndarray:
     return (numbered & low_bits).view(np.int64)
 
 
+def pair_hashes(codes: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    """For every character of some non-empty texts, a hash of it and the one before, if there is one."""
+    hashes = np.roll(codes, 1)
+    hashes[offsets[:-1]] = 0
+    hashes *= np.uint32(0x85EBCA6B)
+    hashes ^= codes
+    hashes *= np.uint32(0x9E3779B1)
+    hashes >>= 32 - bits
+    return hashes
+
+
 def parities_between(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Per substring, the parities of its characters' counts, folded into 32 bits. An edit flips at most two."""
+    """Per substring, the parities of its codes' counts, folded into 32 bits. A changed code flips at most two."""
     parities = np.zeros(len(codes) + 1, np.uint32)
     np.bitwise_xor.accumulate(np.uint32(1) << (codes & 31), out=parities[1:])
     return parities[starts] ^ parities[ends]
@@ -93,6 +104,19 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 29)
 
 
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """32-bit hashes of all substrings of one width, by where they begin. Each step joins two windows into one."""
+    hashes, covered = codes * np.uint32(0x85EBCA6B), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        joined = hashes[:-step] >> 15
+        joined ^= hashes[:-step]
+        joined *= np.uint32(0x9E3779B1)
+        joined += hashes[step:]
+        hashes, covered = joined, covered + step
+    return hashes
+
+
 class SubstringHashes:
     """Polynomial prefix sums over characters, which give any substring's hash in constant time."""
 
@@ -104,7 +128,3 @@ class SubstringHashes:
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal substrings have equal hashes, wherever they stand."""
         return scrambled((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
-
-    def of_width(self, width: int) -> np.ndarray:
-        """The hashes of all substrings of one width, by where they begin."""
-        return scrambled((self._sums[width:] - self._sums[:-width]) * self._inverse_powers[:-width])

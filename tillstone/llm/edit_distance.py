@@ -1,6 +1,6 @@
 """Which of many pairs of lines lie within some edits of each other."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import repeat
 
@@ -15,6 +15,8 @@ _CHARACTERS_AT_ONCE = 2**20
 _DIAGONALS_AT_ONCE = 2**16
 _GRAM_WIDTH = 4
 _GRAM_HASH_BITS = 12
+# Lines of more characters hold most of their language's n-grams, and are told apart by wider blocks.
+_BLOCKS_BEYOND = 1024
 
 Bits = int | np.ndarray
 
@@ -30,7 +32,6 @@ class EditTest:
         self._codes = np.concatenate([codes for codes, _ in slices])
         self._lengths = np.concatenate([np.diff(offsets) for _, offsets in slices])
         self._starts = arrays.offsets_of(self._lengths)
-        self._sketches = {width: np.concatenate([_parities(*some, width) for some in slices]) for width in (2, 1)}
         self._limit, self._percent = limit, percent
 
     def near(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -48,11 +49,57 @@ class EditTest:
         if len(pairs := np.flatnonzero(fits & (limits > self._limit))):
             lost = np.bitwise_count(self._gram_sets[longer[pairs]] & ~self._gram_sets[shorter[pairs]])
             pairs = pairs[lost.sum(axis=1, dtype=np.int64) <= _GRAM_WIDTH * limits[pairs]]
+            if len(long := np.flatnonzero(self._lengths[shorter[pairs]] > _BLOCKS_BEYOND)):
+                lost = self._lost_blocks(longer[pairs[long]], shorter[pairs[long]])
+                pairs = np.delete(pairs, long[lost > limits[pairs[long]]])
             for start, end in arrays.cuts(2 * limits[pairs] + 1, _DIAGONALS_AT_ONCE):
                 some = pairs[start:end]
                 is_near[some] = self._within_limits(longer[some], shorter[some], limits[some])
         return np.flatnonzero(is_near)
 
+    def _slices(self, lines: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some of the lines in bounded portions: their numbers, characters and offsets."""
+        for start, end in arrays.cuts(self._lengths[lines], arrays.SLICE_BYTES):
+            some, lengths = lines[start:end], self._lengths[lines[start:end]]
+            yield some, self._codes[arrays.ranges(self._starts[some], lengths)], arrays.offsets_of(lengths)
+
+    @cached_property
+    def _sketches(self) -> dict[int, np.ndarray]:
+        """By width, the n-gram parities of the lines that are too short to be allowed more than `limit` edits."""
+        sketches = {width: np.zeros(len(self._lengths), np.uint64) for width in (2, 1)}
+        for some, codes, offsets in self._slices(np.flatnonzero(self._lengths * self._percent // 100 <= self._limit)):
+            for width, sketch in sketches.items():
+                sketch[some] = _parities(codes, offsets, width)
+        return sketches
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, ...]:
+        """The hashes of the long lines' disjoint blocks, and bitmaps of all their substrings as wide, with offsets."""
+        # A line has twice as many blocks as it is allowed edits, and a byte of bitmap for every character.
+        width, sizes = max(50 // self._percent, 1), self._lengths * (self._lengths > _BLOCKS_BEYOND)
+        blocks, bitmaps = [], []
+        for some, codes, offsets in self._slices(np.flatnonzero(sizes)):
+            hashes, has_bit = arrays.window_hashes(codes, width), np.zeros(8 * len(codes), bool)
+            for start, size in zip(offsets.tolist(), sizes[some].tolist()):
+                own = hashes[start : start + size - width + 1]
+                has_bit[8 * start :][own.astype(np.int64) * size >> 29] = True
+                blocks.append(own[::width].copy())
+            bitmaps.append(np.packbits(has_bit, bitorder="little"))
+        block_offsets, bitmap_offsets = arrays.offsets_of(sizes // width), arrays.offsets_of(sizes)
+        return np.concatenate(blocks), block_offsets, np.concatenate(bitmaps), bitmap_offsets
+
+    def _lost_blocks(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """How many blocks of the longer line stand nowhere in the shorter one. Each takes an edit of its own."""
+        blocks, block_offsets, bitmaps, bitmap_offsets = self._blocks
+        counts, lost = np.diff(block_offsets)[longer], []
+        for start, end in arrays.cuts(counts, _DIAGONALS_AT_ONCE):
+            hashes = blocks[arrays.ranges(block_offsets[longer[start:end]], counts[start:end])]
+            other = np.repeat(shorter[start:end], counts[start:end])
+            bits = hashes * self._lengths[other] >> 29
+            is_lost = ~bitmaps[bitmap_offsets[other] + (bits >> 3)] >> (bits & 7) & 1
+            lost.append(np.add.reduceat(is_lost, arrays.offsets_of(counts[start:end])[:-1]))
+        return np.concatenate(lost)
+
     @cached_property
     def _gram_sets(self) -> np.ndarray:
         """Per line, a bitmap of its n-grams' hashes. An edit clears at most as many bits as an n-gram is wide."""

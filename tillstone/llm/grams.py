@@ -1,15 +1,15 @@
 """The substring keys by which lines find each other when the edits allowed grow with their length.
 
 Probing for every segment at every length and shift would take the cube of the edits in keys. Here all
-segments have one width, and substrings of that width, the grams, are ranked by their hash. A line
+segments have one width, and substrings of that width, the grams, are ranked by their text. A line
 probes with its grams below some rank, which it raises until they include more disjoint ones than it
 can be edits away from another line. Those are its segments. Of two near lines, the one that stopped
 at the lower rank has a segment that is intact in the other, and the other probes with it. So no pair
 is missed (the prefix filter of Xiao, Wang and Lin, "Ed-Join", 2008), and keys grow only with the length.
 
-With fewer edits than segments, there is even an intact segment after which the edits never catch up:
-the next `n` segments, with the gaps behind them, hold at most `n` edits (Qin and Xiao, "Pigeonring",
-2018). So a shared key counts only if its context, the `n` widths of text after it, is that close too.
+With fewer edits than segments, there is even an intact segment after which the text up to the end
+of the next one holds at most one edit (Qin and Xiao, "Pigeonring", 2018). So a shared key counts only
+if its context, one more width of text, is that close too.
 """
 
 import numpy as np
@@ -17,8 +17,10 @@ import pyarrow as pa
 
 from tillstone.llm import arrays
 
-# Ranks are bytes, so the last bound admits every gram.
-_RANK_BOUNDS = (36, 44, 54, 72, 112, 256)
+# A gram's rank is decided by this many windows on either side of its middle one.
+_REACH = 3
+# A context is sketched by the parities of its pairs of characters, of which one edit flips at most this many.
+CONTEXT_BITS = 4
 # The lengths at which classes begin, each a quarter above the one before.
 _CLASSES = np.unique([5**step // 4**step for step in range(100)])
 _ZONES_PER_LINE = 4
@@ -35,8 +37,9 @@ def gram_keys(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray
 
 
 def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray, ...]:
-    """`gram_keys`, and a sketch of each context. Near lines share a segment at `2 * max_edits` differing bits at most.
+    """`gram_keys`, a sketch of each context, and whether the line probes with the key.
 
+    Of two near lines, one probes with a segment of the other, and their sketches differ in `CONTEXT_BITS` at most.
     A key stands for the characters, the length class of the probing line, and the zone of that line
     in which they stand. A segment has a key for every class and zone that edits can take it to.
     """
@@ -46,58 +49,78 @@ def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple
     edits = lengths * percent // (100 - percent)
     # The widest segments of which even the shortest line holds enough.
     width = shortest * (100 - percent) // (shortest * percent + 100 - percent)
-    hashes = arrays.SubstringHashes(codes).of_width(width)
-    probes, segments = _chosen_grams((hashes >> 56).astype(np.uint8), offsets, edits + 1, width)
-
-    rows = np.searchsorted(offsets, probes, "right") - 1
-    classes = _class_of(lengths)[rows]
-    probing = rows, probes, classes, _zone_of(probes - offsets[rows], classes)
-
-    rows = np.searchsorted(offsets, segments, "right") - 1
-    copies, classes = _each_between(_class_of(lengths - edits)[rows], _class_of(lengths + edits)[rows])
-    rows, segments = rows[copies], segments[copies]
-    at, shift = segments - offsets[rows], edits[rows]
+    reach = min(_REACH, width // 4)
+    windows = arrays.window_hashes(codes, width - 2 * reach)
+    rows, starts, is_segment = _chosen_grams(_ranks(windows, reach), offsets, edits + 1, width)
+
+    hashes = arrays.scrambled(windows[starts].astype(np.uint64) << 32 | windows[2 * reach :][starts])
+    ends = np.minimum(starts + 2 * width, offsets[1:][rows])
+    contexts = arrays.parities_between(arrays.pair_hashes(codes, offsets, 5), starts + width, ends)
+    positions, own_classes = starts - offsets[rows], _class_of(lengths)[rows]
+    own_places = _zone_of(positions, own_classes) * len(_CLASSES) + own_classes
+
+    moved = np.flatnonzero(is_segment)
+    copies, classes = _each_between(_class_of(lengths - edits)[rows[moved]], _class_of(lengths + edits)[rows[moved]])
+    moved = moved[copies]
+    at, shift = positions[moved], edits[rows[moved]]
     copies, zones = _each_between(_zone_of(np.maximum(at - shift, 0), classes), _zone_of(at + shift, classes))
-    indexed = rows[copies], segments[copies], classes[copies], zones
+    moved, places = moved[copies], zones * len(_CLASSES) + classes[copies]
+    elsewhere = np.flatnonzero(places != own_places[moved])
+    moved, places = moved[elsewhere], np.r_[own_places, places[elsewhere]]
 
-    rows, starts, classes, zones = map(np.concatenate, zip(probing, indexed))
-    keys = arrays.scrambled(hashes[starts] + (zones * len(_CLASSES) + classes).astype(np.uint64))
-    ends = np.minimum(starts + (max_edits + 1) * width, offsets[1:][rows])
-    contexts = arrays.parities_between(codes, starts + width, ends)
-    return rows, keys.view(np.int64), np.arange(len(rows)) >= len(probes), contexts
+    rows, hashes, is_segment, contexts = (np.r_[own, own[moved]] for own in (rows, hashes, is_segment, contexts))
+    keys = arrays.scrambled(hashes + places.view(np.uint64))
+    return rows, keys.view(np.int64), is_segment, contexts, np.arange(len(rows)) < len(starts)
 
 
-def _chosen_grams(
-    ranks: np.ndarray, offsets: np.ndarray, needed: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where the grams begin that only probe, and where the segments do, of which each line has its `needed` number."""
-    is_probe, is_segment = np.zeros((2, len(ranks)), bool)
-    is_open, lengths = np.ones(len(needed), bool), np.diff(offsets)
-    # The places of a line at which a gram fits, and those at which it would run into the next line.
-    stretches = np.c_[lengths - width + 1, np.full(len(lengths), width - 1)].ravel()
-    for bound in _RANK_BOUNDS:
-        fits = np.repeat(np.c_[is_open, np.zeros_like(is_open)].ravel(), stretches)[: len(ranks)]
-        starts = np.flatnonzero(fits & (ranks < bound))
-        firsts = np.searchsorted(starts, offsets)
-        rows, taken = _disjoint(starts, firsts, needed, width)
-        has_enough = np.bincount(rows, minlength=len(needed)) == needed
-        is_probe[starts[np.repeat(has_enough, np.diff(firsts))]] = True
-        is_segment[starts[taken[has_enough[rows]]]] = True
-        is_open &= ~has_enough
-        if not is_open.any():
-            break
-    return np.flatnonzero(is_probe & ~is_segment), np.flatnonzero(is_segment)
-
+def _ranks(windows: np.ndarray, reach: int) -> np.ndarray:
+    """A gram ranks the lower, the further its middle window has the least hash among its neighbours.
 
-def _disjoint(starts: np.ndarray, firsts: np.ndarray, needed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take up to `needed` disjoint grams of each line from the left. Returns their lines and numbers in `starts`."""
-    rows, at, taken = np.arange(len(needed)), firsts[:-1], []
+    Grams of a low rank thus keep their distance, so few of them overlap (Edgar, "Syncmers", 2021).
+    """
+    count = len(windows) - 2 * reach
+    ranks, is_least = np.full(count, reach, np.uint8), np.ones(count, bool)
+    for step in range(1, reach + 1):
+        for side in (reach - step, reach + step):
+            is_least &= windows[reach : reach + count] <= windows[side : side + count]
+        ranks -= is_least
+    return ranks
+
+
+def _chosen_grams(ranks: np.ndarray, offsets: np.ndarray, needed: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The grams to probe with: their lines, where they begin, and which are a line's `needed` number of segments."""
+    # The number of places in a line at which a gram fits without running into the next line.
+    places = np.diff(offsets) - width + 1
+    rows, starts, bound, chosen = np.arange(len(needed)), np.flatnonzero(ranks == 0), 0, []
     while len(rows):
-        goes_on = (at < firsts[rows + 1]) & (len(taken) < needed[rows])
-        rows, at = rows[goes_on], at[goes_on]
-        taken.append((rows, at))
-        at = np.searchsorted(starts, starts[at] + width)
-    return tuple(map(np.concatenate, zip(*taken)))
+        firsts, ends = np.searchsorted(starts, [offsets[rows], offsets[rows] + places[rows]])
+        is_taken, has_enough = _disjoint(starts, firsts, ends, needed[rows], width)
+        counts = (ends - firsts) * has_enough
+        own = arrays.ranges(firsts, counts)
+        chosen.append((np.repeat(rows, counts), starts[own], is_taken[own]))
+        rows, bound = rows[~has_enough], bound + 1
+        starts = arrays.ranges(offsets[rows], places[rows])
+        starts = starts[np.flatnonzero(ranks[starts] <= bound)]
+    return tuple(map(np.concatenate, zip(*chosen)))
+
+
+def _disjoint(
+    starts: np.ndarray, firsts: np.ndarray, ends: np.ndarray, needed: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take up to `needed` disjoint grams of each line from the left. Returns which, and which lines have enough."""
+    following = np.arange(1, len(starts) + 1)
+    for step in range(1, width):
+        if not (overlaps := starts[step:] - starts[:-step] < width).any():
+            break
+        following[:-step] += overlaps
+    is_taken, at, last, wanted, taken = np.zeros(len(starts), bool), firsts, ends, needed, 0
+    while len(at):
+        if not (goes_on := (at < last) & (taken < wanted)).all():
+            at, last, wanted = at[goes_on], last[goes_on], wanted[goes_on]
+        is_taken[at] = True
+        at, taken = following[at], taken + 1
+    taken_before = arrays.offsets_of(is_taken)
+    return is_taken, taken_before[ends] - taken_before[firsts] == needed
 
 
 def _class_of(lengths: np.ndarray) -> np.ndarray:

@@ -6,20 +6,22 @@ can be near. Short lines take their keys from `segments`, and long ones, which a
 from `grams`. The join takes two steps, since nearly all keys are unique:
 
 1. The keys of the distinct lines are shuffled, packed in arrays, each with a sketch of its context.
-2. Only lines that share a key in a like context meet, with their text, and are verified by edit distance.
+2. Only lines that share a key in a like context meet, and are verified by edit distance.
 
 The larger a corpus, the more of its keys are shared by chance. The contexts keep those out of the
 second step, and never part two lines that are near.
 
-A long line shares many keys with its near copy. To spare them a meeting under each, a line is first
-compared with its likeliest original alone, and keys that the same lines share become one.
+A long line shares many keys with its near copy, and some with every line that has a passage in common
+with it. Its text is not sent to each of those buckets. Keys that the same lines share become one, and in
+crowded buckets a line is first compared with its likeliest original alone. The others meet by their
+`profiles`, and each pair that looks alike is verified once. Only lines that look like many meet in full.
 
 Short lines from one template, such as a footer with a counter, all share a key. Such a bucket is divided
 again, by segments that are cut where a sample shows its lines to differ. Any cuts find the same
 pairs, so the sample affects only speed. What no cuts can divide is compared in tiles.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -34,7 +36,8 @@ from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
 from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.frames import maybe_among, packed, unpacked, whole_text, wide_digest
-from tillstone.llm.grams import gram_keys_in_context, shortest_line
+from tillstone.llm.grams import CONTEXT_BITS, gram_keys_in_context, shortest_line
+from tillstone.llm.profiles import PROFILE_BYTES, alike_in_buckets, profiles_of
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
 from tillstone.operators.joins import lookup
@@ -49,8 +52,9 @@ _PLACE = [*_DOCUMENT, "line_no"]
 _PLACE_SCHEMA = "doc long, content long, line_no int"
 _DIGEST = ["digest", "digest_2"]
 
-# Lines are numbered in blocks. A parcel names the block, and an entry's `mark` the line and whether it is a segment.
-_BLOCK_BITS = 15
+# Lines are numbered in blocks. A parcel names the block, and an entry's `mark` the line and the roles of its key.
+_BLOCK_BITS = 14
+_SEGMENT, _PROBE = 1, 2
 _ENTRY = np.dtype([("tag", "<u4"), ("context", "<u4"), ("mark", "<u2")])
 _PARCEL_SCHEMA = "route long, bin long, block long, is_hot boolean, entries binary"
 # The sign bit of a bucket is set for the keys of long lines.
@@ -64,8 +68,10 @@ _CONTEXTS_AT_ONCE = 2**16
 # Beyond this many characters, the two largest shuffles run in passes, so that only a part is on disk at a time.
 _CHARS_IN_ONE_PASS = 2**26
 _PASSES = 3
-# Lines that share this many keys are compared ahead of the others.
+# Lines that share this many keys in crowded buckets are compared ahead of the others.
 _LIKELY_KEYS = 5
+# More lines than this are a crowd, whose pairs are not listed.
+_CROWD = 16
 # Where lines are gathered, a long one counts as several, which bounds the bytes as well as the rows.
 _WEIGHT = "octet_length(line) DIV 8192 + 1"
 _SAMPLED_LINES = 512
@@ -96,32 +102,37 @@ def dedup_lines(
         raise ValueError("the share of edits is a whole percentage from 0 to 25")
     lines, limits = _lines(docs), {"max_edits": max_edits, "percent": int(edit_percent)}
     with prompt_shuffle_cleanup(docs.sparkSession):
-        known, fetched, chars = _screened(lines, min_chars, **limits)
-        candidates = fetched.select(*_PLACE, "line", "is_settled", F.inline("keys"))
-        short = _with_hot_buckets_divided(_once_per_bucket(candidates.where("bucket >= 0")), max_edits, slice_rows)
-        candidates = candidates.where("bucket < 0").unionByName(short.withColumn("is_settled", F.lit(False)))
-        near = [materialize(_near_repeats(part, slice_rows, **limits)) for part in _by_bucket(candidates, chars)]
-        removals = materialize(_per_document(known[0], union_all([known[1], *near])))
+        exact, near, rest, at_once = _screened(lines, min_chars, slice_rows, **limits)
+        near = union_all([near, *_near_in_buckets(rest, slice_rows, at_once, **limits)])
+        removals = materialize(_per_document(exact, near))
     return _cleaned(docs, removals)
 
 
 def _screened(
-    lines: DataFrame, min_chars: int, max_edits: int, percent: int
-) -> tuple[tuple[DataFrame, DataFrame], DataFrame, int]:
-    """The exact and the first near repeats, the lines that must still meet, and the characters of one pass."""
+    lines: DataFrame, min_chars: int, slice_rows: int, max_edits: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Decide all that needs the stored copy of the distinct lines, which is freed afterwards.
+
+    Returns the places of the exact repeats and of the near ones found so far, the lines that must
+    still meet in full, and the number of characters to shuffle at a time.
+    """
     step, limits = partial(materialize_alone, lines.sparkSession), {"max_edits": max_edits, "percent": percent}
     with scratch_step(lines.sparkSession) as keep:
         originals = materialize(_originals(lines), compression="zstd")
         compared = originals.where(F.col("chars") >= min_chars)
         chars = compared.agg(F.sum("chars")).first()[0] or 0
         passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
+        at_once = max(chars // passes, _CHARS_IN_ONE_PASS, 1)
         found = (_shared_keys(part, chars // passes, **limits) for part in _by_length(compared, passes, **limits))
-        entries = step(lambda: _placed(union_all(list(found)), compared))
+        shared = step(lambda: _placed(union_all(list(found)), compared))
 
-        texts = compared.select("first.*", "digest", "line")
-        settled = step(lambda: _near_likeliest_original(texts, entries, **limits))
-        fetched = keep(_candidates(texts, _still_open(entries, settled)))
-        return (keep(_exact_repeats(lines, originals)), keep(settled)), fetched, chars // passes
+        texts = compared.select("first.*", "digest", "chars", "line")
+        led = step(lambda: _near_pairs(texts, _likeliest_originals(shared), at_once, **limits))
+        entries = step(lambda: _still_open(shared, led))
+        alike = step(lambda: _alike(texts, entries.where("bucket < 0 AND NOT is_cloud"), slice_rows, at_once, **limits))
+        paired = step(lambda: _near_pairs(texts, alike.where("earlier IS NOT NULL"), at_once, **limits))
+        rest = keep(_fetched(texts, _by_line(_undecided(entries, alike.where("earlier IS NULL"), paired)), "line"))
+        return keep(_exact_repeats(lines, originals)), keep(led.union(paired)), rest, at_once
 
 
 def _document_key() -> dict[str, Column]:
@@ -161,11 +172,19 @@ def _by_length(lines: DataFrame, parts: int, max_edits: int, percent: int) -> li
     ]
 
 
-def _by_bucket(candidates: DataFrame, chars: int) -> list[DataFrame]:
-    """Parts of about `chars` characters, however many buckets the lines are in."""
-    total = candidates.agg(F.sum(F.length("line"))).first()[0] or 0
-    parts = total // max(chars, _CHARS_IN_ONE_PASS, 1) + 1
-    return [candidates.where(F.pmod("bucket", F.lit(parts)) == number) for number in range(parts)]
+def _parts(size: int | None, at_once: int) -> list[Callable[[Column], Column]]:
+    """Tests that deal keys into parts, so that a total `size` is shuffled `at_once` at most, on average."""
+    count = (size or 0) // at_once + 1
+
+    def is_in(number: int, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)) == number
+
+    return [partial(is_in, number) for number in range(count)]
+
+
+def _under_keys(lines: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """Each line once for every one of its `keys` whose bucket is wanted."""
+    return lines.select("*", F.inline(F.filter("keys", lambda key: is_wanted(key["bucket"])))).drop("keys")
 
 
 def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) -> DataFrame:
@@ -183,7 +202,7 @@ def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) ->
 
 
 def _keys(lines: pa.Array, lengths: np.ndarray, max_edits: int, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For every key its line, the key, whether it is a segment, and its context, which for a short line is all of it.
+    """For every key its line, the key, its roles, and its context, which for a short line is all of it.
 
     A line that can be near both short and long ones has both kinds. The lowest bit of a long line's key is set.
     """
@@ -196,10 +215,10 @@ def _keys(lines: pa.Array, lengths: np.ndarray, max_edits: int, percent: int) ->
             keys, (codes, offsets) = substring_keys(texts, max_edits), arrays.code_points(texts)
             rows, key_no = np.indices(keys.shape).reshape(2, -1)
             contexts = arrays.parities_between(codes, offsets[:-1], offsets[1:])
-            yield short[rows], keys.ravel() & ~1, key_no <= max_edits, contexts[rows]
+            yield short[rows], keys.ravel() & ~1, (key_no <= max_edits) | np.uint8(_PROBE), contexts[rows]
         if len(long := some[lengths[some] >= long_from]):
-            rows, keys, is_segment, contexts = gram_keys_in_context(lines.take(long), max_edits, percent)
-            yield long[rows], keys | 1, is_segment, contexts
+            rows, keys, is_segment, contexts, is_probe = gram_keys_in_context(lines.take(long), max_edits, percent)
+            yield long[rows], keys | 1, is_segment | is_probe * np.uint8(_PROBE), contexts
 
 
 def _pack_entries(
@@ -215,22 +234,25 @@ def _pack_entries(
 def _parcels(lines: pa.RecordBatch, max_edits: int, percent: int, bins: int) -> Iterator[pa.RecordBatch]:
     """Send the entries of some lines of one block to the bins of their keys, within which a `tag` names the key.
 
-    A hot key needs to send only one entry there, a segment if it has one. All its entries count as
-    shared and take a route that depends on their lines, so a hot key does not fill a bin.
+    A hot key needs to send only one entry there, to say so. All its entries count as shared and take
+    a route that depends on their lines, so a hot key does not fill a bin.
     """
     numbers, found = lines["number"].to_numpy(), _keys(lines["line"], lines["chars"].to_numpy(), max_edits, percent)
-    rows, keys, is_segment, contexts = map(np.concatenate, zip(*found))
-    keys, entries = keys.view(np.uint64), np.empty(len(keys), _ENTRY)
-    entries["tag"], entries["context"] = keys, contexts
-    entries["mark"] = (numbers << 1).astype(np.uint16)[rows] | is_segment
+    marks = (numbers << 2).astype(np.uint16)
+    marked = ((keys.view(np.uint64), marks[rows] | roles, contexts) for rows, keys, roles, contexts in found)
+    keys, marks, contexts = map(np.concatenate, zip(*marked))
     order = arrays.order_by_high_bits(keys)
-    keys, entries = keys[order], entries.take(order)
-    bin_of = ((keys >> 32) * bins >> 32).view(np.int64)
+    keys, marks, contexts = keys[order], marks[order], contexts[order]
+    # A line that repeats itself has the same entry many times.
+    is_new = np.r_[True, (keys[1:] != keys[:-1]) | (marks[1:] != marks[:-1]) | (contexts[1:] != contexts[:-1])]
+    keys, entries = keys[is_new], np.empty(np.count_nonzero(is_new), _ENTRY)
+    entries["tag"], entries["context"], entries["mark"] = keys, contexts[is_new], marks[is_new]
 
     def parcels(chosen: np.ndarray, is_hot: bool, detour: int = 0) -> Iterator[pa.RecordBatch]:
         if len(chosen):
-            offsets = arrays.run_offsets(bin_of[chosen])
-            own = bin_of[chosen[offsets[:-1]]]
+            bin_of = ((keys[chosen] >> 32) * bins >> 32).view(np.int64)
+            offsets = arrays.run_offsets(bin_of)
+            own = bin_of[offsets[:-1]]
             facts = {"block": np.full(len(own), numbers[0] >> _BLOCK_BITS), "is_hot": np.full(len(own), is_hot)}
             data = arrays.binary_array(entries.take(chosen).view(np.uint8), offsets * _ENTRY.itemsize)
             yield pa.record_batch({"route": (own + detour) % bins, "bin": own, **facts, "entries": data})
@@ -240,36 +262,44 @@ def _parcels(lines: pa.RecordBatch, max_edits: int, percent: int, bins: int) ->
         is_hot[step : step + len(run_begins)] |= run_begins
     yield from parcels(np.flatnonzero(~is_hot), False)
     if len(hot := np.flatnonzero(is_hot)):
-        segments_last = hot[np.lexsort((entries["mark"][hot] & 1, keys[hot]))]
-        yield from parcels(segments_last[arrays.run_offsets(keys[segments_last])[1:] - 1], True)
+        yield from parcels(hot[arrays.run_offsets(keys[hot])[:-1]], True)
         yield from parcels(hot, True, int(arrays.scrambled(numbers[:1].view(np.uint64))[0]) % bins)
 
 
 def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
-    """The entries of hot keys, and those that match an entry of another line."""
+    """The entries of hot keys, and those that match an entry of another line.
+
+    Buckets of the same long lines get the same number, unless they are hot and so have members elsewhere.
+    """
     data, offsets = arrays.flat_bytes(parcels["entries"].combine_chunks())
-    entries, parcel_of = data.view(_ENTRY), np.repeat(np.arange(len(parcels)), np.diff(offsets) // _ENTRY.itemsize)
+    entries, sizes = data.view(_ENTRY), np.diff(offsets) // _ENTRY.itemsize
     bins, blocks, is_hot = (parcels[name].to_numpy() for name in ("bin", "block", "is_hot"))
-    order = arrays.order_by_high_bits(entries["tag"].astype(np.uint64) << 32)
-    is_same = np.diff(entries["tag"][order]) == 0
-    order = order[np.r_[is_same, False] | np.r_[False, is_same] | is_hot[parcel_of][order]]
-
-    entries, parcel_of = entries.take(order), parcel_of[order]
-    tags, is_segment = entries["tag"].astype(np.int64), entries["mark"] & 1 == 1
-    numbers = blocks[parcel_of] << _BLOCK_BITS | entries["mark"] >> 1
-    is_shared = _has_match(tags, numbers, is_segment, entries["context"].copy(), is_hot[parcel_of], max_edits)
-    buckets = bins[parcel_of] << 31 | tags >> 1 | (tags & 1) * _LONG
-    return pa.table({"bucket": buckets, "number": numbers, "is_segment": is_segment}).filter(is_shared)
-
-
-def _has_match(
-    tags: np.ndarray, numbers: np.ndarray, is_segment: np.ndarray, contexts: np.ndarray, is_hot: np.ndarray, edits: int
-) -> np.ndarray:
-    """Which entries, sorted by tag, have a hot key, or share it with another line in a context within `edits`.
-
-    One of the two must be a segment. An entry looks no further than its first match.
+    tags, is_hot = entries["tag"].copy(), np.repeat(is_hot, sizes)
+    order = arrays.order_by_high_bits(tags.astype(np.uint64) << 32)
+    is_same = np.diff(tags[order]) == 0
+    order = order[np.flatnonzero(np.r_[is_same, False] | np.r_[False, is_same] | is_hot[order])]
+
+    entries, tags, is_hot = entries.take(order), tags[order].astype(np.int64), is_hot[order]
+    parcel_of = np.repeat(np.arange(len(parcels), dtype=np.int32), sizes)[order]
+    numbers = blocks[parcel_of] << _BLOCK_BITS | entries["mark"] >> 2
+    kept = np.flatnonzero(_has_match(entries, numbers, is_hot, max_edits))
+    tags, numbers = tags[kept], numbers[kept]
+    buckets = bins[parcel_of[kept]] << 31 | tags >> 1 | (tags & 1) * _LONG
+    if len(kept):
+        offsets = arrays.run_offsets(tags)
+        hashes = arrays.scrambled(arrays.scrambled(numbers.view(np.uint64) + 1)).view(np.int64)
+        members, hot = (np.add.reduceat(own, offsets[:-1]).repeat(np.diff(offsets)) for own in (hashes, is_hot[kept]))
+        buckets = np.where((buckets < 0) & (hot == 0), members | _LONG, buckets)
+    return pa.table({"bucket": buckets, "number": numbers, "is_segment": entries["mark"][kept] & _SEGMENT > 0})
+
+
+def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edits: int) -> np.ndarray:
+    """Which entries, sorted by tag, have a hot key, or share it with another line in a like context.
+
+    One of the two must be a segment and the other a probe. An entry looks no further than its first match.
     """
-    offsets = arrays.run_offsets(tags)
+    offsets, contexts = arrays.run_offsets(entries["tag"]), entries["context"].copy()
+    is_segment, is_probe = (entries["mark"] & role > 0 for role in (_SEGMENT, _PROBE))
     sizes = np.diff(offsets)
     segments, hot = (np.diff(arrays.offsets_of(flags)[offsets]) for flags in (is_segment, is_hot))
     has_match = np.repeat((hot > 0) | (sizes > _HOT_WHEN_MATCHED) & (segments > 0), sizes)
@@ -277,78 +307,139 @@ def _has_match(
     # With a key's segments first, each entry's partners are one stretch of this list.
     first, counts = np.repeat(offsets[:-1], sizes), np.where(is_segment, *np.repeat([sizes, segments], sizes, axis=1))
     partners = np.argsort(2 * first + ~is_segment, kind="stable")
-    their_contexts, met = contexts[partners], 0
+    their_contexts, allowed, met = contexts[partners], np.uint8([2 * edits, CONTEXT_BITS])[entries["tag"] & 1], 0
     while len(rows := rows[(counts[rows] > met) & ~has_match[rows]]):
         now = np.minimum(counts[rows] - met, met + 4)
         for start, end in arrays.cuts(now, _CONTEXTS_AT_ONCE):
             some, turns = rows[start:end], now[start:end]
             one, other = np.repeat(some, turns), arrays.ranges(first[some] + met, turns)
-            alike = np.flatnonzero(np.bitwise_count(contexts[one] ^ their_contexts[other]) <= 2 * edits)
+            alike = np.flatnonzero(np.bitwise_count(contexts[one] ^ their_contexts[other]) <= allowed[one])
             one, other = one[alike], partners[other[alike]]
-            has_match[one[numbers[one] != numbers[other]]] = True
+            is_due = is_segment[one] & is_probe[other] | is_probe[one] & is_segment[other]
+            has_match[one[is_due & (numbers[one] != numbers[other])]] = True
         met = 2 * met + 4
     return has_match
 
 
 def _placed(shared: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each shared entry once, with the `digest` and the `first` place of its line."""
-    once = shared.repartition("number").groupBy("number", "bucket").agg(F.max("is_segment").alias("is_segment"))
+    """Each shared entry once, with the number of `keys` it stands for, and its line's `digest` and `first` place."""
+    by_line = shared.repartition("number").groupBy("number", "bucket")
+    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.count("*").alias("keys"))
     return once.join(originals.select("number", "digest", "first"), "number").drop("number")
 
 
-def _with_text(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `line` to rows that name one each, by its digest and its `first` place."""
+def _fetched(lines: DataFrame, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns of the line to rows that name one each, by its digest and its `first` place."""
     wanted = materialize(wanted.select("first.*", "*").drop("first"))
     # The other lines are shed before their text is shuffled.
-    likely = maybe_among(lines, wanted, "digest").select(*_PLACE, "line")
-    return likely.join(wanted.drop("digest"), _PLACE)
-
-
-def _near_likeliest_original(lines: DataFrame, entries: DataFrame, max_edits: int, percent: int) -> DataFrame:
-    """The places of the long lines that are near the line that comes first in most of their buckets."""
-    members = entries.where("bucket < 0").select("bucket", F.struct("first", "digest").alias("own"))
-    leaders = materialize(members.groupBy("bucket").agg(F.min("own").alias("leader")))
-    votes = lookup(members, leaders, "bucket").where("own != leader").groupBy("own", "leader").count()
-    likeliest = F.max(F.struct("count", "leader"))["leader"].alias("leader")
-    pairs = materialize(votes.where(F.col("count") >= _LIKELY_KEYS).groupBy("own").agg(likeliest))
-
-    texts = materialize(_with_text(lines, pairs.select(F.inline(F.array("own", "leader"))).distinct()))
-    with_leader = lookup(pairs.select("own", "leader.first.*"), texts, _PLACE)
-    both = with_leader.select("own.first.*", F.col("line").alias("earlier")).join(texts, _PLACE)
-    return both.mapInArrow(partial(_verify_pairs, max_edits=max_edits, percent=percent), _PLACE_SCHEMA)
+    likely = maybe_among(lines, wanted, "digest").select(*_PLACE, *columns)
+    return likely.join(wanted, _PLACE)
+
+
+def _likeliest_originals(entries: DataFrame) -> DataFrame:
+    """Pair long lines, as `own`, with the `earlier` line that comes first in most of their crowded buckets."""
+    members = entries.where("bucket < 0").select("bucket", "keys", F.struct("first", "digest").alias("own"))
+    leaders = members.groupBy("bucket").agg(F.min("own").alias("earlier"), F.count("*").alias("size"))
+    leaders = materialize(leaders.where(F.col("size") > _CROWD).drop("size"))
+    followers = lookup(members, leaders, "bucket").where("own != earlier")
+    votes = followers.groupBy("own", "earlier").agg(F.sum("keys").alias("keys"))
+    likeliest = F.max(F.struct("keys", "earlier"))["earlier"].alias("earlier")
+    return votes.where(F.col("keys") >= _LIKELY_KEYS).groupBy("own").agg(likeliest)
+
+
+def _near_pairs(lines: DataFrame, pairs: DataFrame, at_once: int, max_edits: int, percent: int) -> DataFrame:
+    """The places of the pairs' `own` lines that are near their `earlier` one."""
+    pairs = materialize(pairs.select("own", "earlier"))
+    texts = materialize(_fetched(lines, pairs.select(F.inline(F.array("own", "earlier"))).distinct(), "chars", "line"))
+    sized = materialize(lookup(pairs.select("own", "earlier.first.*"), texts.select(*_PLACE, "chars"), _PLACE))
+    texts, near = texts.select(*_PLACE, "line"), []
+    verify = partial(_verify_pairs, max_edits=max_edits, percent=percent)
+    for is_in_part in _parts(sized.agg(F.sum("chars")).first()[0], at_once):
+        part = sized.where(is_in_part(F.col("own")))
+        with_earlier = lookup(part, texts, _PLACE).select("own.first.*", F.col("line").alias("earlier"))
+        both = with_earlier.repartition(shuffle_partitions(lines.sparkSession), *_PLACE).join(texts, _PLACE)
+        near.append(materialize(both.mapInArrow(verify, _PLACE_SCHEMA)))
+    return union_all(near)
 
 
 def _verify_pairs(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        test = EditTest(pa.concat_arrays([batch["line"], batch["earlier"]]), max_edits, percent)
-        rows = np.arange(len(batch))
-        yield batch.select(_PLACE).take(test.near(rows, rows + len(batch)))
+    for batch in batches:
+        for start, end in arrays.cuts(pc.binary_length(batch["line"]).to_numpy(), 4 * arrays.SLICE_BYTES):
+            some, rows = batch[start:end], np.arange(end - start)
+            test = EditTest(pa.concat_arrays([some["line"], some["earlier"]]), max_edits, percent)
+            yield some.select(_PLACE).take(test.near(rows, rows + len(some)))
 
 
 def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
     """The entries that can reveal another repeat. A settled line stays where it precedes one that is not.
 
     Buckets of the same long lines get the same number. If others do by chance, more lines meet, never fewer.
+    A bucket `is_cloud` if so many of its lines are settled that the others will look like them too.
     """
     known = settled.select(F.struct(*_PLACE).alias("first"), F.lit(True).alias("is_settled"))
-    marked = materialize(entries.join(known, "first", "left").fillna({"is_settled": False}))
+    marked = materialize(entries.drop("keys").join(known, "first", "left").fillna({"is_settled": False}))
     buckets = marked.groupBy("bucket").agg(
         F.min("first").alias("earliest"),
         F.max(F.when(~F.col("is_settled"), F.col("first"))).alias("last_open"),
         F.bit_xor("digest").bitwiseOR(_LONG).alias("members"),
         F.max("is_segment").alias("has_segment"),
+        F.expr(f"count_if(is_settled) > greatest({_CROWD}, count(*) / 4) AS is_cloud"),
     )
     buckets = materialize(buckets.where("has_segment AND last_open > earliest").drop("earliest", "has_segment"))
     needed = lookup(marked, buckets, "bucket").where(F.col("first") <= F.col("last_open"))
-    return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(marked.columns)
+    return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(*marked.columns, "is_cloud")
 
 
-def _candidates(lines: DataFrame, entries: DataFrame) -> DataFrame:
+def _by_line(entries: DataFrame) -> DataFrame:
     """The entries' lines, each with its `keys`, one for every bucket."""
-    by_line = entries.repartition("digest").groupBy("digest", "first", "is_settled", "bucket")
-    once = by_line.agg(F.max("is_segment").alias("is_segment"))
-    keys = F.collect_list(F.struct("bucket", "is_segment")).alias("keys")
-    return _with_text(lines, once.groupBy("digest", "first", "is_settled").agg(keys))
+    by_line = entries.repartition("digest").groupBy("digest", "first", "bucket")
+    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.min("is_settled").alias("is_settled"))
+    keys = F.collect_list(F.struct("bucket", "is_segment", "is_settled")).alias("keys")
+    return once.groupBy("digest", "first").agg(keys)
+
+
+def _alike(
+    lines: DataFrame, entries: DataFrame, slice_rows: int, at_once: int, max_edits: int, percent: int
+) -> DataFrame:
+    """The `alike_in_buckets` rows for the entries' lines."""
+    profile = F.arrow_udf(profiles_of, "binary")("line").alias("profile")
+    profiled = materialize(_fetched(lines, _by_line(entries), "chars", profile))
+    parts = (_under_keys(profiled, is_in_part) for is_in_part in _parts(entries.count() * PROFILE_BYTES, at_once))
+    found = (alike_in_buckets(part, _PLACE, slice_rows, _CROWD, max_edits, percent) for part in parts)
+    return union_all([materialize(rows.distinct()) for rows in found]).distinct()
+
+
+def _undecided(entries: DataFrame, crowded: DataFrame, settled: DataFrame) -> DataFrame:
+    """The entries whose lines must meet in full: those of short lines, of clouds, and of crowds with an open line.
+
+    The buckets of long lines that begin with the same line become one, since most of their lines are the same.
+    """
+    long = entries.where("bucket < 0")
+    in_clouds = long.where("is_cloud AND NOT is_settled").select("bucket", "first.*")
+    unsure = crowded.select("bucket", "own.first.*").union(in_clouds).join(settled, _PLACE, "left_anti").distinct()
+    unsure = materialize(unsure.select("bucket", F.struct(*_PLACE).alias("first"), F.lit(True).alias("is_open")))
+    last = materialize(unsure.groupBy("bucket").agg(F.max("first").alias("last_open")))
+    members = lookup(long, last, "bucket").where("first <= last_open").join(unsure, ["bucket", "first"], "left")
+    members = materialize(members.select("bucket", "digest", "first", F.isnull("is_open").alias("is_settled")))
+    merged = materialize(members.groupBy("bucket").agg(F.xxhash64(F.min("first")).bitwiseOR(_LONG).alias("merged")))
+    # Within such a bucket, an open line meets all others.
+    roles = {"bucket": F.col("merged"), "is_segment": ~F.col("is_settled")}
+    members = lookup(members, merged, "bucket").withColumns(roles).drop("merged")
+    return members.unionByName(entries.where("bucket >= 0").drop("is_cloud"))
+
+
+def _near_in_buckets(lines: DataFrame, slice_rows: int, at_once: int, max_edits: int, percent: int) -> list[DataFrame]:
+    """The places of the lines that are near an earlier one with which they share one of their `keys`."""
+    lines = lines.select(*_PLACE, "line", "keys")
+    short = _once_per_bucket(_under_keys(lines, lambda bucket: bucket >= 0))
+    short = _with_hot_buckets_divided(short, max_edits, slice_rows).withColumn("is_settled", F.lit(False))
+    long = lines.withColumn("keys", F.filter("keys", lambda key: key["bucket"] < 0))
+    sizes = long.selectExpr("bigint(length(line)) * size(keys) AS chars").union(short.select(F.length("line")))
+    near = []
+    for is_in_part in _parts(sizes.agg(F.sum("chars")).first()[0], at_once):
+        part = _under_keys(long, is_in_part).unionByName(short.where(is_in_part(F.col("bucket"))))
+        near.append(materialize(_near_repeats(part, slice_rows, max_edits, percent)))
+    return near
 
 
 def _once_per_bucket(entries: DataFrame) -> DataFrame:
