@@ -118,6 +118,20 @@ def test_a_limit_by_length_agrees_with_the_whole_matrix(text, limit, percent, se
     assert EditTest(pa.array(texts), limit, percent).near(one, other).tolist() == np.flatnonzero(is_near).tolist()
 
 
+@pytest.mark.parametrize("letters", [256, 257, 2**16, 2**16 + 1])
+def test_no_two_characters_of_a_large_alphabet_count_as_equal(letters):
+    generator, alphabet = random.Random(letters), "".join(map(chr, range(0x10000, 0x10000 + letters)))
+    # Made up for the test: variants of a line of the alphabet's first and last characters.
+    extremes = alphabet[0] + alphabet[-1]
+    line = "".join(generator.choices(extremes, k=200))
+    texts = [misspelt(generator, line, edits, extremes) for edits in range(0, 28, 2)]
+    one, other = np.tril_indices(len(texts))
+    limits = [len(text) // 20 for text in texts]
+    is_near = [edit_distance(texts[a], texts[b]) <= max(limits[a], limits[b]) for a, b in zip(one, other)]
+    assert len(texts) < sum(is_near) < len(is_near)
+    assert EditTest(pa.array([*texts, alphabet]), 2, 5).near(one, other).tolist() == np.flatnonzero(is_near).tolist()
+
+
 @pytest.mark.parametrize(("max_edits", "percent"), [(2, 5), (0, 5), (3, 12), (0, 25)])
 def test_long_lines_share_a_key_at_the_most_edits_allowed(max_edits, percent):
     generator = random.Random(percent)
@@ -207,6 +221,41 @@ def test_working_tables_do_not_stay_on_disk(spark):
     assert_rows(cleaned.select("doc_id", "n_near"), [(number, number // 200) for number in range(400)])
 
 
+def test_working_files_do_not_grow_with_the_shuffle_partitions(spark, monkeypatch):
+    session, generator, files = spark.newSession(), random.Random(11), []
+    session.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    writer = type(session.range(0).write)
+    write = writer.parquet
+
+    def counting_write(self, folder, **options):
+        write(self, folder, **options)
+        files.append(len(list(Path(urlparse(folder).path).glob("*.parquet"))))
+
+    monkeypatch.setattr(writer, "parquet", counting_write)
+    originals = [prose(generator, 40) for _ in range(100)]
+    cleaned = dedup_lines(documents(session, enumerate(originals + [f"{line} again" for line in originals])))
+    assert max(files) <= spark.sparkContext.defaultParallelism
+    assert_rows(cleaned.select("doc_id", "n_near"), [(number, number // 100) for number in range(200)])
+
+
+def test_only_crowded_buckets_take_the_steps_for_crowds(spark, monkeypatch):
+    generator, in_crowds, still_open = random.Random(12), set(), lines._still_open
+
+    def noted(entries, settled):
+        in_crowds.update(row.doc for row in entries.select("first.doc").collect())
+        return still_open(entries, settled)
+
+    monkeypatch.setattr(lines, "_still_open", noted)
+    # Made up for the test: near copies of two lines, just too few for a crowd and just enough.
+    few, many = ("".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=200)) for _ in range(2))
+    crowd = lines._CROWD
+    texts = [f"{few if number < crowd else many} {number:02}" for number in range(2 * crowd + 1)]
+    rows = list(enumerate(texts))
+    assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=2)), brute_force(rows))
+    assert in_crowds == set(range(crowd, len(texts)))
+
+
 def test_lines_that_share_a_passage_are_told_apart_without_their_text(spark, monkeypatch):
     generator, sent, near_repeats = random.Random(9), [], lines._near_repeats
 

@@ -52,6 +52,7 @@ class EditTest:
             if len(long := np.flatnonzero(self._lengths[shorter[pairs]] > _BLOCKS_BEYOND)):
                 lost = self._lost_blocks(longer[pairs[long]], shorter[pairs[long]])
                 pairs = np.delete(pairs, long[lost > limits[pairs[long]]])
+            pairs = pairs[np.argsort(limits[pairs], kind="stable")]
             for start, end in arrays.cuts(2 * limits[pairs] + 1, _DIAGONALS_AT_ONCE):
                 some = pairs[start:end]
                 is_near[some] = self._within_limits(longer[some], shorter[some], limits[some])
@@ -106,9 +107,7 @@ class EditTest:
         bitmaps = []
         for start, end in arrays.cuts(self._lengths + 2**_GRAM_HASH_BITS, _CHARACTERS_AT_ONCE):
             codes = self._codes[self._starts[start] : self._starts[end]]
-            hashes = np.zeros(len(codes), np.uint32)
-            for shift in range(_GRAM_WIDTH):
-                hashes = (hashes + np.roll(codes, -shift)) * np.uint32(0x9E3779B1)
+            hashes = arrays.window_hashes(codes, _GRAM_WIDTH) * np.uint32(0x9E3779B1)
             counts = np.maximum(self._lengths[start:end] - _GRAM_WIDTH + 1, 0)
             hashes = hashes[arrays.ranges(self._starts[start:end] - self._starts[start], counts)]
             has_gram = np.zeros((end - start, 2**_GRAM_HASH_BITS), bool)
@@ -119,27 +118,33 @@ class EditTest:
     def _within_limits(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Ukkonen's algorithm (1985), for limits of any size: how far each diagonal gets with one more edit.
 
-        `reach` counts characters of the shorter line. A pair leaves as soon as it is decided.
+        `reach` is a position in the shorter line, by diagonal and pair. A pair leaves as soon as it is
+        decided, and a diagonal as soon as no pair has enough edits to spare to get back from it.
         """
         is_near, pairs = np.zeros(len(limits), bool), np.arange(len(limits))
-        reach, edits = np.zeros((len(pairs), 1), np.int64), 0
+        gaps, apart = (values[longer] - values[shorter] for values in (self._lengths, self._starts))
+        reach, ends, spare, lowest = self._starts[shorter][None], self._starts[shorter + 1], limits, 0
         while len(pairs):
-            diagonals, length = np.arange(-edits, edits + 1), self._lengths[shorter[pairs], None]
-            off_course = diagonals - (self._lengths[longer[pairs], None] - length)
-            ends = length - np.maximum(off_course, 0)
-            reach = np.minimum(reach, ends)
-            across = self._starts[shorter[pairs], None] + reach
-            down = self._starts[longer[pairs], None] + reach + diagonals
-            can_arrive = np.abs(off_course) <= limits[pairs, None] - edits
-            runs = np.nonzero(can_arrive & (self._at(across) == self._at(down)))
-            reach[runs] += self._equal_run(across[runs], down[runs], ends[runs] - reach[runs], 1)
-            is_near[pairs] = ((off_course == 0) & (reach == length)).any(axis=1)
-
-            goes_on = ~is_near[pairs] & (edits < limits[pairs])
-            pairs, edits = pairs[goes_on], edits + 1
-            before = np.full((len(pairs), 2 * edits + 3), -1)
-            before[:, 2:-2] = reach[goes_on]
-            reach = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+            low, high = max(lowest, (gaps - spare).min()), min(lowest + len(reach) - 1, (gaps + spare).max())
+            diagonals = np.arange(low, high + 1)[:, None]
+            last = np.minimum(ends + gaps - diagonals, ends)
+            reach = np.minimum(reach[low - lowest : high - lowest + 1], last)
+            across, down = reach.ravel(), (reach + apart + diagonals).ravel()
+            runs = np.flatnonzero(self._at(across) == self._at(down))
+            # Characters that are equal by chance are seldom followed by more.
+            across[runs] += 1
+            runs = runs[self._at(across[runs]) == self._at(down[runs] + 1)]
+            across[runs] += self._equal_run(across[runs], down[runs] + 1, last.ravel()[runs] - across[runs], 1)
+            reach = np.minimum(across.reshape(last.shape), last)
+            is_near[pairs] = (gaps <= high) & (reach[np.minimum(gaps, high) - low, np.arange(len(pairs))] == ends)
+
+            if not (goes_on := ~is_near[pairs] & (spare > 0)).all():
+                pairs, gaps, apart, ends, spare = (values[goes_on] for values in (pairs, gaps, apart, ends, spare))
+                reach = reach.compress(goes_on, axis=1)
+            before = np.full((len(reach) + 4, len(pairs)), -1)
+            before[2:-2] = reach
+            reach = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
+            spare, lowest = spare - 1, low - 1
         return is_near
 
     def _within_band(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -44,7 +44,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
 from tillstone.runtime.scratch import materialize, materialize_alone, scratch_step
 from tillstone.runtime.session import prompt_shuffle_cleanup
-from tillstone.runtime.sizing import shuffle_partitions
+from tillstone.runtime.sizing import shuffle_partitions, task_count
 
 # A line's place, in the order that decides which is earlier. `content` tells apart texts that share an id.
 _DOCUMENT = ["doc", "content"]
@@ -75,6 +75,8 @@ _CROWD = 16
 # Where lines are gathered, a long one counts as several, which bounds the bytes as well as the rows.
 _WEIGHT = "octet_length(line) DIV 8192 + 1"
 _SAMPLED_LINES = 512
+# To choose the number of passes in which profiles are shuffled, the buckets of one line in this many are counted.
+_LINES_PER_COUNTED = 32
 
 
 def dedup_lines(
@@ -104,7 +106,7 @@ def dedup_lines(
     with prompt_shuffle_cleanup(docs.sparkSession):
         exact, near, rest, at_once = _screened(lines, min_chars, slice_rows, **limits)
         near = union_all([near, *_near_in_buckets(rest, slice_rows, at_once, **limits)])
-        removals = materialize(_per_document(exact, near))
+        removals = _stored(_per_document(exact, near))
     return _cleaned(docs, removals)
 
 
@@ -124,15 +126,35 @@ def _screened(
         passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
         at_once = max(chars // passes, _CHARS_IN_ONE_PASS, 1)
         found = (_shared_keys(part, chars // passes, **limits) for part in _by_length(compared, passes, **limits))
-        shared = step(lambda: _placed(union_all(list(found)), compared))
+        shared = union_all([_stored(keys, 1 / passes) for keys in found])
 
-        texts = compared.select("first.*", "digest", "chars", "line")
-        led = step(lambda: _near_pairs(texts, _likeliest_originals(shared), at_once, **limits))
-        entries = step(lambda: _still_open(shared, led))
-        alike = step(lambda: _alike(texts, entries.where("bucket < 0 AND NOT is_cloud"), slice_rows, at_once, **limits))
-        paired = step(lambda: _near_pairs(texts, alike.where("earlier IS NOT NULL"), at_once, **limits))
-        rest = keep(_fetched(texts, _by_line(_undecided(entries, alike.where("earlier IS NULL"), paired)), "line"))
-        return keep(_exact_repeats(lines, originals)), keep(led.union(paired)), rest, at_once
+        texts = compared.select("number", "first", "chars", "line")
+        profiled = _stored(_profiled(_maybe_named(texts, shared)))
+        placed = _stored(_placed(shared, profiled).where("NOT is_small").drop("is_small"))
+        led = _near_pairs(texts, step(lambda: _compact(_likeliest_originals(placed))), at_once, **limits)
+        entries = step(lambda: _compact(_still_open(placed, led)))
+
+        small, others = shared.where("is_small"), entries.where("bucket < 0 AND NOT is_cloud")
+        alike = _alike(profiled, small, others, slice_rows, at_once, **limits)
+        alike = _stored(alike.join(led, "number", "left_anti").distinct())
+        paired = _near_pairs(texts, alike.where("earlier IS NOT NULL"), at_once, **limits)
+        undecided = step(lambda: _compact(_by_line(_undecided(entries, alike.where("earlier IS NULL"), paired))))
+        rest = _maybe_named(texts, undecided).join(undecided, "number").select("first.*", "line", "keys")
+        results = _exact_repeats(lines, originals), led.union(paired).select(_PLACE), rest
+        return *(keep(_compact(rows)) for rows in results), at_once
+
+
+def _compact(rows: DataFrame, share: float = 1) -> DataFrame:
+    """Let a working table's files grow with its input, of which `share` is read, and not with the shuffle partitions.
+
+    Each file needs a Parquet writer's buffers. On a local disk without Hadoop's native library, the executor
+    also starts several processes for it, and a monitor that adds up processes may then count its memory twice.
+    """
+    return rows.coalesce(task_count(rows, share))
+
+
+def _stored(rows: DataFrame, share: float = 1) -> DataFrame:
+    return materialize(_compact(rows, share))
 
 
 def _document_key() -> dict[str, Column]:
@@ -143,7 +165,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place and digest."""
     texts = docs.select(*(key.alias(name) for name, key in _document_key().items()), whole_text().alias("text"))
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "").select("*", *wide_digest("line"))
+    return lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "").select("*", *wide_digest("line"))
 
 
 def _originals(lines: DataFrame) -> DataFrame:
@@ -151,12 +173,12 @@ def _originals(lines: DataFrame) -> DataFrame:
     distinct = lines.groupBy(*_DIGEST).agg(
         F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"), F.first("line").alias("line")
     )
-    return distinct.withColumns({"chars": F.length("line"), "number": F.monotonically_increasing_id()})
+    return _compact(distinct).withColumns({"chars": F.length("line"), "number": F.monotonically_increasing_id()})
 
 
 def _exact_repeats(lines: DataFrame, originals: DataFrame) -> DataFrame:
-    repeated = materialize(originals.where("uses > 1").select(*_DIGEST, "first"))
-    places = materialize(maybe_among(lines.drop("line"), repeated, "digest"))
+    repeated = _stored(originals.where("uses > 1").select(*_DIGEST, "first"))
+    places = _stored(maybe_among(lines.drop("line"), repeated, "digest"))
     return lookup(places, repeated, _DIGEST).where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
 
 
@@ -188,7 +210,10 @@ def _under_keys(lines: DataFrame, is_wanted: Callable[[Column], Column]) -> Data
 
 
 def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) -> DataFrame:
-    """The entries (`bucket`, `number`, `is_segment`) of keys that may be an intact segment of one line in another."""
+    """The entries (`bucket`, `number`, `is_segment`) of keys that may be an intact segment of one line in another.
+
+    A bucket `is_small` if its lines are long and known to be too few for a crowd.
+    """
     bins = max(chars // _CHARS_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
     pack = partial(_pack_entries, max_edits=max_edits, percent=percent, bins=bins)
     # Where an entry goes depends on its batch. The lines are stored, so a task that is run again forms the same ones.
@@ -197,8 +222,8 @@ def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) ->
     def keep_shared(some: pa.Table) -> pa.Table:
         return _keep_shared(some, max_edits)
 
-    schema = "bucket long, number long, is_segment boolean"
-    return materialize(parcels.groupBy("route").applyInArrow(keep_shared, schema))
+    schema = "bucket long, number long, is_segment boolean, is_small boolean"
+    return parcels.groupBy("route").applyInArrow(keep_shared, schema)
 
 
 def _keys(lines: pa.Array, lengths: np.ndarray, max_edits: int, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -283,14 +308,16 @@ def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
     parcel_of = np.repeat(np.arange(len(parcels), dtype=np.int32), sizes)[order]
     numbers = blocks[parcel_of] << _BLOCK_BITS | entries["mark"] >> 2
     kept = np.flatnonzero(_has_match(entries, numbers, is_hot, max_edits))
-    tags, numbers = tags[kept], numbers[kept]
+    tags, numbers, is_small = tags[kept], numbers[kept], np.zeros(len(kept), bool)
     buckets = bins[parcel_of[kept]] << 31 | tags >> 1 | (tags & 1) * _LONG
     if len(kept):
         offsets = arrays.run_offsets(tags)
         hashes = arrays.scrambled(arrays.scrambled(numbers.view(np.uint64) + 1)).view(np.int64)
         members, hot = (np.add.reduceat(own, offsets[:-1]).repeat(np.diff(offsets)) for own in (hashes, is_hot[kept]))
-        buckets = np.where((buckets < 0) & (hot == 0), members | _LONG, buckets)
-    return pa.table({"bucket": buckets, "number": numbers, "is_segment": entries["mark"][kept] & _SEGMENT > 0})
+        is_whole, counts = (buckets < 0) & (hot == 0), np.diff(offsets)
+        buckets, is_small = np.where(is_whole, members | _LONG, buckets), is_whole & np.repeat(counts <= _CROWD, counts)
+    is_segment = entries["mark"][kept] & _SEGMENT > 0
+    return pa.table({"bucket": buckets, "number": numbers, "is_segment": is_segment, "is_small": is_small})
 
 
 def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edits: int) -> np.ndarray:
@@ -321,44 +348,54 @@ def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edi
     return has_match
 
 
-def _placed(shared: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each shared entry once, with the number of `keys` it stands for, and its line's `digest` and `first` place."""
-    by_line = shared.repartition("number").groupBy("number", "bucket")
-    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.count("*").alias("keys"))
-    return once.join(originals.select("number", "digest", "first"), "number").drop("number")
+def _maybe_named(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Shed most of the lines whose `number` is not among the rows, before their text is shuffled or worked on."""
+    # Neighbouring numbers share a word of the bitmap, which keeps it small.
+    return maybe_among(lines, rows, "(xxhash64(shiftright(number, 6)) ^ (number & 63))")
+
+
+def _profiled(lines: DataFrame) -> DataFrame:
+    """The lines with a `profile` in place of their text."""
 
+    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("line").append_column("profile", profiles_of(batch["line"]))
 
-def _fetched(lines: DataFrame, wanted: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add columns of the line to rows that name one each, by its digest and its `first` place."""
-    wanted = materialize(wanted.select("first.*", "*").drop("first"))
-    # The other lines are shed before their text is shuffled.
-    likely = maybe_among(lines, wanted, "digest").select(*_PLACE, *columns)
-    return likely.join(wanted, _PLACE)
+    flat = lines.select("number", "first.*", "chars", "line")
+    return flat.mapInArrow(profile, f"number long, {_PLACE_SCHEMA}, chars int, profile binary")
+
+
+def _placed(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each shared entry once, with the number of `keys` it stands for, and its line's `chars` and `first` place."""
+    by_line = shared.repartition("number").groupBy("number", "bucket", "is_small")
+    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.count("*").alias("keys"))
+    return once.join(lines.select("number", "chars", F.struct(*_PLACE).alias("first")), "number")
 
 
 def _likeliest_originals(entries: DataFrame) -> DataFrame:
-    """Pair long lines, as `own`, with the `earlier` line that comes first in most of their crowded buckets."""
-    members = entries.where("bucket < 0").select("bucket", "keys", F.struct("first", "digest").alias("own"))
-    leaders = members.groupBy("bucket").agg(F.min("own").alias("earlier"), F.count("*").alias("size"))
-    leaders = materialize(leaders.where(F.col("size") > _CROWD).drop("size"))
-    followers = lookup(members, leaders, "bucket").where("own != earlier")
-    votes = followers.groupBy("own", "earlier").agg(F.sum("keys").alias("keys"))
+    """Pair long lines with the number of the `earlier` line that comes first in most of their crowded buckets."""
+    members = entries.where("bucket < 0")
+    leaders = members.groupBy("bucket").agg(F.min_by("number", "first").alias("earlier"), F.count("*").alias("size"))
+    leaders = _stored(leaders.where(F.col("size") > _CROWD).drop("size"))
+    followers = lookup(members.select("bucket", "number", "chars", "keys"), leaders, "bucket")
+    votes = followers.where("number != earlier").groupBy("number", "chars", "earlier").agg(F.sum("keys").alias("keys"))
     likeliest = F.max(F.struct("keys", "earlier"))["earlier"].alias("earlier")
-    return votes.where(F.col("keys") >= _LIKELY_KEYS).groupBy("own").agg(likeliest)
+    return votes.where(F.col("keys") >= _LIKELY_KEYS).groupBy("number", "chars").agg(likeliest)
 
 
 def _near_pairs(lines: DataFrame, pairs: DataFrame, at_once: int, max_edits: int, percent: int) -> DataFrame:
-    """The places of the pairs' `own` lines that are near their `earlier` one."""
-    pairs = materialize(pairs.select("own", "earlier"))
-    texts = materialize(_fetched(lines, pairs.select(F.inline(F.array("own", "earlier"))).distinct(), "chars", "line"))
-    sized = materialize(lookup(pairs.select("own", "earlier.first.*"), texts.select(*_PLACE, "chars"), _PLACE))
-    texts, near = texts.select(*_PLACE, "line"), []
+    """Of stored pairs (`number`, `chars`, `earlier`), the number and place of each line that is near the earlier."""
     verify = partial(_verify_pairs, max_edits=max_edits, percent=percent)
-    for is_in_part in _parts(sized.agg(F.sum("chars")).first()[0], at_once):
-        part = sized.where(is_in_part(F.col("own")))
-        with_earlier = lookup(part, texts, _PLACE).select("own.first.*", F.col("line").alias("earlier"))
-        both = with_earlier.repartition(shuffle_partitions(lines.sparkSession), *_PLACE).join(texts, _PLACE)
-        near.append(materialize(both.mapInArrow(verify, _PLACE_SCHEMA)))
+    with scratch_step(lines.sparkSession) as keep:
+        wanted = pairs.select(F.explode(F.array("number", "earlier")).alias("number")).distinct()
+        texts, near = _stored(_maybe_named(lines, wanted).join(wanted, "number")), []
+        earlier_texts = texts.selectExpr("number AS earlier", "line")
+        for is_in_part in _parts(pairs.agg(F.sum("chars")).first()[0], at_once):
+            part = pairs.where(is_in_part(F.col("number"))).select("number", "earlier")
+            with_earlier = lookup(part, earlier_texts, "earlier").selectExpr("number", "line AS earlier")
+            both = with_earlier.repartition(shuffle_partitions(lines.sparkSession), "number").join(texts, "number")
+            both = both.select("number", "first.*", "line", "earlier")
+            near.append(keep(_compact(both.mapInArrow(verify, f"number long, {_PLACE_SCHEMA}").distinct())))
     return union_all(near)
 
 
@@ -367,7 +404,7 @@ def _verify_pairs(batches: Iterable[pa.RecordBatch], max_edits: int, percent: in
         for start, end in arrays.cuts(pc.binary_length(batch["line"]).to_numpy(), 4 * arrays.SLICE_BYTES):
             some, rows = batch[start:end], np.arange(end - start)
             test = EditTest(pa.concat_arrays([some["line"], some["earlier"]]), max_edits, percent)
-            yield some.select(_PLACE).take(test.near(rows, rows + len(some)))
+            yield some.select(["number", *_PLACE]).take(test.near(rows, rows + len(some)))
 
 
 def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
@@ -376,37 +413,44 @@ def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
     Buckets of the same long lines get the same number. If others do by chance, more lines meet, never fewer.
     A bucket `is_cloud` if so many of its lines are settled that the others will look like them too.
     """
-    known = settled.select(F.struct(*_PLACE).alias("first"), F.lit(True).alias("is_settled"))
-    marked = materialize(entries.drop("keys").join(known, "first", "left").fillna({"is_settled": False}))
+    known = settled.select("number", F.lit(True).alias("is_settled"))
+    marked = _stored(entries.drop("keys", "chars").join(known, "number", "left").fillna({"is_settled": False}))
     buckets = marked.groupBy("bucket").agg(
         F.min("first").alias("earliest"),
         F.max(F.when(~F.col("is_settled"), F.col("first"))).alias("last_open"),
-        F.bit_xor("digest").bitwiseOR(_LONG).alias("members"),
+        F.bit_xor(F.xxhash64("number")).bitwiseOR(_LONG).alias("members"),
         F.max("is_segment").alias("has_segment"),
         F.expr(f"count_if(is_settled) > greatest({_CROWD}, count(*) / 4) AS is_cloud"),
     )
-    buckets = materialize(buckets.where("has_segment AND last_open > earliest").drop("earliest", "has_segment"))
+    buckets = _stored(buckets.where("has_segment AND last_open > earliest").drop("earliest", "has_segment"))
     needed = lookup(marked, buckets, "bucket").where(F.col("first") <= F.col("last_open"))
     return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(*marked.columns, "is_cloud")
 
 
+def _once_per_line(entries: DataFrame) -> DataFrame:
+    by_line = entries.repartition("number").groupBy("number", "bucket")
+    return by_line.agg(F.max("is_segment").alias("is_segment"), F.min("is_settled").alias("is_settled"))
+
+
 def _by_line(entries: DataFrame) -> DataFrame:
     """The entries' lines, each with its `keys`, one for every bucket."""
-    by_line = entries.repartition("digest").groupBy("digest", "first", "bucket")
-    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.min("is_settled").alias("is_settled"))
     keys = F.collect_list(F.struct("bucket", "is_segment", "is_settled")).alias("keys")
-    return once.groupBy("digest", "first").agg(keys)
+    return _once_per_line(entries).groupBy("number").agg(keys)
 
 
 def _alike(
-    lines: DataFrame, entries: DataFrame, slice_rows: int, at_once: int, max_edits: int, percent: int
+    lines: DataFrame, small: DataFrame, others: DataFrame, slice_rows: int, at_once: int, max_edits: int, percent: int
 ) -> DataFrame:
-    """The `alike_in_buckets` rows for the entries' lines."""
-    profile = F.arrow_udf(profiles_of, "binary")("line").alias("profile")
-    profiled = materialize(_fetched(lines, _by_line(entries), "chars", profile))
-    parts = (_under_keys(profiled, is_in_part) for is_in_part in _parts(entries.count() * PROFILE_BYTES, at_once))
-    found = (alike_in_buckets(part, _PLACE, slice_rows, _CROWD, max_edits, percent) for part in parts)
-    return union_all([materialize(rows.distinct()) for rows in found]).distinct()
+    """The `alike_in_buckets` rows of profiled lines, for the entries of `small` buckets and of `others`."""
+    small = small.select("bucket", "number", "is_segment", F.lit(False).alias("is_settled"))
+    entries, found = small.union(others.select(small.columns)), []
+    sample = entries.where(uniform(0, "number") < 1 / _LINES_PER_COUNTED).select("bucket", "number").distinct()
+    for is_in_part in _parts(sample.count() * _LINES_PER_COUNTED * PROFILE_BYTES, at_once):
+        part, may_be_large = (_once_per_line(rows.where(is_in_part(F.col("bucket")))) for rows in (entries, others))
+        members = part.join(lines, "number")
+        alike = alike_in_buckets(members, _PLACE, slice_rows, _CROWD, max_edits, percent, may_be_large)
+        found.append(_stored(alike.distinct()))
+    return union_all(found)
 
 
 def _undecided(entries: DataFrame, crowded: DataFrame, settled: DataFrame) -> DataFrame:
@@ -415,13 +459,13 @@ def _undecided(entries: DataFrame, crowded: DataFrame, settled: DataFrame) -> Da
     The buckets of long lines that begin with the same line become one, since most of their lines are the same.
     """
     long = entries.where("bucket < 0")
-    in_clouds = long.where("is_cloud AND NOT is_settled").select("bucket", "first.*")
-    unsure = crowded.select("bucket", "own.first.*").union(in_clouds).join(settled, _PLACE, "left_anti").distinct()
-    unsure = materialize(unsure.select("bucket", F.struct(*_PLACE).alias("first"), F.lit(True).alias("is_open")))
-    last = materialize(unsure.groupBy("bucket").agg(F.max("first").alias("last_open")))
+    in_crowds = long.join(crowded.select("bucket", "number"), ["bucket", "number"], "left_semi")
+    unsure = in_crowds.unionByName(long.where("is_cloud AND NOT is_settled")).join(settled, "number", "left_anti")
+    unsure = _stored(unsure.select("bucket", "first", F.lit(True).alias("is_open")).distinct())
+    last = _stored(unsure.groupBy("bucket").agg(F.max("first").alias("last_open")))
     members = lookup(long, last, "bucket").where("first <= last_open").join(unsure, ["bucket", "first"], "left")
-    members = materialize(members.select("bucket", "digest", "first", F.isnull("is_open").alias("is_settled")))
-    merged = materialize(members.groupBy("bucket").agg(F.xxhash64(F.min("first")).bitwiseOR(_LONG).alias("merged")))
+    members = _stored(members.select("bucket", "number", "first", F.isnull("is_open").alias("is_settled")))
+    merged = _stored(members.groupBy("bucket").agg(F.xxhash64(F.min("first")).bitwiseOR(_LONG).alias("merged")))
     # Within such a bucket, an open line meets all others.
     roles = {"bucket": F.col("merged"), "is_segment": ~F.col("is_settled")}
     members = lookup(members, merged, "bucket").withColumns(roles).drop("merged")
@@ -430,7 +474,6 @@ def _undecided(entries: DataFrame, crowded: DataFrame, settled: DataFrame) -> Da
 
 def _near_in_buckets(lines: DataFrame, slice_rows: int, at_once: int, max_edits: int, percent: int) -> list[DataFrame]:
     """The places of the lines that are near an earlier one with which they share one of their `keys`."""
-    lines = lines.select(*_PLACE, "line", "keys")
     short = _once_per_bucket(_under_keys(lines, lambda bucket: bucket >= 0))
     short = _with_hot_buckets_divided(short, max_edits, slice_rows).withColumn("is_settled", F.lit(False))
     long = lines.withColumn("keys", F.filter("keys", lambda key: key["bucket"] < 0))
@@ -438,12 +481,12 @@ def _near_in_buckets(lines: DataFrame, slice_rows: int, at_once: int, max_edits:
     near = []
     for is_in_part in _parts(sizes.agg(F.sum("chars")).first()[0], at_once):
         part = _under_keys(long, is_in_part).unionByName(short.where(is_in_part(F.col("bucket"))))
-        near.append(materialize(_near_repeats(part, slice_rows, max_edits, percent)))
+        near.append(_stored(_near_repeats(part, slice_rows, max_edits, percent).distinct()))
     return near
 
 
 def _once_per_bucket(entries: DataFrame) -> DataFrame:
-    return materialize(entries.groupBy("bucket", *_PLACE, "line").agg(F.max("is_segment").alias("is_segment")))
+    return _stored(entries.groupBy("bucket", *_PLACE, "line").agg(F.max("is_segment").alias("is_segment")))
 
 
 def _with_hot_buckets_divided(entries: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
@@ -499,14 +542,15 @@ def _verify(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) ->
 
 def _per_document(exact: DataFrame, near: DataFrame) -> DataFrame:
     repeats = exact.withColumn("is_near", F.lit(False)).unionByName(near.withColumn("is_near", F.lit(True)))
-    return repeats.groupBy(*_DOCUMENT).agg(
+    return repeats.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(
         F.expr("sort_array(collect_set(line_no)) AS removed"),
         F.expr("size(collect_set(line_no) FILTER (WHERE is_near)) AS n_near"),
     )
 
 
 def _cleaned(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    joined = packed(docs, **_document_key()).join(removals, _DOCUMENT, "left")
+    # The removals are far smaller than the texts, which a merge join would hold in memory to sort them.
+    joined = packed(docs, **_document_key()).join(removals.hint("shuffle_hash"), _DOCUMENT, "left")
     split = joined.withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
     kept = let("own", "lines", "transform(array_except(sequence(0, size(own) - 1), removed), number -> own[number])")
     removed, n_near = F.coalesce("removed", F.array()), F.coalesce("n_near", F.lit(0)).cast("long")

@@ -55,23 +55,26 @@ class ProfileTest:
 
 
 def alike_in_buckets(
-    members: DataFrame, place: Sequence[str], slice_rows: int, crowd: int, limit: int, percent: int
+    members: DataFrame,
+    place: Sequence[str],
+    slice_rows: int,
+    crowd: int,
+    limit: int,
+    percent: int,
+    may_be_large: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair unsettled lines, as `own`, with each `earlier` line of a bucket whose profile allows them to be near.
+    """Pair unsettled lines (`number`, `chars`) with each `earlier` number of a bucket whose profile may be near.
 
     Where a tile has more than `crowd` of those, the line gets one row that names the `bucket` instead,
     in which it has yet to meet all others. Besides their `place`, members have the columns `bucket`,
-    `is_segment`, `is_settled`, `digest`, `chars` and `profile`.
+    `is_segment`, `is_settled`, `number`, `chars` and `profile`. For `may_be_large`, see `in_tiles`.
     """
-    line = f"struct<first: {members.select(*place).schema.simpleString()}, digest: long>"
-    tiles = in_tiles(members, place, _PROFILES_PER_LINE * slice_rows, is_host="is_segment")
-    compare = partial(_compare, place=place, crowd=crowd, limit=limit, percent=percent)
-    return tiles.mapInArrow(compare, f"own {line}, earlier {line}, bucket long")
+    tiles = in_tiles(members, place, _PROFILES_PER_LINE * slice_rows, is_host="is_segment", may_be_large=may_be_large)
+    compare = partial(_compare, crowd=crowd, limit=limit, percent=percent)
+    return tiles.drop(*place).mapInArrow(compare, "number long, chars int, earlier long, bucket long")
 
 
-def _compare(
-    batches: Iterable[pa.RecordBatch], place: Sequence[str], crowd: int, limit: int, percent: int
-) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterable[pa.RecordBatch], crowd: int, limit: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_tiles(batches):
         test = ProfileTest(batch["profile"], batch["chars"].to_numpy(), limit, percent)
         is_segment, is_settled = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_segment", "is_settled"))
@@ -84,7 +87,7 @@ def _compare(
             pairs.append(alike[:, ~is_done[alike[0]]])
         pairs = np.concatenate(pairs, axis=1)
         (later, earlier), crowded = pairs[:, ~is_done[pairs[0]]], np.flatnonzero(partners > crowd)
-        own = pa.StructArray.from_arrays([batch.select(place).to_struct_array(), batch["digest"]], ["first", "digest"])
-        names, nobody = ["own", "earlier", "bucket"], pa.nulls(len(crowded), own.type)
-        yield pa.record_batch([own.take(later), own.take(earlier), pa.nulls(len(later), pa.int64())], names)
-        yield pa.record_batch([own.take(crowded), nobody, batch["bucket"].take(crowded)], names)
+        own, names = batch.select(["number", "chars"]), ["number", "chars", "earlier", "bucket"]
+        no_bucket, nobody = (pa.nulls(len(rows), pa.int64()) for rows in (later, crowded))
+        yield pa.record_batch([*own.take(later).columns, batch["number"].take(earlier), no_bucket], names)
+        yield pa.record_batch([*own.take(crowded).columns, nobody, batch["bucket"].take(crowded)], names)

@@ -24,14 +24,20 @@ _STRIDE = 2**31 - 1
 
 
 def in_tiles(
-    rows: DataFrame, key: Sequence[str], slice_rows: int, weight: str = "1", is_host: str = "true"
+    rows: DataFrame,
+    key: Sequence[str],
+    slice_rows: int,
+    weight: str = "1",
+    is_host: str = "true",
+    may_be_large: DataFrame | None = None,
 ) -> DataFrame:
     """Partition rows, which have a long `bucket`, by tile, and sort each tile by the rows' unique key.
 
     `weight` is SQL for the number of rows that a large row counts as. `is_host` is SQL for whether a
     row must meet all others; those that need not, the guests, get slices that meet only the hosts'.
+    If some buckets are known to be small, `may_be_large` has the rows of the others, and only those are counted.
     """
-    sizes = rows.groupBy("bucket").agg(
+    sizes = (rows if may_be_large is None else may_be_large).groupBy("bucket").agg(
         F.expr(f"sum({weight}) AS total"), F.expr(f"sum(if({is_host}, {weight}, 0)) AS hosts")
     )
     large = sizes.where(F.col("total") > slice_rows).selectExpr(
