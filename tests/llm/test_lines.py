@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
-from tillstone.llm import jobs, lines
+from tillstone.llm import grams, jobs, lines
 from tillstone.llm.edit_distance import EditTest
 from tillstone.llm.grams import CONTEXT_BITS, gram_keys, gram_keys_in_context, shortest_line
 from tillstone.llm.lines import dedup_lines
@@ -212,6 +212,66 @@ def test_lines_that_share_only_a_phrase_do_not_meet(spark, monkeypatch):
     assert met[0] < len(texts) / 10
 
 
+def test_lines_with_one_passage_at_different_places_do_not_meet(spark, monkeypatch):
+    generator, met, placed = random.Random(13), [], lines._placed
+
+    def counted(shared, originals):
+        met.append(shared.count())
+        return placed(shared, originals)
+
+    def letters(count):
+        return "".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    monkeypatch.setattr(lines, "_placed", counted)
+    # Made up for the test: moving a passage by 12 characters takes 24 edits, and these lines are allowed 15.
+    passages = [letters(200) for _ in range(100)]
+    texts = [letters(before) + passage + letters(100 - before) for passage in passages for before in (40, 52)]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("n_near > 0").isEmpty()
+    assert met == [0]
+
+
+@pytest.mark.parametrize(("max_edits", "percent"), [(2, 5), (0, 5), (30, 1), (3, 12), (0, 25)])
+def test_margins_agree_however_far_the_edits_move_a_segment(max_edits, percent):
+    generator = random.Random(percent)
+    for _ in range(300):
+        length = shortest_line(max_edits, percent) + generator.randrange(generator.choice([30, 400]))
+        line, edits = "".join(generator.choices("abcdefghijklmnopé😀", k=length)), length * percent // (100 - percent)
+        before = generator.choice([0, edits, generator.randint(0, edits)])
+        pair = pa.array([line, "#" * before + line + "#" * (edits - before)])
+        rows, keys, is_segment, contexts, is_probe, margins = grams.gram_keys_with_margins(pair, max_edits, percent)
+        one, other = np.nonzero((keys[:, None] == keys) & (rows[:, None] != rows) & is_probe[:, None] & is_segment)
+        is_alike = np.bitwise_count(contexts[one] ^ contexts[other]) <= CONTEXT_BITS
+        assert (is_alike & grams.margins_agree(margins[one], margins[other])).any()
+
+
+def test_only_lines_that_may_have_a_copy_are_grouped_with_their_text(spark, monkeypatch):
+    generator, grouped, frame = random.Random(14), [], type(spark.range(0))
+    group_by = frame.groupBy
+
+    def counted(self, *columns):
+        if "line" in self.columns and "digest_2" in map(str, columns):
+            grouped.append(self.count())
+        return group_by(self, *columns)
+
+    monkeypatch.setattr(frame, "groupBy", counted)
+    texts = [prose(generator, 40) for _ in range(200)]
+    cleaned = dedup_lines(documents(spark, enumerate(texts + texts[:5])))
+    assert_rows(cleaned.select("doc_id", "n_exact"), [(number, number // 200) for number in range(205)])
+    assert grouped == [10]
+
+
+def test_lines_mistaken_for_copies_and_crowds_in_one_text_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr("tillstone.llm.frames._BITMAP_WORDS", 1)
+    generator = random.Random(15)
+    # Made up for the test: variants of two lines with typing errors, some of which come twice.
+    stock = [prose(generator, words) for words in (25, 40)]
+    variants = [misspelt(generator, line, generator.randrange(len(line) // 15)) for line in stock * 50]
+    rows = [(2, "\n".join(variants[50:])), (1, "\n".join(variants[:80]))]
+    expected = brute_force(rows)
+    assert all(row[3] and row[4] for row in expected)
+    assert_rows(answers(dedup_lines(documents(spark, rows), slice_rows=16)), expected)
+
+
 def test_working_tables_do_not_stay_on_disk(spark):
     generator, scratch = random.Random(8), Path(urlparse(scratch_folder(spark)).path).parent
     before, originals = set(scratch.rglob("*.parquet")), [prose(generator, 300) for _ in range(200)]

@@ -6,6 +6,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillstone.llm import arrays
 
@@ -13,6 +14,7 @@ from tillstone.llm import arrays
 _SHARED_COLUMNS = 16
 _CHARACTERS_AT_ONCE = 2**20
 _DIAGONALS_AT_ONCE = 2**16
+_WIDEST_WINDOW = 2**12
 _GRAM_WIDTH = 4
 _GRAM_HASH_BITS = 12
 # Lines of more characters hold most of their language's n-grams, and are told apart by wider blocks.
@@ -29,7 +31,9 @@ class EditTest:
 
     def __init__(self, lines: pa.Array, limit: int, percent: int = 0):
         slices = [arrays.code_points(some) for some in arrays.text_slices(lines)]
-        self._codes = np.concatenate([codes for codes, _ in slices])
+        padding = np.zeros(_WIDEST_WINDOW, np.uint32)
+        padded = np.concatenate([padding, *(codes for codes, _ in slices), padding])
+        self._codes, self._windows = padded[_WIDEST_WINDOW:-_WIDEST_WINDOW], sliding_window_view(padded, _WIDEST_WINDOW)
         self._lengths = np.concatenate([np.diff(offsets) for _, offsets in slices])
         self._starts = arrays.offsets_of(self._lengths)
         self._limit, self._percent = limit, percent
@@ -111,7 +115,8 @@ class EditTest:
             counts = np.maximum(self._lengths[start:end] - _GRAM_WIDTH + 1, 0)
             hashes = hashes[arrays.ranges(self._starts[start:end] - self._starts[start], counts)]
             has_gram = np.zeros((end - start, 2**_GRAM_HASH_BITS), bool)
-            has_gram[np.repeat(np.arange(end - start), counts), hashes >> (32 - _GRAM_HASH_BITS)] = True
+            row_starts = np.repeat(np.arange(end - start) << _GRAM_HASH_BITS, counts)
+            has_gram.ravel()[row_starts + (hashes >> (32 - _GRAM_HASH_BITS))] = True
             bitmaps.append(np.packbits(has_gram, axis=1).view(np.uint64))
         return np.concatenate(bitmaps)
 
@@ -165,13 +170,17 @@ class EditTest:
 
     def _equal_run(self, one: np.ndarray, other: np.ndarray, at_most: np.ndarray, direction: int) -> np.ndarray:
         """How many characters are equal from each two positions on, found in windows that keep doubling."""
-        run, pairs, width = np.zeros(len(one), np.int64), np.arange(len(one)), 8
+        run, pairs = np.zeros(len(one), np.int64), np.arange(len(one))
+        # For a few pairs, a wide window costs no more than a narrow one.
+        width = 16 + _WIDEST_WINDOW // (len(pairs) + 1)
         while len(pairs):
-            width = min(2 * width, _CHARACTERS_AT_ONCE // len(pairs) + 1)
-            steps = direction * (run[pairs[0]] + np.arange(width))
-            differs = self._at(one[pairs, None] + steps) != self._at(other[pairs, None] + steps)
-            has_ended = differs.any(axis=1)
-            run[pairs] += np.where(has_ended, differs.argmax(axis=1), width)
+            width, passed = min(2 * width, _CHARACTERS_AT_ONCE // len(pairs) + 1, _WIDEST_WINDOW), run[pairs[0]]
+            shift = _WIDEST_WINDOW + (passed if direction > 0 else 1 - passed - width)
+            own, theirs = (self._windows[(at[pairs] + shift) % len(self._windows), :width] for at in (one, other))
+            differs = (own != theirs)[:, ::direction]
+            first = differs.argmax(axis=1)
+            has_ended = (first > 0) | differs[:, 0]
+            run[pairs] += np.where(has_ended, first, width)
             pairs = pairs[~has_ended & (run[pairs] < at_most[pairs])]
         return np.minimum(run, at_most)
 

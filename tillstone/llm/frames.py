@@ -32,9 +32,18 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Without shuffling them, keep the rows whose `key`, a long hash, is in `wanted`, and as few others as possible."""
+    return _against_bitmap(rows, wanted, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `maybe_among` leaves out."""
+    return _against_bitmap(rows, wanted, key, "left_anti")
+
+
+def _against_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word_no, bit = f"pmod(shiftright({key}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({key} & 63))"
     bitmap = wanted.groupBy(F.expr(word_no).alias("word_no")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (bits & {bit}) != 0"), "left_semi")
+    return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (bits & {bit}) != 0"), how)
 
 
 def bounded_sample(rows: DataFrame, key: str, bound: int, seed: int) -> DataFrame:

@@ -10,8 +10,13 @@ is missed (the prefix filter of Xiao, Wang and Lin, "Ed-Join", 2008), and keys g
 With fewer edits than segments, there is even an intact segment after which the text up to the end
 of the next one holds at most one edit (Qin and Xiao, "Pigeonring", 2018). So a shared key counts only
 if its context, one more width of text, is that close too.
+
+The texts before an intact segment differ by at least as many edits as they do in length, and so do
+those after it. So the key's two margins, its distances from the ends of the line, must also agree.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -24,6 +29,9 @@ CONTEXT_BITS = 4
 # The lengths at which classes begin, each a quarter above the one before.
 _CLASSES = np.unique([5**step // 4**step for step in range(100)])
 _ZONES_PER_LINE = 4
+_ZONE_SCALES = (_ZONES_PER_LINE << 32) // _CLASSES
+# Margins are measured in steps, of which this many make up the most edits that a length class allows.
+_MARGIN_STEPS = 32
 
 
 def shortest_line(max_edits: int, percent: int) -> int:
@@ -43,6 +51,11 @@ def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple
     A key stands for the characters, the length class of the probing line, and the zone of that line
     in which they stand. A segment has a key for every class and zone that edits can take it to.
     """
+    return gram_keys_with_margins(lines, max_edits, percent)[:5]
+
+
+def gram_keys_with_margins(lines: pa.Array, max_edits: int, percent: int) -> tuple[np.ndarray, ...]:
+    """`gram_keys_in_context`, and each key's margins, a byte each. At that same segment, `margins_agree`."""
     codes, offsets = arrays.code_points(lines)
     lengths, shortest = np.diff(offsets), shortest_line(max_edits, percent)
     # The percentage is of the longer line, which may be the other one.
@@ -54,9 +67,10 @@ def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple
     rows, starts, is_segment = _chosen_grams(_ranks(windows, reach), offsets, edits + 1, width)
 
     hashes = arrays.scrambled(windows[starts].astype(np.uint64) << 32 | windows[2 * reach :][starts])
-    ends = np.minimum(starts + 2 * width, offsets[1:][rows])
-    contexts = arrays.parities_between(arrays.pair_hashes(codes, offsets, 5), starts + width, ends)
     positions, own_classes = starts - offsets[rows], _class_of(lengths)[rows]
+    rests = lengths[rows] - positions
+    ends = starts + np.minimum(rests, 2 * width)
+    contexts = arrays.parities_between(arrays.pair_hashes(codes, offsets, 5), starts + width, ends)
     own_places = _zone_of(positions, own_classes) * len(_CLASSES) + own_classes
 
     moved = np.flatnonzero(is_segment)
@@ -64,13 +78,30 @@ def gram_keys_in_context(lines: pa.Array, max_edits: int, percent: int) -> tuple
     moved = moved[copies]
     at, shift = positions[moved], edits[rows[moved]]
     copies, zones = _each_between(_zone_of(np.maximum(at - shift, 0), classes), _zone_of(at + shift, classes))
-    moved, places = moved[copies], zones * len(_CLASSES) + classes[copies]
+    moved, classes = moved[copies], classes[copies]
+    places = zones * len(_CLASSES) + classes
     elsewhere = np.flatnonzero(places != own_places[moved])
-    moved, places = moved[elsewhere], np.r_[own_places, places[elsewhere]]
+    moved, classes, places = moved[elsewhere], classes[elsewhere], np.concatenate([own_places, places[elsewhere]])
 
-    rows, hashes, is_segment, contexts = (np.r_[own, own[moved]] for own in (rows, hashes, is_segment, contexts))
+    own_margins = _margins(positions, rests, own_classes, percent)
+    margins = np.concatenate([own_margins, _margins(positions[moved], rests[moved], classes, percent)])
+    facts = rows, hashes, is_segment, contexts
+    rows, hashes, is_segment, contexts = (np.concatenate([own, own[moved]]) for own in facts)
     keys = arrays.scrambled(hashes + places.view(np.uint64))
-    return rows, keys.view(np.int64), is_segment, contexts, np.arange(len(rows)) < len(starts)
+    return rows, keys.view(np.int64), is_segment, contexts, np.arange(len(rows)) < len(starts), margins
+
+
+def margins_agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For pairs of margins of one key, whether the edits allowed can make up for both differences."""
+    # Bytes wrap around, which only makes a difference smaller. Rounding adds less than a step on either side.
+    steps = np.abs(one.view(np.int8) - other.view(np.int8), dtype=np.int16)
+    return steps[::2] + steps[1::2] <= _MARGIN_STEPS + 1
+
+
+def _margins(before: np.ndarray, after: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
+    most_edits = (_CLASSES[1:] - 1) * percent // (100 - percent)
+    scales = ((_MARGIN_STEPS << 32) // np.maximum(most_edits, 1))[classes]
+    return (before * scales >> 32).astype(np.uint16) << 8 | (after * scales >> 32).astype(np.uint8)
 
 
 def _ranks(windows: np.ndarray, reach: int) -> np.ndarray:
@@ -108,19 +139,24 @@ def _disjoint(
     starts: np.ndarray, firsts: np.ndarray, ends: np.ndarray, needed: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Take up to `needed` disjoint grams of each line from the left. Returns which, and which lines have enough."""
-    following = np.arange(1, len(starts) + 1)
+    overlapping, narrow = np.zeros(len(starts), np.uint8), starts.astype(np.int32)
     for step in range(1, width):
-        if not (overlaps := starts[step:] - starts[:-step] < width).any():
+        if not (overlaps := narrow[step:] - narrow[:-step] < width).any():
             break
-        following[:-step] += overlaps
-    is_taken, at, last, wanted, taken = np.zeros(len(starts), bool), firsts, ends, needed, 0
-    while len(at):
-        if not (goes_on := (at < last) & (taken < wanted)).all():
-            at, last, wanted = at[goes_on], last[goes_on], wanted[goes_on]
-        is_taken[at] = True
-        at, taken = following[at], taken + 1
-    taken_before = arrays.offsets_of(is_taken)
-    return is_taken, taken_before[ends] - taken_before[firsts] == needed
+        overlapping[:-step] += overlaps
+    following = np.arange(1, len(starts) + 1) + overlapping
+    is_taken, at, missing, rows = np.zeros(len(starts), bool), firsts.copy(), needed.copy(), np.arange(len(needed))
+    while len(rows := rows[(at[rows] < ends[rows]) & (missing[rows] > 0)]):
+        # All lines walk as far as they need on average. What one passes beyond its end or its need is not taken.
+        walk = np.empty((missing[rows].sum() // len(rows) + 2, len(rows)), np.int64)
+        walk[0] = at[rows]
+        for here, there in pairwise(walk):
+            following.take(here, out=there, mode="clip")
+        at[rows], walk = walk[-1], walk[:-1]
+        is_due = (walk < ends[rows]) & (np.arange(len(walk))[:, None] < missing[rows])
+        is_taken[walk[is_due]] = True
+        missing[rows] -= is_due.sum(axis=0)
+    return is_taken, missing == 0
 
 
 def _class_of(lengths: np.ndarray) -> np.ndarray:
@@ -128,7 +164,7 @@ def _class_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def _zone_of(positions: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return positions * _ZONES_PER_LINE // _CLASSES[classes]
+    return positions * _ZONE_SCALES[classes] >> 32
 
 
 def _each_between(lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

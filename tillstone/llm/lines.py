@@ -5,11 +5,12 @@ more than there are edits, a line keeps one of them intact, so only lines that s
 can be near. Short lines take their keys from `segments`, and long ones, which are allowed more edits,
 from `grams`. The join takes two steps, since nearly all keys are unique:
 
-1. The keys of the distinct lines are shuffled, packed in arrays, each with a sketch of its context.
-2. Only lines that share a key in a like context meet, and are verified by edit distance.
+1. The keys of the distinct lines are shuffled, packed in arrays, each with a sketch of its context
+   and its margins, which say where in its line it stands.
+2. Only lines that share a key in a like context and with like margins meet, and are verified by edit distance.
 
-The larger a corpus, the more of its keys are shared by chance. The contexts keep those out of the
-second step, and never part two lines that are near.
+The larger a corpus, the more of its keys are shared by chance. Contexts and margins keep those out of
+the second step, and never part two lines that are near.
 
 A long line shares many keys with its near copy, and some with every line that has a passage in common
 with it. Its text is not sent to each of those buckets. Keys that the same lines share become one, and in
@@ -35,8 +36,8 @@ from tillstone.functions.hashing import uniform
 from tillstone.functions.sqltext import let
 from tillstone.llm import arrays
 from tillstone.llm.edit_distance import EditTest
-from tillstone.llm.frames import maybe_among, packed, unpacked, whole_text, wide_digest
-from tillstone.llm.grams import CONTEXT_BITS, gram_keys_in_context, shortest_line
+from tillstone.llm.frames import maybe_among, packed, surely_not_among, unpacked, whole_text, wide_digest
+from tillstone.llm.grams import CONTEXT_BITS, gram_keys_with_margins, margins_agree, shortest_line
 from tillstone.llm.profiles import PROFILE_BYTES, alike_in_buckets, profiles_of
 from tillstone.llm.segments import keys_at_cuts, substring_keys, telling_cuts
 from tillstone.llm.tiles import in_tiles, meeting_rows, whole_tiles
@@ -44,7 +45,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.relational import union_all
 from tillstone.runtime.scratch import materialize, materialize_alone, scratch_step
 from tillstone.runtime.session import prompt_shuffle_cleanup
-from tillstone.runtime.sizing import shuffle_partitions, task_count
+from tillstone.runtime.sizing import shuffle_partitions, task_count, use_all_cores
 
 # A line's place, in the order that decides which is earlier. `content` tells apart texts that share an id.
 _DOCUMENT = ["doc", "content"]
@@ -55,12 +56,14 @@ _DIGEST = ["digest", "digest_2"]
 # Lines are numbered in blocks. A parcel names the block, and an entry's `mark` the line and the roles of its key.
 _BLOCK_BITS = 14
 _SEGMENT, _PROBE = 1, 2
-_ENTRY = np.dtype([("tag", "<u4"), ("context", "<u4"), ("mark", "<u2")])
-_PARCEL_SCHEMA = "route long, bin long, block long, is_hot boolean, entries binary"
+_ENTRY = np.dtype([("context", "<u4"), ("margins", "<u2"), ("mark", "<u2")])
+_PARCEL_SCHEMA = "route long, bin long, block long, is_hot boolean, tags binary, entries binary"
 # The sign bit of a bucket is set for the keys of long lines.
 _LONG = -(2**63)
 # The keys of about this many characters are packed, and later matched, by one task at a time.
 _CHARS_PER_BIN = 2**22
+# The working arrays for this many characters fit into a processor's cache.
+_CHARS_KEYED_AT_ONCE = 2**17
 # A key with more entries than this where it is packed, or where it is matched, goes on whatever its contexts.
 _HOT_WHEN_PACKED = 16
 _HOT_WHEN_MATCHED = 4096
@@ -77,6 +80,10 @@ _WEIGHT = "octet_length(line) DIV 8192 + 1"
 _SAMPLED_LINES = 512
 # To choose the number of passes in which profiles are shuffled, the buckets of one line in this many are counted.
 _LINES_PER_COUNTED = 32
+# Working tables hold texts and hashes of which few are equal, so a dictionary is no help.
+_STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+# Lines that may have a copy are numbered anew once they are distinct, beyond the numbers of all others.
+_RENUMBERED_FROM = 2**62
 
 
 def dedup_lines(
@@ -113,34 +120,36 @@ def dedup_lines(
 def _screened(
     lines: DataFrame, min_chars: int, slice_rows: int, max_edits: int, percent: int
 ) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """Decide all that needs the stored copy of the distinct lines, which is freed afterwards.
+    """Decide all that needs the stored copy of the lines, which is freed afterwards.
 
     Returns the places of the exact repeats and of the near ones found so far, the lines that must
     still meet in full, and the number of characters to shuffle at a time.
     """
     step, limits = partial(materialize_alone, lines.sparkSession), {"max_edits": max_edits, "percent": percent}
     with scratch_step(lines.sparkSession) as keep:
-        originals = materialize(_originals(lines), compression="zstd")
+        originals, exact = _originals_and_repeats(lines)
         compared = originals.where(F.col("chars") >= min_chars)
-        chars = compared.agg(F.sum("chars")).first()[0] or 0
+        lengths = _stored(compared.groupBy("chars").agg(F.sum("chars").alias("total")))
+        chars = lengths.agg(F.sum("total")).first()[0] or 0
         passes = _PASSES if chars > _CHARS_IN_ONE_PASS else 1
         at_once = max(chars // passes, _CHARS_IN_ONE_PASS, 1)
-        found = (_shared_keys(part, chars // passes, **limits) for part in _by_length(compared, passes, **limits))
-        shared = union_all([_stored(keys, 1 / passes) for keys in found])
+        parts, tasks = _by_length(compared, lengths, passes, **limits), task_count(compared, 1 / passes)
+        found = (_shared_keys(part, chars // passes, tasks, **limits) for part in parts)
+        shared = union_all([_stored(_counted(keys), 1 / passes) for keys in found])
 
-        texts = compared.select("number", "first", "chars", "line")
-        profiled = _stored(_profiled(_maybe_named(texts, shared)))
-        placed = _stored(_placed(shared, profiled).where("NOT is_small").drop("is_small"))
+        profiled = _stored(_profiled(_compact(_maybe_named(compared, shared), 1 / passes)))
+        texts = profiled.select("number", F.struct(*_PLACE).alias("first"), "chars", "line")
+        placed = _stored(_placed(shared, profiled))
         led = _near_pairs(texts, step(lambda: _compact(_likeliest_originals(placed))), at_once, **limits)
         entries = step(lambda: _compact(_still_open(placed, led)))
 
         small, others = shared.where("is_small"), entries.where("bucket < 0 AND NOT is_cloud")
-        alike = _alike(profiled, small, others, slice_rows, at_once, **limits)
+        alike = _alike(profiled.drop("line"), small, others, slice_rows, at_once, **limits)
         alike = _stored(alike.join(led, "number", "left_anti").distinct())
         paired = _near_pairs(texts, alike.where("earlier IS NOT NULL"), at_once, **limits)
         undecided = step(lambda: _compact(_by_line(_undecided(entries, alike.where("earlier IS NULL"), paired))))
         rest = _maybe_named(texts, undecided).join(undecided, "number").select("first.*", "line", "keys")
-        results = _exact_repeats(lines, originals), led.union(paired).select(_PLACE), rest
+        results = exact, led.union(paired).select(_PLACE), rest
         return *(keep(_compact(rows)) for rows in results), at_once
 
 
@@ -154,7 +163,7 @@ def _compact(rows: DataFrame, share: float = 1) -> DataFrame:
 
 
 def _stored(rows: DataFrame, share: float = 1) -> DataFrame:
-    return materialize(_compact(rows, share))
+    return materialize(_compact(rows, share), **_STORAGE)
 
 
 def _document_key() -> dict[str, Column]:
@@ -164,30 +173,37 @@ def _document_key() -> dict[str, Column]:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place and digest."""
     texts = docs.select(*(key.alias(name) for name, key in _document_key().items()), whole_text().alias("text"))
-    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = use_all_cores(texts).select(*_DOCUMENT, numbered)
     return lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "").select("*", *wide_digest("line"))
 
 
-def _originals(lines: DataFrame) -> DataFrame:
-    """Every distinct line, with its `first` place, its `uses`, its `chars` and a `number` of its own."""
-    distinct = lines.groupBy(*_DIGEST).agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"), F.first("line").alias("line")
-    )
-    return _compact(distinct).withColumns({"chars": F.length("line"), "number": F.monotonically_increasing_id()})
-
-
-def _exact_repeats(lines: DataFrame, originals: DataFrame) -> DataFrame:
-    repeated = _stored(originals.where("uses > 1").select(*_DIGEST, "first"))
-    places = _stored(maybe_among(lines.drop("line"), repeated, "digest"))
-    return lookup(places, repeated, _DIGEST).where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
-
+def _originals_and_repeats(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every distinct line, with a `number` of its own, its `first` place and its `chars`; and all later places.
 
-def _by_length(lines: DataFrame, parts: int, max_edits: int, percent: int) -> list[DataFrame]:
-    """Parts with about equally many characters. They overlap, so that any two near lines lie together in one."""
+    Digests are counted first, so that a line's text is shuffled only if it may have a copy.
+    """
+    lines = _compact(lines).withColumns({"chars": F.length("line"), "number": F.monotonically_increasing_id()})
+    lines, place = materialize(lines, **_STORAGE), F.struct(*_PLACE)
+    repeated = _stored(lines.groupBy("digest").count().where("count > 1").select("digest"))
+    single, copies = (choose(lines, repeated, "digest") for choose in (surely_not_among, maybe_among))
+    firsts = copies.groupBy(*_DIGEST, "chars").agg(F.min(place).alias("first"), F.first("line").alias("line"))
+    firsts = _compact(firsts).withColumn("number", F.monotonically_increasing_id() + _RENUMBERED_FROM)
+    firsts = materialize(firsts, **_STORAGE)
+    places = lookup(_stored(copies.select(*_DIGEST, *_PLACE)), firsts.select(*_DIGEST, "first"), _DIGEST)
+    originals = single.withColumn("first", place).drop(*_PLACE).unionByName(firsts).drop(*_DIGEST)
+    return originals, places.where(place != F.col("first")).select(_PLACE)
+
+
+def _by_length(lines: DataFrame, lengths: DataFrame, parts: int, max_edits: int, percent: int) -> list[DataFrame]:
+    """Parts with about equally many characters. They overlap, so that any two near lines lie together in one.
+
+    `lengths` has the `total` characters of the lines for each number of `chars`.
+    """
     if parts == 1:
         return [lines]
     shares = [number / parts for number in range(1, parts + 1)]
-    borders = lines.agg(F.percentile("chars", shares, F.col("chars").cast("long"))).first()[0]
+    borders = lengths.agg(F.percentile("chars", shares, F.col("total"))).first()[0]
     return [
         lines.where(F.col("chars").between(low - max(low * percent // 100, max_edits), high))
         for low, high in pairwise(sorted({0, *map(int, borders)}))
@@ -209,7 +225,7 @@ def _under_keys(lines: DataFrame, is_wanted: Callable[[Column], Column]) -> Data
     return lines.select("*", F.inline(F.filter("keys", lambda key: is_wanted(key["bucket"])))).drop("keys")
 
 
-def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) -> DataFrame:
+def _shared_keys(lines: DataFrame, chars: int, tasks: int, max_edits: int, percent: int) -> DataFrame:
     """The entries (`bucket`, `number`, `is_segment`) of keys that may be an intact segment of one line in another.
 
     A bucket `is_small` if its lines are long and known to be too few for a crowd.
@@ -217,33 +233,40 @@ def _shared_keys(lines: DataFrame, chars: int, max_edits: int, percent: int) ->
     bins = max(chars // _CHARS_PER_BIN, 4 * shuffle_partitions(lines.sparkSession))
     pack = partial(_pack_entries, max_edits=max_edits, percent=percent, bins=bins)
     # Where an entry goes depends on its batch. The lines are stored, so a task that is run again forms the same ones.
-    parcels = lines.select("number", "chars", "line").mapInArrow(pack, _PARCEL_SCHEMA)
+    parcels = lines.select("number", "chars", "line").coalesce(tasks).mapInArrow(pack, _PARCEL_SCHEMA)
 
     def keep_shared(some: pa.Table) -> pa.Table:
         return _keep_shared(some, max_edits)
 
     schema = "bucket long, number long, is_segment boolean, is_small boolean"
-    return parcels.groupBy("route").applyInArrow(keep_shared, schema)
+    return parcels.repartition(tasks, "route").groupBy("route").applyInArrow(keep_shared, schema)
+
+
+def _counted(entries: DataFrame) -> DataFrame:
+    """Equal entries as one, with the number of `keys` it stands for."""
+    same = entries.groupBy("bucket", "number", "is_small")
+    return same.agg(F.max("is_segment").alias("is_segment"), F.count("*").alias("keys"))
 
 
 def _keys(lines: pa.Array, lengths: np.ndarray, max_edits: int, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For every key its line, the key, its roles, and its context, which for a short line is all of it.
+    """For every key its line, the key, its roles, its context and its margins. A short line's context is all of it.
 
     A line that can be near both short and long ones has both kinds. The lowest bit of a long line's key is set.
     """
     long_from = shortest_line(max_edits, percent) if percent else np.inf
     by_length = np.argsort(lengths, kind="stable")
-    for start, end in arrays.cuts(lengths[by_length], arrays.SLICE_BYTES):
+    for start, end in arrays.cuts(lengths[by_length], _CHARS_KEYED_AT_ONCE):
         some = by_length[start:end]
         if len(short := some[lengths[some] <= long_from + max_edits]):
             texts = lines.take(short)
             keys, (codes, offsets) = substring_keys(texts, max_edits), arrays.code_points(texts)
             rows, key_no = np.indices(keys.shape).reshape(2, -1)
             contexts = arrays.parities_between(codes, offsets[:-1], offsets[1:])
-            yield short[rows], keys.ravel() & ~1, (key_no <= max_edits) | np.uint8(_PROBE), contexts[rows]
+            yield short[rows], keys.ravel() & ~1, (key_no <= max_edits) | np.uint8(_PROBE), contexts[rows], 0
         if len(long := some[lengths[some] >= long_from]):
-            rows, keys, is_segment, contexts, is_probe = gram_keys_in_context(lines.take(long), max_edits, percent)
-            yield long[rows], keys | 1, is_segment | is_probe * np.uint8(_PROBE), contexts
+            found = gram_keys_with_margins(lines.take(long), max_edits, percent)
+            rows, keys, is_segment, contexts, is_probe, margins = found
+            yield long[rows], keys | 1, is_segment | is_probe * np.uint8(_PROBE), contexts, margins
 
 
 def _pack_entries(
@@ -263,29 +286,33 @@ def _parcels(lines: pa.RecordBatch, max_edits: int, percent: int, bins: int) ->
     a route that depends on their lines, so a hot key does not fill a bin.
     """
     numbers, found = lines["number"].to_numpy(), _keys(lines["line"], lines["chars"].to_numpy(), max_edits, percent)
-    marks = (numbers << 2).astype(np.uint16)
-    marked = ((keys.view(np.uint64), marks[rows] | roles, contexts) for rows, keys, roles, contexts in found)
-    keys, marks, contexts = map(np.concatenate, zip(*marked))
+    marks, slices = (numbers << 2).astype(np.uint16), []
+    for rows, keys, roles, contexts, margins in found:
+        entries = np.empty(len(keys), _ENTRY)
+        entries["context"], entries["margins"], entries["mark"] = contexts, margins, marks[rows] | roles
+        slices.append((keys.view(np.uint64), entries.view(np.uint64)))
+    keys, entries = map(np.concatenate, zip(*slices))
     order = arrays.order_by_high_bits(keys)
-    keys, marks, contexts = keys[order], marks[order], contexts[order]
+    keys, entries = keys.take(order), entries.take(order)
     # A line that repeats itself has the same entry many times.
-    is_new = np.r_[True, (keys[1:] != keys[:-1]) | (marks[1:] != marks[:-1]) | (contexts[1:] != contexts[:-1])]
-    keys, entries = keys[is_new], np.empty(np.count_nonzero(is_new), _ENTRY)
-    entries["tag"], entries["context"], entries["mark"] = keys, contexts[is_new], marks[is_new]
+    is_new = np.r_[True, (keys[1:] != keys[:-1]) | (entries[1:] != entries[:-1])]
+    keys, entries = keys[is_new], entries[is_new]
+    lowest_keys = (np.arange(bins, dtype=np.uint64) << 32) // bins << 32
 
     def parcels(chosen: np.ndarray, is_hot: bool, detour: int = 0) -> Iterator[pa.RecordBatch]:
-        if len(chosen):
-            bin_of = ((keys[chosen] >> 32) * bins >> 32).view(np.int64)
-            offsets = arrays.run_offsets(bin_of)
-            own = bin_of[offsets[:-1]]
+        if len(sent := keys[chosen]):
+            offsets = np.r_[np.searchsorted(sent, lowest_keys), len(sent)]
+            own = np.flatnonzero(np.diff(offsets))
+            offsets = np.r_[offsets[own], len(sent)]
             facts = {"block": np.full(len(own), numbers[0] >> _BLOCK_BITS), "is_hot": np.full(len(own), is_hot)}
-            data = arrays.binary_array(entries.take(chosen).view(np.uint8), offsets * _ENTRY.itemsize)
-            yield pa.record_batch({"route": (own + detour) % bins, "bin": own, **facts, "entries": data})
+            for name, values in (("tags", sent.astype("<u4")), ("entries", entries[chosen])):
+                facts[name] = arrays.binary_array(values.view(np.uint8), offsets * values.itemsize)
+            yield pa.record_batch({"route": (own + detour) % bins, "bin": own, **facts})
 
     is_hot, run_begins = np.zeros(len(keys), bool), keys[_HOT_WHEN_PACKED:] == keys[:-_HOT_WHEN_PACKED]
     for step in range(_HOT_WHEN_PACKED + 1):
         is_hot[step : step + len(run_begins)] |= run_begins
-    yield from parcels(np.flatnonzero(~is_hot), False)
+    yield from parcels(~is_hot, False)
     if len(hot := np.flatnonzero(is_hot)):
         yield from parcels(hot[arrays.run_offsets(keys[hot])[:-1]], True)
         yield from parcels(hot, True, int(arrays.scrambled(numbers[:1].view(np.uint64))[0]) % bins)
@@ -299,7 +326,7 @@ def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
     data, offsets = arrays.flat_bytes(parcels["entries"].combine_chunks())
     entries, sizes = data.view(_ENTRY), np.diff(offsets) // _ENTRY.itemsize
     bins, blocks, is_hot = (parcels[name].to_numpy() for name in ("bin", "block", "is_hot"))
-    tags, is_hot = entries["tag"].copy(), np.repeat(is_hot, sizes)
+    tags, is_hot = arrays.flat_bytes(parcels["tags"].combine_chunks())[0].view("<u4"), np.repeat(is_hot, sizes)
     order = arrays.order_by_high_bits(tags.astype(np.uint64) << 32)
     is_same = np.diff(tags[order]) == 0
     order = order[np.flatnonzero(np.r_[is_same, False] | np.r_[False, is_same] | is_hot[order])]
@@ -307,7 +334,7 @@ def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
     entries, tags, is_hot = entries.take(order), tags[order].astype(np.int64), is_hot[order]
     parcel_of = np.repeat(np.arange(len(parcels), dtype=np.int32), sizes)[order]
     numbers = blocks[parcel_of] << _BLOCK_BITS | entries["mark"] >> 2
-    kept = np.flatnonzero(_has_match(entries, numbers, is_hot, max_edits))
+    kept = np.flatnonzero(_has_match(tags, entries, numbers, is_hot, max_edits))
     tags, numbers, is_small = tags[kept], numbers[kept], np.zeros(len(kept), bool)
     buckets = bins[parcel_of[kept]] << 31 | tags >> 1 | (tags & 1) * _LONG
     if len(kept):
@@ -320,12 +347,14 @@ def _keep_shared(parcels: pa.Table, max_edits: int) -> pa.Table:
     return pa.table({"bucket": buckets, "number": numbers, "is_segment": is_segment, "is_small": is_small})
 
 
-def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edits: int) -> np.ndarray:
-    """Which entries, sorted by tag, have a hot key, or share it with another line in a like context.
+def _has_match(
+    tags: np.ndarray, entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edits: int
+) -> np.ndarray:
+    """Which entries, sorted by tag, have a hot key, or share it with another line with like context and margins.
 
     One of the two must be a segment and the other a probe. An entry looks no further than its first match.
     """
-    offsets, contexts = arrays.run_offsets(entries["tag"]), entries["context"].copy()
+    offsets, contexts, margins = arrays.run_offsets(tags), entries["context"].copy(), entries["margins"]
     is_segment, is_probe = (entries["mark"] & role > 0 for role in (_SEGMENT, _PROBE))
     sizes = np.diff(offsets)
     segments, hot = (np.diff(arrays.offsets_of(flags)[offsets]) for flags in (is_segment, is_hot))
@@ -334,7 +363,7 @@ def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edi
     # With a key's segments first, each entry's partners are one stretch of this list.
     first, counts = np.repeat(offsets[:-1], sizes), np.where(is_segment, *np.repeat([sizes, segments], sizes, axis=1))
     partners = np.argsort(2 * first + ~is_segment, kind="stable")
-    their_contexts, allowed, met = contexts[partners], np.uint8([2 * edits, CONTEXT_BITS])[entries["tag"] & 1], 0
+    their_contexts, allowed, met = contexts[partners], np.uint8([2 * edits, CONTEXT_BITS])[tags & 1], 0
     while len(rows := rows[(counts[rows] > met) & ~has_match[rows]]):
         now = np.minimum(counts[rows] - met, met + 4)
         for start, end in arrays.cuts(now, _CONTEXTS_AT_ONCE):
@@ -343,6 +372,7 @@ def _has_match(entries: np.ndarray, numbers: np.ndarray, is_hot: np.ndarray, edi
             alike = np.flatnonzero(np.bitwise_count(contexts[one] ^ their_contexts[other]) <= allowed[one])
             one, other = one[alike], partners[other[alike]]
             is_due = is_segment[one] & is_probe[other] | is_probe[one] & is_segment[other]
+            is_due &= margins_agree(margins[one], margins[other])
             has_match[one[is_due & (numbers[one] != numbers[other])]] = True
         met = 2 * met + 4
     return has_match
@@ -355,27 +385,30 @@ def _maybe_named(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _profiled(lines: DataFrame) -> DataFrame:
-    """The lines with a `profile` in place of their text."""
+    """The lines with a `profile` beside their text."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns("line").append_column("profile", profiles_of(batch["line"]))
+            yield batch.append_column("profile", profiles_of(batch["line"]))
 
     flat = lines.select("number", "first.*", "chars", "line")
-    return flat.mapInArrow(profile, f"number long, {_PLACE_SCHEMA}, chars int, profile binary")
+    return flat.mapInArrow(profile, f"number long, {_PLACE_SCHEMA}, chars int, line string, profile binary")
 
 
 def _placed(shared: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each shared entry once, with the number of `keys` it stands for, and its line's `chars` and `first` place."""
-    by_line = shared.repartition("number").groupBy("number", "bucket", "is_small")
-    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.count("*").alias("keys"))
+    """Each `_counted` entry of a bucket that is not small once, with its line's `chars` and `first` place."""
+    by_line = shared.where("NOT is_small").repartition("number").groupBy("number", "bucket")
+    once = by_line.agg(F.max("is_segment").alias("is_segment"), F.sum("keys").alias("keys"))
     return once.join(lines.select("number", "chars", F.struct(*_PLACE).alias("first")), "number")
 
 
 def _likeliest_originals(entries: DataFrame) -> DataFrame:
-    """Pair long lines with the number of the `earlier` line that comes first in most of their crowded buckets."""
-    members = entries.where("bucket < 0")
-    leaders = members.groupBy("bucket").agg(F.min_by("number", "first").alias("earlier"), F.count("*").alias("size"))
+    """Pair long lines with the number of the `earlier` line whose id is least in most of their crowded buckets.
+
+    Whole places could be compared only by sorting. So among lines of one id, the choice may in fact be a later one.
+    """
+    members, leader = entries.where("bucket < 0"), F.min_by("number", "first.doc")
+    leaders = members.groupBy("bucket").agg(leader.alias("earlier"), F.count("*").alias("size"))
     leaders = _stored(leaders.where(F.col("size") > _CROWD).drop("size"))
     followers = lookup(members.select("bucket", "number", "chars", "keys"), leaders, "bucket")
     votes = followers.where("number != earlier").groupBy("number", "chars", "earlier").agg(F.sum("keys").alias("keys"))
@@ -384,31 +417,42 @@ def _likeliest_originals(entries: DataFrame) -> DataFrame:
 
 
 def _near_pairs(lines: DataFrame, pairs: DataFrame, at_once: int, max_edits: int, percent: int) -> DataFrame:
-    """Of stored pairs (`number`, `chars`, `earlier`), the number and place of each line that is near the earlier."""
+    """Of stored pairs (`number`, `chars`, `earlier`), the number and place of each line near and after the other."""
     verify = partial(_verify_pairs, max_edits=max_edits, percent=percent)
     with scratch_step(lines.sparkSession) as keep:
         wanted = pairs.select(F.explode(F.array("number", "earlier")).alias("number")).distinct()
         texts, near = _stored(_maybe_named(lines, wanted).join(wanted, "number")), []
-        earlier_texts = texts.selectExpr("number AS earlier", "line")
+        earlier_texts = texts.selectExpr("number AS earlier", "first AS earlier_place", "line AS earlier_line")
         for is_in_part in _parts(pairs.agg(F.sum("chars")).first()[0], at_once):
             part = pairs.where(is_in_part(F.col("number"))).select("number", "earlier")
-            with_earlier = lookup(part, earlier_texts, "earlier").selectExpr("number", "line AS earlier")
+            with_earlier = lookup(part, earlier_texts, "earlier")
             both = with_earlier.repartition(shuffle_partitions(lines.sparkSession), "number").join(texts, "number")
-            both = both.select("number", "first.*", "line", "earlier")
+            both = _compact(both.where("earlier_place < first"))
+            both = both.selectExpr("number", "first.*", "line", "earlier_line AS earlier")
             near.append(keep(_compact(both.mapInArrow(verify, f"number long, {_PLACE_SCHEMA}").distinct())))
     return union_all(near)
 
 
 def _verify_pairs(batches: Iterable[pa.RecordBatch], max_edits: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in arrays.cuts(pc.binary_length(batch["line"]).to_numpy(), 4 * arrays.SLICE_BYTES):
-            some, rows = batch[start:end], np.arange(end - start)
-            test = EditTest(pa.concat_arrays([some["line"], some["earlier"]]), max_edits, percent)
-            yield some.select(["number", *_PLACE]).take(test.near(rows, rows + len(some)))
+    """A line's first pair in a batch often settles it, so its other pairs wait for that one."""
+
+    def near(batch: pa.RecordBatch, rows: np.ndarray) -> np.ndarray:
+        found = [rows[:0]]
+        for start, end in arrays.cuts(pc.binary_length(batch["line"]).to_numpy()[rows], 4 * arrays.SLICE_BYTES):
+            some, pairs = rows[start:end], np.arange(end - start)
+            texts = pa.concat_arrays([batch[name].take(some) for name in ("line", "earlier")])
+            found.append(some[EditTest(texts, max_edits, percent).near(pairs, pairs + len(pairs))])
+        return np.concatenate(found)
+
+    for batch in filter(len, batches):
+        _, firsts, line_of = np.unique(batch["number"].to_numpy(), return_index=True, return_inverse=True)
+        settled = near(batch, firsts)
+        others = np.setdiff1d(np.flatnonzero(~np.isin(line_of, line_of[settled])), firsts)
+        yield batch.select(["number", *_PLACE]).take(np.r_[settled, near(batch, others)])
 
 
 def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
-    """The entries that can reveal another repeat. A settled line stays where it precedes one that is not.
+    """The entries that can reveal another repeat. A settled line stays where, by id, it may precede an open one.
 
     Buckets of the same long lines get the same number. If others do by chance, more lines meet, never fewer.
     A bucket `is_cloud` if so many of its lines are settled that the others will look like them too.
@@ -416,14 +460,16 @@ def _still_open(entries: DataFrame, settled: DataFrame) -> DataFrame:
     known = settled.select("number", F.lit(True).alias("is_settled"))
     marked = _stored(entries.drop("keys", "chars").join(known, "number", "left").fillna({"is_settled": False}))
     buckets = marked.groupBy("bucket").agg(
-        F.min("first").alias("earliest"),
-        F.max(F.when(~F.col("is_settled"), F.col("first"))).alias("last_open"),
+        F.expr("min(if(is_settled, first.doc, NULL)) AS first_settled"),
+        F.expr("max(if(is_settled, NULL, first.doc)) AS last_open"),
+        F.expr("count_if(NOT is_settled) AS open"),
         F.bit_xor(F.xxhash64("number")).bitwiseOR(_LONG).alias("members"),
         F.max("is_segment").alias("has_segment"),
         F.expr(f"count_if(is_settled) > greatest({_CROWD}, count(*) / 4) AS is_cloud"),
     )
-    buckets = _stored(buckets.where("has_segment AND last_open > earliest").drop("earliest", "has_segment"))
-    needed = lookup(marked, buckets, "bucket").where(F.col("first") <= F.col("last_open"))
+    buckets = buckets.where("has_segment AND (open > 1 OR first_settled <= last_open)")
+    buckets = _stored(buckets.select("bucket", "last_open", "members", "is_cloud"))
+    needed = lookup(marked, buckets, "bucket").where("first.doc <= last_open")
     return needed.withColumn("bucket", F.expr("if(bucket < 0, members, bucket)")).select(*marked.columns, "is_cloud")
 
 

@@ -30,14 +30,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tillstone-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute the rows once into a scratch table and return that table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once into a scratch table, written with these Parquet options, and return that table.
 
     This cuts the lineage, and later joins are planned from the table's real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, compression=compression)
+    rows.write.options(**options).parquet(folder)
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
